@@ -2,6 +2,7 @@
 
 import json
 import tempfile
+import time
 import uuid
 from contextlib import closing
 from urllib.parse import quote, unquote
@@ -20,13 +21,26 @@ class Folder:
         return Folder(self.spark, f"{self.path}/{name}")
 
     def _hadoop(self):
-        path = self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
+        path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
 
     def exists(self) -> bool:
         system, path = self._hadoop()
         return system.exists(path)
 
+    def file_size(self) -> int:
+        """The size in bytes if the path is a single file, else 0."""
+        system, path = self._hadoop()
+        return system.getFileStatus(path).getLen() if system.isFile(path) else 0
+
+    def modified_second(self) -> float:
+        system, path = self._hadoop()
+        return system.getFileStatus(path).getModificationTime() / 1000
+
+    def touch(self) -> None:
+        system, path = self._hadoop()
+        system.setTimes(path, int(time.time() * 1000), -1)
+
     def names(self) -> list[str]:
         """The entries of the folder, without the hidden ones that Spark's readers skip as well."""
         system, path = self._hadoop()

@@ -16,18 +16,10 @@ _LARGEST_SECOND = 9_000_000_000_000
 _CLOCK_PATTERN = r"\A\d{4}-\d\d-\d\d \d\d:\d\d:\d\d\z"
 
 
-def _epoch() -> Column:
-    return F.expr("timestamp_ntz'1970-01-01 00:00:00'")
-
-
 def _representable(seconds: ColumnOrName) -> Column:
     return F.when(column(seconds).between(-_LARGEST_SECOND, _LARGEST_SECOND), column(seconds))
 
 
-def _clock(text: ColumnOrName) -> Column:
-    return F.when(column(text).rlike(_CLOCK_PATTERN), column(text).try_cast("timestamp_ntz"))
-
-
 def floor_div(value: ColumnOrName, divisor: int) -> Column:
     """Exact integer division towards minus infinity."""
     value = column(value)
@@ -66,14 +58,16 @@ def instant(seconds: ColumnOrName) -> Column:
 
 def clock_text(seconds: ColumnOrName) -> Column:
     """An epoch second as ``yyyy-MM-dd HH:mm:ss``."""
-    return F.timestamp_add("SECOND", _representable(seconds), _epoch()).cast("string")
+    epoch = F.expr("timestamp_ntz'1970-01-01 00:00:00'")
+    return F.timestamp_add("SECOND", _representable(seconds), epoch).cast("string")
 
 
 def clock_second(text: ColumnOrName) -> Column:
     """The epoch second of ``yyyy-MM-dd HH:mm:ss``; null for any other text and for impossible dates."""
-    return F.timestamp_diff("SECOND", _epoch(), _clock(text))
+    in_utc = F.concat(text, F.lit("Z")).try_cast("timestamp_ltz")
+    return F.when(column(text).rlike(_CLOCK_PATTERN), F.unix_seconds(in_utc))
 
 
 def clock_date(text: ColumnOrName) -> Column:
     """The ``yyyy-MM-dd`` of ``yyyy-MM-dd HH:mm:ss``; null for any other text and for impossible dates."""
-    return _clock(text).cast("date").cast("string")
+    return day_of(clock_second(text)).cast("string")

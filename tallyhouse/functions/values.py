@@ -14,6 +14,14 @@ def column(value: ColumnOrName) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
+def computed_once(value: ColumnOrName) -> Column:
+    """The value, behind a generator of one row.
+
+    The optimizer cannot move later filters past a generator, so it does not copy a costly expression into each.
+    """
+    return F.explode(F.array(value))
+
+
 def money(text: ColumnOrName) -> Column:
     """Decimal text to two places, half up; null if it is no number."""
     return column(text).try_cast(MONEY)

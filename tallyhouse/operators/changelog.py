@@ -18,7 +18,9 @@ def _overtaken(order: Sequence[str]) -> Column:
 
 def differences(versions: DataFrame, amounts: Iterable[str], order: Sequence[str] = ("msg_id",)) -> DataFrame:
     """Each version with its amounts reduced by its predecessor's."""
-    added = {name: F.when(_overtaken(order), 0).otherwise(F.col(name) - or_zero(f"previous.{name}")) for name in amounts}
+    added = {
+        name: F.when(_overtaken(order), 0).otherwise(F.col(name) - or_zero(f"previous.{name}")) for name in amounts
+    }
     return versions.withColumns(added).drop("previous")
 
 

@@ -47,7 +47,9 @@ def page_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, toleran
     the last step proves every score to be within the relative ``tolerance`` of its exact value.
     """
     totals = materialize(edges.groupBy("source").agg(F.sum("weight").alias("total")))
-    follow = edges.join(totals, "source").select("source", "target", (damping * F.col("weight") / F.col("total")).alias("share"))
+    follow = edges.join(totals, "source").select(
+        "source", "target", (damping * F.col("weight") / F.col("total")).alias("share")
+    )
     # A link without share from each node to itself keeps the node, its last mass and its kind in every step.
     stay = attach(nodes.select(F.col("node").alias("source")), totals, "source").select(
         "source", F.col("source").alias("target"), F.col("total").isNull().alias("dead_end")

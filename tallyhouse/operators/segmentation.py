@@ -75,7 +75,9 @@ def _cheapest_path(character_cost: float) -> Column:
             choices[match["start"]].append((match["cost"], match["length"]))
         cost_to_end, step = [0.0] * (len(run) + 1), [1] * len(run)
         for start in reversed(range(len(run))):
-            cost_to_end[start], step[start] = min((cost + cost_to_end[start + size], size) for cost, size in choices[start])
+            cost_to_end[start], step[start] = min(
+                (cost + cost_to_end[start + size], size) for cost, size in choices[start]
+            )
         words, start = [], 0
         while start < len(run):
             words.append(run[start : start + step[start]])

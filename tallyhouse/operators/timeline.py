@@ -97,7 +97,9 @@ class Timeline:
     _has_cuts: bool
 
     @classmethod
-    def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], slice_rows: int | None = None) -> "Timeline":
+    def of(
+        cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], slice_rows: int | None = None
+    ) -> "Timeline":
         """Order rows by the integer columns ``order``, which must not tie within a key.
 
         ``rows`` is counted and sampled right away, so it should be cached or stored. Without ``keys`` all

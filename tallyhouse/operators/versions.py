@@ -15,7 +15,7 @@ def _one_per_key(
 ) -> DataFrame:
     others = [name for name in rows.columns if name not in keys]
     chosen = rows.groupBy(*keys).agg(choose(F.struct(*others), F.struct(*order)).alias("_chosen"))
-    return chosen.select(*(name if name in keys else F.col("_chosen")[name].alias(name) for name in rows.columns))
+    return chosen.selectExpr(*(f"`{name}`" if name in keys else f"_chosen.`{name}`" for name in rows.columns))
 
 
 def latest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:

@@ -1,68 +1,121 @@
-"""The jobs that can be started by name."""
+"""The jobs and reports that can be started by name."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.plans.customers.windows import CartUserWindows, LoginWindows, PayingUserWindows, RegistrationWindows
-from tallyhouse.plans.dimensions.history import ProductHistory
-from tallyhouse.plans.dimensions.lookups import RefreshedProductLookup
-from tallyhouse.plans.dimensions.sync import DimensionSync
-from tallyhouse.plans.intake.mirror import TableMirror
-from tallyhouse.plans.intake.redelivery import RedeliveryDedupe
-from tallyhouse.plans.intake.routing import RoutedFacts, RoutingOnArrival
-from tallyhouse.plans.intake.validation import ChangeValidation, LogValidation
-from tallyhouse.plans.logs.new_visitors import NewVisitorAudit, PageViewFacts
-from tallyhouse.plans.logs.split import LogSplit
-from tallyhouse.plans.sales.changelog import AppendedVersions, CurrentLines, LineDeltas, LineRetractions
-from tallyhouse.plans.sales.ticker import SalesTicker
-from tallyhouse.plans.sales.windows import ProductSalesWindows, ProvinceSalesWindows
-from tallyhouse.plans.search.frequent import FrequentPhrases
-from tallyhouse.plans.search.keywords import KeywordWindows
-from tallyhouse.plans.trade.carts import CartAdds
-from tallyhouse.plans.trade.early_lines import LineActivityChangelog, LinesWithBuyers
-from tallyhouse.plans.trade.order_lines import OrderLines
-from tallyhouse.plans.trade.orders import OrderLifecycle, UnpaidOrderAlerts
-from tallyhouse.plans.trade.refunds import RefundClaims, RefundPayouts, SettledRefunds
-from tallyhouse.plans.trade.settlements import CancelledLines, PaidLines
-from tallyhouse.plans.trade.windows import OrderLineWindows, RefundWindows
-from tallyhouse.plans.traffic.bounces import Bounces
-from tallyhouse.plans.traffic.lateness import IdleSafeWindows, LateViewWindows
-from tallyhouse.plans.traffic.reach import VisitorSketches
-from tallyhouse.plans.traffic.trending import TrendingProducts
-from tallyhouse.plans.traffic.windows import HomeDetailWindows, TrafficWindows
+from tallyhouse.plans.customers import identity, journeys
+from tallyhouse.plans.customers import windows as customer_windows
+from tallyhouse.plans.dimensions import history, lookups, schema_changes, sync
+from tallyhouse.plans.intake import delays, mirror, redelivery, routing, validation
+from tallyhouse.plans.learning import browse_rank, cancellation, recommendations, segments
+from tallyhouse.plans.logs import flatten, new_visitors, split
+from tallyhouse.plans.sales import changelog, ticker
+from tallyhouse.plans.sales import reports as sales_reports
+from tallyhouse.plans.sales import windows as sales_windows
+from tallyhouse.plans.search import attribution, frequent, keywords
+from tallyhouse.plans.trade import carts, early_lines, order_lines, orders, refunds, settlements
+from tallyhouse.plans.trade import reports as trade_reports
+from tallyhouse.plans.trade import windows as trade_windows
+from tallyhouse.plans.traffic import bounces, lateness, quality, reach, trending, visits
+from tallyhouse.plans.traffic import windows as traffic_windows
 from tallyhouse.streaming.job import Job
 from tallyhouse.streaming.launcher import launch, output_counts, stop, with_needs
 from tallyhouse.warehouse import Warehouse
 
-_INTAKE = (LogValidation, ChangeValidation, RedeliveryDedupe, TableMirror, RoutedFacts, RoutingOnArrival)
-_DIMENSIONS = (DimensionSync, ProductHistory, RefreshedProductLookup)
-_TRAFFIC_FACTS = (LogSplit, PageViewFacts, NewVisitorAudit, Bounces)
-_TRADE_FACTS = (CartAdds, OrderLines, CancelledLines, PaidLines, RefundClaims, RefundPayouts, SettledRefunds)
-_ORDER_TRACKING = (OrderLifecycle, UnpaidOrderAlerts, LineActivityChangelog, LinesWithBuyers)
-_CHANGELOG = (CurrentLines, AppendedVersions, LineDeltas, LineRetractions)
-_TRAFFIC_SUMMARIES = (TrafficWindows, HomeDetailWindows, LateViewWindows, IdleSafeWindows, VisitorSketches)
-_INTEREST_SUMMARIES = (KeywordWindows, FrequentPhrases, TrendingProducts)
-_USER_SUMMARIES = (LoginWindows, RegistrationWindows, CartUserWindows, PayingUserWindows)
-_SALES_SUMMARIES = (ProductSalesWindows, ProvinceSalesWindows, OrderLineWindows, RefundWindows, SalesTicker)
-
 JOBS: dict[str, type[Job]] = {
     job.name: job
-    for group in (
-        _INTAKE,
-        _DIMENSIONS,
-        _TRAFFIC_FACTS,
-        _TRADE_FACTS,
-        _ORDER_TRACKING,
-        _CHANGELOG,
-        _TRAFFIC_SUMMARIES,
-        _INTEREST_SUMMARIES,
-        _USER_SUMMARIES,
-        _SALES_SUMMARIES,
+    for job in (
+        validation.LogValidation,
+        validation.ChangeValidation,
+        redelivery.RedeliveryDedupe,
+        mirror.TableMirror,
+        routing.RoutedFacts,
+        routing.RoutingOnArrival,
+        sync.DimensionSync,
+        history.ProductHistory,
+        lookups.RefreshedProductLookup,
+        split.LogSplit,
+        new_visitors.PageViewFacts,
+        new_visitors.NewVisitorAudit,
+        bounces.Bounces,
+        carts.CartAdds,
+        order_lines.OrderLines,
+        settlements.CancelledLines,
+        settlements.PaidLines,
+        refunds.RefundClaims,
+        refunds.RefundPayouts,
+        refunds.SettledRefunds,
+        orders.OrderLifecycle,
+        orders.UnpaidOrderAlerts,
+        early_lines.LineActivityChangelog,
+        early_lines.LinesWithBuyers,
+        changelog.CurrentLines,
+        changelog.AppendedVersions,
+        changelog.LineDeltas,
+        changelog.LineRetractions,
+        traffic_windows.TrafficWindows,
+        traffic_windows.HomeDetailWindows,
+        lateness.LateViewWindows,
+        lateness.IdleSafeWindows,
+        reach.VisitorSketches,
+        trending.TrendingProducts,
+        keywords.KeywordWindows,
+        frequent.FrequentPhrases,
+        customer_windows.LoginWindows,
+        customer_windows.RegistrationWindows,
+        customer_windows.CartUserWindows,
+        customer_windows.PayingUserWindows,
+        sales_windows.ProductSalesWindows,
+        sales_windows.ProvinceSalesWindows,
+        ticker.SalesTicker,
+        trade_windows.OrderLineWindows,
+        trade_windows.RefundWindows,
+    )
+}
+DEFAULT_JOBS = (sync.DimensionSync.name, split.LogSplit.name)
+
+REPORTS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
+    report.__name__: report
+    for report in (
+        routing.config_effective,
+        delays.arrival_delay_quantiles,
+        delays.join_retention_misses,
+        schema_changes.dim_schema_changes,
+        lookups.sku_dimension_chain,
+        lookups.store_query_camel,
+        flatten.log_display_flatten,
+        flatten.log_action_flatten,
+        visits.visit_sessions,
+        visits.channel_traffic_quality,
+        visits.page_transitions,
+        quality.app_version_health,
+        quality.page_duration_quantiles,
+        quality.display_click_rate,
+        keywords.keyword_tokens,
+        keywords.search_lexicon,
+        keywords.keyword_smart_segments,
+        attribution.search_order_attribution,
+        settlements.payment_callback_updates,
+        trade_reports.daily_trade_summary,
+        trade_reports.trademark_refund_rate,
+        trade_reports.order_amount_reconciliation,
+        trade_reports.coupon_funnel,
+        sales_reports.category_sales_rollup,
+        sales_reports.top_skus_per_category,
+        sales_reports.trademark_repurchase_rate,
+        sales_reports.promotion_subsidy_rate,
+        sales_reports.sku_basket_pairs,
+        journeys.conversion_funnel,
+        journeys.user_retention_cohorts,
+        journeys.sku_engagement,
+        identity.device_user_identity,
+        browse_rank.sku_browse_rank,
+        cancellation.order_cancel_model,
+        recommendations.sku_recommendations,
+        segments.buyer_segments,
     )
-    for job in group
 }
-DEFAULT_JOBS = (DimensionSync.name, LogSplit.name)
 
 
 def jobs_named(warehouse: Warehouse, names: Sequence[str]) -> list[Job]:

@@ -16,9 +16,13 @@ def device_groups(sightings: DataFrame) -> DataFrame:
     links = materialize(sightings.select("mid", "uid").distinct())
     # Each user is represented by one of their devices, which leaves a graph of devices only.
     users = materialize(links.dropna().groupBy("uid").agg(F.min("mid").alias("home")))
-    components = connected_components(links.join(users, "uid").select(F.col("mid").alias("a"), F.col("home").alias("b")))
+    components = connected_components(
+        links.join(users, "uid").select(F.col("mid").alias("a"), F.col("home").alias("b"))
+    )
     residents = users.select(F.col("home").alias("mid"), F.lit(1).alias("users"))
-    devices = links.select("mid").unionByName(residents, allowMissingColumns=True).groupBy("mid").agg(F.count("users").alias("users"))
+    devices = links.select("mid").unionByName(residents, allowMissingColumns=True).groupBy("mid").agg(
+        F.count("users").alias("users")
+    )
     devices = devices.join(components.toDF("mid", "component"), "mid", "left")
     devices = materialize(devices.withColumn("component", F.coalesce("component", "mid")))
     groups = devices.groupBy("component").agg(

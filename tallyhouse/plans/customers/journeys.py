@@ -14,7 +14,12 @@ from tallyhouse.sources.inputs import Inputs
 
 RETENTION_DAYS = 7
 
-_ENGAGEMENT_TABLES = {"favor_ct": "favor_info", "cart_ct": "cart_info", "order_line_ct": "order_detail", "comment_ct": "comment_info"}
+_ENGAGEMENT_TABLES = {
+    "favor_ct": "favor_info",
+    "cart_ct": "cart_info",
+    "order_line_ct": "order_detail",
+    "comment_ct": "comment_info",
+}
 
 
 def conversion_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,7 +29,9 @@ def conversion_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("uid").alias("user_id"), second_of("ts").alias("ts"), F.lit("view").alias("step")
     )
     step = F.when(is_cart_add(), "cart").when(inserted("order_info"), "order").when(inserted("payment_info"), "pay")
-    deeds = inputs.timed_changes("cart_info", "order_info", "payment_info").select(*fields("user_id"), "ts", step.alias("step"))
+    deeds = inputs.timed_changes("cart_info", "order_info", "payment_info").select(
+        *fields("user_id"), "ts", step.alias("step")
+    )
 
     def time_of(name: str) -> Column:
         return F.when(F.col("step") == name, F.col("ts"))
@@ -75,10 +82,13 @@ def sku_engagement(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
     inserts = inputs.changes(*_ENGAGEMENT_TABLES.values()).where((F.col("type") == "insert") & field("id").isNotNull())
     facts = latest(inserts.select("table", "msg_id", *fields("id", "sku_id", "appraise")), ["table", "id"], ["msg_id"])
-    signals = facts.unionByName(inputs.product_views().select("sku_id"), allowMissingColumns=True).dropna(subset="sku_id")
-    counts = signals.groupBy("sku_id").agg(
+    signals = facts.unionByName(inputs.product_views().select("sku_id"), allowMissingColumns=True)
+    is_good = F.when(F.col("table") == "comment_info", F.col("appraise").eqNullSafe(GOOD_REVIEW))
+    counts = signals.dropna(subset="sku_id").groupBy("sku_id").agg(
         F.count_if(F.col("table").isNull()).alias("view_ct"),
         *(F.count_if(F.col("table") == table).alias(name) for name, table in _ENGAGEMENT_TABLES.items()),
-        F.avg(F.when(F.col("table") == "comment_info", F.col("appraise").eqNullSafe(GOOD_REVIEW).cast("int"))).alias("good_rate"),
+        F.avg(is_good.cast("int")).alias("good_rate"),
+    )
+    return enrich(counts, [PRODUCT], inputs.stored).select(
+        "sku_id", "sku_name", "view_ct", *_ENGAGEMENT_TABLES, "good_rate"
     )
-    return enrich(counts, [PRODUCT], inputs.stored).select("sku_id", "sku_name", "view_ct", *_ENGAGEMENT_TABLES, "good_rate")

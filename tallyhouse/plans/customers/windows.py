@@ -52,7 +52,9 @@ class LoginWindows(_DailyUsers, PageViewReader):
     def summarise(self, events: DataFrame, batch_id: int) -> DataFrame:
         is_back = F.datediff("day", "last_active") > ABSENCE_DAYS
         firsts = self.first_events(events, batch_id, with_last_active=True)
-        return firsts.groupBy("window_start").agg(sum_if(is_back, "sign").alias("back_ct"), F.sum("sign").alias("uu_ct"))
+        return firsts.groupBy("window_start").agg(
+            sum_if(is_back, "sign").alias("back_ct"), F.sum("sign").alias("uu_ct")
+        )
 
 
 class CartUserWindows(_DailyUsers):
@@ -73,7 +75,9 @@ class PayingUserWindows(_DailyUsers):
     """Counts each day's paying users, and those who pay for the first time."""
 
     name = "payment_user_window"
-    output = summary_table("dws_trade_payment_suc_window", counts=("payment_suc_unique_user_count", "payment_suc_new_user_count"))
+    output = summary_table(
+        "dws_trade_payment_suc_window", counts=("payment_suc_unique_user_count", "payment_suc_new_user_count")
+    )
     needs = (PaidLines,)
 
     def events(self) -> DataFrame:
@@ -101,7 +105,8 @@ class RegistrationWindows(WindowJob):
 
     def events(self) -> DataFrame:
         registrations = self.streams.changes("user_info").where(F.col("type").isin("insert", "bootstrap-insert"))
-        return registrations.select(_creation_second(field("create_time")).alias("second"), F.lit(1).alias("register_ct")).dropna()
+        created = registrations.select(_creation_second(field("create_time")).alias("second")).dropna()
+        return created.withColumn("register_ct", F.lit(1))
 
     def summarise(self, events: DataFrame, batch_id: int) -> DataFrame:
         return events.groupBy("window_start").agg(F.sum("register_ct").alias("register_ct"))

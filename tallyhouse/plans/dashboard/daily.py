@@ -9,8 +9,9 @@ from tallyhouse.functions.values import money_sum, or_zero
 from tallyhouse.plans.sales.windows import ProductSalesWindows, ProvinceSalesWindows
 from tallyhouse.plans.search.keywords import KeywordWindows
 from tallyhouse.plans.traffic.windows import TrafficWindows
+from tallyhouse.sinks.tables import StoredTable
 from tallyhouse.streaming.window_job import WindowJob
-from tallyhouse.warehouse import Warehouse
+from tallyhouse.warehouse import tables_folder
 
 
 class Dashboard:
@@ -18,15 +19,18 @@ class Dashboard:
 
     QUESTIONS = ("gmv", "gmv_by_spu", "gmv_by_trademark", "traffic_by_hour", "orders_by_province", "keyword_cloud")
 
-    def __init__(self, warehouse: Warehouse, day: int | None = None, all_days: bool = False):
-        self.warehouse = warehouse
+    def __init__(self, spark: SparkSession, root: str, day: int | None = None, all_days: bool = False):
+        self.spark = spark
+        self.root = root
         self.day = None if all_days else day or int(datetime.now(UTC).strftime("%Y%m%d"))
 
     def gmv(self) -> DataFrame:
         """Gross sales; null for a requested day without any."""
         windows = self._windows(ProductSalesWindows)
         total = F.sum("order_amount").alias("gmv")
-        return windows.groupBy("dt").agg(total) if self.day is None else windows.select(F.lit(self.day).alias("dt"), total)
+        if self.day is None:
+            return windows.groupBy("dt").agg(total)
+        return windows.select(F.lit(self.day).alias("dt"), total)
 
     def gmv_by_spu(self) -> DataFrame:
         """Gross sales per name of a product family."""
@@ -39,7 +43,10 @@ class Dashboard:
     def traffic_by_hour(self) -> DataFrame:
         """Visitors, sessions and page views for all 24 hours, with zeros for the quiet ones."""
         windows = self._windows(TrafficWindows)
-        days = windows.select("dt").distinct() if self.day is None else self.warehouse.spark.range(1).select(F.lit(self.day).alias("dt"))
+        if self.day is None:
+            days = windows.select("dt").distinct()
+        else:
+            days = self.spark.range(1).select(F.lit(self.day).alias("dt"))
         hours = days.withColumn("hour", F.explode(F.sequence(F.lit(0), F.lit(23))))
         counted = windows.withColumn("hour", F.substring("stt", -8, 2).cast("int"))
         totals = (or_zero(F.sum(f"{name}_ct")).alias(name) for name in ("uv", "sv", "pv"))
@@ -60,12 +67,13 @@ class Dashboard:
 
     def _windows(self, job: type[WindowJob]) -> DataFrame:
         """Corrections are additive, so sums can skip merging them into their windows."""
-        windows = job(self.warehouse).table().appended()
+        folder = tables_folder(self.spark, self.root, job.name) / job.output.name
+        windows = StoredTable(folder, job.output).appended()
         return windows if self.day is None else windows.where(F.col("dt") == self.day)
 
 
 def _after(job: type[WindowJob], spark: SparkSession, data_dir: str) -> Dashboard:
-    return Dashboard(job.run_once(spark, data_dir).warehouse, all_days=True)
+    return Dashboard(spark, job.run_once(spark, data_dir).warehouse.root, all_days=True)
 
 
 def gmv_by_day(spark: SparkSession, data_dir: str) -> DataFrame:

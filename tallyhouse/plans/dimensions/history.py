@@ -26,7 +26,11 @@ def version_periods(states: DataFrame) -> DataFrame:
     numbered = turns.look_back(earlier_versions=total(F.col("state").isNotNull().cast("int")))
     periods = numbered.look_ahead(valid_to=nearest("ts")).rows.where(F.col("state").isNotNull())
     return periods.select(
-        "sku_id", (F.col("earlier_versions") + 1).alias("version"), "state.*", F.col("ts").alias("valid_from"), "valid_to"
+        "sku_id",
+        (F.col("earlier_versions") + 1).alias("version"),
+        "state.*",
+        F.col("ts").alias("valid_from"),
+        "valid_to",
     )
 
 
@@ -41,6 +45,7 @@ class ProductHistory(Job):
         key=("sku_id", "version"),
         version=("revision", "present"),
     )
+    bookkeeping = ("revision",)
 
     def source(self) -> DataFrame:
         changes = self.streams.timed_changes("sku_info").where(changes_a_row() & field("id").isNotNull())
@@ -50,7 +55,9 @@ class ProductHistory(Job):
     def process(self, rows: DataFrame, batch_id: int) -> None:
         changes, history = self.state(PRODUCT_STATES), self.table()
         changes.upsert(rows, batch_id)
-        stored = self.inputs.stored("dim_sku_info").select(F.col("id").alias("sku_id"), F.struct(*_TRACKED).alias("state"))
+        stored = self.inputs.stored("dim_sku_info").select(
+            F.col("id").alias("sku_id"), F.struct(*_TRACKED).alias("state")
+        )
         touched = None
         if history.has_batches(before=batch_id):
             touched = changes.batch(batch_id).select("sku_id")
@@ -63,4 +70,4 @@ class ProductHistory(Job):
 
 def sku_dimension_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The numbered versions of every product, valid from one commit time until the next."""
-    return ProductHistory.run_once(spark, data_dir).result().drop("revision")
+    return ProductHistory.run_once(spark, data_dir).result()

@@ -35,7 +35,9 @@ class RefreshedProductLookup(Job):
 
     def source(self) -> DataFrame:
         is_product = (F.col("table") == "sku_info") & plain_type().isin("insert", "update") & field("id").isNotNull()
-        changes = self.streams.changes("sku_info", "order_detail").where(has_data() & (is_product | inserted("order_detail")))
+        changes = self.streams.changes("sku_info", "order_detail").where(
+            has_data() & (is_product | inserted("order_detail"))
+        )
         return changes.select(
             "msg_id",
             is_product.alias("is_product"),
@@ -45,7 +47,9 @@ class RefreshedProductLookup(Job):
 
     def process(self, rows: DataFrame, batch_id: int) -> None:
         attributes = ("sku_name", "tm_id", "price")
-        stored = self.inputs.stored("dim_sku_info").select(F.col("id").alias("sku_id"), F.struct(*attributes).alias("stored"))
+        stored = self.inputs.stored("dim_sku_info").select(
+            F.col("id").alias("sku_id"), F.struct(*attributes).alias("stored")
+        )
         product = F.coalesce(F.col("previous").dropFields("msg_id"), "stored")
         origin = F.when(F.col("previous").isNotNull(), "change").when(F.col("stored").isNotNull(), "stored")
         looked_up = with_previous(self.state(CHANGED_PRODUCTS), rows, batch_id, is_version="is_product")

@@ -49,7 +49,9 @@ class DimensionSync(Job):
             )
             for dimension in self.warehouse.dimension_store().dimensions()
         ]
-        return union_all(cells or [no_rows(self.spark, "sink_table string, pk string, column_name string, column_value string")])
+        return union_all(
+            cells or [no_rows(self.spark, "sink_table string, pk string, column_name string, column_value string")]
+        )
 
     def outputs(self) -> dict[str, DataFrame]:
         return {dimension.name: dimension.read() for dimension in self.warehouse.dimension_store().dimensions()}

@@ -45,7 +45,11 @@ def arrival_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def join_retention_misses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day, how many lines, payments and cancellations come within, or beyond, their join's time limit."""
-    limits = {"line": OrderLines.within_seconds, "payment": PaidLines.within_seconds, "cancel": CancelledLines.within_seconds}
+    limits = {
+        "line": OrderLines.within_seconds,
+        "payment": PaidLines.within_seconds,
+        "cancel": CancelledLines.within_seconds,
+    }
     kind = (
         F.when(inserted("order_info"), "order")
         .when(inserted("order_detail"), "line")

@@ -1,6 +1,7 @@
 -- uses: timed_changes
 with placed as (
-    select data['id'] as order_id, min(ts) as order_ts from timed_changes where inserted_into = 'order_info' group by all
+    select data['id'] as order_id, min(ts) as order_ts
+    from timed_changes where inserted_into = 'order_info' group by all
 ), checked as (
     select 'line' as kind, 5 as allowed, data['order_id'] as order_id, *
     from timed_changes where inserted_into = 'order_detail'

@@ -33,7 +33,9 @@ class TableMirror(Job):
 
     def source(self) -> DataFrame:
         changes = self.streams.timed_changes(self.source_table).where(changes_a_row() & field(self.key).isNotNull())
-        return changes.select(field(self.key).alias("pk"), (F.col("type") != "delete").alias("present"), "data", "ts", "msg_id")
+        return changes.select(
+            field(self.key).alias("pk"), (F.col("type") != "delete").alias("present"), "data", "ts", "msg_id"
+        )
 
     def process(self, rows: DataFrame, batch_id: int) -> None:
         self.publish_merged(rows, batch_id)

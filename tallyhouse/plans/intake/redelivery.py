@@ -23,6 +23,7 @@ class RedeliveryDedupe(Job):
 
     name = "redelivery_dedupe"
     output = Table("ods_log_deduplicated", MESSAGE_SCHEMA)
+    bookkeeping = ("msg_value",)
 
     def __init__(self, warehouse: Warehouse, within_seconds: int = 600):
         super().__init__(warehouse)
@@ -48,4 +49,4 @@ class RedeliveryDedupe(Job):
 
 def redelivery_dedupe(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log messages that are left once redeliveries are removed."""
-    return RedeliveryDedupe.run_once(spark, data_dir).result().drop("msg_value")
+    return RedeliveryDedupe.run_once(spark, data_dir).result()

@@ -22,6 +22,8 @@ def sku_browse_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     arrivals = steps.groupBy(F.when(is_move, F.col("last.sku_id")).alias("source"), F.col("sku_id").alias("target"))
     arrivals = materialize(arrivals.agg(F.count("*").alias("weight")))
 
-    products = arrivals.groupBy(F.col("target").alias("node")).agg(sum_if(F.col("source").isNotNull(), "weight").alias("in_moves"))
+    products = arrivals.groupBy(F.col("target").alias("node")).agg(
+        sum_if(F.col("source").isNotNull(), "weight").alias("in_moves")
+    )
     scores = page_rank(products, arrivals.dropna())
     return products.join(scores, "node").withColumnRenamed("node", "sku_id")

@@ -12,14 +12,23 @@ from pyspark.sql import functions as F
 
 from tallyhouse.folders import materialize, scratch_folder
 from tallyhouse.functions.times import SECONDS_PER_DAY
+from tallyhouse.functions.values import money
 from tallyhouse.plans.learning import DEFAULT_HOLDOUT
 from tallyhouse.plans.trade.order_lines import OrderLines
 from tallyhouse.plans.trade.settlements import CancelledLines
-from tallyhouse.functions.values import money
 from tallyhouse.sources.changes import ORDER_CANCELLED, field, inserted, order_id, order_reached
 from tallyhouse.sources.inputs import Inputs
 
-FEATURES = ("log_amount", "amount_unknown", "has_coupon", "has_activity", "day_sine", "day_cosine", "half_day_sine", "half_day_cosine")
+FEATURES = (
+    "log_amount",
+    "amount_unknown",
+    "has_coupon",
+    "has_activity",
+    "day_sine",
+    "day_cosine",
+    "half_day_sine",
+    "half_day_cosine",
+)
 
 _RIDGE = 0.005
 _PRIOR_WEIGHT = 0.1
@@ -92,5 +101,8 @@ def order_cancel_model(
     orders = materialize(order_features(Inputs(spark, data_dir)))
     train(orders, holdout_second).save(model_path)
     return score(model_path, orders).select(
-        "order_id", (F.col("ts") >= holdout_second).alias("is_test"), F.col("cancelled_ts").isNotNull().alias("cancelled"), "score"
+        "order_id",
+        (F.col("ts") >= holdout_second).alias("is_test"),
+        F.col("cancelled_ts").isNotNull().alias("cancelled"),
+        "score",
     )

@@ -30,12 +30,14 @@ _SCORE_RESOLUTION = 1e15
 
 def _interests(views: DataFrame) -> DataFrame:
     """One row per user and product they viewed."""
-    interests = views.groupBy("user_id", "sku_id").agg(F.count("*").alias("views"), F.min(F.struct("ts", "msg_id")).alias("first"))
+    interests = views.groupBy("user_id", "sku_id").agg(
+        F.count("*").alias("views"), F.min(F.struct("ts", "msg_id")).alias("first")
+    )
     return interests.select("user_id", "sku_id", "views", "first.*")
 
 
 def ranked_lists(interests: DataFrame) -> DataFrame:
-    """For each ``anchor`` product its neighbours by ``score``, with ``rank`` from 0. The null anchor lists all products."""
+    """The neighbours of each ``anchor`` by ``score``, with ``rank`` from 0. The null anchor lists all products."""
     user_count = interests.select("user_id").distinct().count()
     viewers = materialize(interests.groupBy("sku_id").agg(F.count("*").alias("viewers")))
     popular = viewers.select("sku_id", (F.col("viewers") / user_count).alias("score"))
@@ -48,7 +50,9 @@ def ranked_lists(interests: DataFrame) -> DataFrame:
     pairs = steps.select(F.stack(F.lit(2), "earlier", "sku_id", "sku_id", "earlier").alias("anchor", "sku_id"))
     together = pairs.groupBy("anchor", "sku_id").agg(F.count("*").alias("together"))
     related = together.join(viewers.toDF("anchor", "viewers"), "anchor").join(popular, "sku_id")
-    related = related.select("anchor", "sku_id", (F.col("score") + F.col("together") / (F.col("viewers") + SHRINKAGE)).alias("score"))
+    related = related.select(
+        "anchor", "sku_id", (F.col("score") + F.col("together") / (F.col("viewers") + SHRINKAGE)).alias("score")
+    )
 
     order = {"descending": (-F.col("score") * _SCORE_RESOLUTION).cast("bigint"), "tie": F.xxhash64("sku_id")}
     entries = materialize(related.unionByName(popular, allowMissingColumns=True).withColumns(order))
@@ -65,7 +69,9 @@ def recommend(views: DataFrame, places: int = PLACES) -> DataFrame:
 
     # At most ``seen`` entries of a list are ruled out, so its first ``seen + places`` hold all that can win.
     last_page = F.floor((F.col("seen") + places - 1) / _PAGE_LENGTH)
-    wanted = anchors.select("user_id", "anchor", F.explode(F.sequence(F.lit(0).cast("bigint"), last_page)).alias("page"))
+    wanted = anchors.select(
+        "user_id", "anchor", F.explode(F.sequence(F.lit(0).cast("bigint"), last_page)).alias("page")
+    )
     pages = ranked_lists(interests).withColumn("page", F.floor(F.col("rank") / _PAGE_LENGTH))
     list_page = F.struct("anchor", "page").alias("list_page")
     candidates = wanted.select("user_id", list_page).join(pages.select(list_page, "sku_id", "score"), "list_page")

@@ -31,7 +31,9 @@ def buying_habits(lines: DataFrame) -> DataFrame:
 
 def _with_point(buyers: DataFrame) -> DataFrame:
     """Logarithms keep a few very large buyers from claiming segments of their own."""
-    return buyers.withColumn("point", array_to_vector(F.array(*(F.log1p(F.greatest(name, F.lit(0))) for name in _HABITS))))
+    return buyers.withColumn(
+        "point", array_to_vector(F.array(*(F.log1p(F.greatest(name, F.lit(0))) for name in _HABITS)))
+    )
 
 
 def train(buyers: DataFrame, segments: int = SEGMENTS) -> PipelineModel:
@@ -49,9 +51,12 @@ def assign(model_path: str, buyers: DataFrame) -> DataFrame:
 
 
 def buyer_segments(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
-    """Every buyer's habits and segment, under a model that is learned and saved first."""
+    """Every buyer's habits and segment, under a model that is learned and saved first.
+
+    Buyers who are all alike form one segment, and there is no model to save.
+    """
     buyers = buying_habits(Inputs(spark, data_dir).current_lines("user_id", "order_id", "ts", "split_total_amount"))
-    if buyers.isEmpty():
+    if _with_point(buyers).select("point").distinct().limit(2).count() < 2:
         return buyers.withColumn("segment", F.lit(0))
     model_path = model_path or (scratch_folder(spark, "model") / "buyer_segments").path
     train(buyers).save(model_path)

@@ -30,7 +30,8 @@ def first_days(job: Job, records: DataFrame, batch_id: int) -> DataFrame:
 
 def repaired_flag() -> Column:
     """``is_new``, with a claim to be new withdrawn on any day but the ``first_day``."""
-    return F.when((F.col("is_new") == "1") & (day_of_millis("ts") != F.col("first_day")), "0").otherwise(F.col("is_new"))
+    is_false_claim = (F.col("is_new") == "1") & (day_of_millis("ts") != F.col("first_day"))
+    return F.when(is_false_claim, "0").otherwise(F.col("is_new"))
 
 
 def repair(rows: DataFrame, devices: DataFrame) -> DataFrame:
@@ -44,7 +45,9 @@ class NewVisitorAudit(Job):
     """Records, for every log record, the new-visitor flag as sent and as repaired."""
 
     name = "is_new_repair"
-    output = Table("dwd_traffic_visitor_flag", "msg_id bigint, mid string, first_day date, is_new_sent string, is_new string")
+    output = Table(
+        "dwd_traffic_visitor_flag", "msg_id bigint, mid string, first_day date, is_new_sent string, is_new string"
+    )
 
     def source(self) -> DataFrame:
         return self.streams.checked_logs("ts bigint, common struct<mid string, is_new string>")
@@ -52,7 +55,9 @@ class NewVisitorAudit(Job):
     def process(self, rows: DataFrame, batch_id: int) -> None:
         with self.accepted(rows, batch_id) as records:
             dated = attach(records.select("msg_id", "ts", "common.*"), first_days(self, records, batch_id), "mid")
-            self.publish(dated.withColumn("is_new_sent", F.col("is_new")).withColumn("is_new", repaired_flag()), batch_id)
+            self.publish(
+                dated.withColumn("is_new_sent", F.col("is_new")).withColumn("is_new", repaired_flag()), batch_id
+            )
 
 
 class PageViewFacts(Job):

@@ -67,7 +67,9 @@ class LogSplit(Job):
         with self.accepted(rows, batch_id) as records:
             flagged = records.withColumns({name: F.col("common")[name] for name in ("mid", "is_new")})
             repaired = repair(flagged, first_days(self, records, batch_id))
-            common = F.transform_values("common", lambda name, sent: F.when(name == "is_new", F.col("is_new")).otherwise(sent))
+            common = F.transform_values(
+                "common", lambda name, sent: F.when(name == "is_new", F.col("is_new")).otherwise(sent)
+            )
             self.publish_routed(split_records(repaired.withColumn("common", common)), batch_id)
 
     def records(self, kind: str) -> DataFrame:

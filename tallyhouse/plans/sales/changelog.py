@@ -73,7 +73,9 @@ class LineDeltas(VersionReader):
     """Turns successive versions of a line into differences that can simply be summed."""
 
     name = "changelog_delta"
-    output = Table("dwd_storefront_line_delta", f"msg_id bigint, id string, sku_id string, ts bigint, {_SUMMABLE_AMOUNTS}")
+    output = Table(
+        "dwd_storefront_line_delta", f"msg_id bigint, id string, sku_id string, ts bigint, {_SUMMABLE_AMOUNTS}"
+    )
 
     def source(self) -> DataFrame:
         return LAST_VERSIONS.conform(self.streams.line_versions())
@@ -87,7 +89,8 @@ class LineRetractions(VersionReader):
 
     name = "changelog_retract_pairs"
     output = Table(
-        "dwd_storefront_line_retraction", f"msg_id bigint, sign int, id string, sku_id string, ts bigint, {_SUMMABLE_AMOUNTS}"
+        "dwd_storefront_line_retraction",
+        f"msg_id bigint, sign int, id string, sku_id string, ts bigint, {_SUMMABLE_AMOUNTS}",
     )
 
     def source(self) -> DataFrame:

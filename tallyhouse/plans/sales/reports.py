@@ -70,8 +70,8 @@ def promotion_subsidy_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = Inputs(spark, data_dir).current_lines(
         "order_id", "activity_id", "coupon_id", "split_original_amount", "split_activity_amount", "split_coupon_amount"
     )
-    uses = lines.select("*", F.inline(F.array(promotion("activity"), promotion("coupon")))).dropna(subset="promotion_id")
-    totals = uses.groupBy("kind", "promotion_id").agg(
+    uses = lines.select("*", F.inline(F.array(promotion("activity"), promotion("coupon"))))
+    totals = uses.dropna(subset="promotion_id").groupBy("kind", "promotion_id").agg(
         F.count("*").alias("line_count"),
         F.count_distinct("order_id").alias("order_count"),
         money_sum("split_original_amount").alias("original_amount"),
@@ -83,7 +83,9 @@ def promotion_subsidy_rate(spark: SparkSession, data_dir: str) -> DataFrame:
 def sku_basket_pairs(spark: SparkSession, data_dir: str, min_baskets: int = 3) -> DataFrame:
     """The products that share at least ``min_baskets`` orders, in both directions, with confidence and lift."""
     lines = Inputs(spark, data_dir).current_lines("order_id", "sku_id")
-    contents = materialize(lines.select(F.col("order_id").alias("basket"), F.col("sku_id").alias("item")).dropna().distinct())
+    contents = materialize(
+        lines.select(F.col("order_id").alias("basket"), F.col("sku_id").alias("item")).dropna().distinct()
+    )
     all_baskets = contents.select("basket").distinct().count()
     baskets_holding = contents.groupBy("item").count()
 

@@ -18,6 +18,7 @@ class SalesTicker(VersionReader):
         key=("day", "stt"),
         version=("revision",),
     )
+    bookkeeping = ("day", "revision")
 
     def source(self) -> DataFrame:
         return LAST_VERSIONS.conform(self.streams.line_versions())
@@ -46,9 +47,6 @@ class SalesTicker(VersionReader):
         )
         self.publish(ticker.where("changed"), batch_id)
 
-    def result(self) -> DataFrame:
-        return self.table().read().drop("day", "revision")
-
 
 def running_gmv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sales of every minute that has any, and the day's total up to it."""

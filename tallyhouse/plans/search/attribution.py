@@ -30,7 +30,8 @@ def search_order_attribution(spark: SparkSession, data_dir: str, within_seconds:
     orders = orders.withColumn("millisecond", F.lit(_AFTER_ALL_MILLISECONDS))
     events = materialize(searches.unionByName(orders, allowMissingColumns=True))
 
-    looked = Timeline.of(events, ["user_id"], ["second", "millisecond", "msg_id"]).look_back(last=nearest("search")).rows
+    timeline = Timeline.of(events, ["user_id"], ["second", "millisecond", "msg_id"])
+    looked = timeline.look_back(last=nearest("search")).rows
     credited = F.when(F.try_subtract("second", "last.second") <= within_seconds, F.col("last"))
     return looked.dropna(subset="order_id").select(
         "order_id",

@@ -28,7 +28,9 @@ class KeywordWindows(WindowJob, PageViewReader):
 
     def events(self) -> DataFrame:
         searches = self.page_views(having=("keyword",)).where(is_search())
-        return searches.select(second_of("ts").alias("second"), F.col("item").alias("phrase"), F.lit(1).alias("searches"), "msg_id")
+        return searches.select(
+            second_of("ts").alias("second"), F.col("item").alias("phrase"), F.lit(1).alias("searches"), "msg_id"
+        )
 
     def summarise(self, events: DataFrame, batch_id: int) -> DataFrame:
         keywords = with_keywords(events, catalogue_words(self.warehouse.dimension))

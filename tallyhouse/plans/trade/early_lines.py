@@ -8,8 +8,7 @@ from tallyhouse.sources.changes import field, fields, inserted, order_id
 from tallyhouse.streaming.expiring_join import join_until_idle
 from tallyhouse.streaming.job import Job
 from tallyhouse.streaming.memory import revisions
-
-IDLE_SECONDS = 20
+from tallyhouse.warehouse import Warehouse
 
 FIRST_MESSAGES = Table(
     "first_messages",
@@ -69,9 +68,14 @@ class LinesWithBuyers(Job):
     name = "join_state_expiry"
     output = Table(
         "dwd_trade_line_buyer",
-        "line_msg_id bigint, order_msg_id bigint, order_id string, id string, sku_id string, user_id string, province_id string",
+        """line_msg_id bigint, order_msg_id bigint, order_id string, id string, sku_id string, user_id string,
+        province_id string""",
     )
 
+    def __init__(self, warehouse: Warehouse, idle_seconds: int = 20):
+        super().__init__(warehouse)
+        self.idle_seconds = idle_seconds
+
     def holds_rows(self) -> bool:
         return True
 
@@ -82,7 +86,8 @@ class LinesWithBuyers(Job):
 
         lines = inserts("order_detail", "line_msg_id", "id", "sku_id")
         orders = inserts("order_info", "order_msg_id", "user_id", "province_id")
-        return join_until_idle(lines, orders, "order_id", IDLE_SECONDS, None if self.settings.live else F.col("msg_time"))
+        clock = F.current_timestamp() if self.settings.live else F.col("msg_time")
+        return join_until_idle(lines, orders, "order_id", self.idle_seconds, clock)
 
 
 def left_join_upsert_log(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -26,6 +26,7 @@ class OrderLines(JoinJob):
 
     name = "trade_order_detail"
     within_seconds = 5
+    bookkeeping = LINE_VERSION
     output = Table(
         "dwd_trade_order_detail",
         """id string, order_id string, user_id string, sku_id string, sku_name string, province_id string,
@@ -39,7 +40,9 @@ class OrderLines(JoinJob):
     )
 
     def inputs_by_stream(self) -> list[DataFrame]:
-        changes = self.streams.timed_changes("order_detail", "order_info", "order_detail_activity", "order_detail_coupon")
+        changes = self.streams.timed_changes(
+            "order_detail", "order_info", "order_detail_activity", "order_detail_coupon"
+        )
         of_line = field("order_detail_id").alias("refers_to")
         sides = with_sides(
             changes,
@@ -92,9 +95,6 @@ class OrderLines(JoinJob):
         named = name_code(facts, self.inputs.dictionary(), "source_type", "source_type_name", known="known_source")
         return named.withColumn("present", F.col("known_source") & F.col("order_msg_id").isNotNull())
 
-    def result(self) -> DataFrame:
-        return self.table().read().drop(*LINE_VERSION)
-
 
 def trade_order_detail(spark: SparkSession, data_dir: str) -> DataFrame:
     """The final fact of every order line."""

@@ -70,9 +70,12 @@ class OrderLifecycle(Job):
         key=("order_id",),
         merge=_merge_milestones,
     )
+    bookkeeping = ("ts", "msg_id")
 
     def source(self) -> DataFrame:
-        changes = self.streams.timed_changes("order_info").where(F.col("type").isin("insert", "update") & field("id").isNotNull())
+        changes = self.streams.timed_changes("order_info").where(
+            F.col("type").isin("insert", "update") & field("id").isNotNull()
+        )
         return changes.select(
             order_id(),
             *fields("user_id", "order_status"),
@@ -85,9 +88,6 @@ class OrderLifecycle(Job):
     def process(self, rows: DataFrame, batch_id: int) -> None:
         self.publish_merged(rows, batch_id)
 
-    def result(self) -> DataFrame:
-        return self.table().read().drop("ts", "msg_id")
-
 
 class UnpaidOrderAlerts(JoinJob):
     """Raises one alert for each order that is neither paid nor cancelled within thirty minutes.
@@ -98,7 +98,10 @@ class UnpaidOrderAlerts(JoinJob):
 
     name = "unpaid_order_alerts"
     within_seconds = 1800
-    output = Table("dwd_trade_unpaid_order_alert", "order_id string, user_id string, total_amount decimal(16,2), deadline_ts bigint")
+    output = Table(
+        "dwd_trade_unpaid_order_alert",
+        "order_id string, user_id string, total_amount decimal(16,2), deadline_ts bigint",
+    )
 
     def lateness_seconds(self) -> int:
         return self.settings.disorder_seconds
@@ -123,10 +126,14 @@ class UnpaidOrderAlerts(JoinJob):
 
     def finish(self, pairs: DataFrame, batch_id: int) -> DataFrame:
         judged = self.state(JUDGED_ORDERS)
-        verdicts = earliest(pairs.select("order.*", F.col("settlement").isNull().alias("unsettled")), ["order_id"], ["msg_id"])
+        verdicts = earliest(
+            pairs.select("order.*", F.col("settlement").isNull().alias("unsettled")), ["order_id"], ["msg_id"]
+        )
         before = judged.read(before=batch_id, keys=verdicts.select("order_id"))
         judged.write(verdicts.join(before, "order_id", "left_anti"), batch_id)
-        return judged.batch(batch_id).where("unsettled").withColumn("deadline_ts", F.try_add("ts", F.lit(self.within_seconds)))
+        return judged.batch(batch_id).where("unsettled").withColumn(
+            "deadline_ts", F.try_add("ts", F.lit(self.within_seconds))
+        )
 
 
 def order_lifecycle(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -77,7 +77,9 @@ def _payout_sides(streams: Inputs, is_payout: Column, is_claim: Column) -> DataF
 
 
 def _pair_payouts(payout: DataFrame, claim: DataFrame, closing: DataFrame, how: str) -> DataFrame:
-    same_item = (F.col("payout.order_id") == F.col("claim.order_id")) & (F.col("payout.sku_id") == F.col("claim.sku_id"))
+    same_item = (F.col("payout.order_id") == F.col("claim.order_id")) & (
+        F.col("payout.sku_id") == F.col("claim.sku_id")
+    )
     return payout.join(claim, same_item, how).join(closing, F.col("payout.order_id") == F.col("closing.order_id"), how)
 
 
@@ -129,6 +131,7 @@ class SettledRefunds(JoinJob):
         key=("id",),
         version=_PAYOUT_MESSAGES,
     )
+    bookkeeping = _PAYOUT_MESSAGES
 
     def inputs_by_stream(self) -> list[DataFrame]:
         is_payout = reached("refund_payment", "refund_status", REFUND_SETTLED) & field("id").isNotNull()
@@ -143,11 +146,12 @@ class SettledRefunds(JoinJob):
         )
 
     def finish(self, pairs: DataFrame, batch_id: int) -> DataFrame:
-        facts = name_code(_payout_facts(pairs), self.inputs.dictionary(), "payment_type_code", "payment_type_name", known="known_type")
-        return facts.withColumn("present", F.col("known_type") & F.col("claim_msg_id").isNotNull() & F.col("order_msg_id").isNotNull())
-
-    def result(self) -> DataFrame:
-        return self.table().read().drop(*_PAYOUT_MESSAGES)
+        facts = name_code(
+            _payout_facts(pairs), self.inputs.dictionary(), "payment_type_code", "payment_type_name", known="known_type"
+        )
+        return facts.withColumn(
+            "present", F.col("known_type") & F.col("claim_msg_id").isNotNull() & F.col("order_msg_id").isNotNull()
+        )
 
 
 def trade_order_refund(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -26,7 +26,11 @@ def daily_trade_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     facts = union_all(
         [
             lines.select("ts", "order_id", F.col("split_total_amount").alias("ordered")),
-            earliest(cancelled.select("id", "msg_id", "ts", F.col("split_total_amount").alias("cancelled")), ["id"], ["msg_id"]),
+            earliest(
+                cancelled.select("id", "msg_id", "ts", F.col("split_total_amount").alias("cancelled")),
+                ["id"],
+                ["msg_id"],
+            ),
             earliest(
                 paid.select("order_detail_id", "msg_id", "ts", F.col("split_payment_amount").alias("paid")),
                 ["order_detail_id"],
@@ -47,7 +51,9 @@ def trademark_refund_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse.scratch(spark, data_dir)
     lines, claims = OrderLines(warehouse), RefundClaims(warehouse)
     catch_up([lines, claims])
-    facts = union_all(job.result().select("order_id", "sku_id", F.lit(job is claims).alias("is_claim")) for job in (lines, claims))
+    facts = union_all(
+        job.result().select("order_id", "sku_id", F.lit(job is claims).alias("is_claim")) for job in (lines, claims)
+    )
     orders = (
         enrich(facts, [PRODUCT], warehouse.dimension)
         .groupBy("trademark_id", "order_id")
@@ -70,7 +76,9 @@ def order_amount_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame
     changes = Inputs(spark, data_dir).changes("order_info", "order_detail")
     is_line = F.col("table") == "order_detail"
     amount = money(F.when(is_line, field("split_total_amount")).otherwise(field("total_amount")))
-    inserts = changes.where(F.col("type") == "insert").select("table", *fields("id"), "msg_id", order_id(), amount.alias("amount"))
+    inserts = changes.where(F.col("type") == "insert").select(
+        "table", *fields("id"), "msg_id", order_id(), amount.alias("amount")
+    )
     rows = latest(inserts.dropna(subset="id"), ["table", "id"], ["msg_id"]).dropna(subset="order_id")
     orders = rows.groupBy("order_id").agg(
         F.max(F.when(~is_line, F.col("amount"))).alias("header_amount"),
@@ -94,11 +102,15 @@ def coupon_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     changes = Inputs(spark, data_dir).timed_changes("coupon_use").where(field("id").isNotNull())
     issue = F.when(F.col("type") == "insert", F.struct("msg_id", "ts", *fields("coupon_id")))
     coupons = changes.groupBy(*fields("id")).agg(
-        F.min(issue).alias("issue"), F.bool_or(coupon_ordered()).alias("ordered"), F.bool_or(coupon_spent()).alias("paid")
+        F.min(issue).alias("issue"),
+        F.bool_or(coupon_ordered()).alias("ordered"),
+        F.bool_or(coupon_spent()).alias("paid"),
     )
     return (
         coupons.dropna(subset="issue")
         .groupBy(day_of("issue.ts").alias("day"), "issue.coupon_id")
-        .agg(F.count("*").alias("got_ct"), F.count_if("ordered").alias("ordered_ct"), F.count_if("paid").alias("paid_ct"))
+        .agg(
+            F.count("*").alias("got_ct"), F.count_if("ordered").alias("ordered_ct"), F.count_if("paid").alias("paid_ct")
+        )
         .withColumn("paid_rate", ratio("paid_ct", "got_ct"))
     )

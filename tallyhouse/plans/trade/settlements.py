@@ -10,7 +10,16 @@ from tallyhouse.functions.times import clock_date
 from tallyhouse.operators.enrich import name_code
 from tallyhouse.plans.trade.order_lines import LINE_VERSION, OrderLines
 from tallyhouse.sinks.tables import Table
-from tallyhouse.sources.changes import ORDER_CANCELLED, changed, field, fields, inserted, old_field, order_id, order_reached
+from tallyhouse.sources.changes import (
+    ORDER_CANCELLED,
+    changed,
+    field,
+    fields,
+    inserted,
+    old_field,
+    order_id,
+    order_reached,
+)
 from tallyhouse.sources.inputs import Inputs
 from tallyhouse.streaming.join_job import JoinJob, side, thinned, with_sides
 from tallyhouse.warehouse import Warehouse
@@ -27,6 +36,7 @@ class _LineEvents(JoinJob):
     """One fact per message about an order and line of that order. A revised line replaces its fact."""
 
     needs = (OrderLines,)
+    bookkeeping = LINE_VERSION
 
     @abstractmethod
     def events(self) -> DataFrame:
@@ -45,9 +55,6 @@ class _LineEvents(JoinJob):
         facts = pairs.select("event.*", *(f"line.{name}" for name in from_line))
         return facts.withColumnRenamed("source_type", "source_type_code")
 
-    def result(self) -> DataFrame:
-        return self.table().read().drop(*LINE_VERSION)
-
 
 class CancelledLines(_LineEvents):
     """Builds one cancellation fact for each line of an order cancelled within 1810 seconds."""
@@ -103,7 +110,9 @@ class PaidLines(_LineEvents):
         self.succeeded = {"insert": inserted("payment_info"), "callback": is_payment_callback()}[success_on]
 
     def events(self) -> DataFrame:
-        payment = side(self.succeeded, order_id(), *fields("callback_time"), field("payment_type").alias("payment_type_code"))
+        payment = side(
+            self.succeeded, order_id(), *fields("callback_time"), field("payment_type").alias("payment_type_code")
+        )
         return with_sides(self.streams.timed_changes("payment_info"), event=payment)
 
     def finish(self, pairs: DataFrame, batch_id: int) -> DataFrame:

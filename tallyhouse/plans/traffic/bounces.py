@@ -41,6 +41,7 @@ class Bounces(PageViewReader):
         key=("msg_id",),
         version=("revision",),
     )
+    bookkeeping = ("revision",)
 
     def holds_rows(self) -> bool:
         return self.settings.live
@@ -59,7 +60,9 @@ class Bounces(PageViewReader):
             views = latest(rows.withColumn("due", in_first_span), ["msg_id"], ["due"])
         else:
             views = self._with_neighbours(rows, batch_id)
-        verdicts = judge_entries(views).withColumns({"present": F.col("reason").isNotNull(), "revision": F.lit(batch_id)})
+        verdicts = judge_entries(views).withColumns(
+            {"present": F.col("reason").isNotNull(), "revision": F.lit(batch_id)}
+        )
         can_revise = not self.settings.live and self.table().has_batches(before=batch_id)
         self.publish(verdicts if can_revise else verdicts.where("present"), batch_id)
 
@@ -72,7 +75,9 @@ class Bounces(PageViewReader):
 
         def nearby(*offsets: int) -> DataFrame:
             spans = F.explode(F.array(*(F.col("span") + offset for offset in offsets)))
-            return having_keys(seen.appended(before=batch_id + 1), seen.batch(batch_id).select("mid", spans.alias("span")))
+            return having_keys(
+                seen.appended(before=batch_id + 1), seen.batch(batch_id).select("mid", spans.alias("span"))
+            )
 
         both = nearby(-1, 0).withColumn("due", F.lit(True)).unionByName(nearby(1).withColumn("due", F.lit(False)))
         return latest(both, ["msg_id"], ["due"])
@@ -80,4 +85,4 @@ class Bounces(PageViewReader):
 
 def bounce_visits(spark: SparkSession, data_dir: str) -> DataFrame:
     """The entries that bounced, by timeout or because the device entered anew."""
-    return Bounces.run_once(spark, data_dir).result().drop("revision")
+    return Bounces.run_once(spark, data_dir).result()

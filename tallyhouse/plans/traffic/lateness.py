@@ -53,7 +53,11 @@ class LateViewWindows(Job):
         windows = (
             judged.unionByName(still_open, allowMissingColumns=True)
             .groupBy("window_start")
-            .agg(F.sum("pv_ct").alias("pv_ct"), F.sum("late_ct").alias("late_ct"), F.max("newest_second").alias("newest_second"))
+            .agg(
+                F.sum("pv_ct").alias("pv_ct"),
+                F.sum("late_ct").alias("late_ct"),
+                F.max("newest_second").alias("newest_second"),
+            )
         )
         with cached(windows.withColumns(window_bounds(length))) as windows:
             closed = closes_at <= F.lit(windows.agg(F.max("newest_second")).first()[0])
@@ -88,7 +92,9 @@ class IdleSafeWindows(Job):
         settings = replace(self.settings, idle_seconds=self.settings.idle_seconds or IDLE_SECONDS)
         from_web = F.lower("ch").eqNullSafe("web")
         views = self.streams.page_views().select(
-            second_of("ts").alias("second"), (~from_web).cast("int").alias("app_pv_ct"), from_web.cast("int").alias("web_pv_ct")
+            second_of("ts").alias("second"),
+            (~from_web).cast("int").alias("app_pv_ct"),
+            from_web.cast("int").alias("web_pv_ct"),
         )
         counts = {"app_pv_ct": F.sum, "web_pv_ct": F.sum}
         inputs = (
@@ -99,7 +105,9 @@ class IdleSafeWindows(Job):
         return closed.withColumns(window_bounds(settings.window_seconds))
 
 
-def late_drop_window(spark: SparkSession, data_dir: str, window_seconds: int = 5, disorder_seconds: int = 3) -> DataFrame:
+def late_drop_window(
+    spark: SparkSession, data_dir: str, window_seconds: int = 5, disorder_seconds: int = 3
+) -> DataFrame:
     """On-time and late page views per window, for a given window length and allowed disorder."""
     warehouse = Warehouse.scratch(spark, data_dir, window_seconds=window_seconds, disorder_seconds=disorder_seconds)
     return LateViewWindows(warehouse).catch_up().result()

@@ -38,7 +38,9 @@ def app_version_health(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count_distinct("failing_device").alias("error_device_ct"),
         ratio(errors, F.sum("records")).alias("error_rate"),
     )
-    codes = cells.dropna(subset="error_code").groupBy("release_day", "error_code").agg(F.sum("records").alias("records"))
+    codes = cells.dropna(subset="error_code").groupBy("release_day", "error_code").agg(
+        F.sum("records").alias("records")
+    )
     top_code = F.min_by("error_code", F.struct(-F.col("records"), "error_code")).alias("top_error_code")
     joined = health.join(codes.groupBy("release_day").agg(top_code), "release_day", "left")
     return joined.select("release_day.*", "*").drop("release_day")
@@ -49,7 +51,9 @@ def page_duration_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     views = Inputs(spark, data_dir).page_views().dropna(subset="during_time")
     quantiles = F.percentile_approx("during_time", [0.5, 0.9, 0.99], _QUANTILE_ACCURACY)
     return views.groupBy(day_of_millis("ts").alias("day"), "page_id").agg(
-        F.count("*").alias("view_ct"), *(quantiles[index].alias(name) for index, name in enumerate(("p50", "p90", "p99")))
+        F.count("*").alias("view_ct"), *(
+            quantiles[index].alias(name) for index, name in enumerate(("p50", "p90", "p99"))
+        )
     )
 
 
@@ -64,10 +68,14 @@ def display_click_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     records = inputs.log_records(f"ts bigint, {COMMON}, {START}, displays array<string>", having=("displays",))
     shown = with_elements(records, "displays").where(F.col("element.item_type") == "sku_id")
     exposures = shown.select(
-        "common.mid", "ts", minute.alias("minute"), *(F.col("element")[name].alias(name) for name in ("item", "display_type", "pos_id"))
+        "common.mid", "ts", minute.alias("minute"), *(
+            F.col("element")[name].alias(name) for name in ("item", "display_type", "pos_id")
+        )
     ).dropna(subset="item")
 
-    views = inputs.product_page_views().select("mid", "item", "ts", F.explode(F.array(minute, minute - 1)).alias("minute"))
+    views = inputs.product_page_views().select(
+        "mid", "item", "ts", F.explode(F.array(minute, minute - 1)).alias("minute")
+    )
     openings = views.groupBy("mid", "item", "minute").agg(
         F.max(F.when(minute == F.col("minute"), F.col("ts"))).alias("last_this_minute"),
         F.min(F.when(minute > F.col("minute"), F.col("ts"))).alias("first_next_minute"),

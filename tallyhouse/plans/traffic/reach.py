@@ -21,7 +21,12 @@ class VisitorSketches(PageViewReader):
     """Stores the page views and a HyperLogLog sketch of the devices of each day and channel."""
 
     name = "approx_rolling_visitors"
-    output = Table("dws_traffic_visitor_sketch", "day date, ch string, pv bigint, devices binary", key=("day", "ch"), merge=_combine)
+    output = Table(
+        "dws_traffic_visitor_sketch",
+        "day date, ch string, pv bigint, devices binary",
+        key=("day", "ch"),
+        merge=_combine,
+    )
 
     def source(self) -> DataFrame:
         return self.page_views().select(day_of_millis("ts").alias("day"), "ch", F.xxhash64("mid").alias("device"))
@@ -34,7 +39,9 @@ class VisitorSketches(PageViewReader):
 def visitors_between(summaries: DataFrame, first_day: date, last_day: date) -> DataFrame:
     """Page views and estimated distinct devices per channel over a range of days, both ends included."""
     in_range = summaries.where(F.col("day").between(first_day, last_day))
-    return in_range.groupBy("ch").agg(F.sum("pv").alias("pv"), F.hll_sketch_estimate(F.hll_union_agg("devices")).alias("uv"))
+    return in_range.groupBy("ch").agg(
+        F.sum("pv").alias("pv"), F.hll_sketch_estimate(F.hll_union_agg("devices")).alias("uv")
+    )
 
 
 def rolling_visitors(summaries: DataFrame, days: int = 7) -> DataFrame:

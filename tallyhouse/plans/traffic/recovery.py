@@ -26,7 +26,9 @@ class DailyTraffic:
         self.path = path
 
     def read(self) -> DataFrame:
-        return self.spark.read.schema(self._SCHEMA).parquet(self.path).select("dt", "ch", "pv", "uv", "first_load_pv", "rebuilt")
+        return self.spark.read.schema(self._SCHEMA).parquet(self.path).select(
+            "dt", "ch", "pv", "uv", "first_load_pv", "rebuilt"
+        )
 
     def load(self, views: DataFrame) -> None:
         """Create the table from the page views that have arrived so far."""

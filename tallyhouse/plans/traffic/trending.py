@@ -41,6 +41,7 @@ class TrendingProducts(PageViewReader):
         key=("stt", "place"),
         version=("revision",),
     )
+    bookkeeping = ("revision",)
 
     def holds_rows(self) -> bool:
         return self.settings.live
@@ -48,14 +49,17 @@ class TrendingProducts(PageViewReader):
     def source(self) -> DataFrame:
         views = self.page_views(having=("good_detail",)).where(is_product_view())
         events = views.select(second_of("ts").alias("second"), F.col("item").alias("sku_id"), F.lit(1).alias("view_ct"))
-        return in_windows(events, {"view_ct": F.sum}, PANE_SECONDS, self.settings).withColumnRenamed("window_start", "pane")
+        panes = in_windows(events, {"view_ct": F.sum}, PANE_SECONDS, self.settings)
+        return panes.withColumnRenamed("window_start", "pane")
 
     def process(self, rows: DataFrame, batch_id: int) -> None:
         panes = self.state(PANE_VIEWS)
         panes.upsert(rows, batch_id)
         window_start = _each_pane_from(F.col("pane") - (WINDOW_SECONDS - PANE_SECONDS)).alias("window_start")
         touched = panes.batch(batch_id).select("pane").distinct().select(window_start)
-        needed = panes.read(before=batch_id + 1, keys=touched.select(_each_pane_from(F.col("window_start")).alias("pane")))
+        needed = panes.read(
+            before=batch_id + 1, keys=touched.select(_each_pane_from(F.col("window_start")).alias("pane"))
+        )
         views = having_keys(needed.select(window_start, "sku_id", "view_ct"), touched)
         counts = views.groupBy("window_start", "sku_id").agg(F.sum("view_ct").alias("view_ct"))
         lists = top_per_group(counts, ["window_start"], [F.desc("view_ct"), "sku_id"], PLACES)
@@ -64,4 +68,4 @@ class TrendingProducts(PageViewReader):
 
 def trending_skus_sliding(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten most viewed products of every hour that starts on a full ten minutes."""
-    return TrendingProducts.run_once(spark, data_dir).result().drop("revision")
+    return TrendingProducts.run_once(spark, data_dir).result()

@@ -2,7 +2,8 @@
 with counts as (
     select window_start, sku_id, count(*) as view_ct
     from (
-        select time_bucket(interval 10 minute, event_time) - to_minutes(unnest(range(0, 60, 10))) as window_start, sku_id
+        select
+            time_bucket(interval 10 minute, event_time) - to_minutes(unnest(range(0, 60, 10))) as window_start, sku_id
         from product_views
     )
     group by all

@@ -15,7 +15,9 @@ VISIT_GAP_MILLIS = 30 * 60 * 1000
 
 def sessions(page_views: DataFrame, gap_millis: int = VISIT_GAP_MILLIS) -> DataFrame:
     """One row per visit. A visit starts with a device's first view, an entry, or a view after a long pause."""
-    views = materialize(page_views.select("mid", "ts", "msg_id", "ch", "page_id", "during_time", is_entry().alias("is_entry")))
+    views = materialize(
+        page_views.select("mid", "ts", "msg_id", "ch", "page_id", "during_time", is_entry().alias("is_entry"))
+    )
     opens = F.col("is_entry") | F.col("last_ts").isNull() | (F.try_subtract("ts", "last_ts") > gap_millis)
     placed = (
         Timeline.of(views, ["mid"], ["ts", "msg_id"])

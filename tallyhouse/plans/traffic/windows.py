@@ -54,7 +54,9 @@ class TrafficWindows(WindowJob):
     def summarise(self, events: DataFrame, batch_id: int) -> DataFrame:
         firsts = revisions(self.state(FIRST_VIEWS), events.withColumn("day", day_of("window_start")), batch_id)
         counted = events.unionByName(firsts.withColumnRenamed("sign", "uv_ct"), allowMissingColumns=True)
-        return counted.groupBy("window_start", *AUDIENCE).agg(*(or_zero(F.sum(name)).alias(name) for name in TRAFFIC_COUNTS))
+        return counted.groupBy("window_start", *AUDIENCE).agg(
+            *(or_zero(F.sum(name)).alias(name) for name in TRAFFIC_COUNTS)
+        )
 
 
 class HomeDetailWindows(WindowJob, PageViewReader):

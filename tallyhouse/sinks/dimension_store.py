@@ -45,7 +45,9 @@ class Dimension:
     def upsert(self, records: DataFrame, batch_id: int) -> None:
         """Add or wholly replace rows, at most one per ``pk``. Between batches the higher ``msg_id`` wins."""
         columns = (F.col("data")[F.lit(column)].alias(_stored_name(column)) for column in self.shape.columns)
-        self._table.write(records.select(*columns, F.col("pk").alias("_pk"), F.col("msg_id").alias("_msg_id")), batch_id)
+        self._table.write(
+            records.select(*columns, F.col("pk").alias("_pk"), F.col("msg_id").alias("_msg_id")), batch_id
+        )
 
     def records(self) -> DataFrame:
         values = F.array(*(f"`{_stored_name(column)}`" for column in self.shape.columns))
@@ -54,12 +56,9 @@ class Dimension:
 
     def read(self, columns: tuple[str, ...] | None = None) -> DataFrame:
         """The current rows. A requested column that the table does not have is null."""
-        return self._table.read().select(
-            *(
-                (F.col(f"`{_stored_name(name)}`") if name in self.shape.columns else F.lit(None).cast("string")).alias(name)
-                for name in columns or self.shape.columns
-            )
-        )
+        stored = {name: F.col(f"`{_stored_name(name)}`") for name in self.shape.columns}
+        absent = F.lit(None).cast("string")
+        return self._table.read().select(*(stored.get(name, absent).alias(name) for name in columns or stored))
 
 
 class DimensionStore:

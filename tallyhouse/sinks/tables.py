@@ -50,7 +50,7 @@ class Table:
     def conform(self, rows: DataFrame) -> DataFrame:
         """Exactly the table's columns, in its order and types."""
         schema = StructType.fromDDL(self.schema)
-        return rows.select(*(f"`{name}`" for name in schema.names)).to(schema)
+        return rows.selectExpr(*(f"`{name}`" for name in schema.names)).to(schema)
 
 
 def without_deleted(rows: DataFrame) -> DataFrame:
@@ -155,4 +155,6 @@ class StoredTable:
         for block in blocks.values():
             if len(block) > 1:
                 rows = self.table.merged(self._load([part.name for part in block]))
-                self._commit(rows.hint("rebalance", *self.table.partition_by), f"part=merged_{block[0].first}_{block[-1].last}")
+                self._commit(
+                    rows.hint("rebalance", *self.table.partition_by), f"part=merged_{block[0].first}_{block[-1].last}"
+                )

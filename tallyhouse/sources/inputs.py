@@ -61,7 +61,9 @@ class Inputs:
         """A dimension as it was stored before the captured changes, or the code dictionary."""
         columns = STORED_TABLES[name]
         if self.jdbc and name in self.jdbc.names:
-            return self.jdbc.read(self.spark, name).select(*(F.col(item).cast("string").alias(item) for item in columns))
+            return self.jdbc.read(self.spark, name).select(
+                *(F.col(item).cast("string").alias(item) for item in columns)
+            )
         return self.spark.read.schema(", ".join(f"{item} string" for item in columns)).parquet(self.path(name))
 
     def dictionary(self) -> DataFrame:

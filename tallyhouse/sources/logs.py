@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.values import computed_once
 from tallyhouse.sources.messages import decode_json
 
 PLACEHOLDER_DEVICE = "mid_00000000"
@@ -59,7 +60,7 @@ def element_fields(element: Column) -> Column:
 def with_elements(records: DataFrame, name: str) -> DataFrame:
     """One row per ``element`` of the list ``name``, at ``pos`` from 1. The lists of launches do not count."""
     listed = records.where(F.col("start").isNull()).select("*", F.posexplode(name).alias("pos", "element_text"))
-    parsed = listed.withColumn("element", F.explode(F.array(element_fields(F.col("element_text")))))
+    parsed = listed.withColumn("element", computed_once(element_fields(F.col("element_text"))))
     return parsed.withColumn("pos", F.col("pos") + 1)
 
 

@@ -7,8 +7,13 @@ message arrived), ``msg_key`` and ``msg_value``.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.folders import Folder
+from tallyhouse.functions.values import computed_once
+
 MESSAGE_SCHEMA = "msg_id bigint, msg_time timestamp, msg_key string, msg_value string"
 
+_BYTES_WORTH_A_TASK = 1 << 17
+_SMALLEST_SPLIT_BYTES = 1 << 22
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -18,10 +23,15 @@ _STRICT_JSON = {
 
 def read_messages(spark: SparkSession, path: str, streaming: bool = False) -> DataFrame:
     """A topic kept as one Parquet file, or as a folder to which such files are added."""
-    if not streaming:
-        return spark.read.schema(MESSAGE_SCHEMA).parquet(path)
-    # A file stream accepts a single file only if it is named by a pattern.
-    return spark.readStream.schema(MESSAGE_SCHEMA).parquet(f"{path[:-1]}[{path[-1]}]")
+    if streaming:
+        # A file stream accepts a single file only if it is named by a pattern.
+        messages = spark.readStream.schema(MESSAGE_SCHEMA).parquet(f"{path[:-1]}[{path[-1]}]")
+    else:
+        messages = spark.read.schema(MESSAGE_SCHEMA).parquet(path)
+    # Compressed JSON costs far more to parse than to move, so a file with fewer splits than cores is spread out.
+    size, cores = Folder(spark, path).file_size(), spark.sparkContext.defaultParallelism
+    tasks = min(cores, size // _BYTES_WORTH_A_TASK)
+    return messages.repartition(tasks, "msg_id") if tasks > 1 + size // _SMALLEST_SPLIT_BYTES else messages
 
 
 def mentioning(messages: DataFrame, *words: str) -> DataFrame:
@@ -46,11 +56,8 @@ def decode_json(messages: DataFrame, fields: str) -> DataFrame:
     length = F.octet_length("msg_value")
     framed = F.concat(F.lit('{"items":['), "msg_value", F.lit(',{"_length":'), length.cast("string"), F.lit("}]}"))
     parsed = F.from_json(framed, f"items array<struct<{fields}, _length int>>, complaint string", _STRICT_JSON)
-    complete = F.get("items", 1)["_length"] == length
+    complete = F.get("_frame.items", 1)["_length"] == length
     # A complaint is about either syntax or the kind of a field; only these few rows are parsed again.
-    well_formed = F.col("complaint").isNull() | F.try_parse_json(framed).isNotNull()
-    body = F.when(complete & well_formed, F.get("items", 0))
-    # Generators keep the optimizer from copying the parser into each later filter on one of the fields.
-    return messages.select("*", F.inline(F.array(parsed))).select(
-        *messages.columns, F.explode(F.array(body)).alias("body")
-    )
+    well_formed = F.isnull("_frame.complaint") | F.isnotnull(F.try_parse_json(framed))
+    body = F.when(complete & well_formed, F.get("_frame.items", 0))
+    return messages.withColumn("_frame", computed_once(parsed)).withColumn("body", computed_once(body)).drop("_frame")

@@ -29,7 +29,9 @@ def query_tables(
         rows = camel_case_columns(rows)
     if row_type is None:
         return rows
-    return rows.select(*(rows[item.name].try_cast(item.dataType).alias(item.name) for item in StructType.fromDDL(row_type)))
+    return rows.select(
+        *(rows[item.name].try_cast(item.dataType).alias(item.name) for item in StructType.fromDDL(row_type))
+    )
 
 
 @dataclass(frozen=True)

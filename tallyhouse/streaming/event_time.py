@@ -20,7 +20,9 @@ def after_watermark(condition: Column) -> Column:
     return F.when(condition, F.col("event_time")).isNotNull()
 
 
-def watermarked(events: DataFrame, second: ColumnOrName, delay_seconds: int, idle_seconds: int | None = None) -> DataFrame:
+def watermarked(
+    events: DataFrame, second: ColumnOrName, delay_seconds: int, idle_seconds: int | None = None
+) -> DataFrame:
     """Add ``event_time`` with a watermark that trails the newest event by ``delay_seconds``.
 
     With ``idle_seconds``, heartbeats keep the watermark moving while the stream is silent. They run that far
@@ -34,11 +36,15 @@ def watermarked(events: DataFrame, second: ColumnOrName, delay_seconds: int, idl
         F.timestamp_add("SECOND", F.lit(-idle_seconds), F.current_timestamp()).alias("event_time"),
         F.lit(True).alias("_heartbeat"),
     )
-    beating = timed.unionByName(heartbeats, allowMissingColumns=True).withWatermark("event_time", f"{delay_seconds} seconds")
+    beating = timed.unionByName(heartbeats, allowMissingColumns=True).withWatermark(
+        "event_time", f"{delay_seconds} seconds"
+    )
     return beating.where(after_watermark(F.col("_heartbeat").isNull())).drop("_heartbeat")
 
 
-def when_closed(timed: DataFrame, partials: Partials, length_seconds: int, slide_seconds: int | None = None) -> DataFrame:
+def when_closed(
+    timed: DataFrame, partials: Partials, length_seconds: int, slide_seconds: int | None = None
+) -> DataFrame:
     """Hold watermarked events until their window closes, then release them once, with ``window_start``.
 
     While they wait, events that agree in all other columns are reduced by the aggregates in ``partials``.

@@ -4,6 +4,7 @@ from abc import ABC, abstractmethod
 from collections.abc import Iterator
 from contextlib import contextmanager, nullcontext
 from functools import partial
+from threading import Lock
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,15 +17,20 @@ from tallyhouse.sinks.handover import Handover
 from tallyhouse.sinks.retry import with_retries
 from tallyhouse.sinks.tables import StoredTable, Table
 from tallyhouse.sources.messages import MESSAGE_SCHEMA
-from tallyhouse.warehouse import Warehouse
+from tallyhouse.streaming.lease import held_elsewhere, hold_while_active
+from tallyhouse.warehouse import Warehouse, tables_folder
 
 REJECTED = Table("rejected_messages", f"{MESSAGE_SCHEMA}, verdict string")
 
+# A query copies the session settings as it starts, so one start at a time may change them.
+_STARTING = Lock()
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-# Spark turns adaptive execution off in stateful streams, but the batch work inside them needs its skew handling.
 _BATCH_CONF = {
+    # Spark turns adaptive execution off in stateful streams, but the batch work inside needs its skew handling.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A cached micro-batch is read two or three times, which does not repay compressing it.
+    "spark.sql.inMemoryColumnarStorage.compressed": "false",
     "spark.sql.mapKeyDedupPolicy": "LAST_WIN",
 }
 
@@ -38,12 +44,14 @@ class Job(ABC):
     Attributes:
         name: What the job is started by, and the name of its folder.
         output: Its main table.
+        bookkeeping: The columns of that table that are left out of the job's result.
         needs: The jobs whose tables it reads.
         rereads_rows: Whether :meth:`process` goes over its rows several times, so that they are worth caching.
     """
 
     name: str
     output: Table
+    bookkeeping: tuple[str, ...] = ()
     needs: tuple[type["Job"], ...] = ()
     rereads_rows = False
 
@@ -54,6 +62,7 @@ class Job(ABC):
         self.inputs = warehouse.inputs
         self.streams = warehouse.inputs.as_streams()
         self.folder = warehouse.job_folder(self.name)
+        self._tables = tables_folder(self.spark, warehouse.root, self.name)
         self._handovers: dict[str, Handover] = {}
 
     @abstractmethod
@@ -66,7 +75,7 @@ class Job(ABC):
 
     def result(self) -> DataFrame:
         """What the job has produced so far, read from its tables."""
-        return self.table().read()
+        return self.table().read().drop(*self.bookkeeping)
 
     def outputs(self) -> dict[str, DataFrame]:
         """The current rows of each table that the job publishes."""
@@ -89,7 +98,9 @@ class Job(ABC):
         return f"{self.name}@{self.warehouse.root}"
 
     def is_running(self) -> bool:
-        return any(query.name == self.query_name for query in self.spark.streams.active)
+        """Whether this or another application is running the job on this warehouse."""
+        running_here = any(query.name == self.query_name for query in self.spark.streams.active)
+        return running_here or held_elsewhere(self.folder / "leases")
 
     def start(self, until_caught_up: bool = False) -> StreamingQuery:
         """Start the job, or resume it from its checkpoint."""
@@ -99,8 +110,10 @@ class Job(ABC):
             writer = writer.trigger(processingTime=f"{self.settings.trigger_seconds} seconds")
         else:
             writer = writer.trigger(availableNow=True)
-        with configured(self.spark, self._state_defaults()):
-            return writer.start()
+        with _STARTING, configured(self.spark, self._state_defaults()):
+            query = writer.start()
+        hold_while_active(self.folder / "leases", query)
+        return query
 
     def output_mode(self) -> str:
         return "append"
@@ -112,7 +125,7 @@ class Job(ABC):
     def table(self, table: Table | None = None) -> StoredTable:
         """A table that the job publishes, by default its main one."""
         table = table or self.output
-        return StoredTable(self.folder / "tables" / table.name, table)
+        return StoredTable(self._tables / table.name, table)
 
     def report(self, table: Table) -> StoredTable:
         """A table in which the job reports problems with its input."""
@@ -128,7 +141,7 @@ class Job(ABC):
 
     def fan_out(self) -> FanOut:
         """The job's tables, where the rows name them."""
-        return FanOut(self.folder / "tables")
+        return FanOut(self._tables)
 
     def publish(self, rows: DataFrame, batch_id: int, table: Table | None = None) -> None:
         """Commit rows, at most one per key, and copy them to the external sinks."""

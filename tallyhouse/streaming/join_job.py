@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.times import instant
+from tallyhouse.functions.values import computed_once
 from tallyhouse.operators.joins import having_keys, join_in_range, union_all
 from tallyhouse.operators.versions import latest
 from tallyhouse.sinks.tables import Table
@@ -96,11 +97,11 @@ class JoinJob(Job):
         sides = {}
         for stream in self.inputs_by_stream():
             # The sides of one stream share its watermark, so a rarely changing table holds nothing back.
-            # The generator keeps the filters that Spark infers from the join behind that watermark too.
+            # For that, the filters that Spark infers from the join must stay behind the watermark too.
             timed = watermarked(stream, _second(stream), self.lateness_seconds(), self.settings.idle_seconds)
             for name in stream.columns:
                 rows = timed.where(after_watermark(F.col(name).isNotNull()))
-                sides[name] = rows.select(F.explode(F.array(name)).alias(name), F.col("event_time").alias(f"{name}_time"))
+                sides[name] = rows.select(computed_once(name).alias(name), F.col("event_time").alias(f"{name}_time"))
         return self.pair(**sides)
 
     def process(self, rows: DataFrame, batch_id: int) -> None:

@@ -1,12 +1,13 @@
 """Starting lists of jobs."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.operators.joins import union_all
+from tallyhouse.session import no_rows
 from tallyhouse.streaming.job import Job
 
 
@@ -30,7 +31,7 @@ def with_needs(jobs: Iterable[Job]) -> list[Job]:
 
 
 def launch(jobs: Iterable[Job], until_caught_up: bool = False) -> dict[str, StreamingQuery]:
-    """Start the jobs that are not running in this application, and return those it started."""
+    """Start the jobs that are not running yet, and return those it started."""
     return {job.name: job.start(until_caught_up) for job in jobs if not job.is_running()}
 
 
@@ -51,10 +52,11 @@ def stop(queries: Iterable[StreamingQuery]) -> None:
         query.stop()
 
 
-def output_counts(jobs: Iterable[Job]) -> DataFrame:
+def output_counts(jobs: Sequence[Job]) -> DataFrame:
     """The number of rows in every table that the jobs publish."""
-    return union_all(
+    counts = (
         rows.select(F.lit(job.name).alias("job"), F.lit(name).alias("sink_table"), F.count("*").alias("row_count"))
         for job in jobs
         for name, rows in job.outputs().items()
     )
+    return union_all([no_rows(jobs[0].spark, "job string, sink_table string, row_count bigint"), *counts])

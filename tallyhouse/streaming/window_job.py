@@ -26,7 +26,11 @@ def window_bounds(length_seconds: int) -> dict[str, Column]:
 
 
 def summary_table(
-    name: str, keys: Sequence[str] = (), texts: Sequence[str] = (), counts: Sequence[str] = (), amounts: Sequence[str] = ()
+    name: str,
+    keys: Sequence[str] = (),
+    texts: Sequence[str] = (),
+    counts: Sequence[str] = (),
+    amounts: Sequence[str] = (),
 ) -> Table:
     """A table of windows, stored by day (``dt``) and stamped with their computing time (``ts``, milliseconds).
 
@@ -62,6 +66,7 @@ class WindowJob(Job):
         lookups: The dimensions that describe the rows. They are joined after aggregating, when rows are fewest.
     """
 
+    bookkeeping = ("dt", "ts")
     partials: Partials = {}
     lookups: Sequence[Lookup] = ()
 
@@ -88,9 +93,6 @@ class WindowJob(Job):
             self.report_missing(described, batch_id)
             self._publish_windows(described, batch_id)
 
-    def result(self) -> DataFrame:
-        return self.table().read().drop("dt", "ts")
-
     def report_missing(self, enriched: DataFrame, batch_id: int, table: Table = MISSING_DIMENSIONS) -> None:
         """Record the dimension rows that were not found, and stop the job if the settings ask for that."""
         report = self.report(table)

@@ -13,6 +13,11 @@ from tallyhouse.sources.inputs import STORED_DIMENSIONS, Inputs
 DIMENSION_JOB = "dim_sync"
 
 
+def tables_folder(spark: SparkSession, root: str, job_name: str) -> Folder:
+    """Where a job of the warehouse at ``root`` publishes its tables."""
+    return Folder(spark, root) / job_name / "tables"
+
+
 @dataclass(frozen=True)
 class Settings:
     """How jobs run.
@@ -72,7 +77,7 @@ class Warehouse:
         return Folder(self.spark, self.root) / job_name
 
     def dimension_store(self) -> DimensionStore:
-        return DimensionStore(self.job_folder(DIMENSION_JOB) / "tables")
+        return DimensionStore(tables_folder(self.spark, self.root, DIMENSION_JOB))
 
     def dimension(self, name: str) -> DataFrame:
         """A dimension as it is now."""
