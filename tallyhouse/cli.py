@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import fields
 
@@ -24,6 +25,8 @@ def _add_run_arguments(run: argparse.ArgumentParser) -> None:
     run.add_argument("--inputs", required=True, help="folder with the topics and stored tables")
     run.add_argument("--root", required=True, help="warehouse folder for tables, state and checkpoints")
     run.add_argument("--database", default=Inputs.database, help="the source database whose changes count")
+    run.add_argument("--batch-bytes", type=int, help="commit a large backlog in batches of about this size")
+    run.add_argument("--set", action="append", default=[], metavar="JOB.PARAMETER=VALUE", help="a parameter of one job")
 
     settings = run.add_argument_group("settings")
     settings.add_argument("--live", action="store_true", help="keep running instead of ending once caught up")
@@ -31,6 +34,7 @@ def _add_run_arguments(run: argparse.ArgumentParser) -> None:
     settings.add_argument("--window-seconds", type=int, default=Settings.window_seconds)
     settings.add_argument("--disorder-seconds", type=int, default=Settings.disorder_seconds)
     settings.add_argument("--idle-seconds", type=int, help="close windows although an input is silent this long")
+    settings.add_argument("--join-salts", type=int, default=Settings.join_salts)
     settings.add_argument("--fail-on-missing-dimension", action="store_true")
     settings.add_argument("--synced-dimensions", action="store_true", help="look up the tables that dim_sync keeps")
     settings.add_argument("--shared-page-views", action="store_true", help="parse the log once for all page summaries")
@@ -73,6 +77,7 @@ def _warehouse(spark: SparkSession, options: argparse.Namespace) -> Warehouse:
         kafka=KafkaTopics(options.from_kafka, options.starting_offsets) if options.from_kafka else None,
         jdbc=JdbcTables(options.dictionary_jdbc) if options.dictionary_jdbc else None,
         rule_topic=options.rule_topic,
+        batch_bytes=options.batch_bytes,
     )
     settings = Settings(**{setting.name: getattr(options, setting.name) for setting in fields(Settings)})
     sinks = (
@@ -83,6 +88,15 @@ def _warehouse(spark: SparkSession, options: argparse.Namespace) -> Warehouse:
     return Warehouse(inputs, options.root, settings, tuple(filter(None, sinks)))
 
 
+def _job_parameters(assignments: Sequence[str]) -> dict[str, dict[str, str | int]]:
+    parameters = defaultdict(dict)
+    for assignment in assignments:
+        target, _, value = assignment.partition("=")
+        job, _, name = target.partition(".")
+        parameters[job][name] = int(value) if value.isdecimal() else value
+    return parameters
+
+
 def _print_rows(rows: DataFrame) -> None:
     for (line,) in rows.select(F.to_json(F.struct("*"), {"ignoreNullFields": "false"})).toLocalIterator():
         print(line)
@@ -96,7 +110,7 @@ def _list() -> None:
 
 
 def _run(spark: SparkSession, options: argparse.Namespace) -> None:
-    jobs = jobs_named(_warehouse(spark, options), options.jobs)
+    jobs = jobs_named(_warehouse(spark, options), options.jobs, _job_parameters(options.set))
     for job in jobs:
         if job.is_running():
             print(f"{job.name} is already running")

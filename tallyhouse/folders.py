@@ -5,6 +5,7 @@ import tempfile
 import time
 import uuid
 from contextlib import closing
+from copy import copy
 from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,8 +21,11 @@ class Folder:
     def __truediv__(self, name: str) -> "Folder":
         return Folder(self.spark, f"{self.path}/{name}")
 
+    def _java(self, class_name: str):
+        return getattr(self.spark._jvm, class_name)
+
     def _hadoop(self):
-        path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
+        path = self._java("org.apache.hadoop.fs.Path")(self.path)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
 
     def exists(self) -> bool:
@@ -46,7 +50,10 @@ class Folder:
         system, path = self._hadoop()
         if not system.exists(path):
             return []
-        names = (entry.getPath().getName() for entry in system.listStatus(path))
+        # Joined inside the JVM, as a call per entry is slow for a table with thousands of batches.
+        entries = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(system.listStatus(path))
+        listing = self._java("scala.Predef").genericWrapArray(entries).mkString("\n")
+        names = (entry.rpartition("/")[2] for entry in listing.splitlines())
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
     def read_json(self) -> dict:
@@ -73,7 +80,7 @@ class Folder:
 
 
 class OwnFolder(Folder):
-    """A folder under a fresh random name. Only such folders are ever removed by this library."""
+    """A folder that this run creates under a fresh random name. Only such folders can be removed."""
 
     def __init__(self, parent: Folder, prefix: str):
         super().__init__(parent.spark, f"{parent.path}/{prefix}-{uuid.uuid4().hex}")
@@ -84,6 +91,13 @@ class OwnFolder(Folder):
     def __exit__(self, *_) -> None:
         self.remove()
 
+    def commit_as(self, target: Folder) -> "OwnFolder":
+        """Move the folder to its final name, and return it under that name."""
+        self.move_to(target)
+        committed = copy(self)
+        committed.path = target.path
+        return committed
+
     def remove(self) -> None:
         system, path = self._hadoop()
         system.delete(path, True)

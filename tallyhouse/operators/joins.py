@@ -6,12 +6,17 @@ shuffles, and adaptive execution splits the partitions of hot keys.
 
 from collections.abc import Iterable, Sequence
 from functools import reduce
+from operator import and_
+from typing import Literal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.times import floor_div
 
+# A time bucket is this many ranges wide, so about one right row in four reaches into a second bucket.
+_BUCKET_RANGES = 4
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Stack frames by column name; a column that a frame lacks is null in its rows."""
@@ -30,25 +35,35 @@ def attach(rows: DataFrame, per_key: DataFrame, on: str | Sequence[str] | Column
 def having_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows that agree with some row of ``keys`` in all of its columns; null matches null."""
     wanted = keys.distinct().toDF(*(f"_wanted_{name}" for name in keys.columns))
-    agree = reduce(Column.__and__, (F.col(name).eqNullSafe(F.col(f"_wanted_{name}")) for name in keys.columns))
+    agree = reduce(and_, (F.col(name).eqNullSafe(F.col(f"_wanted_{name}")) for name in keys.columns))
     return attach(rows, wanted, agree, "left_semi")
 
 
 def join_in_range(
-    left: DataFrame, right: DataFrame, on: Column, times: tuple[str, str], seconds: tuple[int, int], how: str = "inner"
+    left: DataFrame,
+    right: DataFrame,
+    on: Column,
+    times: tuple[str, str],
+    seconds: tuple[int, int],
+    how: Literal["inner", "left"] = "inner",
+    salts: int = 1,
 ) -> DataFrame:
     """Join rows whose times are close: right time minus left time lies in ``seconds``, ends included.
 
     ``times`` names a timestamp column of each side; the right one is dropped. A time bucket joins the key, so
     a hot key is spread over time and its rows are only compared with their neighbours. On streams with
     watermarks the range also tells Spark when to forget a row.
+
+    Adaptive execution cannot split the state of a stream. So there each left row goes to one of ``salts``
+    tasks, and each right row to all of them.
     """
     left_time, right_time = map(F.col, times)
     least, most = seconds
-    width = 4 * (most - least + 1)
-    first, last = (floor_div(F.unix_seconds(right_time) - gap, width) for gap in (most, least))
-    left = left.withColumn("_bucket", floor_div(F.unix_seconds(left_time), width))
-    right = right.withColumn("_reached", F.explode(F.sequence(first, last)))
+    width, salts = _BUCKET_RANGES * (most - least + 1), salts if left.isStreaming else 1
+    first, last = (floor_div(F.unix_seconds(right_time) - gap, width) * salts for gap in (most, least))
+    salt = F.pmod(F.xxhash64(*left.columns), F.lit(salts)) if salts > 1 else F.lit(0)
+    left = left.withColumn("_bucket", floor_div(F.unix_seconds(left_time), width) * salts + salt)
+    right = right.withColumn("_reached", F.explode(F.sequence(first, last + (salts - 1))))
     close = right_time.between(*(left_time + F.expr(f"interval {gap} seconds") for gap in seconds))
     joined = left.join(right, on & (F.col("_bucket") == F.col("_reached")) & close, how)
     return joined.drop("_bucket", "_reached", times[1])

@@ -48,6 +48,12 @@ def dimension_rules(history: DataFrame) -> DataFrame:
     return latest(rules, ["sink_table"], ["change_id"])
 
 
+def worth_routing(checked: DataFrame, history: DataFrame) -> DataFrame:
+    """The checked messages without the accepted changes of tables that no rule has ever named."""
+    named = rule_entries(history).agg(F.collect_set("source_table")).first()[0]
+    return checked.where(F.col("table").isin(named) | (F.col("verdict") != "ok"))
+
+
 def route(changes: DataFrame, rules: DataFrame) -> DataFrame:
     """One row per accepted change and matching rule, with the row's ``pk`` and ``data`` pruned to the rule."""
     condition = F.when(coupon_ordered(), COUPON_ORDERED_CONDITION).when(coupon_spent(), COUPON_SPENT_CONDITION)

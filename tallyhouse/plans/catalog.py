@@ -1,6 +1,6 @@
 """The jobs and reports that can be started by name."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -118,11 +118,15 @@ REPORTS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
 }
 
 
-def jobs_named(warehouse: Warehouse, names: Sequence[str]) -> list[Job]:
-    """The named jobs and all that they need, upstream first."""
-    if unknown := sorted(set(names) - JOBS.keys()):
+def jobs_named(
+    warehouse: Warehouse, names: Sequence[str], parameters: Mapping[str, Mapping[str, object]] | None = None
+) -> list[Job]:
+    """The named jobs and all that they need, upstream first. ``parameters`` holds arguments by job name."""
+    parameters = parameters or {}
+    if unknown := sorted({*names, *parameters} - JOBS.keys()):
         raise ValueError(f"unknown jobs {unknown}; choose from {sorted(JOBS)}")
-    return with_needs(JOBS[name](warehouse) for name in names)
+    needed = with_needs(JOBS[name](warehouse) for name in names)
+    return [JOBS[job.name](warehouse, **parameters.get(job.name, {})) for job in needed]
 
 
 def warehouse_launch(spark: SparkSession, data_dir: str, names: Sequence[str] = DEFAULT_JOBS) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.operators.joins import union_all
-from tallyhouse.operators.routing import dimension_rules, route
+from tallyhouse.operators.routing import dimension_rules, route, worth_routing
 from tallyhouse.operators.versions import latest
 from tallyhouse.session import cached, no_rows, side_by_side
 from tallyhouse.sinks.dimension_store import Dimension, Shape
@@ -31,16 +31,17 @@ class DimensionSync(Job):
         return self.streams.checked_changes()
 
     def process(self, rows: DataFrame, batch_id: int) -> None:
-        with cached(dimension_rules(self.inputs.rule_history())) as rules, self.accepted(rows, batch_id) as changes:
-            dimensions = self._align_tables(rules)
+        history = self.inputs.rule_history()
+        rules = dimension_rules(history)
+        dimensions = self._align_tables(rules)
+        with self.accepted(worth_routing(rows, history), batch_id) as changes:
             records = route(changes, rules).select("sink_table", "pk", "msg_id", "data").dropna(subset="pk")
             with cached(latest(records, ["sink_table", "pk"], ["msg_id"])) as newest:
-                touched = [row.sink_table for row in newest.select("sink_table").distinct().collect()]
 
-                def upsert(name: str) -> None:
-                    dimensions[name].upsert(newest.where(F.col("sink_table") == name), batch_id)
+                def upsert(table: Row) -> None:
+                    dimensions[table.sink_table].upsert(newest.where(F.col("sink_table") == table.sink_table), batch_id)
 
-                side_by_side(self.spark, upsert, touched)
+                side_by_side(self.spark, upsert, newest.select("sink_table").distinct().collect())
 
     def result(self) -> DataFrame:
         cells = [

@@ -37,9 +37,6 @@ class TableMirror(Job):
             field(self.key).alias("pk"), (F.col("type") != "delete").alias("present"), "data", "ts", "msg_id"
         )
 
-    def process(self, rows: DataFrame, batch_id: int) -> None:
-        self.publish_merged(rows, batch_id)
-
 
 def cdc_table_mirror(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows that are in the shop's carts after all changes."""

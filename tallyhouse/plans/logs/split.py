@@ -11,10 +11,14 @@ from tallyhouse.streaming.job import Job
 KINDS = ("start", "page", "display", "action", "err")
 
 _FLAT_KINDS = ("display", "action")
-_NESTED_SCHEMA = f"msg_id bigint, pos int, record struct<{OPEN_FIELDS}>"
-_FLAT_SCHEMA = "msg_id bigint, pos int, record map<string,string>"
+_NESTED_RECORD = f"struct<{OPEN_FIELDS}>"
+_FLAT_RECORD = "map<string,string>"
+# The fields of the overview, wherever either kind of record has them.
+_OVERVIEW_RECORD = """struct<
+    ts bigint, mid string, uid string, is_new string, page_id string,
+    common struct<mid string, uid string, is_new string>, page struct<page_id string>, err struct<error_code string>>"""
 # The log's integer fields, as they look once they have passed through a map of text.
-_QUOTED_INTEGER = r'([{,]"(?:ts|during_time|loading_time|error_code|pos_id|order)":)"(0|-?[1-9][0-9]*)"'
+_QUOTED_INTEGER = r'"(ts|during_time|loading_time|error_code|pos_id|order)":"(0|-?[1-9][0-9]*)"'
 
 
 def table_of(kind: str) -> str:
@@ -52,7 +56,7 @@ def split_records(records: DataFrame) -> DataFrame:
         ),
     )
     lines = records.select(F.inline(F.when(F.col("start").isNotNull(), F.array(launch)).otherwise(parts))).dropna()
-    return lines.withColumn("value", F.regexp_replace("value", _QUOTED_INTEGER, "$1$2"))
+    return lines.withColumn("value", F.regexp_replace("value", _QUOTED_INTEGER, '"$1":$2'))
 
 
 class LogSplit(Job):
@@ -72,9 +76,10 @@ class LogSplit(Job):
             )
             self.publish_routed(split_records(repaired.withColumn("common", common)), batch_id)
 
-    def records(self, kind: str) -> DataFrame:
+    def records(self, kind: str, record_type: str | None = None) -> DataFrame:
         """One output: ``msg_id``, the place ``pos`` of a list element (else 0), and the ``record``."""
-        return self.fan_out().records(table_of(kind), _FLAT_SCHEMA if kind in _FLAT_KINDS else _NESTED_SCHEMA).read()
+        record_type = record_type or (_FLAT_RECORD if kind in _FLAT_KINDS else _NESTED_RECORD)
+        return self.fan_out().records(table_of(kind), f"msg_id bigint, pos int, record {record_type}").read()
 
     def outputs(self) -> dict[str, DataFrame]:
         return {table_of(kind): self.records(kind) for kind in KINDS}
@@ -85,14 +90,14 @@ class LogSplit(Job):
     def _overview(self, kind: str) -> DataFrame:
         common, page = ("record", "record") if kind in _FLAT_KINDS else ("record.common", "record.page")
         error_code = F.col("record.err.error_code") if kind in ("start", "err") else F.lit(None).cast("string")
-        return self.records(kind).select(
+        return self.records(kind, _OVERVIEW_RECORD).select(
             "msg_id",
             F.lit(kind).alias("kind"),
             "pos",
             *(F.col(common)[name].alias(name) for name in ("mid", "uid", "is_new")),
             F.col(page)["page_id"].alias("page_id"),
             error_code.alias("error_code"),
-            F.col("record.ts").try_cast("bigint").alias("ts"),
+            "record.ts",
         )
 
 

@@ -50,9 +50,6 @@ class CurrentLines(Job):
     def source(self) -> DataFrame:
         return self.output.conform(self.streams.line_messages().withColumn("id", F.col("msg_key")))
 
-    def process(self, rows: DataFrame, batch_id: int) -> None:
-        self.publish_merged(rows, batch_id)
-
 
 class AppendedVersions(Job):
     """Appends every version as a typed row, and skips tombstones."""

@@ -25,13 +25,11 @@ class FrequentPhrases(PageViewReader):
 
     name = "frequent_search_phrases"
     output = Table("dws_search_frequent_phrase", "phrase string, search_ct bigint, total_ct bigint")
+    output_mode = "complete"
 
     def holds_rows(self) -> bool:
         return True
 
-    def output_mode(self) -> str:
-        return "complete"
-
     def source(self) -> DataFrame:
         searches = self.page_views(having=("keyword",)).where(is_search())
         phrases = searches.select(F.trim(ascii_lower("item")).alias("phrase")).where(F.col("phrase") != "")
@@ -43,10 +41,11 @@ class FrequentPhrases(PageViewReader):
     def process(self, rows: DataFrame, batch_id: int) -> None:
         total = rows.agg(F.sum("search_ct")).first()[0]
         candidates = rows.select(F.inline("candidates").alias("phrase", "search_ct"), F.lit(total).alias("total_ct"))
-        self.handover(self.output).save(candidates.where(F.col("search_ct") >= REPORTED_SHARE * total), batch_id)
+        frequent = candidates.where(F.col("search_ct") >= REPORTED_SHARE * total)
+        self.handover(self.output, published=True).save(frequent, batch_id)
 
     def result(self) -> DataFrame:
-        return self.handover(self.output).load()
+        return self.handover(self.output, published=True).load()
 
     def outputs(self) -> dict[str, DataFrame]:
         return {self.output.name: self.result()}

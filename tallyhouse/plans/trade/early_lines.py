@@ -87,7 +87,7 @@ class LinesWithBuyers(Job):
         lines = inserts("order_detail", "line_msg_id", "id", "sku_id")
         orders = inserts("order_info", "order_msg_id", "user_id", "province_id")
         clock = F.current_timestamp() if self.settings.live else F.col("msg_time")
-        return join_until_idle(lines, orders, "order_id", self.idle_seconds, clock)
+        return join_until_idle(lines, orders, "order_id", self.idle_seconds, clock, salts=self.settings.join_salts)
 
 
 def left_join_upsert_log(spark: SparkSession, data_dir: str) -> DataFrame:

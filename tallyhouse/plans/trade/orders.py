@@ -4,7 +4,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.values import money
-from tallyhouse.operators.joins import join_in_range
 from tallyhouse.operators.versions import earliest
 from tallyhouse.sinks.tables import Table
 from tallyhouse.sources.changes import (
@@ -21,6 +20,7 @@ from tallyhouse.sources.changes import (
 )
 from tallyhouse.streaming.job import Job
 from tallyhouse.streaming.join_job import JoinJob, side, thinned, with_sides
+from tallyhouse.streaming.memory import first_seen_table, revisions
 
 _MILESTONES = {
     "paid_ts": ORDER_PAID,
@@ -30,10 +30,12 @@ _MILESTONES = {
     "refund_closed_ts": ORDER_REFUNDED,
 }
 
-JUDGED_ORDERS = Table(
-    "judged_orders",
-    "order_id string, user_id string, total_amount decimal(16,2), ts bigint, unsettled boolean",
+# An order's first insert decides its deadline, and for that insert any settlement outweighs the lack of one.
+VERDICTS = first_seen_table(
+    "verdicts",
+    "order_id string, msg_id bigint, unsettled boolean, user_id string, total_amount decimal(16,2), ts bigint",
     key=("order_id",),
+    order=("msg_id", "unsettled"),
 )
 
 
@@ -85,23 +87,28 @@ class OrderLifecycle(Job):
             "msg_id",
         )
 
-    def process(self, rows: DataFrame, batch_id: int) -> None:
-        self.publish_merged(rows, batch_id)
-
 
 class UnpaidOrderAlerts(JoinJob):
     """Raises one alert for each order that is neither paid nor cancelled within thirty minutes.
 
     A live job waits until the watermark has passed the deadline. In a backlog, deadlines that are still
-    running when the input ends expire then. An alert is never taken back.
+    running when the input ends expire then. A payment after the deadline takes back no alert; only one that was
+    made in time, but comes with a later backlog, does.
     """
 
     name = "unpaid_order_alerts"
     within_seconds = 1800
     output = Table(
         "dwd_trade_unpaid_order_alert",
-        "order_id string, user_id string, total_amount decimal(16,2), deadline_ts bigint",
+        """order_id string, user_id string, total_amount decimal(16,2), deadline_ts bigint, present boolean,
+        revision bigint""",
+        key=("order_id",),
+        version=("revision", "present"),
     )
+    bookkeeping = ("revision",)
+
+    def time_limits(self) -> tuple[int, int]:
+        return 0, self.within_seconds
 
     def lateness_seconds(self) -> int:
         return self.settings.disorder_seconds
@@ -115,25 +122,15 @@ class UnpaidOrderAlerts(JoinJob):
         return [sides]
 
     def pair(self, order: DataFrame, settlement: DataFrame) -> DataFrame:
-        return join_in_range(
-            thinned(order, ["order.order_id"], ["order.msg_id"], earliest),
-            thinned(settlement, ["settlement.order_id", "settlement.ts"], ["settlement.msg_id"]),
-            F.col("order.order_id") == F.col("settlement.order_id"),
-            ("order_time", "settlement_time"),
-            (0, self.within_seconds),
-            "left",
-        )
+        order = thinned(order, ["order.order_id"], ["order.msg_id"], earliest)
+        settlement = thinned(settlement, ["settlement.order_id", "settlement.ts"], ["settlement.msg_id"])
+        return self.join_close(order, settlement, ("order.order_id", "settlement.order_id"), "left")
 
     def finish(self, pairs: DataFrame, batch_id: int) -> DataFrame:
-        judged = self.state(JUDGED_ORDERS)
-        verdicts = earliest(
-            pairs.select("order.*", F.col("settlement").isNull().alias("unsettled")), ["order_id"], ["msg_id"]
-        )
-        before = judged.read(before=batch_id, keys=verdicts.select("order_id"))
-        judged.write(verdicts.join(before, "order_id", "left_anti"), batch_id)
-        return judged.batch(batch_id).where("unsettled").withColumn(
-            "deadline_ts", F.try_add("ts", F.lit(self.within_seconds))
-        )
+        verdicts = pairs.select("order.*", F.col("settlement").isNull().alias("unsettled"))
+        alerts = revisions(self.state(VERDICTS), verdicts, batch_id, describe=lambda orders: orders.where("unsettled"))
+        deadline = F.try_add("ts", F.lit(self.within_seconds))
+        return alerts.withColumns({"deadline_ts": deadline, "present": F.col("sign") > 0, "revision": F.lit(batch_id)})
 
 
 def order_lifecycle(spark: SparkSession, data_dir: str) -> DataFrame:

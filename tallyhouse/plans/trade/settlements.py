@@ -43,7 +43,8 @@ class _LineEvents(JoinJob):
         """The side ``event``, with the ``order_id`` it is about."""
 
     def inputs_by_stream(self) -> list[DataFrame]:
-        return [self.events(), with_sides(OrderLines(self.warehouse).table().stream(), line=F.struct("*"))]
+        lines = OrderLines(self.warehouse).table().stream()
+        return [self.events(), lines.select(F.struct("*").alias("line"))]
 
     def pair(self, event: DataFrame, line: DataFrame) -> DataFrame:
         current = thinned(line, ["line.id"], [f"line.{name}" for name in LINE_VERSION]).where("line.present")

@@ -96,14 +96,24 @@ class OrderLineWindows(WindowJob):
         return moves.groupBy("window_start", "sku_id").agg(*(money_sum(name).alias(name) for name in AMOUNTS))
 
 
+def _through_all_layers(spark: SparkSession, data_dir: str) -> OrderLineWindows:
+    summary = OrderLineWindows(Warehouse.scratch(spark, data_dir))
+    catch_up([summary])
+    return summary
+
+
 def trademark_category_user_refund_window(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders with refund claims per trademark, category, user and five-second window."""
     return RefundWindows.run_once(spark, data_dir).result()
 
 
+def order_line_window(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The order-line facts summed per product and five-second window, described by the synced dimensions."""
+    return _through_all_layers(spark, data_dir).result()
+
+
 def trade_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily sales per trademark, from raw database changes through dimensions, facts and window summaries."""
-    summary = OrderLineWindows(Warehouse.scratch(spark, data_dir))
-    catch_up([summary])
+    windows = _through_all_layers(spark, data_dir).table().appended()
     totals = (money_sum(name).alias(name) for name in ("original_amount", "order_amount"))
-    return summary.table().appended().groupBy("dt", "trademark_name").agg(*totals)
+    return windows.groupBy("dt", "trademark_name").agg(*totals)

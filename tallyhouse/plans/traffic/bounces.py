@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.times import floor_div, second_of
-from tallyhouse.operators.joins import having_keys
 from tallyhouse.operators.timeline import Timeline, nearest
 from tallyhouse.operators.versions import latest
 from tallyhouse.plans.logs.new_visitors import PageViewReader
@@ -75,9 +74,7 @@ class Bounces(PageViewReader):
 
         def nearby(*offsets: int) -> DataFrame:
             spans = F.explode(F.array(*(F.col("span") + offset for offset in offsets)))
-            return having_keys(
-                seen.appended(before=batch_id + 1), seen.batch(batch_id).select("mid", spans.alias("span"))
-            )
+            return seen.read(before=batch_id + 1, keys=seen.batch(batch_id).select(spans.alias("span"), "mid"))
 
         both = nearby(-1, 0).withColumn("due", F.lit(True)).unionByName(nearby(1).withColumn("due", F.lit(False)))
         return latest(both, ["msg_id"], ["due"])

@@ -11,13 +11,11 @@ from tallyhouse.operators.joins import union_all
 from tallyhouse.operators.timeline import Timeline, greatest
 from tallyhouse.session import cached
 from tallyhouse.sinks.tables import Table
-from tallyhouse.streaming.event_time import watermarked, when_closed
+from tallyhouse.streaming.event_time import IDLE_SECONDS, watermarked, when_closed
 from tallyhouse.streaming.job import Job
 from tallyhouse.streaming.window_job import window_bounds
 from tallyhouse.warehouse import Warehouse
 
-IDLE_SECONDS = 20
-
 LATE_VIEWS = Table("dws_traffic_late_view_window", "stt string, edt string, late_ct bigint")
 OPEN_WINDOWS = Table("open_windows", "window_start bigint, pv_ct bigint, newest_second bigint")
 

@@ -67,15 +67,12 @@ def display_click_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     minute = floor_div("ts", CLICK_MILLIS)
     records = inputs.log_records(f"ts bigint, {COMMON}, {START}, displays array<string>", having=("displays",))
     shown = with_elements(records, "displays").where(F.col("element.item_type") == "sku_id")
-    exposures = shown.select(
-        "common.mid", "ts", minute.alias("minute"), *(
-            F.col("element")[name].alias(name) for name in ("item", "display_type", "pos_id")
-        )
-    ).dropna(subset="item")
+    placement = (F.col("element")[name].alias(name) for name in ("item", "display_type", "pos_id"))
+    # Repeated messages are counted up front, as any number of them would meet in one task of the join.
+    exposures = shown.groupBy("common.mid", "ts", *placement).agg(F.count("*").alias("copies"))
+    exposures = exposures.dropna(subset="item").withColumn("minute", minute)
 
-    views = inputs.product_page_views().select(
-        "mid", "item", "ts", F.explode(F.array(minute, minute - 1)).alias("minute")
-    )
+    views = inputs.product_page_views().withColumn("minute", F.explode(F.array(minute, minute - 1)))
     openings = views.groupBy("mid", "item", "minute").agg(
         F.max(F.when(minute == F.col("minute"), F.col("ts"))).alias("last_this_minute"),
         F.min(F.when(minute > F.col("minute"), F.col("ts"))).alias("first_next_minute"),
@@ -84,6 +81,6 @@ def display_click_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     return (
         attach(exposures, openings, ["mid", "item", "minute"])
         .groupBy(day_of_millis("ts").alias("day"), "display_type", "pos_id")
-        .agg(F.count("*").alias("exposure_ct"), F.count_if(clicked).alias("click_ct"))
+        .agg(F.sum("copies").alias("exposure_ct"), sum_if(clicked, "copies").alias("click_ct"))
         .withColumn("click_rate", ratio("click_ct", "exposure_ct"))
     )

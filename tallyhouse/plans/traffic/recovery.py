@@ -5,62 +5,68 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.folders import materialize, scratch_folder
+from tallyhouse.folders import Folder, materialize, scratch_folder
 from tallyhouse.functions.times import day_number, day_of_millis
 from tallyhouse.functions.values import or_zero
 from tallyhouse.operators.joins import having_keys
 from tallyhouse.plans.traffic.windows import TrafficWindows
+from tallyhouse.sinks.tables import StoredTable, Table
 from tallyhouse.sources.inputs import LOG_TOPIC, Inputs
 from tallyhouse.warehouse import Warehouse
 
 DEFAULT_CUT = datetime(2024, 3, 1, 12, tzinfo=UTC)
 
+DAILY_TRAFFIC = Table(
+    "dws_traffic_channel_day",
+    "ch string, pv bigint, uv bigint, load bigint, dt int",
+    partition_by=("dt",),
+    key=("dt", "ch"),
+    version=("load",),
+)
+
+
+def _by_day(views: DataFrame) -> DataFrame:
+    return views.select(day_number(day_of_millis("ts")).alias("dt"), "ch", "mid")
+
 
 class DailyTraffic:
-    """Page views and devices per day and channel, in a table with one partition per day."""
+    """Page views and devices per day and channel, in a table stored by day.
 
-    _SCHEMA = "ch string, pv bigint, uv bigint, first_load_pv bigint, rebuilt boolean, dt int"
+    Loads are numbered, from 0 for the first. Each replaces its days atomically, and repeating one changes nothing.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
-        self.path = path
+        self._table = StoredTable(Folder(spark, path), DAILY_TRAFFIC)
 
-    def read(self) -> DataFrame:
-        return self.spark.read.schema(self._SCHEMA).parquet(self.path).select(
-            "dt", "ch", "pv", "uv", "first_load_pv", "rebuilt"
-        )
-
-    def load(self, views: DataFrame) -> None:
+    def first_load(self, views: DataFrame) -> None:
         """Create the table from the page views that have arrived so far."""
-        days = self._summarise(self._by_day(views)).withColumns({"first_load_pv": F.col("pv"), "rebuilt": F.lit(False)})
-        days.hint("rebalance", "dt").write.partitionBy("dt").parquet(self.path)
+        self._write_days(_by_day(views), load=0)
 
-    def backfill(self, all_views: DataFrame, new_views: DataFrame) -> None:
-        """Rebuild the days on which a new view falls, and leave the files of all other days alone.
+    def backfill(self, all_views: DataFrame, new_views: DataFrame, load: int = 1) -> None:
+        """Replace the days on which a new view falls, and leave all other days as they are.
 
         Distinct devices cannot be added up, so a touched day is computed again from all of its views.
         """
-        days = self._summarise(having_keys(self._by_day(all_views), self._by_day(new_views).select("dt")))
-        earlier = self.read().select(F.struct("dt", "ch").alias("row"), "first_load_pv")
-        days = days.join(earlier, F.struct("dt", "ch") == F.col("row"), "left").drop("row")
-        days = materialize(days.withColumns({"first_load_pv": or_zero("first_load_pv"), "rebuilt": F.lit(True)}))
-        writer = days.hint("rebalance", "dt").write.partitionBy("dt")
-        writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.path)
+        self._write_days(having_keys(_by_day(all_views), _by_day(new_views).select("dt")), load)
 
-    @staticmethod
-    def _by_day(views: DataFrame) -> DataFrame:
-        return views.select(day_number(day_of_millis("ts")).alias("dt"), "ch", "mid")
+    def read(self) -> DataFrame:
+        """The current rows, each with the views it had after the first load and whether it was rebuilt since."""
+        row = F.struct("dt", "ch")
+        first = self._table.batch(0).select(row.alias("row"), F.col("pv").alias("first_pv"))
+        current = self._table.read().join(first, row == F.col("row"), "left")
+        rebuilt = (F.col("load") > 0).alias("rebuilt")
+        return current.select("dt", "ch", "pv", "uv", or_zero("first_pv").alias("first_load_pv"), rebuilt)
 
-    @staticmethod
-    def _summarise(views: DataFrame) -> DataFrame:
-        return views.groupBy("dt", "ch").agg(F.count("*").alias("pv"), F.count_distinct("mid").alias("uv"))
+    def _write_days(self, views: DataFrame, load: int) -> None:
+        days = views.groupBy("dt", "ch").agg(F.count("*").alias("pv"), F.count_distinct("mid").alias("uv"))
+        self._table.write(days.withColumn("load", F.lit(load)).hint("rebalance", "dt"), load)
 
 
 def summary_day_backfill(spark: SparkSession, data_dir: str, cut: datetime = DEFAULT_CUT) -> DataFrame:
     """The daily traffic table after a first load of what arrived before ``cut`` and a backfill of the rest."""
     views = materialize(Inputs(spark, data_dir).page_views().select("msg_time", "ts", "ch", "mid"))
-    table = DailyTraffic(spark, (scratch_folder(spark, "warehouse") / "dws_traffic_day").path)
-    table.load(views.where(F.col("msg_time") < cut))
+    table = DailyTraffic(spark, (scratch_folder(spark, "warehouse") / DAILY_TRAFFIC.name).path)
+    table.first_load(views.where(F.col("msg_time") < cut))
     table.backfill(views, views.where(F.col("msg_time") >= cut))
     return table.read()
 

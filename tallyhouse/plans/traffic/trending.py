@@ -56,11 +56,11 @@ class TrendingProducts(PageViewReader):
         panes = self.state(PANE_VIEWS)
         panes.upsert(rows, batch_id)
         window_start = _each_pane_from(F.col("pane") - (WINDOW_SECONDS - PANE_SECONDS)).alias("window_start")
-        touched = panes.batch(batch_id).select("pane").distinct().select(window_start)
-        needed = panes.read(
-            before=batch_id + 1, keys=touched.select(_each_pane_from(F.col("window_start")).alias("pane"))
-        )
-        views = having_keys(needed.select(window_start, "sku_id", "view_ct"), touched)
+        views = panes.batch(batch_id).select(window_start, "sku_id", "view_ct")
+        if panes.has_batches(before=batch_id):
+            touched = views.select("window_start").distinct()
+            needed = touched.select(_each_pane_from(F.col("window_start")).alias("pane"))
+            views = having_keys(panes.read(batch_id + 1, needed).select(window_start, "sku_id", "view_ct"), touched)
         counts = views.groupBy("window_start", "sku_id").agg(F.sum("view_ct").alias("view_ct"))
         lists = top_per_group(counts, ["window_start"], [F.desc("view_ct"), "sku_id"], PLACES)
         self.publish(lists.withColumns({**window_bounds(WINDOW_SECONDS), "revision": F.lit(batch_id)}), batch_id)

@@ -11,8 +11,10 @@ from tallyhouse.functions.times import day_of, second_of
 from tallyhouse.functions.values import or_zero, sum_if
 from tallyhouse.plans.logs.new_visitors import PageViewFacts, PageViewReader
 from tallyhouse.sources.logs import is_entry
+from tallyhouse.streaming.event_time import IDLE_SECONDS
 from tallyhouse.streaming.memory import first_seen_table, revisions
 from tallyhouse.streaming.window_job import WindowJob, summary_table
+from tallyhouse.warehouse import Warehouse
 
 AUDIENCE = ("vc", "ch", "ar", "is_new")
 TRAFFIC_COUNTS = ("uv_ct", "sv_ct", "pv_ct", "dur_sum")
@@ -81,6 +83,14 @@ def traffic_window(spark: SparkSession, data_dir: str) -> DataFrame:
     return TrafficWindows.run_once(spark, data_dir).result()
 
 
+def traffic_window_live(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The traffic windows as a live job writes them: held in the state store until the watermark closes them.
+
+    The job starts on the whole log, so no row is late, and heartbeats close the last windows once it is silent.
+    """
+    return TrafficWindows(Warehouse.scratch(spark, data_dir, live=True, idle_seconds=IDLE_SECONDS)).catch_up().result()
+
+
 def home_detail_uv_window(spark: SparkSession, data_dir: str) -> DataFrame:
     """The day's first visits to the home page and to product pages per five-second window."""
     return HomeDetailWindows.run_once(spark, data_dir).result()

@@ -9,25 +9,28 @@ from tallyhouse.sinks.tables import StoredTable, Table
 class Handover:
     """Rows that each batch replaces as a whole, so whatever it does not pass on is forgotten.
 
-    The copy before the newest is kept for a replay. Older copies are removed if this object wrote them.
+    The copy before the newest is kept for a replay. Older copies are removed if this run wrote them.
     """
 
-    def __init__(self, folder: Folder, table: Table):
+    def __init__(self, folder: Folder, table: Table, own_folders: dict[str, OwnFolder]):
         self._folder = folder
         self._table = table
-        self._written: list[OwnFolder] = []
+        self._own_folders = own_folders
 
     def save(self, rows: DataFrame, batch_id: int) -> None:
         copy = OwnFolder(self._folder, str(batch_id))
         StoredTable(copy, self._table).write(rows, batch_id)
-        self._written.append(copy)
-        while len(self._written) > 2:
-            self._written.pop(0).remove()
+        self._own_folders[copy.path] = copy
+        for outdated in self._copies(before=batch_id)[1:]:
+            if outdated.path in self._own_folders:
+                self._own_folders.pop(outdated.path).remove()
 
     def load(self, before: int | None = None) -> DataFrame:
-        """The newest complete copy saved by a batch before ``before``; no rows if there is none."""
-        for name in sorted(self._folder.names(), key=lambda name: int(name.partition("-")[0]), reverse=True):
-            copy = StoredTable(self._folder / name, self._table)
-            if copy.has_batches(before):
-                return copy.read()
-        return StoredTable(self._folder, self._table).read()
+        """The newest copy saved by a batch before ``before``; no rows if there is none."""
+        return StoredTable(next(iter(self._copies(before)), self._folder), self._table).read()
+
+    def _copies(self, before: int | None) -> list[Folder]:
+        """The complete copies, newest first."""
+        names = sorted(self._folder.names(), key=lambda name: int(name.partition("-")[0]), reverse=True)
+        copies = (self._folder / name for name in names)
+        return [copy for copy in copies if StoredTable(copy, self._table).has_batches(before)]

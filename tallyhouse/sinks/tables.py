@@ -11,7 +11,8 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyhouse.folders import Folder, OwnFolder
@@ -58,6 +59,13 @@ def without_deleted(rows: DataFrame) -> DataFrame:
     return rows.where("present").drop("present") if "present" in rows.columns else rows
 
 
+def _in_range_of(keys: DataFrame) -> Column:
+    """A filter on the first key column. If that grows with time, the scan skips old files by their statistics."""
+    leading = F.col(keys.columns[0])
+    lowest, highest = keys.agg(F.min(leading).cast("string"), F.max(leading).cast("string")).first()
+    return leading.isNull() | leading.between(*(F.lit(end).cast(keys.dtypes[0][1]) for end in (lowest, highest)))
+
+
 class _Part(NamedTuple):
     first: int
     last: int
@@ -65,11 +73,16 @@ class _Part(NamedTuple):
 
 
 class StoredTable:
-    """A table in its folder. It has one writer: the job whose batch ids name its parts."""
+    """A table in its folder. It has one writer: the job whose batch ids name its parts.
+
+    A table that no other job reads can be given ``own_folders``, a record of the parts written in this run.
+    Those parts are removed once compaction has replaced them.
+    """
 
-    def __init__(self, folder: Folder, table: Table):
+    def __init__(self, folder: Folder, table: Table, own_folders: dict[str, OwnFolder] | None = None):
         self.folder = folder
         self.table = table
+        self._own_folders = own_folders
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
         """Add one batch's rows, at most one per key, unless that batch is there already."""
@@ -78,7 +91,7 @@ class StoredTable:
 
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
         """Like :meth:`write`, for rows that may repeat a key."""
-        self.write(self.table.merged(self.table.conform(rows)), batch_id)
+        self.write(self.table.merged(self.table.conform(rows)) if self.table.key else rows, batch_id)
 
     def adopt(self, staged: Folder, batch_id: int) -> None:
         """Like :meth:`write`, for a batch whose files have been written already."""
@@ -103,7 +116,7 @@ class StoredTable:
         parts = self._parts(before)
         rows = self._load([part.name for part in parts])
         if parts and keys is not None:
-            rows = having_keys(rows, keys)
+            rows = having_keys(rows.where(_in_range_of(keys)), keys)
         return without_deleted(self.table.merged(rows).select(*rows.columns) if len(parts) > 1 else rows)
 
     def stream(self) -> DataFrame:
@@ -139,7 +152,9 @@ class StoredTable:
             with OwnFolder(self.folder, "_staging") as staging:
                 writer = self.table.conform(rows).write.format(self.table.format)
                 writer.partitionBy(*self.table.partition_by).save(staging.path)
-                staging.move_to(self.folder / name)
+                part = staging.commit_as(self.folder / name)
+            if self._own_folders is not None:
+                self._own_folders[part.path] = part
 
         with_retries(attempt)
 
@@ -154,7 +169,11 @@ class StoredTable:
                 blocks[size, first // size].append(part)
         for block in blocks.values():
             if len(block) > 1:
-                rows = self.table.merged(self._load([part.name for part in block]))
-                self._commit(
-                    rows.hint("rebalance", *self.table.partition_by), f"part=merged_{block[0].first}_{block[-1].last}"
-                )
+                self._replace_by_one(block)
+
+    def _replace_by_one(self, parts: list[_Part]) -> None:
+        rows = self.table.merged(self._load([part.name for part in parts]))
+        self._commit(rows.hint("rebalance", *self.table.partition_by), f"part=merged_{parts[0].first}_{parts[-1].last}")
+        for part in parts:
+            if self._own_folders and (own := self._own_folders.pop((self.folder / part.name).path, None)):
+                own.remove()

@@ -35,6 +35,7 @@ class Inputs:
 
     Stored tables are opened anew on every call, so a running job sees their current content in each
     micro-batch. ``rule_topic`` names a topic of configuration changes to use in place of the rule table.
+    ``batch_bytes`` cuts a very large backlog of files into micro-batches that are committed one by one.
     """
 
     spark: SparkSession
@@ -43,6 +44,7 @@ class Inputs:
     kafka: KafkaTopics | None = None
     jdbc: JdbcTables | None = None
     rule_topic: str | None = None
+    batch_bytes: int | None = None
     streaming: bool = False
 
     def as_streams(self) -> "Inputs":
@@ -55,7 +57,7 @@ class Inputs:
     def messages(self, topic: str) -> DataFrame:
         if self.kafka:
             return self.kafka.read(self.spark, topic, self.streaming)
-        return read_messages(self.spark, self.path(topic), self.streaming)
+        return read_messages(self.spark, self.path(topic), self.streaming, self.batch_bytes)
 
     def stored(self, name: str) -> DataFrame:
         """A dimension as it was stored before the captured changes, or the code dictionary."""

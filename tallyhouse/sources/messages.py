@@ -4,7 +4,7 @@ Every topic has the same four columns: ``msg_id`` (the position in the stream),
 message arrived), ``msg_key`` and ``msg_value``.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.folders import Folder
@@ -21,11 +21,12 @@ _STRICT_JSON = {
 }
 
 
-def read_messages(spark: SparkSession, path: str, streaming: bool = False) -> DataFrame:
-    """A topic kept as one Parquet file, or as a folder to which such files are added."""
+def read_messages(spark: SparkSession, path: str, streaming: bool = False, batch_bytes: int | None = None) -> DataFrame:
+    """A topic kept as one Parquet file, or as a folder to which such files are added in the order of the stream."""
     if streaming:
+        limit = {"maxBytesPerTrigger": batch_bytes} if batch_bytes else {}
         # A file stream accepts a single file only if it is named by a pattern.
-        messages = spark.readStream.schema(MESSAGE_SCHEMA).parquet(f"{path[:-1]}[{path[-1]}]")
+        messages = spark.readStream.schema(MESSAGE_SCHEMA).options(**limit).parquet(f"{path[:-1]}[{path[-1]}]")
     else:
         messages = spark.read.schema(MESSAGE_SCHEMA).parquet(path)
     # Compressed JSON costs far more to parse than to move, so a file with fewer splits than cores is spread out.
@@ -41,7 +42,7 @@ def mentioning(messages: DataFrame, *words: str) -> DataFrame:
     """
     possible = F.col("msg_value").contains("\\u00")
     for word in words:
-        possible = F.col("msg_value").contains(f'"{word}"') | possible
+        possible = F.col("msg_value").contains(f'{word}"') | possible
     return messages.where(possible)
 
 
@@ -56,8 +57,11 @@ def decode_json(messages: DataFrame, fields: str) -> DataFrame:
     length = F.octet_length("msg_value")
     framed = F.concat(F.lit('{"items":['), "msg_value", F.lit(',{"_length":'), length.cast("string"), F.lit("}]}"))
     parsed = F.from_json(framed, f"items array<struct<{fields}, _length int>>, complaint string", _STRICT_JSON)
-    complete = F.get("_frame.items", 1)["_length"] == length
-    # A complaint is about either syntax or the kind of a field; only these few rows are parsed again.
-    well_formed = F.isnull("_frame.complaint") | F.isnotnull(F.try_parse_json(framed))
-    body = F.when(complete & well_formed, F.get("_frame.items", 0))
-    return messages.withColumn("_frame", computed_once(parsed)).withColumn("body", computed_once(body)).drop("_frame")
+
+    def body(frame: Column) -> Column:
+        complete = F.get(frame["items"], 1)["_length"] == length
+        # A complaint is about either syntax or the kind of a field; only these few rows are parsed again.
+        well_formed = F.isnull(frame["complaint"]) | F.isnotnull(F.try_parse_json(framed))
+        return F.when(complete & well_formed, F.get(frame["items"], 0))
+
+    return messages.withColumn("body", computed_once(F.transform(F.array(parsed), body)[0]))

@@ -9,6 +9,9 @@ from tallyhouse.functions.times import floor_to, instant
 from tallyhouse.functions.values import ColumnOrName
 from tallyhouse.warehouse import Settings
 
+# How long an input may be silent before it stops holding windows open, where heartbeats are used.
+IDLE_SECONDS = 20
+
 Partials = Mapping[str, Callable[[str], Column]]
 
 

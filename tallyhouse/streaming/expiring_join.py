@@ -1,5 +1,7 @@
 """Joining two streams by a clock other than their event time."""
 
+from typing import Literal
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -7,12 +9,19 @@ from tallyhouse.operators.joins import join_in_range
 
 
 def join_until_idle(
-    left: DataFrame, right: DataFrame, key: str, idle_seconds: int, clock: Column | None = None, how: str = "inner"
+    left: DataFrame,
+    right: DataFrame,
+    key: str,
+    idle_seconds: int,
+    clock: Column | None = None,
+    how: Literal["inner", "left"] = "inner",
+    salts: int = 1,
 ) -> DataFrame:
     """Join on ``key``, forgetting each row once it has waited ``idle_seconds`` for partners.
 
     ``clock`` tells when a row is taken in. By default that is the processing time; a recorded arrival time
-    makes a replay pair the rows that a live run would have paired. ``how`` may be ``inner`` or ``left``.
+    makes a replay pair the rows that a live run would have paired.
+    Of two columns with one name, the left one is kept.
     """
     clock = F.current_timestamp() if clock is None else clock
     # A second of slack keeps rows that share their clock reading with the end of the batch before.
@@ -20,5 +29,5 @@ def join_until_idle(
     right = right.withColumn("_right_since", clock).withWatermark("_right_since", "1 second")
     right = right.withColumnRenamed(key, "_right_key").drop(*left.columns)
     on = F.col(key) == F.col("_right_key")
-    joined = join_in_range(left, right, on, ("_left_since", "_right_since"), (-idle_seconds, idle_seconds), how)
+    joined = join_in_range(left, right, on, ("_left_since", "_right_since"), (-idle_seconds, idle_seconds), how, salts)
     return joined.drop("_left_since", "_right_key")

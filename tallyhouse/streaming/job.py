@@ -3,6 +3,7 @@
 from abc import ABC, abstractmethod
 from collections.abc import Iterator
 from contextlib import contextmanager, nullcontext
+from copy import copy
 from functools import partial
 from threading import Lock
 from typing import Self
@@ -11,28 +12,45 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tallyhouse.folders import Folder, OwnFolder
 from tallyhouse.session import cached, configured
 from tallyhouse.sinks.fan_out import FanOut
 from tallyhouse.sinks.handover import Handover
 from tallyhouse.sinks.retry import with_retries
 from tallyhouse.sinks.tables import StoredTable, Table
+from tallyhouse.sources.inputs import Inputs
 from tallyhouse.sources.messages import MESSAGE_SCHEMA
 from tallyhouse.streaming.lease import held_elsewhere, hold_while_active
 from tallyhouse.warehouse import Warehouse, tables_folder
 
 REJECTED = Table("rejected_messages", f"{MESSAGE_SCHEMA}, verdict string")
 
-# A query copies the session settings as it starts, so one start at a time may change them.
-_STARTING = Lock()
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# Unless the session says otherwise, Spark's own state is kept off the heap and checkpointed as small changes.
+_STATE_DEFAULTS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 _BATCH_CONF = {
     # Spark turns adaptive execution off in stateful streams, but the batch work inside needs its skew handling.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # A cached micro-batch is read two or three times, which does not repay compressing it.
     "spark.sql.inMemoryColumnarStorage.compressed": "false",
     "spark.sql.mapKeyDedupPolicy": "LAST_WIN",
 }
+# A query copies the session's settings as it starts, so only one start at a time may change them.
+_STARTING = Lock()
+
+
+def _stream_conf(spark: SparkSession) -> dict[str, str]:
+    conf = {key: value for key, value in _STATE_DEFAULTS.items() if spark.conf.get(key, None) is None}
+    if spark.sparkContext.master.startswith("local") and spark.conf.get("spark.sql.shuffle.partitions", None) is None:
+        # Spark's default would open hundreds of state stores on a single machine.
+        conf["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    return conf
 
 
 class Job(ABC):
@@ -47,6 +65,7 @@ class Job(ABC):
         bookkeeping: The columns of that table that are left out of the job's result.
         needs: The jobs whose tables it reads.
         rereads_rows: Whether :meth:`process` goes over its rows several times, so that they are worth caching.
+        output_mode: The output mode of its stream.
     """
 
     name: str
@@ -54,24 +73,26 @@ class Job(ABC):
     bookkeeping: tuple[str, ...] = ()
     needs: tuple[type["Job"], ...] = ()
     rereads_rows = False
+    output_mode = "append"
 
     def __init__(self, warehouse: Warehouse):
         self.warehouse = warehouse
-        self.spark = warehouse.spark
         self.settings = warehouse.settings
-        self.inputs = warehouse.inputs
-        self.streams = warehouse.inputs.as_streams()
-        self.folder = warehouse.job_folder(self.name)
-        self._tables = tables_folder(self.spark, warehouse.root, self.name)
-        self._handovers: dict[str, Handover] = {}
+        self._own_folders: dict[str, OwnFolder] = {}
+
+    # What a job defines
 
     @abstractmethod
     def source(self) -> DataFrame:
         """The stream to consume. Parsing and filtering belong here, where Spark can prune the scan."""
 
+    def holds_rows(self) -> bool:
+        """Whether :meth:`source` keeps rows in Spark's state store."""
+        return False
+
     def process(self, rows: DataFrame, batch_id: int) -> None:
         """Handle one micro-batch."""
-        self.publish(rows, batch_id)
+        self.publish_merged(rows, batch_id)
 
     def result(self) -> DataFrame:
         """What the job has produced so far, read from its tables."""
@@ -81,6 +102,8 @@ class Job(ABC):
         """The current rows of each table that the job publishes."""
         return {self.output.name: self.table().read()}
 
+    # Running
+
     @classmethod
     def run_once(cls, spark: SparkSession, data_dir: str, **arguments) -> Self:
         """Run the job over all of ``data_dir`` in a scratch warehouse."""
@@ -93,39 +116,55 @@ class Job(ABC):
         self.start(until_caught_up=True).awaitTermination()
         return self
 
-    @property
-    def query_name(self) -> str:
-        return f"{self.name}@{self.warehouse.root}"
-
-    def is_running(self) -> bool:
-        """Whether this or another application is running the job on this warehouse."""
-        running_here = any(query.name == self.query_name for query in self.spark.streams.active)
-        return running_here or held_elsewhere(self.folder / "leases")
-
     def start(self, until_caught_up: bool = False) -> StreamingQuery:
         """Start the job, or resume it from its checkpoint."""
-        writer = self.source().writeStream.queryName(self.query_name).outputMode(self.output_mode())
+        self._check_settings()
+        writer = self.source().writeStream.queryName(self._query_name).outputMode(self.output_mode)
         writer = writer.option("checkpointLocation", (self.folder / "checkpoint").path).foreachBatch(self._run_batch)
         if self.settings.live and not until_caught_up:
             writer = writer.trigger(processingTime=f"{self.settings.trigger_seconds} seconds")
         else:
             writer = writer.trigger(availableNow=True)
-        with _STARTING, configured(self.spark, self._state_defaults()):
+        with _STARTING, configured(self.spark, _stream_conf(self.spark) if self.holds_rows() else {}):
             query = writer.start()
         hold_while_active(self.folder / "leases", query)
         return query
 
-    def output_mode(self) -> str:
-        return "append"
+    def is_running(self) -> bool:
+        """Whether this or another application is running the job on this warehouse."""
+        running_here = any(query.name == self._query_name for query in self.spark.streams.active)
+        return running_here or held_elsewhere(self.folder / "leases")
 
-    def holds_rows(self) -> bool:
-        """Whether :meth:`source` keeps rows in Spark's state store."""
-        return False
+    # Inputs and storage
+
+    @property
+    def spark(self) -> SparkSession:
+        return self.warehouse.spark
+
+    @property
+    def inputs(self) -> Inputs:
+        return self.warehouse.inputs
+
+    @property
+    def streams(self) -> Inputs:
+        return self.warehouse.inputs.as_streams()
+
+    @property
+    def folder(self) -> Folder:
+        return self.warehouse.job_folder(self.name)
+
+    @property
+    def tables_folder(self) -> Folder:
+        return tables_folder(self.spark, self.warehouse.root, self.name)
 
     def table(self, table: Table | None = None) -> StoredTable:
         """A table that the job publishes, by default its main one."""
         table = table or self.output
-        return StoredTable(self._tables / table.name, table)
+        return StoredTable(self.tables_folder / table.name, table)
+
+    def fan_out(self) -> FanOut:
+        """The job's tables, where the rows name them."""
+        return FanOut(self.tables_folder)
 
     def report(self, table: Table) -> StoredTable:
         """A table in which the job reports problems with its input."""
@@ -133,15 +172,14 @@ class Job(ABC):
 
     def state(self, table: Table) -> StoredTable:
         """A private table for what the job remembers without expiry."""
-        return StoredTable(self.folder / "state" / table.name, table)
+        return StoredTable(self.folder / "state" / table.name, table, self._own_folders)
 
-    def handover(self, table: Table) -> Handover:
-        """Private rows that the job replaces in every batch."""
-        return self._handovers.setdefault(table.name, Handover(self.folder / "state" / table.name, table))
+    def handover(self, table: Table, published: bool = False) -> Handover:
+        """Rows that the job replaces in every batch."""
+        parent = self.tables_folder if published else self.folder / "state"
+        return Handover(parent / table.name, table, self._own_folders)
 
-    def fan_out(self) -> FanOut:
-        """The job's tables, where the rows name them."""
-        return FanOut(self._tables)
+    # Writing
 
     def publish(self, rows: DataFrame, batch_id: int, table: Table | None = None) -> None:
         """Commit rows, at most one per key, and copy them to the external sinks."""
@@ -151,7 +189,8 @@ class Job(ABC):
 
     def publish_merged(self, rows: DataFrame, batch_id: int) -> None:
         """Like :meth:`publish`, for rows that may repeat a key of the main table."""
-        self.publish(self.output.merged(self.output.conform(rows)), batch_id)
+        self.table().upsert(rows, batch_id)
+        self._copy_out(self.table(), batch_id)
 
     def publish_routed(self, lines: DataFrame, batch_id: int) -> None:
         """Commit each JSON ``value`` to the table in its ``sink_table``, and copy it to the external sinks."""
@@ -162,26 +201,35 @@ class Job(ABC):
     def accepted(self, checked: DataFrame, batch_id: int) -> Iterator[DataFrame]:
         """Report the messages whose verdict is not ``ok``, and yield the others, cached."""
         rejected = F.col("verdict") != "ok"
-        with cached(checked.withColumn("msg_value", F.when(rejected, F.col("msg_value")))) as messages:
+        raw_if_rejected = {name: F.when(rejected, F.col(name)) for name in ("msg_key", "msg_value")}
+        with cached(checked.withColumns(raw_if_rejected)) as messages:
             self.report(REJECTED).write(messages.where(rejected), batch_id)
-            yield messages.where(~rejected).drop("msg_value", "verdict")
+            yield messages.where(~rejected).drop("verdict", *raw_if_rejected)
+
+    @property
+    def _query_name(self) -> str:
+        return f"{self.name}@{self.warehouse.root}"
+
+    def _check_settings(self) -> None:
+        """Refuse to continue state that was built under other settings."""
+        lasting = {"live": self.settings.live, "window_seconds": self.settings.window_seconds}
+        recorded = self.folder / "_settings.json"
+        if not recorded.exists():
+            recorded.write_json(lasting)
+        elif (first := recorded.read_json()) != lasting:
+            raise ValueError(f"{self.name} was first started with {first}; {lasting} needs a new warehouse folder")
 
     def _run_batch(self, rows: DataFrame, batch_id: int) -> None:
+        # A stream has a session of its own. Working in that one leaves the caller's settings alone.
+        in_batch = copy(self)
+        in_batch.warehouse = self.warehouse.in_session(rows.sparkSession)
         with configured(rows.sparkSession, _BATCH_CONF):
             with cached(rows) if self.rereads_rows or self.holds_rows() else nullcontext():
                 # The state store commits as its rows are read, so they are read once and in full, even in a replay.
                 if not self.holds_rows() or rows.count():
-                    self.process(rows, batch_id)
+                    in_batch.process(rows, batch_id)
 
     def _copy_out(self, stored: StoredTable, batch_id: int) -> None:
         for sink in self.warehouse.copy_to:
             if sink.accepts(stored.table):
                 with_retries(partial(sink.send, stored.table, stored.batch(batch_id)))
-
-    def _state_defaults(self) -> dict[str, str]:
-        """Keep Spark's own state off the heap, unless the session says otherwise."""
-        defaults = {
-            "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
-            "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-        }
-        return {key: value for key, value in defaults.items() if self.spark.conf.get(key, None) is None}

@@ -2,6 +2,9 @@
 
 from abc import abstractmethod
 from collections.abc import Callable, Sequence
+from functools import reduce
+from operator import or_
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,14 +20,22 @@ from tallyhouse.streaming.job import Job
 Sides = dict[str, DataFrame]
 
 
-def side(condition: Column, *columns: Column | str) -> Column:
-    """One input of a join: ``msg_id``, ``ts`` and ``columns`` of the rows that meet ``condition``."""
-    return F.when(condition, F.struct("msg_id", "ts", *columns))
+class Side(NamedTuple):
+    """One input of a join: which rows of a stream belong to it, and what is kept of them."""
 
+    condition: Column
+    row: Column
 
-def with_sides(rows: DataFrame, **sides: Column) -> DataFrame:
+
+def side(condition: Column, *columns: Column | str) -> Side:
+    """``msg_id``, ``ts`` and ``columns`` of the rows that meet ``condition``."""
+    return Side(condition, F.struct("msg_id", "ts", *columns))
+
+
+def with_sides(rows: DataFrame, **sides: Side) -> DataFrame:
     """Pick several inputs from one stream in a single pass, each as a struct column of its name."""
-    return rows.select(*(struct.alias(name) for name, struct in sides.items())).dropna(how="all")
+    wanted = rows.where(reduce(or_, (chosen.condition for chosen in sides.values())))
+    return wanted.select(*(F.when(*chosen).alias(name) for name, chosen in sides.items()))
 
 
 def restricted(rows: DataFrame, field: str, values: DataFrame) -> DataFrame:
@@ -63,7 +74,7 @@ class JoinJob(Job):
 
     @abstractmethod
     def inputs_by_stream(self) -> list[DataFrame]:
-        """One result of :func:`with_sides` for each stream that the job reads."""
+        """For each stream that the job reads, a frame with one struct column per side; see :func:`with_sides`."""
 
     @abstractmethod
     def pair(self, **sides: DataFrame) -> DataFrame:
@@ -79,10 +90,14 @@ class JoinJob(Job):
         return {name: restricted(rows, f"{name}.order_id", orders) for name, rows in earlier.items()}
 
     def join_close(self, left: DataFrame, right: DataFrame, keys: tuple[str, str], how: str = "inner") -> DataFrame:
-        """Join on two ``side.field`` keys within the job's time limit."""
+        """Join on two ``side.field`` keys within the job's time limits."""
         times = tuple(f"{key.partition('.')[0]}_time" for key in keys)
-        limits = (-self.within_seconds, self.within_seconds)
-        return join_in_range(left, right, F.col(keys[0]) == F.col(keys[1]), times, limits, how)
+        on = F.col(keys[0]) == F.col(keys[1])
+        return join_in_range(left, right, on, times, self.time_limits(), how, self.settings.join_salts)
+
+    def time_limits(self) -> tuple[int, int]:
+        """The least and the most seconds by which a partner's ``ts`` may follow."""
+        return -self.within_seconds, self.within_seconds
 
     def lateness_seconds(self) -> int:
         """How late a row of a live stream may be: as long as its partners are remembered anyway."""

@@ -13,14 +13,15 @@ from tallyhouse.streaming.job import Job
 
 def in_stages(jobs: Iterable[Job]) -> list[list[Job]]:
     """The jobs and all that they need, each once, grouped so that a stage needs only earlier stages."""
+    given = {job.name: job for job in jobs}
     stages: dict[int, dict[str, Job]] = {}
 
     def place(job: Job) -> int:
-        depth = 1 + max((place(needed(job.warehouse)) for needed in job.needs), default=0)
-        stages.setdefault(depth, {}).setdefault(job.name, job)
+        depth = 1 + max((place(given.get(needed.name) or needed(job.warehouse)) for needed in job.needs), default=0)
+        stages.setdefault(depth, {})[job.name] = job
         return depth
 
-    for job in jobs:
+    for job in given.values():
         place(job)
     return [list(stages[depth].values()) for depth in sorted(stages)]
 

@@ -25,11 +25,13 @@ class Settings:
     Attributes:
         live: Run until stopped, with watermarks closing windows and expiring join state. Otherwise a run takes
             all new input as one backlog, in which late rows count and every window closes, and then ends.
-            A job keeps the mode in which it was first started.
+            A job keeps the mode, and the window length, with which it was first started.
         trigger_seconds: The pause between the micro-batches of a live job.
         window_seconds: The length of summary windows; it must divide a day.
         disorder_seconds: How long a live window waits for rows that arrive out of order.
         idle_seconds: If set, a silent live input holds its watermark at most this far behind the wall clock.
+        join_salts: Over how many tasks a live join spreads the rows of one key, at the price of keeping their
+            partners that many times. Backlogs need none, as adaptive execution splits their hot keys.
         fail_on_missing_dimension: Stop a summary job when a dimension row is missing, after reporting it.
         synced_dimensions: Look up the tables that the ``dim_sync`` job maintains instead of the stored ones.
         shared_page_views: Let all page summaries read the output of the ``page_view_facts`` job, so that the
@@ -41,6 +43,7 @@ class Settings:
     window_seconds: int = 5
     disorder_seconds: int = 3
     idle_seconds: int | None = None
+    join_salts: int = 1
     fail_on_missing_dimension: bool = False
     synced_dimensions: bool = False
     shared_page_views: bool = False
@@ -50,6 +53,8 @@ class Settings:
             raise ValueError(f"a window of {self.window_seconds} seconds does not divide a day")
         if self.disorder_seconds < 0:
             raise ValueError("disorder_seconds must not be negative")
+        if self.join_salts < 1:
+            raise ValueError("join_salts must be at least 1")
 
 
 @dataclass(frozen=True)
@@ -73,6 +78,9 @@ class Warehouse:
     def with_settings(self, **changes) -> "Warehouse":
         return replace(self, settings=replace(self.settings, **changes))
 
+    def in_session(self, spark: SparkSession) -> "Warehouse":
+        return replace(self, inputs=replace(self.inputs, spark=spark))
+
     def job_folder(self, job_name: str) -> Folder:
         return Folder(self.spark, self.root) / job_name
 

@@ -1,10 +1,11 @@
 """Worked examples, and what jobs leave on disk."""
 
 import json
+import time
 from datetime import UTC, datetime
 from pathlib import Path
 
-from tallyhouse import Inputs
+from tallyhouse import Inputs, Warehouse
 from tallyhouse.plans.dashboard.daily import Dashboard
 from tallyhouse.plans.intake.redelivery import RECENT_VALUES, RedeliveryDedupe
 from tallyhouse.plans.intake.routing import RoutingOnArrival
@@ -115,6 +116,16 @@ def test_a_resumed_job_reads_only_new_messages_and_moves_a_displaced_visitor(spa
     assert_rows(windows.select("stt", "uv_ct", "pv_ct"), [(clock(50), 1, 1), (clock(100), 0, 3)])
 
 
+def test_a_backlog_can_be_committed_in_bounded_batches(spark, shop):
+    for amount in ("100", "80", "95"):
+        shop.version(0, "1", split_total_amount=amount)
+        shop.deliver()
+        time.sleep(0.01)
+    warehouse = Warehouse(Inputs(spark, shop.folder, batch_bytes=1), str(shop.root))
+    deltas = LineDeltas(warehouse).catch_up().table()
+    assert [deltas.batch(batch_id).first().order_amount for batch_id in range(3)] == [100, -20, 15]
+
+
 def test_a_second_run_through_all_layers_changes_no_table(spark, shop):
     shop.rule("r", "sku_info", "ALL", "dim_sku_info", "dim", "id,sku_name")
     shop.change(0, "sku_info", "update", id=1, sku_name="renamed")
@@ -132,11 +143,11 @@ def test_a_backfill_rewrites_only_touched_days_and_can_be_repeated(spark, shop,
     shop.view(DAY + 2, "b", common={"ch": "web"})
     shop.deliver()
     views, table = Inputs(spark, shop.folder).page_views(), DailyTraffic(spark, str(tmp_path / "days"))
-    table.load(views.where(views.msg_id < first_late))
-    untouched = files_under(tmp_path / "days" / "dt=20240301")
+    table.first_load(views.where(views.msg_id < first_late))
+    untouched = files_under(tmp_path / "days", "*/dt=20240301/*.parquet")
     for _ in range(2):
         table.backfill(views, views.where(views.msg_id >= first_late))
-        assert untouched and files_under(tmp_path / "days" / "dt=20240301") == untouched
+        assert untouched and files_under(tmp_path / "days", "*/dt=20240301/*.parquet") == untouched
         assert_rows(
             table.read(),
             [(20240301, None, 1, 1, 1, False), (20240302, None, 2, 1, 1, True), (20240302, "web", 1, 1, 0, True)],

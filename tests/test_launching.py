@@ -56,6 +56,12 @@ def test_impossible_settings_are_refused(settings):
         Settings(**settings)
 
 
+def test_a_job_refuses_state_that_was_built_under_other_settings(spark, shop):
+    shop.run(spark, JOBS["user_register_window"])
+    with pytest.raises(ValueError, match="first started with"):
+        shop.run(spark, JOBS["user_register_window"], window_seconds=60)
+
+
 def test_the_command_line_lists_everything(capsys):
     main(["list"])
     listed = {line.split()[0] for line in capsys.readouterr().out.splitlines()}
@@ -73,6 +79,15 @@ def test_the_command_line_runs_a_job_and_answers_from_its_table(spark, shop, cap
     assert {json.loads(line)["keyword"] for line in capsys.readouterr().out.splitlines()} == {"acme", "手机壳"}
 
 
+def test_the_command_line_passes_parameters_to_a_job(spark, shop, capsys):
+    shop.change(0, "ware_stock", sku_id=1)
+    shop.deliver()
+    parameters = ["--set", "cdc_table_mirror.source_table=ware_stock", "--set", "cdc_table_mirror.key=sku_id"]
+    main(["run", "cdc_table_mirror", "--inputs", shop.folder, "--root", str(shop.root), *parameters], spark)
+    written = json.loads(capsys.readouterr().out)
+    assert (written["sink_table"], written["row_count"]) == ("mirror_ware_stock", 1)
+
+
 def test_the_command_line_writes_a_report(spark, shop, tmp_path):
     shop.view(0)
     shop.deliver()

@@ -57,7 +57,7 @@ def live_warehouse(spark, tmp_path_factory):
     for at in (END, END + DAY):
         send_one_of_everything(shop, at)
     shop.deliver()
-    warehouse = shop.warehouse(spark, live=True, shared_page_views=True)
+    warehouse = shop.warehouse(spark, live=True, shared_page_views=True, join_salts=3)
     catch_up(JOBS[name](warehouse) for name in WINDOW_JOBS + PAIRING_JOBS)
     return warehouse
 

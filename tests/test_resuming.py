@@ -23,7 +23,6 @@ CHECKED_SEPARATELY = {
     "approx_rolling_visitors",
     "frequent_search_phrases",
     "order_line_window",
-    "unpaid_order_alerts",
     "trade_cancel_detail",
     "trade_pay_detail",
     "payment_user_window",
@@ -101,10 +100,9 @@ def test_facts_on_lines_are_complete_and_never_doubled(warehouse, name):
     assert len({fact[:2] for fact in facts}) == len(facts)
 
 
-def test_alerts_are_complete_and_never_doubled(warehouse):
-    alerts = JOBS["unpaid_order_alerts"](warehouse).result().collect()
-    assert not bag(stated_rows(warehouse.inputs.folder, "unpaid_order_alerts")) - bag(alerts)
-    assert len({alert.order_id for alert in alerts}) == len(alerts)
+def test_no_alert_is_raised_twice(warehouse):
+    raised = JOBS["unpaid_order_alerts"](warehouse).table().appended().where("present").select("order_id")
+    assert set(bag(raised).values()) == {1}
 
 
 def test_revised_order_lines_count_once_in_their_summary(warehouse):

@@ -80,6 +80,25 @@ def test_compaction_keeps_versions_deletions_and_the_change_stream(spark, folder
     assert_rows(spark.read.parquet(str(tmp_path / "copy")), changes.values())
 
 
+def test_a_lookup_pushes_the_range_of_its_keys_into_the_scan(spark, folder, capsys):
+    table = StoredTable(folder, PLAIN)
+    table.write(spark.range(100).union(row(spark, id=None)), 0)
+    found = table.read(keys=spark.createDataFrame([(9,), (12,), (None,)], "id bigint"))
+    assert_rows(found, [(9,), (12,), (None,)])
+    found.explain("formatted")
+    assert "And(GreaterThanOrEqual(id,9),LessThanOrEqual(id,12))" in capsys.readouterr().out
+
+
+def test_private_state_removes_the_compacted_parts_of_this_run_only(spark, folder, monkeypatch):
+    monkeypatch.setattr(tables, "COMPACTION_FAN_IN", 2)
+    StoredTable(folder, PLAIN, {}).write(row(spark, id=0), 0)
+    resumed = StoredTable(folder, PLAIN, {})
+    for batch_id in range(1, 5):
+        resumed.write(row(spark, id=batch_id), batch_id)
+    assert folder.names() == ["part=batch_0", "part=batch_4", "part=merged_0_3"]
+    assert_rows(resumed.read(), spark.range(5))
+
+
 def test_fan_out_completes_a_half_finished_batch(spark, folder, monkeypatch):
     lines = spark.createDataFrame([("a", '{"n":1}'), ("../b", '{"n":2}'), (None, '{"n":3}')], ["sink_table", "value"])
     fail_moves(monkeypatch, 1, after_moving=True)
@@ -95,8 +114,8 @@ def test_any_table_name_gets_a_plain_visible_folder(name):
 
 
 def test_a_handover_forgets_but_removes_only_its_own_copies(spark, folder):
-    Handover(folder, PLAIN).save(row(spark, id=0), 0)
-    resumed = Handover(folder, PLAIN)
+    Handover(folder, PLAIN, {}).save(row(spark, id=0), 0)
+    resumed = Handover(folder, PLAIN, {})
     for batch_id in (1, 2, 10):
         resumed.save(row(spark, id=batch_id), batch_id)
     assert (resumed.load().first().id, resumed.load(before=10).first().id) == (10, 2)
