@@ -38,8 +38,10 @@ class Folder:
         return system.getFileStatus(path).getLen() if system.isFile(path) else 0
 
     def modified_second(self) -> float:
+        """When the path last changed, or 0 if it is gone."""
         system, path = self._hadoop()
-        return system.getFileStatus(path).getModificationTime() / 1000
+        found = system.globStatus(path)
+        return found[0].getModificationTime() / 1000 if found else 0
 
     def touch(self) -> None:
         system, path = self._hadoop()

@@ -14,6 +14,10 @@ from tallyhouse.streaming.join_job import JoinJob, Sides, restricted, side, thin
 # The messages that a fact was built from. A later line, or the same line with a later partner, is a newer version.
 LINE_VERSION = ("line_msg_id", "order_msg_id", "activity_msg_id", "coupon_msg_id")
 
+# A live join emits a line with all partners at once, but holds the others until each of its three steps has
+# given up waiting. So facts leave out of order, by 20 seconds and a few triggers; this allows for both.
+HELD_BACK_SECONDS = 60
+
 # The partners of a line, and the field of the line that each refers to.
 _PARTNERS = {"order": "line.order_id", "activity": "line.id", "coupon": "line.id"}
 

@@ -1,5 +1,7 @@
 """Window summaries of order-line and refund facts."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,7 +19,7 @@ from tallyhouse.operators.enrich import (
 )
 from tallyhouse.plans.dimensions.sync import DimensionSync
 from tallyhouse.plans.sales.windows import CATEGORY_LABELS, PRODUCT_SALES
-from tallyhouse.plans.trade.order_lines import LINE_VERSION, OrderLines
+from tallyhouse.plans.trade.order_lines import HELD_BACK_SECONDS, LINE_VERSION, OrderLines
 from tallyhouse.plans.trade.refunds import RefundClaims
 from tallyhouse.sinks.tables import Table
 from tallyhouse.sources.line_changelog import AMOUNTS
@@ -79,6 +81,7 @@ class OrderLineWindows(WindowJob):
 
     def __init__(self, warehouse: Warehouse):
         super().__init__(warehouse.with_settings(synced_dimensions=True))
+        self.settings = replace(self.settings, disorder_seconds=self.settings.disorder_seconds + HELD_BACK_SECONDS)
 
     def events(self) -> DataFrame:
         return OrderLines(self.warehouse).table().stream().select(

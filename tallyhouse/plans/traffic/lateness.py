@@ -2,7 +2,7 @@
 
 from dataclasses import replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.times import floor_to, second_of
@@ -20,6 +20,10 @@ LATE_VIEWS = Table("dws_traffic_late_view_window", "stt string, edt string, late
 OPEN_WINDOWS = Table("open_windows", "window_start bigint, pv_ct bigint, newest_second bigint")
 
 
+def _newest_second(windows: DataFrame) -> Column:
+    return F.lit(windows.agg(F.max("newest_second")).first()[0])
+
+
 class LateViewWindows(Job):
     """Counts page views per window, separating those that found their window closed.
 
@@ -35,30 +39,15 @@ class LateViewWindows(Job):
         return self.streams.page_views().select("msg_id", second_of("ts").alias("second"))
 
     def process(self, rows: DataFrame, batch_id: int) -> None:
-        length = self.settings.window_seconds
-        closes_at = F.col("window_start") + length + self.settings.disorder_seconds
         still_open = self.handover(OPEN_WINDOWS).load(before=batch_id)
         # The newest view always lies in an open window, so those windows also remember the clock.
-        clock = F.lit(still_open.agg(F.max("newest_second")).first()[0])
-        views = Timeline.of(rows, [], ["msg_id"]).look_back(seen=greatest("second")).rows
-        late = F.coalesce(F.greatest("seen", clock) >= closes_at, F.lit(False))
-        judged = views.withColumn("window_start", floor_to("second", length)).select(
-            "window_start",
-            (~late).cast("bigint").alias("pv_ct"),
-            F.col("second").alias("newest_second"),
-            late.cast("bigint").alias("late_ct"),
-        )
-        windows = (
-            judged.unionByName(still_open, allowMissingColumns=True)
-            .groupBy("window_start")
-            .agg(
-                F.sum("pv_ct").alias("pv_ct"),
-                F.sum("late_ct").alias("late_ct"),
-                F.max("newest_second").alias("newest_second"),
-            )
+        judged = self._judged(rows, _newest_second(still_open))
+        windows = judged.unionByName(still_open, allowMissingColumns=True).groupBy("window_start").agg(
+            *(F.sum(count).alias(count) for count in ("pv_ct", "late_ct")),
+            F.max("newest_second").alias("newest_second"),
         )
-        with cached(windows.withColumns(window_bounds(length))) as windows:
-            closed = closes_at <= F.lit(windows.agg(F.max("newest_second")).first()[0])
+        with cached(windows.withColumns(window_bounds(self.settings.window_seconds))) as windows:
+            closed = self._closing_second() <= _newest_second(windows)
             self.publish(windows.where(closed & (F.col("pv_ct") > 0)), batch_id)
             self.publish(windows.where(F.col("late_ct") > 0), batch_id, LATE_VIEWS)
             self.handover(OPEN_WINDOWS).save(windows.where(~closed), batch_id)
@@ -72,6 +61,20 @@ class LateViewWindows(Job):
         counts = (or_zero(F.sum(name)).alias(name) for name in ("pv_ct", "late_ct"))
         return union_all([*self.outputs().values(), last_windows]).groupBy("stt", "edt").agg(*counts)
 
+    def _closing_second(self) -> Column:
+        return F.col("window_start") + (self.settings.window_seconds + self.settings.disorder_seconds)
+
+    def _judged(self, views: DataFrame, clock_before: Column) -> DataFrame:
+        """Each view as a count of one, on time or late, in its window."""
+        looked = Timeline.of(views, [], ["msg_id"]).look_back(clock=greatest("second")).rows
+        late = F.coalesce(F.greatest("clock", clock_before) >= self._closing_second(), F.lit(False))
+        return looked.withColumn("window_start", floor_to("second", self.settings.window_seconds)).select(
+            "window_start",
+            (~late).cast("bigint").alias("pv_ct"),
+            late.cast("bigint").alias("late_ct"),
+            F.col("second").alias("newest_second"),
+        )
+
 
 class IdleSafeWindows(Job):
     """Counts app and web page views per window, and keeps closing windows while either input is silent.

@@ -54,7 +54,7 @@ class Table:
         return rows.selectExpr(*(f"`{name}`" for name in schema.names)).to(schema)
 
 
-def without_deleted(rows: DataFrame) -> DataFrame:
+def _without_deleted(rows: DataFrame) -> DataFrame:
     """Merged rows without those that mark a deletion."""
     return rows.where("present").drop("present") if "present" in rows.columns else rows
 
@@ -117,7 +117,7 @@ class StoredTable:
         rows = self._load([part.name for part in parts])
         if parts and keys is not None:
             rows = having_keys(rows.where(_in_range_of(keys)), keys)
-        return without_deleted(self.table.merged(rows).select(*rows.columns) if len(parts) > 1 else rows)
+        return _without_deleted(self.table.merged(rows).select(*rows.columns) if len(parts) > 1 else rows)
 
     def stream(self) -> DataFrame:
         """Every added row as a stream, for the jobs downstream."""

@@ -23,6 +23,8 @@ _STRICT_JSON = {
 
 def read_messages(spark: SparkSession, path: str, streaming: bool = False, batch_bytes: int | None = None) -> DataFrame:
     """A topic kept as one Parquet file, or as a folder to which such files are added in the order of the stream."""
+    if not Folder(spark, path).exists():
+        raise FileNotFoundError(f"there is no topic at {path}")
     if streaming:
         limit = {"maxBytesPerTrigger": batch_bytes} if batch_bytes else {}
         # A file stream accepts a single file only if it is named by a pattern.

@@ -118,9 +118,10 @@ class Job(ABC):
 
     def start(self, until_caught_up: bool = False) -> StreamingQuery:
         """Start the job, or resume it from its checkpoint."""
-        self._check_settings()
+        checkpoint = self.folder / "checkpoint"
+        self._check_resumable(checkpoint)
         writer = self.source().writeStream.queryName(self._query_name).outputMode(self.output_mode)
-        writer = writer.option("checkpointLocation", (self.folder / "checkpoint").path).foreachBatch(self._run_batch)
+        writer = writer.option("checkpointLocation", checkpoint.path).foreachBatch(self._run_batch)
         if self.settings.live and not until_caught_up:
             writer = writer.trigger(processingTime=f"{self.settings.trigger_seconds} seconds")
         else:
@@ -210,12 +211,16 @@ class Job(ABC):
     def _query_name(self) -> str:
         return f"{self.name}@{self.warehouse.root}"
 
-    def _check_settings(self) -> None:
-        """Refuse to continue state that was built under other settings."""
+    def _check_resumable(self, checkpoint: Folder) -> None:
+        """Refuse to continue tables whose checkpoint is gone, or state that was built under other settings."""
         lasting = {"live": self.settings.live, "window_seconds": self.settings.window_seconds}
-        recorded = self.folder / "_settings.json"
+        recorded, started = checkpoint / "settings.json", self.folder / "started.json"
         if not recorded.exists():
+            if started.exists():
+                # Batch ids would start over, and the tables would take the new batches for replays.
+                raise ValueError(f"{self.name} has lost its checkpoint; remove {self.folder.path} to start afresh")
             recorded.write_json(lasting)
+            started.write_json({"application": self.spark.sparkContext.applicationId})
         elif (first := recorded.read_json()) != lasting:
             raise ValueError(f"{self.name} was first started with {first}; {lasting} needs a new warehouse folder")
 

@@ -1,10 +1,11 @@
 import json
 import os
+import shutil
 import time
 
 import pytest
 
-from tallyhouse import Settings
+from tallyhouse import Settings, Warehouse
 from tallyhouse.cli import main
 from tallyhouse.plans.catalog import JOBS, REPORTS, jobs_named
 from tallyhouse.streaming.launcher import launch, stop
@@ -62,6 +63,18 @@ def test_a_job_refuses_state_that_was_built_under_other_settings(spark, shop):
         shop.run(spark, JOBS["user_register_window"], window_seconds=60)
 
 
+def test_a_job_refuses_tables_that_have_lost_their_checkpoint(spark, shop, tmp_path):
+    job = shop.run(spark, JOBS["trade_cart_add"])
+    shutil.copytree(shop.root, tmp_path / "restored", ignore=shutil.ignore_patterns("checkpoint"))
+    with pytest.raises(ValueError, match="lost its checkpoint"):
+        JOBS[job.name](Warehouse(job.inputs, str(tmp_path / "restored"))).start()
+
+
+def test_a_mistyped_input_folder_is_not_taken_for_an_empty_one(spark, tmp_path):
+    with pytest.raises(FileNotFoundError, match="ods_db"):
+        JOBS["trade_cart_add"].run_once(spark, str(tmp_path / "typo"))
+
+
 def test_the_command_line_lists_everything(capsys):
     main(["list"])
     listed = {line.split()[0] for line in capsys.readouterr().out.splitlines()}

@@ -11,6 +11,7 @@ from tallyhouse.plans.trade.early_lines import LinesWithBuyers
 from tallyhouse.plans.trade.order_lines import OrderLines
 from tallyhouse.plans.trade.orders import UnpaidOrderAlerts
 from tallyhouse.plans.trade.settlements import PaidLines
+from tallyhouse.plans.trade.windows import OrderLineWindows
 from tallyhouse.plans.traffic.bounces import Bounces
 from tallyhouse.plans.traffic.lateness import IdleSafeWindows, LateViewWindows
 from tallyhouse.plans.traffic.windows import HomeDetailWindows
@@ -134,6 +135,20 @@ def test_a_live_join_pairs_across_restarts_and_then_forgets(spark, shop):
     assert_rows(shop.run(spark, PaidLines, live=True).result().select("order_id", "activity_id"), [("1", "7")])
 
 
+def test_windows_wait_for_the_lines_that_the_join_holds_back(spark, shop):
+    def order_with_both_partners(at: int) -> None:
+        shop.order(at, at)
+        for table in ("order_detail_activity", "order_detail_coupon"):
+            shop.change(at, table, order_detail_id=at)
+
+    # The first line has to wait for partners that never come, so the second overtakes it.
+    shop.order(4, 4)
+    for at in (12, 600):
+        order_with_both_partners(at)
+        job = shop.run(spark, OrderLineWindows, live=True)
+    assert_rows(job.result().select("stt", "order_amount"), [(clock(0), 10), (clock(10), 10)])
+
+
 def test_an_alert_waits_for_its_deadline_and_is_raised_once(spark, shop):
     def alerts():
         return [alert.order_id for alert in shop.run(spark, UnpaidOrderAlerts, live=True).result().collect()]
