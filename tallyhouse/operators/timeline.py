@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.values import ColumnOrName, column, or_zero
 
-MIN_SLICE_ROWS = 20_000
+MIN_SLICE_ROWS = 2_000
 MAX_SLICES = 20_000
 
 _SLICES_PER_PARTITION = 4

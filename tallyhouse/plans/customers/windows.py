@@ -74,8 +74,8 @@ class CartUserWindows(_DailyUsers):
 class PayingUserWindows(_DailyUsers):
     """Counts each day's paying users, and those who pay for the first time.
 
-    A payment becomes a fact only once its order line is one. Where buyers pay within seconds of ordering, a
-    live job should wait as long as lines can be held back, or it drops those payments as late.
+    A payment becomes a fact only once its order line is one, which takes a live job about half a minute. Where
+    buyers pay faster than that, live windows should wait longer, or they drop those payments as late.
     """
 
     name = "payment_user_window"

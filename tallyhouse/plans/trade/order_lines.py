@@ -9,15 +9,12 @@ from tallyhouse.operators.enrich import name_code
 from tallyhouse.operators.joins import union_all
 from tallyhouse.sinks.tables import Table
 from tallyhouse.sources.changes import field, fields, inserted
+from tallyhouse.streaming.event_time import in_time_order
 from tallyhouse.streaming.join_job import JoinJob, Sides, restricted, side, thinned, with_sides
 
 # The messages that a fact was built from. A later line, or the same line with a later partner, is a newer version.
 LINE_VERSION = ("line_msg_id", "order_msg_id", "activity_msg_id", "coupon_msg_id")
 
-# A live join emits a line with all partners at once, but holds the others until each of its three steps has
-# given up waiting. So facts leave out of order, by 20 seconds and a few triggers; this allows for both.
-HELD_BACK_SECONDS = 60
-
 # The partners of a line, and the field of the line that each refers to.
 _PARTNERS = {"order": "line.order_id", "activity": "line.id", "coupon": "line.id"}
 
@@ -82,7 +79,10 @@ class OrderLines(JoinJob):
         for name, line_field in _PARTNERS.items():
             candidates = thinned(partners[name], [f"{name}.refers_to", f"{name}.ts"], [f"{name}.msg_id"])
             joined = self.join_close(joined, candidates, (line_field, f"{name}.refers_to"), "left")
-        return joined
+        if not joined.isStreaming:
+            return joined
+        # A line with all partners would overtake those that wait in vain, and make them late for the next job.
+        return in_time_order(joined.withColumnRenamed("line_time", "event_time"))
 
     def finish(self, pairs: DataFrame, batch_id: int) -> DataFrame:
         facts = pairs.select(

@@ -11,6 +11,7 @@ from tallyhouse.operators.joins import union_all
 from tallyhouse.operators.timeline import Timeline, greatest
 from tallyhouse.session import cached
 from tallyhouse.sinks.tables import Table
+from tallyhouse.sources.inputs import LOG_TOPIC
 from tallyhouse.streaming.event_time import IDLE_SECONDS, watermarked, when_closed
 from tallyhouse.streaming.job import Job
 from tallyhouse.streaming.window_job import window_bounds
@@ -36,7 +37,8 @@ class LateViewWindows(Job):
     output = Table("dws_traffic_on_time_view_window", "stt string, edt string, pv_ct bigint")
 
     def source(self) -> DataFrame:
-        return self.streams.page_views().select("msg_id", second_of("ts").alias("second"))
+        views = self.streams.page_views()
+        return views.select(F.lit(LOG_TOPIC).alias("topic"), "msg_id", second_of("ts").alias("second"))
 
     def process(self, rows: DataFrame, batch_id: int) -> None:
         still_open = self.handover(OPEN_WINDOWS).load(before=batch_id)
@@ -65,8 +67,8 @@ class LateViewWindows(Job):
         return F.col("window_start") + (self.settings.window_seconds + self.settings.disorder_seconds)
 
     def _judged(self, views: DataFrame, clock_before: Column) -> DataFrame:
-        """Each view as a count of one, on time or late, in its window."""
-        looked = Timeline.of(views, [], ["msg_id"]).look_back(clock=greatest("second")).rows
+        """Each view as a count of one, on time or late, in its window. The whole topic is one sliced hot key."""
+        looked = Timeline.of(views, ["topic"], ["msg_id"]).look_back(clock=greatest("second")).rows
         late = F.coalesce(F.greatest("clock", clock_before) >= self._closing_second(), F.lit(False))
         return looked.withColumn("window_start", floor_to("second", self.settings.window_seconds)).select(
             "window_start",

@@ -59,6 +59,11 @@ def when_closed(
     return closed.select(F.unix_seconds("window.start").alias("window_start"), *keys, *partials)
 
 
+def in_time_order(timed: DataFrame) -> DataFrame:
+    """Hold distinct watermarked rows back, so that no micro-batch releases an earlier second than the one before."""
+    return when_closed(timed, {}, 1).drop("window_start")
+
+
 def in_windows(events: DataFrame, partials: Partials, length_seconds: int, settings: Settings) -> DataFrame:
     """Replace the events' epoch ``second`` by the ``window_start`` of their tumbling window.
 

@@ -11,7 +11,6 @@ from tallyhouse.plans.trade.early_lines import LinesWithBuyers
 from tallyhouse.plans.trade.order_lines import OrderLines
 from tallyhouse.plans.trade.orders import UnpaidOrderAlerts
 from tallyhouse.plans.trade.settlements import PaidLines
-from tallyhouse.plans.trade.windows import OrderLineWindows
 from tallyhouse.plans.traffic.bounces import Bounces
 from tallyhouse.plans.traffic.lateness import IdleSafeWindows, LateViewWindows
 from tallyhouse.plans.traffic.windows import HomeDetailWindows
@@ -22,7 +21,7 @@ from tests.support.compare import assert_rows, bag, stated_rows
 from tests.support.shop import DAY, T0, clock
 
 END = 40 * DAY
-WINDOW_JOBS = [name for name in JOBS if name.endswith("_window") and name != "order_line_window"]
+WINDOW_JOBS = [name for name in JOBS if name.endswith("_window")]
 PAIRING_JOBS = ["trade_order_detail", "trade_cancel_detail", "trade_pay_detail", "trade_order_refund", "bounce_visits"]
 
 
@@ -135,18 +134,16 @@ def test_a_live_join_pairs_across_restarts_and_then_forgets(spark, shop):
     assert_rows(shop.run(spark, PaidLines, live=True).result().select("order_id", "activity_id"), [("1", "7")])
 
 
-def test_windows_wait_for_the_lines_that_the_join_holds_back(spark, shop):
-    def order_with_both_partners(at: int) -> None:
+def test_live_lines_leave_in_time_order_so_that_none_is_late_downstream(spark, shop):
+    # The first line waits for partners that never come; the others have all of theirs at once.
+    shop.order(4, 4)
+    for at in (3600, 7200):
         shop.order(at, at)
         for table in ("order_detail_activity", "order_detail_coupon"):
             shop.change(at, table, order_detail_id=at)
-
-    # The first line has to wait for partners that never come, so the second overtakes it.
-    shop.order(4, 4)
-    for at in (12, 600):
-        order_with_both_partners(at)
-        job = shop.run(spark, OrderLineWindows, live=True)
-    assert_rows(job.result().select("stt", "order_amount"), [(clock(0), 10), (clock(10), 10)])
+    lines = shop.run(spark, OrderLines, live=True).table()
+    batches = (sorted(line.ts - T0 for line in lines.appended(before).collect()) for before in range(1, 6))
+    assert {tuple(times) for times in batches} - {(), (4,)} == {(4, 3600)}
 
 
 def test_an_alert_waits_for_its_deadline_and_is_raised_once(spark, shop):
