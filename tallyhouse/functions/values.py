@@ -37,6 +37,11 @@ def or_zero(value: ColumnOrName) -> Column:
     return F.coalesce(column(value), F.lit(0))
 
 
+def safe_sum(value: ColumnOrName) -> Column:
+    """The total of integers that senders report, missing ones as zero; null rather than an error on overflow."""
+    return F.try_sum(or_zero(value))
+
+
 def sum_if(condition: Column, value: ColumnOrName) -> Column:
     """The total of a group's values where ``condition`` holds, zero if it never does."""
     return or_zero(F.sum(F.when(condition, column(value))))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.folders import materialize
 from tallyhouse.functions.values import or_zero
-from tallyhouse.operators.joins import attach
+from tallyhouse.operators.joins import union_all
 
 _STEPS_PER_PASS = 6
 
@@ -40,38 +40,47 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return labels
 
 
+def _links(nodes: DataFrame, edges: DataFrame, damping: float) -> DataFrame:
+    """The ``share`` of its mass that each source passes to each target.
+
+    A link without share from each node to itself keeps the node, its last mass and its kind in every step.
+    """
+    totals = materialize(edges.groupBy("source").agg(F.sum("weight").alias("total")))
+    share = damping * F.col("weight") / F.col("total")
+    follow = edges.join(totals, "source").select("source", "target", share.alias("share"))
+    stay = nodes.select(F.col("node").alias("source"), F.col("node").alias("target")).join(totals, "source", "left")
+    return union_all([follow, stay.select("source", "target", F.col("total").isNull().alias("dead_end"))])
+
+
+def _walk(masses: DataFrame, links: DataFrame, jump: float) -> DataFrame:
+    """The masses some steps later, when every node also receives ``jump`` in each step."""
+    gathered = (
+        (jump + or_zero(F.sum(F.col("mass") * F.col("share")))).alias("mass"),
+        F.max(F.when(F.col("share").isNull(), F.col("mass"))).alias("last_mass"),
+        F.max("dead_end").alias("dead_end"),
+    )
+    for _ in range(_STEPS_PER_PASS):
+        flows = links.join(masses.selectExpr("node as source", "mass"), "source")
+        masses = flows.groupBy(F.col("target").alias("node")).agg(*gathered)
+    return masses
+
+
 def page_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-3) -> DataFrame:
     """The long-run ``score`` of each ``node`` under a random walk along ``source`` - ``target`` by ``weight``.
 
     With probability ``1 - damping``, and always at a dead end, the walk jumps to any node. Iteration ends when
     the last step proves every score to be within the relative ``tolerance`` of its exact value.
     """
-    totals = materialize(edges.groupBy("source").agg(F.sum("weight").alias("total")))
-    follow = edges.join(totals, "source").select(
-        "source", "target", (damping * F.col("weight") / F.col("total")).alias("share")
-    )
-    # A link without share from each node to itself keeps the node, its last mass and its kind in every step.
-    stay = attach(nodes.select(F.col("node").alias("source")), totals, "source").select(
-        "source", F.col("source").alias("target"), F.col("total").isNull().alias("dead_end")
-    )
-    links = materialize(follow.unionByName(stay, allowMissingColumns=True))
-
+    links = materialize(_links(nodes, edges, damping))
     masses, jump = nodes.select("node", F.lit(1.0).alias("mass")), 1.0 - damping
     while True:
-        for _ in range(_STEPS_PER_PASS):
-            flows = links.join(masses.select(F.col("node").alias("source"), "mass"), "source")
-            masses = flows.groupBy(F.col("target").alias("node")).agg(
-                (jump + or_zero(F.sum(F.col("mass") * F.col("share")))).alias("mass"),
-                F.max(F.when(F.col("share").isNull(), F.col("mass"))).alias("last_mass"),
-                F.max("dead_end").alias("dead_end"),
-            )
-        masses = materialize(masses)
+        masses = materialize(_walk(masses, links, jump))
         progress = masses.agg(
             F.sum("mass").alias("total"),
             F.max(F.abs(F.col("mass") - F.col("last_mass"))).alias("change"),
             F.avg(F.col("mass") * F.when(F.col("dead_end"), 1.0).otherwise(1.0 - damping)).alias("jumping"),
         ).first()
-        # A change below a fraction of the jump bounds the relative error of each mass, and of their total, alike.
-        if progress.total is None or progress.change <= 0.45 * tolerance * jump:
+        # Change over jump bounds the relative error of each mass and of their total; a score has both errors.
+        if progress.total is None or progress.change / jump <= tolerance / (2 + tolerance):
             return masses.select("node", (F.col("mass") / F.lit(progress.total)).alias("score"))
         jump = progress.jumping

@@ -26,7 +26,7 @@ def app_version_health(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count("*").alias("records"),
         F.count("start").alias("starts"),
         F.count("start.loading_time").alias("loads"),
-        F.sum("start.loading_time").alias("loading_time"),
+        F.sum(F.col("start.loading_time").cast("double")).alias("loading_time"),
     )
     cells = materialize(cells)
     errors = sum_if(F.col("failing_device").isNotNull(), "records")

@@ -84,4 +84,4 @@ def traffic_restart_recovery(spark: SparkSession, data_dir: str, cut: datetime =
         TrafficWindows(warehouse).catch_up()
     totals = {"uv": "uv_ct", "sv": "sv_ct", "pv": "pv_ct", "dur_sum": "dur_sum"}
     windows = TrafficWindows(warehouse).table().appended()
-    return windows.groupBy("dt", "is_new").agg(*(F.sum(count).alias(name) for name, count in totals.items()))
+    return windows.groupBy("dt", "is_new").agg(*(F.try_sum(count).alias(name) for name, count in totals.items()))

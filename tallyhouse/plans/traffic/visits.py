@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.folders import materialize
 from tallyhouse.functions.times import day_of_millis
-from tallyhouse.functions.values import or_zero, ratio
+from tallyhouse.functions.values import ratio, safe_sum
 from tallyhouse.operators.timeline import Timeline, nearest
 from tallyhouse.sources.inputs import Inputs
 from tallyhouse.sources.logs import is_entry
@@ -32,7 +32,7 @@ def sessions(page_views: DataFrame, gap_millis: int = VISIT_GAP_MILLIS) -> DataF
         F.min("ts").alias("start_ts"),
         F.max("ts").alias("end_ts"),
         F.count("*").alias("page_ct"),
-        or_zero(F.sum("during_time")).alias("dur_sum"),
+        safe_sum("during_time").alias("dur_sum"),
     )
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.times import day_of, second_of
-from tallyhouse.functions.values import or_zero, sum_if
+from tallyhouse.functions.values import safe_sum, sum_if
 from tallyhouse.plans.logs.new_visitors import PageViewFacts, PageViewReader
 from tallyhouse.sources.logs import is_entry
 from tallyhouse.streaming.event_time import IDLE_SECONDS
@@ -40,7 +40,7 @@ class TrafficWindows(WindowJob):
     name = "traffic_window"
     output = summary_table("dws_traffic_vc_ch_ar_is_new_page_view_window", AUDIENCE, counts=TRAFFIC_COUNTS)
     needs = (PageViewFacts,)
-    partials = {"position": F.min, "sv_ct": F.sum, "pv_ct": F.sum, "dur_sum": F.sum}
+    partials = {"position": F.min, "sv_ct": F.sum, "pv_ct": F.sum, "dur_sum": safe_sum}
 
     def events(self) -> DataFrame:
         return PageViewFacts(self.warehouse).table().stream().select(
@@ -56,9 +56,7 @@ class TrafficWindows(WindowJob):
     def summarise(self, events: DataFrame, batch_id: int) -> DataFrame:
         firsts = revisions(self.state(FIRST_VIEWS), events.withColumn("day", day_of("window_start")), batch_id)
         counted = events.unionByName(firsts.withColumnRenamed("sign", "uv_ct"), allowMissingColumns=True)
-        return counted.groupBy("window_start", *AUDIENCE).agg(
-            *(or_zero(F.sum(name)).alias(name) for name in TRAFFIC_COUNTS)
-        )
+        return counted.groupBy("window_start", *AUDIENCE).agg(*(safe_sum(name).alias(name) for name in TRAFFIC_COUNTS))
 
 
 class HomeDetailWindows(WindowJob, PageViewReader):

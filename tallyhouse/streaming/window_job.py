@@ -44,7 +44,7 @@ def summary_table(
     def add_up(rows: DataFrame) -> DataFrame:
         totals = rows.groupBy(*identity).agg(
             *(F.max_by(label, "ts").alias(label) for label in labels),
-            *(F.sum(measure).alias(measure) for measure in (*counts, *amounts)),
+            *(F.try_sum(measure).alias(measure) for measure in (*counts, *amounts)),
             F.max("ts").alias("ts"),
         )
         # A window whose only counted event has moved to an earlier window is no longer there.
