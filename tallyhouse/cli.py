@@ -1,7 +1,8 @@
-"""The command line: run jobs, write reports, and ask the dashboard."""
+"""The command line: run and inspect jobs, write reports, and ask the dashboard."""
 
 import argparse
 import inspect
+import json
 from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import fields
@@ -9,6 +10,7 @@ from dataclasses import fields
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.folders import folder_name
 from tallyhouse.plans.catalog import DEFAULT_JOBS, JOBS, REPORTS, jobs_named
 from tallyhouse.plans.dashboard.daily import Dashboard
 from tallyhouse.session import build_session
@@ -16,6 +18,7 @@ from tallyhouse.sinks.external import ConsoleSink, JdbcSink, KafkaSink
 from tallyhouse.sources.inputs import Inputs
 from tallyhouse.sources.kafka import KafkaTopics
 from tallyhouse.sources.store import JdbcTables
+from tallyhouse.streaming.job import REJECTED
 from tallyhouse.streaming.launcher import catch_up, launch, output_counts, stop
 from tallyhouse.warehouse import Settings, Warehouse
 
@@ -55,6 +58,14 @@ def _parser() -> argparse.ArgumentParser:
     commands.add_parser("list", help="describe all jobs and reports")
     _add_run_arguments(commands.add_parser("run", help="start the jobs that are not running"))
 
+    status = commands.add_parser("status", help="show how far each job of a warehouse has come, as JSON lines")
+    status.add_argument("--root", required=True, help="warehouse folder")
+
+    export = commands.add_parser("export", help="write the current rows of a job's tables as plain Parquet")
+    export.add_argument("job", choices=sorted(JOBS), metavar="job")
+    export.add_argument("--root", required=True, help="warehouse folder")
+    export.add_argument("--output", required=True, help="gets one new folder per table")
+
     report = commands.add_parser("report", help="compute a report over all input and write it as Parquet")
     report.add_argument("name", choices=sorted(REPORTS), metavar="name")
     report.add_argument("--inputs", required=True, help="folder with the topics and stored tables")
@@ -124,6 +135,24 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> None:
             stop(started.values())
 
 
+def _stored_warehouse(spark: SparkSession, root: str) -> Warehouse:
+    """A warehouse to read from, for which its inputs do not matter."""
+    return Warehouse(Inputs(spark, folder=""), root)
+
+
+def _status(spark: SparkSession, options: argparse.Namespace) -> None:
+    for job in jobs_named(_stored_warehouse(spark, options.root), list(JOBS)):
+        if job.folder.exists():
+            batch_id, completed = job.last_batch() or (None, None)
+            status = {"job": job.name, "running": job.is_running(), "last_batch": batch_id, "completed": completed}
+            print(json.dumps({**status, "rejected_messages": job.report(REJECTED).read().count()}, default=str))
+
+
+def _export(spark: SparkSession, options: argparse.Namespace) -> None:
+    for name, rows in JOBS[options.job](_stored_warehouse(spark, options.root)).outputs().items():
+        rows.write.parquet(f"{options.output}/{folder_name(name)}")
+
+
 def _report(spark: SparkSession, options: argparse.Namespace) -> None:
     REPORTS[options.name](spark, options.inputs).write.parquet(options.output)
 
@@ -138,5 +167,5 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     if options.command == "list":
         _list()
         return
-    command = {"run": _run, "report": _report, "dashboard": _dashboard}[options.command]
-    command(spark or build_session(), options)
+    commands = {"run": _run, "status": _status, "export": _export, "report": _report, "dashboard": _dashboard}
+    commands[options.command](spark or build_session(), options)

@@ -79,6 +79,7 @@ REPORTS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     report.__name__: report
     for report in (
         routing.config_effective,
+        validation.rejected_message_report,
         delays.arrival_delay_quantiles,
         delays.join_retention_misses,
         schema_changes.dim_schema_changes,

@@ -18,18 +18,22 @@ class TableMirror(Job):
     """
 
     name = "cdc_table_mirror"
+    output = Table(
+        "ods_db_mirror",
+        "pk string, present boolean, data map<string,string>, ts bigint, msg_id bigint",
+        key=("pk",),
+        version=("ts", "msg_id"),
+    )
 
     def __init__(self, warehouse: Warehouse, source_table: str = "cart_info", key: str = "id", name: str | None = None):
-        self.name = name or self.name
+        """To mirror several tables into one warehouse, give each mirror a ``name`` of its own."""
         super().__init__(warehouse)
+        self.name = name or self.name
         self.source_table = source_table
         self.key = key
-        self.output = Table(
-            f"mirror_{source_table}",
-            "pk string, present boolean, data map<string,string>, ts bigint, msg_id bigint",
-            key=("pk",),
-            version=("ts", "msg_id"),
-        )
+
+    def lasting_settings(self) -> dict:
+        return {**super().lasting_settings(), "source_table": self.source_table, "key": self.key}
 
     def source(self) -> DataFrame:
         changes = self.streams.timed_changes(self.source_table).where(changes_a_row() & field(self.key).isNotNull())

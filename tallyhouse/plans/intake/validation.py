@@ -1,10 +1,14 @@
 """Sorting every raw message into valid records and a quarantine that says what is wrong."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.times import day_of
+from tallyhouse.functions.values import ratio
+from tallyhouse.operators.joins import union_all
 from tallyhouse.sinks.tables import Table
 from tallyhouse.sources.changes import CHANGE_FIELDS
+from tallyhouse.sources.inputs import CHANGE_TOPIC, LOG_TOPIC, Inputs
 from tallyhouse.sources.logs import ALL_FIELDS
 from tallyhouse.streaming.job import REJECTED, Job
 
@@ -50,3 +54,19 @@ def cdc_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     return ChangeValidation.run_once(spark, data_dir).verdicts(
         F.col("table").alias("source_table"), F.col("type").alias("op_type"), F.size("data").alias("field_count")
     )
+
+
+def rejected_message_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per topic, day of arrival and reason: the rejected messages, their share of the day's, and one to look at."""
+    inputs = Inputs(spark, data_dir)
+    verdicts = union_all(
+        checked.select(
+            F.lit(topic).alias("topic"), day_of(F.unix_seconds("msg_time")).alias("day"), "verdict", "msg_id"
+        )
+        for topic, checked in ((LOG_TOPIC, inputs.checked_logs()), (CHANGE_TOPIC, inputs.checked_changes()))
+    )
+    counts = verdicts.groupBy("topic", "day", "verdict").agg(
+        F.count("*").alias("message_ct"), F.min("msg_id").alias("first_msg_id")
+    )
+    share = ratio("message_ct", F.sum("message_ct").over(Window.partitionBy("topic", "day")))
+    return counts.withColumn("share", share).where(F.col("verdict") != "ok")

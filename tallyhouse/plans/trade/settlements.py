@@ -108,11 +108,15 @@ class PaidLines(_LineEvents):
 
     def __init__(self, warehouse: Warehouse, success_on: Literal["insert", "callback"] = "insert"):
         super().__init__(warehouse)
-        self.succeeded = {"insert": inserted("payment_info"), "callback": is_payment_callback()}[success_on]
+        self.success_on = success_on
+
+    def lasting_settings(self) -> dict:
+        return {**super().lasting_settings(), "success_on": self.success_on}
 
     def events(self) -> DataFrame:
+        succeeded = {"insert": inserted("payment_info"), "callback": is_payment_callback()}[self.success_on]
         payment = side(
-            self.succeeded, order_id(), *fields("callback_time"), field("payment_type").alias("payment_type_code")
+            succeeded, order_id(), *fields("callback_time"), field("payment_type").alias("payment_type_code")
         )
         return with_sides(self.streams.timed_changes("payment_info"), event=payment)
 

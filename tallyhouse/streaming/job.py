@@ -4,6 +4,7 @@ from abc import ABC, abstractmethod
 from collections.abc import Iterator
 from contextlib import contextmanager, nullcontext
 from copy import copy
+from datetime import UTC, datetime
 from functools import partial
 from threading import Lock
 from typing import Self
@@ -39,6 +40,9 @@ _BATCH_CONF = {
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # A cached micro-batch is read two or three times, which does not repay compressing it.
     "spark.sql.inMemoryColumnarStorage.compressed": "false",
+    # A task that writes to a few tables or days keeps their files open rather than sorting all of its rows.
+    "spark.sql.maxConcurrentOutputFileWriters": "8",
+    # Records are merged by laying maps of fields over each other.
     "spark.sql.mapKeyDedupPolicy": "LAST_WIN",
 }
 # A query copies the session's settings as it starts, so only one start at a time may change them.
@@ -102,6 +106,10 @@ class Job(ABC):
         """The current rows of each table that the job publishes."""
         return {self.output.name: self.table().read()}
 
+    def lasting_settings(self) -> dict:
+        """What the job's state depends on, and so must not change between its runs."""
+        return {"live": self.settings.live, "window_seconds": self.settings.window_seconds}
+
     # Running
 
     @classmethod
@@ -136,6 +144,14 @@ class Job(ABC):
         running_here = any(query.name == self._query_name for query in self.spark.streams.active)
         return running_here or held_elsewhere(self.folder / "leases")
 
+    def last_batch(self) -> tuple[int, datetime] | None:
+        """The id of the last completed micro-batch and when it was completed; None before the first."""
+        commits = self.folder / "checkpoint" / "commits"
+        batch_id = max((int(name) for name in commits.names() if name.isdecimal()), default=None)
+        if batch_id is None:
+            return None
+        return batch_id, datetime.fromtimestamp((commits / str(batch_id)).modified_second(), UTC)
+
     # Inputs and storage
 
     @property
@@ -213,7 +229,7 @@ class Job(ABC):
 
     def _check_resumable(self, checkpoint: Folder) -> None:
         """Refuse to continue tables whose checkpoint is gone, or state that was built under other settings."""
-        lasting = {"live": self.settings.live, "window_seconds": self.settings.window_seconds}
+        lasting = self.lasting_settings()
         recorded, started = checkpoint / "settings.json", self.folder / "started.json"
         if not recorded.exists():
             if started.exists():

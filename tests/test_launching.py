@@ -10,6 +10,7 @@ from tallyhouse.cli import main
 from tallyhouse.plans.catalog import JOBS, REPORTS, jobs_named
 from tallyhouse.streaming.launcher import launch, stop
 from tallyhouse.streaming.lease import EXPIRY_SECONDS
+from tests.support.compare import assert_rows
 
 
 def test_jobs_come_with_what_they_need(spark, shop):
@@ -98,7 +99,22 @@ def test_the_command_line_passes_parameters_to_a_job(spark, shop, capsys):
     parameters = ["--set", "cdc_table_mirror.source_table=ware_stock", "--set", "cdc_table_mirror.key=sku_id"]
     main(["run", "cdc_table_mirror", "--inputs", shop.folder, "--root", str(shop.root), *parameters], spark)
     written = json.loads(capsys.readouterr().out)
-    assert (written["sink_table"], written["row_count"]) == ("mirror_ware_stock", 1)
+    assert (written["sink_table"], written["row_count"]) == ("ods_db_mirror", 1)
+
+
+def test_the_command_line_shows_progress_and_exports_current_rows(spark, shop, tmp_path, capsys):
+    shop.rule("r", "spu_info", "ALL", "dim_spu_info", "dim", "id,spu_name")
+    shop.change(0, "spu_info", "update", id=2, spu_name="phones")
+    shop.send("ods_db", None)
+    shop.run(spark, JOBS["dim_sync"])
+
+    main(["status", "--root", str(shop.root)], spark)
+    status = json.loads(capsys.readouterr().out)
+    assert status.pop("completed")
+    assert status == {"job": "dim_sync", "running": False, "last_batch": 0, "rejected_messages": 1}
+
+    main(["export", "dim_sync", "--root", str(shop.root), "--output", str(tmp_path / "export")], spark)
+    assert_rows(spark.read.parquet(str(tmp_path / "export" / "dim_spu_info")), [("1", "kitchen"), ("2", "phones")])
 
 
 def test_the_command_line_writes_a_report(spark, shop, tmp_path):
