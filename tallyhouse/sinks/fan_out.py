@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tallyhouse.folders import Folder, OwnFolder, folder_name, table_name
 from tallyhouse.operators.joins import union_all
 from tallyhouse.sinks.retry import with_retries
-from tallyhouse.sinks.tables import StoredTable, Table
+from tallyhouse.sinks.tables import TEXT_OPTIONS, StoredTable, Table
 
 _ROUTE = "route=x"
 
@@ -25,7 +25,7 @@ class FanOut:
 
         def attempt() -> None:
             with OwnFolder(self._folder, "_staging") as staging:
-                routed.write.partitionBy("route").text(staging.path)
+                routed.write.options(**TEXT_OPTIONS).partitionBy("route").text(staging.path)
                 for route in staging.names():
                     name = bytes.fromhex(route.removeprefix(_ROUTE)).decode()
                     self.lines(name).adopt(staging / route, batch_id)

@@ -22,6 +22,8 @@ from tallyhouse.session import no_rows
 from tallyhouse.sinks.retry import with_retries
 
 COMPACTION_FAN_IN = 16
+# Plain JSON would take many times the space of the input. The fastest gzip removes most of that for little work.
+TEXT_OPTIONS = {"compression": "gzip", "zlib.compress.level": "BEST_SPEED"}
 
 _PART_NAME = re.compile(r"part=(?:batch|merged)_(-?\d+)(?:_(\d+))?")
 
@@ -150,7 +152,8 @@ class StoredTable:
             if (self.folder / name).exists():
                 return
             with OwnFolder(self.folder, "_staging") as staging:
-                writer = self.table.conform(rows).write.format(self.table.format)
+                options = {} if self.table.format == "parquet" else TEXT_OPTIONS
+                writer = self.table.conform(rows).write.format(self.table.format).options(**options)
                 writer.partitionBy(*self.table.partition_by).save(staging.path)
                 part = staging.commit_as(self.folder / name)
             if self._own_folders is not None:

@@ -1,5 +1,6 @@
 """Worked examples, and what jobs leave on disk."""
 
+import gzip
 import json
 import time
 from datetime import UTC, datetime
@@ -27,7 +28,7 @@ def files_under(folder: Path, pattern: str = "**/*.parquet") -> dict[Path, int]:
 
 def json_lines(shop, job, table: str) -> list[dict]:
     files = (shop.root / job.name / "tables" / table).glob("*/part-*")
-    return [json.loads(line) for path in files for line in path.read_text().splitlines()]
+    return [json.loads(line) for path in files for line in gzip.decompress(path.read_bytes()).splitlines()]
 
 
 def test_raising_a_quantity_adds_the_difference(spark, shop):
