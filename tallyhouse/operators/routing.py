@@ -48,9 +48,9 @@ def dimension_rules(history: DataFrame) -> DataFrame:
     return latest(rules, ["sink_table"], ["change_id"])
 
 
-def worth_routing(checked: DataFrame, history: DataFrame) -> DataFrame:
-    """The checked messages without the accepted changes of tables that no rule has ever named."""
-    named = rule_entries(history).agg(F.collect_set("source_table")).first()[0]
+def worth_routing(checked: DataFrame, rules: DataFrame) -> DataFrame:
+    """The checked messages without the accepted changes of tables that none of the rules names."""
+    named = rules.agg(F.collect_set("source_table")).first()[0]
     return checked.where(F.col("table").isin(named) | (F.col("verdict") != "ok"))
 
 

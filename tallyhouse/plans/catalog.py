@@ -135,6 +135,8 @@ def warehouse_launch(spark: SparkSession, data_dir: str, names: Sequence[str] =
 
     The list is launched twice, as a supervisor would do periodically; the second time finds nothing to start.
     """
+    if lateness.IdleSafeWindows.name in names:
+        raise ValueError(f"{lateness.IdleSafeWindows.name} has heartbeats, and so never runs out of input when live")
     jobs = jobs_named(Warehouse.scratch(spark, data_dir, live=True, trigger_seconds=0), names)
     running = launch(jobs)
     try:

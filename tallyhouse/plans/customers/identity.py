@@ -4,9 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.folders import materialize
-from tallyhouse.functions.values import or_zero
 from tallyhouse.operators.graphs import connected_components
-from tallyhouse.operators.joins import attach
+from tallyhouse.operators.joins import attach, union_all
 from tallyhouse.sources.inputs import Inputs
 from tallyhouse.sources.logs import PLACEHOLDER_DEVICE
 
@@ -16,17 +15,13 @@ def device_groups(sightings: DataFrame) -> DataFrame:
     links = materialize(sightings.select("mid", "uid").distinct())
     # Each user is represented by one of their devices, which leaves a graph of devices only.
     users = materialize(links.dropna().groupBy("uid").agg(F.min("mid").alias("home")))
-    components = connected_components(
-        links.join(users, "uid").select(F.col("mid").alias("a"), F.col("home").alias("b"))
-    )
-    residents = users.select(F.col("home").alias("mid"), F.lit(1).alias("users"))
-    devices = links.select("mid").unionByName(residents, allowMissingColumns=True).groupBy("mid").agg(
-        F.count("users").alias("users")
-    )
+    components = connected_components(links.join(users, "uid").selectExpr("mid as a", "home as b"))
+    mentions = union_all([links.select("mid"), users.withColumnRenamed("home", "mid")])
+    devices = mentions.groupBy("mid").agg(F.count("uid").alias("users"))
     devices = devices.join(components.toDF("mid", "component"), "mid", "left")
     devices = materialize(devices.withColumn("component", F.coalesce("component", "mid")))
     groups = devices.groupBy("component").agg(
-        F.min("mid").alias("group_id"), F.count("*").alias("device_ct"), or_zero(F.sum("users")).alias("user_ct")
+        F.min("mid").alias("group_id"), F.count("*").alias("device_ct"), F.sum("users").alias("user_ct")
     )
     return attach(devices, groups, "component").select("mid", "group_id", "device_ct", "user_ct")
 

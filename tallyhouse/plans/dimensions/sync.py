@@ -13,6 +13,8 @@ from tallyhouse.sources.inputs import STORED_DIMENSIONS
 from tallyhouse.streaming.job import Job
 from tallyhouse.warehouse import DIMENSION_JOB
 
+_CELL_SCHEMA = "sink_table string, pk string, column_name string, column_value string"
+
 
 class DimensionSync(Job):
     """Upserts database changes into the dimension tables that the rules define.
@@ -31,32 +33,32 @@ class DimensionSync(Job):
         return self.streams.checked_changes()
 
     def process(self, rows: DataFrame, batch_id: int) -> None:
-        history = self.inputs.rule_history()
-        rules = dimension_rules(history)
+        # One row per table, read once, so that an edit during the batch cannot set tables and routing apart.
+        rules = self.spark.createDataFrame(dimension_rules(self.inputs.rule_history()).toArrow())
         dimensions = self._align_tables(rules)
-        with self.accepted(worth_routing(rows, history), batch_id) as changes:
+        with self.accepted(worth_routing(rows, rules), batch_id) as changes:
             records = route(changes, rules).select("sink_table", "pk", "msg_id", "data").dropna(subset="pk")
             with cached(latest(records, ["sink_table", "pk"], ["msg_id"])) as newest:
-
-                def upsert(table: Row) -> None:
-                    dimensions[table.sink_table].upsert(newest.where(F.col("sink_table") == table.sink_table), batch_id)
-
-                side_by_side(self.spark, upsert, newest.select("sink_table").distinct().collect())
+                self._upsert(dimensions, newest, batch_id)
 
     def result(self) -> DataFrame:
-        cells = [
+        cells = (
             dimension.records().select(
                 F.lit(dimension.name).alias("sink_table"), "pk", F.explode("data").alias("column_name", "column_value")
             )
             for dimension in self.warehouse.dimension_store().dimensions()
-        ]
-        return union_all(
-            cells or [no_rows(self.spark, "sink_table string, pk string, column_name string, column_value string")]
         )
+        return union_all([no_rows(self.spark, _CELL_SCHEMA), *cells])
 
     def outputs(self) -> dict[str, DataFrame]:
         return {dimension.name: dimension.read() for dimension in self.warehouse.dimension_store().dimensions()}
 
+    def _upsert(self, dimensions: dict[str, Dimension], records: DataFrame, batch_id: int) -> None:
+        def upsert(table: Row) -> None:
+            dimensions[table.sink_table].upsert(records.where(F.col("sink_table") == table.sink_table), batch_id)
+
+        side_by_side(self.spark, upsert, records.select("sink_table").distinct().collect())
+
     def _align_tables(self, rules: DataFrame) -> dict[str, Dimension]:
         """Create, reshape and drop tables until the store matches the rules, of which there is one per table."""
         store = self.warehouse.dimension_store()

@@ -5,7 +5,7 @@ from abc import abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.routing import route, route_on_arrival, rules_in_force, worth_routing
+from tallyhouse.operators.routing import route, route_on_arrival, rule_entries, rules_in_force, worth_routing
 from tallyhouse.sources.inputs import Inputs
 from tallyhouse.streaming.job import Job
 
@@ -24,7 +24,7 @@ class _Routing(Job):
     def process(self, rows: DataFrame, batch_id: int) -> None:
         record = F.struct("msg_id", "change_id", "sink_table", "sink_type", F.col("type").alias("op_type"), "data")
         history = self.inputs.rule_history()
-        with self.accepted(worth_routing(rows, history), batch_id) as changes:
+        with self.accepted(worth_routing(rows, rule_entries(history)), batch_id) as changes:
             routed = self.routed(changes, history)
             self.publish_routed(routed.select("sink_table", F.to_json(record).alias("value")), batch_id)
 

@@ -36,23 +36,26 @@ def _interests(views: DataFrame) -> DataFrame:
     return interests.select("user_id", "sku_id", "views", "first.*")
 
 
-def ranked_lists(interests: DataFrame) -> DataFrame:
-    """The neighbours of each ``anchor`` by ``score``, with ``rank`` from 0. The null anchor lists all products."""
-    user_count = interests.select("user_id").distinct().count()
-    viewers = materialize(interests.groupBy("sku_id").agg(F.count("*").alias("viewers")))
-    popular = viewers.select("sku_id", (F.col("viewers") / user_count).alias("score"))
-
+def _found_together(interests: DataFrame) -> DataFrame:
+    """How many users discovered ``sku_id`` within a few products before or after ``anchor``."""
     discoveries, reached = Timeline.of(interests, ["user_id"], ["ts", "msg_id"]), ["sku_id"]
     for step in range(NEIGHBOUR_STEPS):
         discoveries = discoveries.look_back(**{f"before_{step}": nearest(reached[-1])})
         reached.append(f"before_{step}")
     steps = discoveries.rows.select("sku_id", F.explode(F.array(*reached[1:])).alias("earlier")).dropna()
     pairs = steps.select(F.stack(F.lit(2), "earlier", "sku_id", "sku_id", "earlier").alias("anchor", "sku_id"))
-    together = pairs.groupBy("anchor", "sku_id").agg(F.count("*").alias("together"))
-    related = together.join(viewers.toDF("anchor", "viewers"), "anchor").join(popular, "sku_id")
-    related = related.select(
-        "anchor", "sku_id", (F.col("score") + F.col("together") / (F.col("viewers") + SHRINKAGE)).alias("score")
-    )
+    return pairs.groupBy("anchor", "sku_id").agg(F.count("*").alias("together"))
+
+
+def ranked_lists(interests: DataFrame) -> DataFrame:
+    """The neighbours of each ``anchor`` by ``score``, with ``rank`` from 0. The null anchor lists all products."""
+    user_count = interests.select("user_id").distinct().count()
+    viewers = materialize(interests.groupBy("sku_id").agg(F.count("*").alias("viewers")))
+    popular = viewers.select("sku_id", (F.col("viewers") / user_count).alias("score"))
+
+    affinity = F.col("together") / (F.col("viewers") + SHRINKAGE)
+    related = _found_together(interests).join(viewers.toDF("anchor", "viewers"), "anchor").join(popular, "sku_id")
+    related = related.select("anchor", "sku_id", (F.col("score") + affinity).alias("score"))
 
     order = {"descending": (-F.col("score") * _SCORE_RESOLUTION).cast("bigint"), "tie": F.xxhash64("sku_id")}
     entries = materialize(related.unionByName(popular, allowMissingColumns=True).withColumns(order))

@@ -30,7 +30,7 @@ def _line(kind: str, record: Column, pos: Column | int = 0) -> Column:
     return F.struct(F.lit(table_of(kind)).alias("sink_table"), text.alias("value"))
 
 
-def split_records(records: DataFrame) -> DataFrame:
+def _split_records(records: DataFrame) -> DataFrame:
     """The JSON lines (``value``) that records contribute to each output (``sink_table``).
 
     A launch goes to its own output whole. Any other record is taken apart: list elements become flat records
@@ -45,7 +45,7 @@ def split_records(records: DataFrame) -> DataFrame:
     def action(element: Column, index: Column) -> Column:
         return _line("action", F.map_concat(element_fields(element), F.col("common"), page), index + 1)
 
-    lists = (F.transform(name, lambda element: element_fields(element)).alias(name) for name in ("displays", "actions"))
+    lists = (F.transform(name, element_fields).alias(name) for name in ("displays", "actions"))
     launch = _line("start", F.struct("common", "start", "page", "err", *lists, "ts"))
     parts = F.concat(
         F.transform(F.coalesce("displays", F.array()), display),
@@ -74,7 +74,7 @@ class LogSplit(Job):
             common = F.transform_values(
                 "common", lambda name, sent: F.when(name == "is_new", F.col("is_new")).otherwise(sent)
             )
-            self.publish_routed(split_records(repaired.withColumn("common", common)), batch_id)
+            self.publish_routed(_split_records(repaired.withColumn("common", common)), batch_id)
 
     def records(self, kind: str, record_type: str | None = None) -> DataFrame:
         """One output: ``msg_id``, the place ``pos`` of a list element (else 0), and the ``record``."""

@@ -1,6 +1,6 @@
 """Reports on money, refunds and coupons from the database changes."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.times import day_of
@@ -17,6 +17,10 @@ from tallyhouse.streaming.launcher import catch_up
 from tallyhouse.warehouse import Warehouse
 
 
+def _once_per_line(facts: DataFrame, line_id: str, amount: Column) -> DataFrame:
+    return earliest(facts.select(line_id, "msg_id", "ts", amount), [line_id], ["msg_id"])
+
+
 def daily_trade_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ordered, cancelled, paid and refunded money per day, with net receipts. Repeated messages count once."""
     warehouse = Warehouse.scratch(spark, data_dir)
@@ -26,16 +30,8 @@ def daily_trade_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     facts = union_all(
         [
             lines.select("ts", "order_id", F.col("split_total_amount").alias("ordered")),
-            earliest(
-                cancelled.select("id", "msg_id", "ts", F.col("split_total_amount").alias("cancelled")),
-                ["id"],
-                ["msg_id"],
-            ),
-            earliest(
-                paid.select("order_detail_id", "msg_id", "ts", F.col("split_payment_amount").alias("paid")),
-                ["order_detail_id"],
-                ["msg_id"],
-            ),
+            _once_per_line(cancelled, "id", F.col("split_total_amount").alias("cancelled")),
+            _once_per_line(paid, "order_detail_id", F.col("split_payment_amount").alias("paid")),
             refunds.select("ts", F.col("refund_amount").alias("refunded")),
         ]
     )
