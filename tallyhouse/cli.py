@@ -61,6 +61,9 @@ def _parser() -> argparse.ArgumentParser:
     status = commands.add_parser("status", help="show how far each job of a warehouse has come, as JSON lines")
     status.add_argument("--root", required=True, help="warehouse folder")
 
+    superseded = commands.add_parser("superseded", help="print the folders that compaction has replaced")
+    superseded.add_argument("--root", required=True, help="warehouse folder")
+
     export = commands.add_parser("export", help="write the current rows of a job's tables as plain Parquet")
     export.add_argument("job", choices=sorted(JOBS), metavar="job")
     export.add_argument("--root", required=True, help="warehouse folder")
@@ -148,6 +151,12 @@ def _status(spark: SparkSession, options: argparse.Namespace) -> None:
             print(json.dumps({**status, "rejected_messages": job.report(REJECTED).read().count()}, default=str))
 
 
+def _superseded(spark: SparkSession, options: argparse.Namespace) -> None:
+    for job in jobs_named(_stored_warehouse(spark, options.root), list(JOBS)):
+        for path in job.superseded():
+            print(path)
+
+
 def _export(spark: SparkSession, options: argparse.Namespace) -> None:
     for name, rows in JOBS[options.job](_stored_warehouse(spark, options.root)).outputs().items():
         rows.write.parquet(f"{options.output}/{folder_name(name)}")
@@ -167,5 +176,12 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     if options.command == "list":
         _list()
         return
-    commands = {"run": _run, "status": _status, "export": _export, "report": _report, "dashboard": _dashboard}
+    commands = {
+        "run": _run,
+        "status": _status,
+        "superseded": _superseded,
+        "export": _export,
+        "report": _report,
+        "dashboard": _dashboard,
+    }
     commands[options.command](spark or build_session(), options)

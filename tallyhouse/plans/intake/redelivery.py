@@ -13,6 +13,7 @@ from tallyhouse.streaming.job import Job
 from tallyhouse.warehouse import Warehouse
 
 RECENT_VALUES = Table("recent_values", "digest binary, msg_id bigint, micros bigint")
+DROPPED_COPIES = Table("dropped_copies", "msg_id bigint")
 
 
 class RedeliveryDedupe(Job):
@@ -40,7 +41,10 @@ class RedeliveryDedupe(Job):
         with cached(fresh.unionByName(recent.load(before=batch_id))) as sightings:
             copies = Timeline.of(sightings, ["digest"], ["msg_id"]).look_back(last_seen=nearest("micros")).rows
             repeats = copies.where(F.abs(F.col("micros") - F.col("last_seen")) <= self.within_micros)
-            self.publish(rows.join(repeats.select("msg_id"), "msg_id", "left_anti"), batch_id)
+            # Once written, their size is known; if they are few, the messages themselves need no shuffle.
+            dropped = self.report(DROPPED_COPIES)
+            dropped.write(repeats, batch_id)
+            self.publish(rows.join(dropped.batch(batch_id), "msg_id", "left_anti"), batch_id)
 
             now = F.lit(sightings.agg(F.max("micros")).first()[0])
             still_recent = sightings.where(F.col("micros") >= now - self.within_micros)

@@ -74,6 +74,26 @@ class _Part(NamedTuple):
     name: str
 
 
+def _current_parts(names: list[str], before: int | None = None) -> list[_Part]:
+    """The parts that no merged part covers, oldest first."""
+    matches = filter(None, map(_PART_NAME.fullmatch, names))
+    found = (_Part(int(match[1]), int(match[2] or match[1]), match[0]) for match in matches)
+    parts: list[_Part] = []
+    for part in sorted(found, key=lambda part: (part.first, -part.last)):
+        if (before is None or part.last < before) and not (parts and part.last <= parts[-1].last):
+            parts.append(part)
+    return parts
+
+
+def superseded_parts(folder: Folder) -> list[str]:
+    """The paths of all parts, at any depth under ``folder``, that compaction has replaced."""
+    names = folder.names()
+    current = {part.name for part in _current_parts(names)}
+    if not current:
+        return [path for name in names for path in superseded_parts(folder / name)]
+    return [(folder / name).path for name in names if _PART_NAME.fullmatch(name) and name not in current]
+
+
 class StoredTable:
     """A table in its folder. It has one writer: the job whose batch ids name its parts.
 
@@ -126,19 +146,8 @@ class StoredTable:
         reader = self.folder.spark.readStream.format(self.table.format).schema(self.table.schema)
         return reader.load((self.folder / "part=batch_*").path)
 
-    def superseded(self) -> list[str]:
-        """The folders that compaction has replaced. They may be removed once downstream jobs have read them."""
-        current = {part.name for part in self._parts()}
-        return [(self.folder / name).path for name in self.folder.names() if name not in current]
-
     def _parts(self, before: int | None = None) -> list[_Part]:
-        matches = filter(None, map(_PART_NAME.fullmatch, self.folder.names()))
-        found = (_Part(int(match[1]), int(match[2] or match[1]), match[0]) for match in matches)
-        parts: list[_Part] = []
-        for part in sorted(found, key=lambda part: (part.first, -part.last)):
-            if (before is None or part.last < before) and not (parts and part.last <= parts[-1].last):
-                parts.append(part)
-        return parts
+        return _current_parts(self.folder.names(), before)
 
     def _load(self, names: list[str]) -> DataFrame:
         spark = self.folder.spark

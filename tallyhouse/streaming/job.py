@@ -18,7 +18,7 @@ from tallyhouse.session import cached, configured
 from tallyhouse.sinks.fan_out import FanOut
 from tallyhouse.sinks.handover import Handover
 from tallyhouse.sinks.retry import with_retries
-from tallyhouse.sinks.tables import StoredTable, Table
+from tallyhouse.sinks.tables import StoredTable, Table, superseded_parts
 from tallyhouse.sources.inputs import Inputs
 from tallyhouse.sources.messages import MESSAGE_SCHEMA
 from tallyhouse.streaming.lease import held_elsewhere, hold_while_active
@@ -196,6 +196,10 @@ class Job(ABC):
         parent = self.tables_folder if published else self.folder / "state"
         return Handover(parent / table.name, table, self._own_folders)
 
+    def superseded(self) -> list[str]:
+        """The folders that the job no longer needs. They may be removed once the jobs downstream have read them."""
+        return [path for area in ("tables", "reports", "state") for path in superseded_parts(self.folder / area)]
+
     # Writing
 
     def publish(self, rows: DataFrame, batch_id: int, table: Table | None = None) -> None:

@@ -8,6 +8,7 @@ import pytest
 from tallyhouse import Settings, Warehouse
 from tallyhouse.cli import main
 from tallyhouse.plans.catalog import JOBS, REPORTS, jobs_named
+from tallyhouse.sinks import tables
 from tallyhouse.streaming.launcher import launch, stop
 from tallyhouse.streaming.lease import EXPIRY_SECONDS
 from tests.support.compare import assert_rows
@@ -117,6 +118,16 @@ def test_the_command_line_shows_progress_and_exports_current_rows(spark, shop, t
     assert_rows(spark.read.parquet(str(tmp_path / "export" / "dim_spu_info")), [("1", "kitchen"), ("2", "phones")])
 
 
+def test_the_command_line_names_the_folders_that_compaction_replaced(spark, shop, monkeypatch, capsys):
+    monkeypatch.setattr(tables, "COMPACTION_FAN_IN", 2)
+    for _ in range(3):
+        shop.change(0, "cart_info", id=1)
+        job = shop.run(spark, JOBS["trade_cart_add"])
+    main(["superseded", "--root", str(shop.root)], spark)
+    assert [path.rpartition("/")[2] for path in capsys.readouterr().out.split()] == ["part=batch_0", "part=batch_1"]
+    assert job.result().count() == 3
+
+
 def test_the_command_line_writes_a_report(spark, shop, tmp_path):
     shop.view(0)
     shop.deliver()

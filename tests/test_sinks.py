@@ -73,7 +73,7 @@ def test_compaction_keeps_versions_deletions_and_the_change_stream(spark, folder
         table.upsert(row(spark, id=key, at=at, present=present), batch_id)
     assert_rows(table.read(), [(1, 6), (3, 1)])
     assert_rows(table.read(keys=row(spark, id=3)), [(3, 1)])
-    assert len(folder.names()) - len(table.superseded()) == 2
+    assert len(folder.names()) - len(tables.superseded_parts(Folder(spark, tmp_path))) == 2
 
     copy = table.stream().writeStream.option("checkpointLocation", str(tmp_path / "checkpoint"))
     copy.trigger(availableNow=True).start(str(tmp_path / "copy")).awaitTermination()
