@@ -1,6 +1,6 @@
 """Joins that stay balanced when one key is hot.
 
-Nothing here forces a broadcast. Spark broadcasts a side when it has measured it as small; otherwise it
+Nothing here forces a broadcast. Spark broadcasts a side when it passes its size check; otherwise it
 shuffles, and adaptive execution splits the partitions of hot keys.
 """
 

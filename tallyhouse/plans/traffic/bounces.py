@@ -51,6 +51,8 @@ class Bounces(PageViewReader):
         if not self.settings.live:
             return views
         timed = watermarked(views, second_of("ts"), self.settings.disorder_seconds, self.settings.idle_seconds)
+        # Event time differs from ``ts`` for a view that is stamped in the future.
+        timed = timed.withColumn("span", floor_div(F.unix_seconds("event_time"), BOUNCE_SECONDS))
         return when_closed(timed, {}, 2 * BOUNCE_SECONDS, BOUNCE_SECONDS)
 
     def process(self, rows: DataFrame, batch_id: int) -> None:

@@ -28,10 +28,13 @@ def watermarked(
 ) -> DataFrame:
     """Add ``event_time`` with a watermark that trails the newest event by ``delay_seconds``.
 
+    An event stamped in the future counts as happening now, or one wrong clock would close all windows until then.
+
     With ``idle_seconds``, heartbeats keep the watermark moving while the stream is silent. They run that far
     behind the wall clock, so this suits streams whose events happen now, not a replay in several batches.
     """
-    timed = events.withColumn("event_time", instant(second))
+    now = F.unix_seconds(F.current_timestamp())
+    timed = events.withColumn("event_time", instant(F.least(second, now)))
     if idle_seconds is None:
         return timed.withWatermark("event_time", f"{delay_seconds} seconds")
     ticks = events.sparkSession.readStream.format("rate-micro-batch").options(rowsPerBatch=1, numPartitions=1).load()

@@ -100,6 +100,19 @@ def test_a_window_waits_three_seconds_and_is_written_once(spark, shop):
     assert_rows(run().select("stt", "home_uv_ct"), [(clock(0), 2), (clock(5), 2)])
 
 
+def test_a_clock_set_in_the_future_does_not_close_the_coming_windows(spark, shop):
+    def run():
+        return shop.run(spark, HomeDetailWindows, live=True, window_seconds=1, disorder_seconds=0)
+
+    shop.view(time.time() - T0 + 3650 * DAY, "wrong clock")
+    run()
+    for mid in ("on time", "closes it"):
+        time.sleep(1)
+        shop.view(time.time() - T0, mid)
+        job = run()
+    assert sum(window.home_uv_ct for window in job.result().collect()) == 2
+
+
 def test_window_length_and_waiting_time_are_settings(spark, shop):
     for at, mid in ((1, "a"), (59, "b"), (61, "c"), (149, "d")):
         shop.view(at, mid)
