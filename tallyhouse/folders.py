@@ -28,6 +28,11 @@ class Folder:
         path = self._java("org.apache.hadoop.fs.Path")(self.path)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
 
+    def uri(self) -> str:
+        """The path with its scheme and authority, for readers that do not know Spark's default file system."""
+        system, path = self._hadoop()
+        return system.makeQualified(path).toUri().toASCIIString()
+
     def exists(self) -> bool:
         system, path = self._hadoop()
         return system.exists(path)
