@@ -2,6 +2,7 @@
 
 import json
 import os
+import re
 from collections.abc import Iterator
 from functools import cached_property
 from itertools import chain
@@ -9,9 +10,11 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from tallyhouse.llm.arrays import binary_runs, offsets_of, ranges
 from tallyhouse.llm.rows import shared_with_workers
@@ -22,17 +25,20 @@ ID_TYPE = np.dtype("<u4")
 _MEMORY_BYTES = 160 << 20
 _ENTRY_BYTES = 130
 _CHUNKS_PER_CALL = 4096
+_WORDS_PER_TEXT = 128
 
 
-def _cuts_like_gpt2(definition: dict) -> bool:
-    """Whether the tokenizer splits text by the byte-level pattern alone, so that no token spans a chunk boundary."""
-    splitter = definition["pre_tokenizer"] or {}
+def _is_plain_byte_level(definition: dict) -> bool:
+    """Whether tokens spell out the bytes of the text, and only the byte-level pattern decides what they may span."""
+    splitter, model = definition["pre_tokenizer"] or {}, definition["model"]
     plain = splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True) and not splitter["add_prefix_space"]
+    marked = any(model.get(option) for option in ("dropout", "continuing_subword_prefix", "end_of_word_suffix"))
     wide_tokens = any(
-        token["lstrip"] or token["rstrip"] or token["single_word"] or set(token["content"]) & set(" \n.,")
+        token["lstrip"] or token["rstrip"] or token["single_word"] or re.search(r"[^!-~]|[.,]", token["content"])
         for token in definition["added_tokens"]
     )
-    return plain and not (wide_tokens or definition["normalizer"] or definition["model"].get("dropout"))
+    complete = model.get("type") == "BPE" and model["vocab"].keys() >= set(ByteLevel.alphabet())
+    return plain and complete and not (marked or wide_tokens or definition["normalizer"])
 
 
 def _chunk_starts(data: np.ndarray) -> np.ndarray:
@@ -58,7 +64,7 @@ class Encoder:
 
     def __init__(self, definition: str, end_id: int):
         self._definition, self._end_id = definition, end_id
-        self._cuts = _cuts_like_gpt2(json.loads(definition))
+        self._cuts = _is_plain_byte_level(json.loads(definition))
         self._known: dict[str, bytes] = {}
         self._room = _MEMORY_BYTES
 
@@ -71,13 +77,34 @@ class Encoder:
         tokenizer.no_padding()
         return tokenizer
 
-    def _learn(self, chunks: list[str]) -> np.ndarray:
-        encoded = [item.ids for item in self._tokenizer.encode_batch_fast(chunks, add_special_tokens=False)]
-        ids = np.fromiter(chain.from_iterable(encoded), ID_TYPE)
-        packed = binary_runs(ids, offsets_of(np.fromiter(map(len, encoded), int))).to_numpy(zero_copy_only=False)
+    @cached_property
+    def _token_bytes(self) -> np.ndarray:
+        vocabulary = self._tokenizer.get_vocab()
+        return np.bincount(list(vocabulary.values()), list(map(len, vocabulary))).astype(np.int64)
+
+    def _library_ids(self, texts: list[str]) -> list[list[int]]:
+        return [encoding.ids for encoding in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _one_by_one(self, chunks: list[str]) -> list[bytes]:
+        return [np.array(ids, ID_TYPE).tobytes() for ids in self._library_ids(chunks)]
+
+    def _strung_together(self, words: list[str]) -> np.ndarray:
+        """Words with a leading space stay apart in one text, which costs the library a third of separate ones."""
+        texts = ["".join(words[first : first + _WORDS_PER_TEXT]) for first in range(0, len(words), _WORDS_PER_TEXT)]
+        ids = np.fromiter(chain.from_iterable(self._library_ids(texts)), ID_TYPE)
+        word_offsets = offsets_of(pc.binary_length(pa.array(words)).to_numpy())
+        offsets = np.searchsorted(offsets_of(self._token_bytes[ids]), word_offsets)
+        return binary_runs(ids, offsets).to_numpy(zero_copy_only=False)
+
+    def _learn(self, chunks: np.ndarray) -> np.ndarray:
+        is_word = np.array([self._cuts and chunk[0] == " " and chunk[-1].isalnum() for chunk in chunks])
+        packed = np.empty(len(chunks), object)
+        for chosen, encode in ((is_word, self._strung_together), (~is_word, self._one_by_one)):
+            if chosen.any():
+                packed[chosen] = np.fromiter(encode(chunks[chosen].tolist()), object)
         if self._room > 0:
             self._known.update(zip(chunks, packed))
-            self._room -= _ENTRY_BYTES * len(chunks) + sum(map(len, chunks)) + ids.nbytes
+            self._room -= _ENTRY_BYTES * len(chunks) + sum(map(len, chunks)) + sum(map(len, packed))
         return packed
 
     def _ids_of(self, chunks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -85,7 +112,7 @@ class Encoder:
         unknown = np.flatnonzero(np.equal(packed, None))
         for first in range(0, len(unknown), _CHUNKS_PER_CALL):
             some = unknown[first : first + _CHUNKS_PER_CALL]
-            packed[some] = self._learn(chunks[some].tolist())
+            packed[some] = self._learn(chunks[some])
         joined = Texts(pa.array(packed, pa.binary()), b"")
         return joined.data.view(ID_TYPE), joined.offsets // ID_TYPE.itemsize
 
