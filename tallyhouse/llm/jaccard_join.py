@@ -6,6 +6,7 @@ a circle, and near copies, which share most signatures, are in only a few. Each
 and yields a spanning forest of its links.
 """
 
+import hashlib
 from itertools import pairwise
 
 import numpy as np
@@ -14,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.arrays import binary_runs, offsets_of, ranges, run_offsets
+from tallyhouse.llm.arrays import offsets_of, ranges, run_offsets
 from tallyhouse.llm.blocks import Block, Blocks, frequencies, per_part, repeated_keys
 from tallyhouse.llm.part_enum import PartEnum, ShingleSets
 from tallyhouse.llm.rows import keep_rows, shuffle_partitions, staged
@@ -23,16 +24,20 @@ from tallyhouse.operators.graphs import connected_components
 # What a member adds to the weight of a chunk besides its shingles, so that chunks of tiny sets are bounded too.
 _MEMBER_WEIGHT = 256
 
-_SET_SCHEMA = "node long, doc_id long, text_hash long, n_shingles long, signatures array<long>, shingles binary"
+_SET_SCHEMA = """
+    node long, doc_id long, text_hash long, n_shingles long, signatures array<long>, digest binary, text string"""
 
 
-def _signed_sets(docs: DataFrame, width: int, scheme: PartEnum) -> DataFrame:
-    """A row per document with its signatures worth looking up, and its shingles if there are any such."""
+def _signed_sets(docs: DataFrame, scheme: PartEnum) -> DataFrame:
+    """A row per document with its signatures worth looking up.
+
+    One that has any also gets a ``digest`` of its set and its lower-cased ``text``, which is far smaller than the set.
+    """
     blocks = Blocks(docs)
     buckets = blocks.count
 
     def shingled(block: Block) -> ShingleSets:
-        return ShingleSets.of(pc.ascii_lower(block.rows["text"]), width)
+        return ShingleSets.of(pc.ascii_lower(block.rows["text"]), scheme.shingle_words)
 
     def all_signatures(block: Block) -> np.ndarray:
         return np.concatenate([band.values for band in scheme.signatures(shingled(block))])
@@ -42,16 +47,17 @@ def _signed_sets(docs: DataFrame, width: int, scheme: PartEnum) -> DataFrame:
         rarest = [band.rarest(frequencies(band.values, repeated, buckets)) for band in scheme.signatures(sets)]
         rows, signatures = map(np.concatenate, zip(*rarest))
         signatures = signatures[np.argsort(rows, kind="stable")].view(np.int64)
-        sizes, counts = np.diff(sets.offsets), np.bincount(rows, minlength=len(block.ids))
-        needed = np.where(counts > 0, sizes, 0)
+        counts = np.bincount(rows, minlength=len(block.ids))
+        digests = [hashlib.sha256(own).digest() if count else None for own, count in zip(sets.each(), counts)]
         return pa.table(
             {
                 "node": block.number << 32 | np.arange(len(block.ids)),
                 "doc_id": block.rows["doc_id"],
                 "text_hash": block.rows["text_hash"],
-                "n_shingles": sizes,
+                "n_shingles": np.diff(sets.offsets),
                 "signatures": pa.ListArray.from_arrays(offsets_of(counts), signatures),
-                "shingles": binary_runs(sets.values[ranges(sets.offsets[:-1], needed)], offsets_of(needed)),
+                "digest": pa.array(digests, pa.binary()),
+                "text": pc.ascii_lower(block.rows["text"].take(pa.array(np.arange(len(counts)), mask=counts == 0))),
             }
         )
 
@@ -84,12 +90,12 @@ def _verified(tiled: DataFrame, sets: DataFrame, scheme: PartEnum) -> DataFrame:
 
     def verify(_: int, rows: pa.Table) -> pa.Table:
         rows = rows.sort_by([("tile", "ascending"), ("node", "ascending")])
-        members = [np.frombuffer(shingles, np.uint64) for shingles in rows["shingles"].to_numpy()]
+        members = ShingleSets.of(rows["text"], scheme.shingle_words).each()
         tiles = pairwise(run_offsets(rows["tile"].to_numpy()).tolist())
         roots = np.concatenate([start + _first_linked(members[start:end], scheme) for start, end in tiles])
         return rows.select(["leader", "node"]).append_column("root", rows["node"].take(roots))
 
-    loaded = tiled.select("part", "tile", "leader", "node").join(sets.select("node", "shingles"), "node")
+    loaded = tiled.select("part", "tile", "leader", "node").join(sets.select("node", "text"), "node")
     return per_part(loaded, verify, "leader long, node long, root long")
 
 
@@ -112,7 +118,7 @@ def _links_across_chunks(members: DataFrame, sets: DataFrame, scheme: PartEnum,
     Equal sets are linked directly and go on as one. Members that have reached their leader need not meet each
     other, so a huge group of near copies costs linear time; only the *loose* rest meets every chunk.
     """
-    described = members.join(sets.select("node", "n_shingles", F.sha2("shingles", 256).alias("digest")), "node")
+    described = members.join(sets.select("node", "n_shingles", "digest"), "node")
     kinds = staged(
         described.groupBy("leader", "digest").agg(
             F.min("node").alias("node"),
@@ -169,12 +175,10 @@ def near_duplicate_groups(
     A null or blank text has no shingles and links with nothing. Rows that share an id, repeated rows included, are
     separate documents. A null id counts as the largest. Other columns are ignored, and an empty table gives no rows.
     """
-    if shingle_words < 1:
-        raise ValueError("shingle_words must be positive")
-    scheme = PartEnum(threshold)
-    sets = staged(_signed_sets(docs, shingle_words, scheme))
+    scheme = PartEnum(shingle_words, threshold)
+    sets = staged(_signed_sets(docs, scheme))
     components = connected_components(_links(sets, scheme, chunk_shingles))
-    labelled = sets.drop("signatures", "shingles").join(components, "node", "left")
+    labelled = sets.drop("signatures", "digest", "text").join(components, "node", "left")
     labelled = staged(labelled.withColumn("component", F.coalesce("component", "node")))
     first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "text_hash", "node"))
     groups = labelled.groupBy("component").agg(first.alias("first"), F.count("*").alias("group_size"))

@@ -52,6 +52,9 @@ class ShingleSets:
         fresh[offsets] = True
         return cls(values[fresh[:-1]], offsets_of(fresh)[offsets])
 
+    def each(self) -> list[np.ndarray]:
+        return np.split(self.values, self.offsets[1:-1])
+
 
 @dataclass(frozen=True)
 class Signatures:
@@ -79,9 +82,10 @@ class Signatures:
 class PartEnum:
     """The size bands and signatures for a Jaccard ``threshold``. All bounds are worked out in integers."""
 
-    def __init__(self, threshold: float):
-        if not 0 < threshold <= 1:
-            raise ValueError("threshold must be above 0 and at most 1")
+    def __init__(self, shingle_words: int, threshold: float):
+        if shingle_words < 1 or not 0 < threshold <= 1:
+            raise ValueError("shingle_words must be positive, and threshold above 0 and at most 1")
+        self.shingle_words = shingle_words
         self._shared, self._whole = Fraction(threshold).limit_denominator(10**6).as_integer_ratio()
         tops = [0]
         while tops[-1] < _LARGEST_SET:

@@ -116,7 +116,7 @@ def test_similar_sets_of_any_size_keep_a_common_signature(threshold):
     words = prose(5, 90, vocabulary=10**6).split()
     texts = [" ".join(words[start : start + size]) for size in range(1, 80) for start in range(4)] + [words[0]]
     sets = ShingleSets.of(pa.array(texts), 1)
-    bands = PartEnum(threshold).signatures(sets)
+    bands = PartEnum(1, threshold).signatures(sets)
     frequency, kept = Counter(value for band in bands for value in band.values), defaultdict(set)
     for band in bands:
         for row, value in zip(*band.rarest(np.array([frequency[value] for value in band.values]))):
