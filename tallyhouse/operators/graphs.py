@@ -9,15 +9,16 @@ from tallyhouse.folders import materialize
 from tallyhouse.functions.values import or_zero
 from tallyhouse.operators.joins import union_all
 
+_PASSES_BY_ID = 4
 _STEPS_PER_PASS = 6
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """``node`` and ``component`` for each end of the undirected edges ``a`` - ``b`` between different nodes.
 
-    In every pass each node merges into its neighbour with the lowest hash (randomised contraction; Bögeholz et
-    al., 2020). The graph shrinks by a constant factor whatever its shape, so even a chain takes a logarithmic
-    number of passes, and no node's neighbours are ever gathered in one task.
+    In every pass each node merges into its lowest neighbour, and no node's neighbours are ever gathered in one task.
+    The first passes go by id, which finishes stars and other shallow graphs at once. Later ones go by a new hash
+    each (randomised contraction; Bögeholz et al., 2020), so even a chain takes a logarithmic number of passes.
     """
     merges = []
     for seed in count():
@@ -25,7 +26,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
         edges = materialize(edges.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
         if edges.isEmpty():
             break
-        lower = F.least(*(F.struct(F.xxhash64(F.lit(seed), end).alias("hash"), F.col(end).alias("id")) for end in "ab"))
+        hashes = {end: F.lit(0) if seed < _PASSES_BY_ID else F.xxhash64(F.lit(seed), end) for end in "ab"}
+        lower = F.least(*(F.struct(hashes[end].alias("hash"), F.col(end).alias("id")) for end in "ab"))
         choices = edges.select(F.explode(F.array("a", "b")).alias("node"), lower.alias("choice"))
         merge = materialize(choices.groupBy("node").agg(F.min("choice")["id"].alias("into")))
         merges.append(merge)
