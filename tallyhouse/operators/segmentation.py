@@ -1,24 +1,23 @@
-"""Cutting search phrases into words.
+"""Cutting search phrases into words, in built-in Spark functions only.
 
 Latin words are the runs of a-z and 0-9, with A-Z lower-cased. Han text has no spaces, so its runs are cut
-with a lexicon. All other characters only separate.
+with a lexicon. All other characters only separate. The lexicon is matched by a join, so it can be of any size.
 """
 
 import math
+from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.folders import materialize
 from tallyhouse.functions.text import ascii_lower
-from tallyhouse.operators.joins import attach
-
-MAX_PATTERN_WORDS = 2_000
-LONGEST_LEARNED_WORD = 6
+from tallyhouse.operators.joins import attach, union_all
 
 _LATIN_WORD = "[a-z0-9]+"
 _HAN = r"[一-鿿]"
 _LONGEST_PLAIN_KEY = 20
+_FIRST_LENGTHS = range(2, 9)
 
 
 def _runs(phrase: str) -> Column:
@@ -29,110 +28,135 @@ def _is_han_sequence(text: str) -> Column:
     return F.col(text).rlike(rf"\A{_HAN}{{2,}}\z")
 
 
-def _substrings(runs: DataFrame, lengths: list[int]) -> DataFrame:
-    """Add one row for each ``word`` of one of the lengths that begins at the zero-based ``start`` of ``run``."""
-    starts = runs.withColumn("characters", F.split("run", "")).withColumn(
-        "start", F.explode(F.sequence(F.lit(0), F.size("characters") - 1))
-    )
-    spans = starts.withColumn("length", F.explode(F.lit(lengths).cast("array<int>")))
+def _run_key() -> Column:
+    """A long ``run`` travels with its many substrings as a digest."""
+    return F.when(F.length("run") <= _LONGEST_PLAIN_KEY, F.col("run")).otherwise(F.sha2("run", 256))
+
+
+def _with_all_starts(runs: DataFrame) -> DataFrame:
+    return runs.withColumns({"run_key": _run_key(), "starts": F.sequence(F.lit(0), F.length("run") - 1)})
+
+
+def _substrings(runs: DataFrame, lengths: Iterable[int]) -> DataFrame:
+    """Add one row for each ``word`` of one of the lengths that begins at one of the zero-based ``starts`` of ``run``."""
+    starts = runs.withColumn("characters", F.split("run", "")).withColumn("start", F.explode("starts"))
+    spans = starts.withColumn("length", F.explode(F.lit(list(lengths)).cast("array<int>")))
     fitting = spans.where(F.col("start") + F.col("length") <= F.size("characters"))
     return fitting.withColumn("word", F.array_join(F.slice("characters", F.col("start") + 1, F.col("length")), ""))
 
 
-def _cut_runs(runs: DataFrame, lexicon: DataFrame, choose_words: Column) -> DataFrame:
-    """Add ``words`` to rows with a ``run``. Each distinct run is matched by a join, so the lexicon can be any size.
-
-    ``choose_words`` sees the ``run`` and its ``matches``: the start, length and cost of each lexicon word in it.
-    """
-    lengths = lexicon.agg(F.collect_set(F.length("word"))).first()[0]
-    # A long run travels with its many substrings as a digest.
-    key = F.when(F.length("run") <= _LONGEST_PLAIN_KEY, F.col("run")).otherwise(F.sha2("run", 256))
-    distinct = runs.select("run").where(_is_han_sequence("run")).distinct().withColumn("run_key", key)
+def _matches(runs: DataFrame, lexicon: DataFrame, lengths: list[int]) -> DataFrame:
+    """By ``run_key``, all ``matches`` of the lexicon's words: from left to right, and longer ones first."""
+    distinct = _with_all_starts(runs.select("run").where(F.col("run").rlike(f"{_HAN}{{2}}")).distinct())
     found = _substrings(distinct, lengths).select("run_key", "start", "length", "word").join(lexicon, "word")
-    matches = found.groupBy("run_key").agg(F.collect_list(F.struct("start", "length", "cost")).alias("matches"))
-    cut = distinct.join(matches, "run_key", "left").select("run", choose_words.alias("words"))
-    return attach(runs, cut, "run").withColumn("words", F.coalesce("words", F.array("run")))
-
-
-def _longest_first() -> Column:
-    @F.udf("array<string>", useArrow=True)
-    def longest_first(run, matches):
-        longest = dict(sorted((match["start"], match["length"]) for match in matches or ()))
-        words, start = [], 0
-        while start < len(run):
-            words.append(run[start : start + longest.get(start, 1)])
-            start += len(words[-1])
-        return words
-
-    return longest_first("run", "matches")
-
-
-def _cheapest_path(character_cost: float) -> Column:
-    @F.udf("array<string>", useArrow=True)
-    def cheapest_path(run, matches):
-        choices = [[(character_cost, 1)] for _ in run]
-        for match in matches or ():
-            choices[match["start"]].append((match["cost"], match["length"]))
-        cost_to_end, step = [0.0] * (len(run) + 1), [1] * len(run)
-        for start in reversed(range(len(run))):
-            cost_to_end[start], step[start] = min(
-                (cost + cost_to_end[start + size], size) for cost, size in choices[start]
-            )
-        words, start = [], 0
-        while start < len(run):
-            words.append(run[start : start + step[start]])
-            start += step[start]
-        return words
-
-    return cheapest_path("run", "matches")
-
-
-def with_keywords(
-    rows: DataFrame, dictionary: DataFrame, phrase: str = "phrase", max_pattern_words: int = MAX_PATTERN_WORDS
-) -> DataFrame:
-    """One row per distinct ``keyword`` of each row's phrase; the rows must be distinct.
+    match = F.struct("start", (-F.col("length")).alias("shortness"), "length", *lexicon.columns)
+    return found.groupBy("run_key").agg(F.sort_array(F.collect_list(match)).alias("matches"))
 
-    Han text is cut from the left into the longest ``word`` of the dictionary that fits, else one character.
-    A small dictionary becomes a single regular expression that needs no shuffle; a larger one is joined.
+
+# The ``run`` as words: each of the ``matches`` that overlaps none taken before, and single characters between them.
+_CUT_AT_MATCHES = """
+    aggregate(
+        coalesce(matches, array()),
+        named_struct('done', 0, 'words', cast(array() as array<string>)),
+        (cut, match) -> if(match.start < cut.done, cut, named_struct(
+            'done', match.start + match.length,
+            'words', concat(cut.words, split(substr(run, cut.done + 1, match.start - cut.done), ''), array(match.word))
+        )),
+        cut -> filter(concat(cut.words, split(substr(run, cut.done + 1), '')), word -> word not in ('', ' '))
+    )"""
+
+
+def _most_gainful(matches: Column, longest: int) -> Column:
+    """The matches, none overlapping, with the largest total ``gain``, by dynamic programming from the right.
+
+    The state lists the best choice from each of the nearest starts on, as far as the ``longest`` word can reach.
     """
-    words = dictionary.select("word").where(_is_han_sequence("word")).distinct()
-    few = [row.word for row in words.limit(max_pattern_words + 1).collect()]
-    if len(few) <= max_pattern_words:
-        pattern = "|".join([_LATIN_WORD, *sorted(few, key=len, reverse=True), _HAN])
-        keywords = F.array_distinct(F.regexp_extract_all(ascii_lower(phrase), F.lit(pattern), 0))
-        return rows.withColumn("keyword", F.explode(keywords)).drop(phrase)
-    runs = rows.withColumn("_phrase", F.sha2(phrase, 256)).withColumn("run", F.explode(_runs(phrase))).drop(phrase)
-    cut = _cut_runs(runs, words.withColumn("cost", F.lit(0.0)), _longest_first())
-    return cut.withColumn("keyword", F.explode("words")).drop("run", "words").distinct().drop("_phrase")
 
+    def choice(start: Column, gain: Column, taken: Column) -> Column:
+        return F.array(F.struct(start.alias("start"), gain.alias("gain"), taken.alias("taken")))
 
-def learn_lexicon(phrases: DataFrame, min_contexts: int = 2) -> DataFrame:
-    """The Han ``word``s that the ``phrase``s are made of, each with a ``weight``.
+    def consider(best: Column, match: Column) -> Column:
+        rest = F.filter(best, lambda later: later["start"] >= match["start"] + match["length"])[0]
+        gain = match["gain"] + rest["gain"]
+        improved = choice(match["start"], gain, F.concat(F.array(match), rest["taken"]))
+        further = F.slice(F.filter(best, lambda later: later["start"] > match["start"]), 1, longest)
+        return F.when(gain > best[0]["gain"], F.concat(improved, further)).otherwise(best)
 
-    A word is free on both sides: it follows and precedes several different characters or edges of a run, and
-    the smaller of the two counts is its weight (accessor variety; Feng et al., 2004). A string that splits
-    into two freer words is a compound and is left out.
+    nothing = choice(F.lit(2**31 - 1), F.lit(0.0), F.slice(matches, 1, 0))
+    return F.aggregate(F.reverse(matches), nothing, consider, lambda best: best[0]["taken"])
+
+
+def with_keywords(rows: DataFrame, dictionary: DataFrame, phrase: str = "phrase") -> DataFrame:
+    """One row per distinct ``keyword`` of each row's phrase. The rows are read twice.
+
+    Han text is cut from the left into the longest ``word`` of the dictionary that fits, else one character.
     """
-    runs = phrases.select("phrase").distinct().select(F.explode(_runs("phrase")).alias("run"))
-    runs = runs.where(_is_han_sequence("run")).groupBy("run").agg(F.count("*").alias("uses"))
+    words = dictionary.select("word").where(_is_han_sequence("word"))
+    lengths = words.agg(F.collect_set(F.length("word"))).first()[0]
+    latin = F.regexp_extract_all(ascii_lower(phrase), F.lit(_LATIN_WORD), 0)
+    # No word has a space, so all Han runs of a phrase can be cut as one text.
+    runs = rows.withColumn("run", F.array_join(F.regexp_extract_all(phrase, F.lit(f"{_HAN}+"), 0), " "))
+    matched = attach(runs.withColumn("run_key", _run_key()), _matches(runs, words, lengths), "run_key")
+    keywords = F.array_union(latin, F.expr(_CUT_AT_MATCHES))
+    return matched.withColumn("keyword", F.explode(keywords)).drop(phrase, "run", "run_key", "matches")
+
+
+def _varieties(runs: DataFrame, lengths: range) -> DataFrame:
+    """For each ``word`` of the lengths, how many different characters or edges of a run are ``left`` and ``right``."""
     neighbours = F.array(F.get("characters", F.col("start") - 1), F.get("characters", F.col("start") + F.col("length")))
     contexts = (
-        _substrings(runs, list(range(2, LONGEST_LEARNED_WORD + 1)))
+        _substrings(runs, lengths)
         .select("word", "uses", F.posexplode(neighbours).alias("side", "neighbour"))
         .groupBy("word", "side", "neighbour")
         .agg(F.when(F.col("neighbour").isNull(), F.sum("uses")).otherwise(1).alias("variety"))
     )
-    left, right = (F.sum(F.when(F.col("side") == side, F.col("variety"))) for side in (0, 1))
-    free = contexts.groupBy("word").agg(F.least(left, right).alias("weight"))
-    free = materialize(free.where(F.col("weight") >= min_contexts))
+    sides = {"left": F.col("side") == 0, "right": F.col("side") == 1}
+    return contexts.groupBy("word").agg(*(F.sum(F.when(on, F.col("variety"))).alias(name) for name, on in sides.items()))
+
+
+def _starting_with(runs: DataFrame, stems: DataFrame, length: int) -> DataFrame:
+    """The runs with only those ``starts`` at which one of the stems of this length begins."""
+    found = _substrings(runs, [length]).select("run_key", "start", "word").join(stems, "word", "left_semi")
+    return runs.drop("starts").join(found.groupBy("run_key").agg(F.collect_list("start").alias("starts")), "run_key")
+
+
+def learn_lexicon(phrases: DataFrame, min_contexts: int = 2) -> DataFrame:
+    """The Han ``word``s, of any length, that the ``phrase``s are made of, each with a ``weight``.
+
+    A word is free on both sides: it follows and precedes several different characters or edges of a run, and
+    the smaller of the two counts is its weight (accessor variety; Feng et al., 2004). A string that freer words
+    make up is a compound and is left out.
+
+    Lengths double from pass to pass. Only a stem that is itself free on the left can grow into a word, and one
+    that just repeats itself is a stutter, so the passes soon run out of stems.
+    """
+    runs = phrases.select("phrase").distinct().select(F.explode(_runs("phrase")).alias("run"))
+    runs = _with_all_starts(runs.where(_is_han_sequence("run")).groupBy("run").agg(F.count("*").alias("uses")))
+    runs, lengths, passes = materialize(runs), _FIRST_LENGTHS, []
+    while not passes or not runs.isEmpty():
+        passes.append(materialize(_varieties(runs, lengths).where(F.col("left") >= min_contexts)))
+        reached = lengths[-1]
+        stutters = F.substr("word", F.lit(2)).contains(F.left("word", F.lit(reached // 2)))
+        stems = passes[-1].where((F.length("word") == reached) & ~stutters)
+        runs = materialize(_starting_with(runs.where(F.length("run") > reached), stems, reached))
+        lengths = range(reached + 1, 2 * reached + 1)
+    free = union_all(passes).select("word", F.least("left", "right").alias("weight"))
+    free = free.where(F.col("weight") >= min_contexts)
     return free.join(_compounds(free), "word", "left_anti")
 
 
 def _compounds(words: DataFrame) -> DataFrame:
-    cuts = words.where(F.length("word") >= 4).withColumn("cut", F.explode(F.sequence(F.lit(2), F.length("word") - 2)))
-    halves = cuts.withColumns({"head": F.left("word", "cut"), "tail": F.substr("word", F.col("cut") + 1)})
-    weighed = halves.join(words.toDF("head", "head_weight"), "head").join(words.toDF("tail", "tail_weight"), "tail")
-    return weighed.where(F.least("head_weight", "tail_weight") >= F.col("weight")).select("word")
+    """The words that can be cut into shorter ones of at least their own weight."""
+    lengths = words.agg(F.collect_set(F.length("word"))).first()[0]
+    wholes = words.toDF("run", "own_weight").withColumn("run_key", _run_key())
+
+    def extend(ends: Column, part: Column) -> Column:
+        usable = (part["weight"] >= F.col("own_weight")) & (part["length"] < F.length("run"))
+        reaches = usable & F.array_contains(ends, part["start"])
+        return F.when(reaches, F.array_union(ends, F.array(part["start"] + part["length"]))).otherwise(ends)
+
+    covered = F.array_contains(F.aggregate("matches", F.lit([0]), extend), F.length("run"))
+    return wholes.join(_matches(wholes, words, lengths), "run_key").where(covered).select(F.col("run").alias("word"))
 
 
 def with_likeliest_words(rows: DataFrame, lexicon: DataFrame, phrase: str = "phrase") -> DataFrame:
@@ -142,10 +166,14 @@ def with_likeliest_words(rows: DataFrame, lexicon: DataFrame, phrase: str = "phr
     weights is chosen. That resolves overlaps which a greedy cut gets wrong.
     """
     lexicon = lexicon.where(F.col("weight") > 0)
-    # A character outside the lexicon counts as half a use, which makes it dearer than any known word.
-    total_weight = 1.0 + (lexicon.agg(F.sum("weight").cast("double")).first()[0] or 0.0)
-    costs = lexicon.select("word", F.log(total_weight / F.col("weight")).alias("cost"))
+    weight, lengths = lexicon.agg(F.sum("weight").cast("double"), F.collect_set(F.length("word"))).first()
+    # A character outside the lexicon counts as half a use. A word gains what it is likelier than its characters.
+    total_weight = 1.0 + (weight or 0.0)
+    gain = F.log(F.col("weight") / total_weight) + F.length("word") * math.log(2 * total_weight)
     runs = rows.select("*", F.posexplode(_runs(phrase)).alias("run_pos", "run")).drop(phrase)
-    cut = _cut_runs(runs, costs, _cheapest_path(math.log(2 * total_weight)))
-    words = cut.select("*", F.posexplode("words").alias("word_pos", "word")).drop("run", "words")
+    matches = _matches(runs, lexicon.select("word", gain.alias("gain")), lengths)
+    chosen = matches.withColumn("matches", _most_gainful(F.col("matches"), max(lengths, default=1)))
+    cut = F.when(_is_han_sequence("run"), F.expr(_CUT_AT_MATCHES)).otherwise(F.array("run"))
+    words = attach(runs.withColumn("run_key", _run_key()), chosen, "run_key")
+    words = words.select("*", F.posexplode(cut).alias("word_pos", "word")).drop("run", "run_key", "matches")
     return words.withColumns({"run_pos": F.col("run_pos") + 1, "word_pos": F.col("word_pos") + 1})

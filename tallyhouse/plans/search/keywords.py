@@ -24,13 +24,13 @@ class KeywordWindows(WindowJob, PageViewReader):
 
     name = "keyword_window"
     output = summary_table("dws_traffic_keyword_page_view_window", ("keyword",), counts=("keyword_count",))
-    partials = {"searches": F.sum, "msg_id": F.min}
+    partials = {"searches": F.sum}
+    rereads_rows = True
 
     def events(self) -> DataFrame:
         searches = self.page_views(having=("keyword",)).where(is_search())
-        return searches.select(
-            second_of("ts").alias("second"), F.col("item").alias("phrase"), F.lit(1).alias("searches"), "msg_id"
-        )
+        timed = searches.select(second_of("ts").alias("second"), F.col("item").alias("phrase"))
+        return timed.withColumn("searches", F.lit(1))
 
     def summarise(self, events: DataFrame, batch_id: int) -> DataFrame:
         keywords = with_keywords(events, catalogue_words(self.warehouse.dimension))
@@ -46,7 +46,7 @@ def keyword_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distinct keywords of every search, and whether each is a name from the catalogue."""
     inputs = Inputs(spark, data_dir)
     words = catalogue_words(inputs.stored)
-    keywords = with_keywords(inputs.searches().select("msg_id", "phrase"), words)
+    keywords = with_keywords(materialize(inputs.searches().select("msg_id", "phrase")), words)
     named = keywords.join(words, F.col("keyword") == F.col("word"), "left")
     return named.select("msg_id", "keyword", F.col("word").isNotNull().alias("in_dictionary"))
 

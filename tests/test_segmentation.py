@@ -1,9 +1,10 @@
+import math
 import random
 import re
 
 import pytest
 
-from tallyhouse.operators.segmentation import MAX_PATTERN_WORDS, learn_lexicon, with_keywords, with_likeliest_words
+from tallyhouse.operators.segmentation import learn_lexicon, with_keywords, with_likeliest_words
 from tallyhouse.plans.search.keywords import keyword_smart_segments, search_lexicon
 from tests.support.compare import assert_rows, stated_rows
 
@@ -31,14 +32,11 @@ def keywords_by_hand(phrase: str) -> set[str]:
     return keywords
 
 
-@pytest.mark.parametrize("max_pattern_words", [MAX_PATTERN_WORDS, 1], ids=["pattern", "join"])
-def test_keywords_are_the_longest_matches_from_the_left(spark, max_pattern_words):
+def test_keywords_are_the_longest_matches_from_the_left(spark):
     draw = random.Random(0)
     phrases = ["华为手机壳子 256G 华为P", "", "😀 ＡＢé", "K", "手机壳" * 3000 + "子尾"]
     phrases += ["".join(draw.choices("华为手机壳子aZ1 ，", k=draw.randrange(40))) for _ in range(100)]
-    found = with_keywords(
-        frame(spark, [*phrases, None], "phrase"), frame(spark, DICTIONARY, "word"), max_pattern_words=max_pattern_words
-    )
+    found = with_keywords(frame(spark, [*phrases, None], "phrase"), frame(spark, DICTIONARY, "word"))
     assert_rows(found, [(number, word) for number, phrase in enumerate(phrases) for word in keywords_by_hand(phrase)])
 
 
@@ -54,6 +52,34 @@ def test_words_are_learned_from_unspaced_phrases_and_compounds_are_not(spark):
     assert {row.word for row in learn_lexicon(frame(spark, phrases, "phrase")).collect()} == {*brands, *goods}
 
 
+def test_words_of_any_length_are_learned(spark):
+    brands, goods = ["阿尔卑斯山泉水", "天地玄黄宇宙洪荒日月盈昃辰宿列张寒来暑"], ["手机", "毛毯"]
+    phrases = [f"{brand}{good}{size}" for brand in brands for good in goods for size in ("", " XL")]
+    learned = learn_lexicon(frame(spark, [*phrases, "手机" * 2000], "phrase"))
+    assert {row.word for row in learned.collect()} == {*brands, *goods}
+
+
+def test_the_likeliest_cut_is_the_best_of_all_cuts_and_needs_no_python(spark, capsys):
+    draw = random.Random(1)
+    weights = {"".join(draw.choices("山水火", k=draw.randint(1, 4))): draw.randint(1, 99) for _ in range(25)}
+    phrases = ["".join(draw.choices("山水火木", k=draw.randint(2, 11))) for _ in range(80)]
+
+    def chance(word: str) -> float:
+        return weights.get(word, 0.5 * (len(word) == 1)) / (1 + sum(weights.values()))
+
+    def best(rest: str) -> float:
+        cuts = (chance(rest[:size]) * best(rest[size:]) for size in range(1, len(rest) + 1) if chance(rest[:size]))
+        return max(cuts, default=1)
+
+    lexicon = spark.createDataFrame(list(weights.items()), ["word", "weight"])
+    words = with_likeliest_words(frame(spark, phrases, "phrase"), lexicon)
+    cuts = list(in_order(words).values())
+    assert ["".join(cut) for cut in cuts] == phrases
+    assert [math.prod(map(chance, cut)) for cut in cuts] == pytest.approx(list(map(best, phrases)), abs=0, rel=1e-9)
+    words.explain()
+    assert "EvalPython" not in capsys.readouterr().out
+
+
 def test_without_a_lexicon_every_character_is_a_word(spark):
     phrases = frame(spark, ["手机 x1"], "phrase")
     assert in_order(with_likeliest_words(phrases, learn_lexicon(phrases))) == {0: ["手", "机", "x1"]}
