@@ -1,87 +1,81 @@
-"""Suggesting unseen products from what was viewed together.
+"""Suggesting unseen products from the tastes that each user's views show.
 
-A product's score for a user is its share of all viewers plus its strongest affinity to one of the user's
-favourite products. The affinity of one product to another is the share of its viewers who discovered the
-other within a few steps. Because the score takes a maximum, each user's best products lie at the head of a
-few ranked lists, and are found exactly without scoring all pairs of user and product.
+Implicit matrix factorisation (Hu, Koren and Volinsky, 2008) over all views places products that share viewers
+close together, and k-means groups them into tastes. A product's score is the chance that the user picks its taste,
+times its share of that taste's viewers. Within a taste that order is the same for everyone, so a user's best
+products lie at the head of a few ranked lists, and are found exactly with work in proportion to their views.
 """
 
 from datetime import datetime
 
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.feature import Normalizer
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.folders import materialize, scratch_folder
+from tallyhouse.functions.values import or_zero
 from tallyhouse.operators.joins import attach
 from tallyhouse.operators.ranking import top_per_group
-from tallyhouse.operators.timeline import Timeline, nearest, total
+from tallyhouse.operators.timeline import Timeline, total
 from tallyhouse.plans.learning import DEFAULT_HOLDOUT
 from tallyhouse.sources.inputs import Inputs
 
 PLACES = 10
-FAVOURITES = 8
-NEIGHBOUR_STEPS = 3
-# Added to a product's viewers, so that a coincidence among very few of them is no strong affinity.
-SHRINKAGE = 40
-
-_PAGE_LENGTH = 8
-_SCORE_RESOLUTION = 1e15
-
-
-def _interests(views: DataFrame) -> DataFrame:
-    """One row per user and product they viewed."""
-    interests = views.groupBy("user_id", "sku_id").agg(
-        F.count("*").alias("views"), F.min(F.struct("ts", "msg_id")).alias("first")
-    )
-    return interests.select("user_id", "sku_id", "views", "first.*")
-
-
-def _found_together(interests: DataFrame) -> DataFrame:
-    """How many users discovered ``sku_id`` within a few products before or after ``anchor``."""
-    discoveries, reached = Timeline.of(interests, ["user_id"], ["ts", "msg_id"]), ["sku_id"]
-    for step in range(NEIGHBOUR_STEPS):
-        discoveries = discoveries.look_back(**{f"before_{step}": nearest(reached[-1])})
-        reached.append(f"before_{step}")
-    steps = discoveries.rows.select("sku_id", F.explode(F.array(*reached[1:])).alias("earlier")).dropna()
-    pairs = steps.select(F.stack(F.lit(2), "earlier", "sku_id", "sku_id", "earlier").alias("anchor", "sku_id"))
-    return pairs.groupBy("anchor", "sku_id").agg(F.count("*").alias("together"))
-
-
-def ranked_lists(interests: DataFrame) -> DataFrame:
-    """The neighbours of each ``anchor`` by ``score``, with ``rank`` from 0. The null anchor lists all products."""
-    user_count = interests.select("user_id").distinct().count()
-    viewers = materialize(interests.groupBy("sku_id").agg(F.count("*").alias("viewers")))
-    popular = viewers.select("sku_id", (F.col("viewers") / user_count).alias("score"))
-
-    affinity = F.col("together") / (F.col("viewers") + SHRINKAGE)
-    related = _found_together(interests).join(viewers.toDF("anchor", "viewers"), "anchor").join(popular, "sku_id")
-    related = related.select("anchor", "sku_id", (F.col("score") + affinity).alias("score"))
-
-    order = {"descending": (-F.col("score") * _SCORE_RESOLUTION).cast("bigint"), "tie": F.xxhash64("sku_id")}
-    entries = materialize(related.unionByName(popular, allowMissingColumns=True).withColumns(order))
-    return Timeline.of(entries, ["anchor"], list(order)).look_back(rank=total(F.lit(1))).rows.drop(*order)
-
-
-def recommend(views: DataFrame, places: int = PLACES) -> DataFrame:
+FACTORS = 32
+TASTES = 256
+# Each user counts as having also viewed this many average products, so that a few views shift their list only a little.
+PRIOR_VIEWS = 30
+
+# A small catalogue gets fewer tastes, so that they have at least this many products on average.
+_PRODUCTS_PER_TASTE = 8
+
+
+def product_tastes(interests: DataFrame, tastes: int = TASTES) -> DataFrame:
+    """The ``viewers`` and the ``taste`` of each ``sku_id``, from distinct pairs of user and product."""
+    viewers = interests.groupBy("sku_id").agg(F.count("*").alias("viewers"))
+    if interests.isEmpty():
+        return viewers.withColumn("taste", F.lit(0))
+    # Factorisation needs 32-bit ids. Two products with one hash merely share a taste.
+    viewed = interests.selectExpr("hash(user_id) as user", "hash(sku_id) as item", "1 as rating")
+    factorisation = ALS(rank=FACTORS, maxIter=4, regParam=1.0, implicitPrefs=True, alpha=20.0, seed=0)
+    factorisation.setNumBlocks(interests.sparkSession.sparkContext.defaultParallelism)
+    factors = factorisation.fit(viewed).itemFactors.select("id", array_to_vector(F.col("features")).alias("factors"))
+    directions = Normalizer(inputCol="factors", outputCol="features").transform(factors)
+    groups = max(min(tastes, factors.count() // _PRODUCTS_PER_TASTE), 2)
+    grouped = KMeans(k=groups, maxIter=5, seed=0, predictionCol="taste").fit(directions).transform(directions)
+    return viewers.join(grouped, F.hash("sku_id") == F.col("id")).select(*viewers.columns, "taste")
+
+
+def _ranked_lists(products: DataFrame) -> DataFrame:
+    """The products of each ``taste`` by their viewers, with ``rank`` from 0. The null taste lists all products."""
+    order = {"descending": -F.col("viewers"), "tie": F.xxhash64("sku_id")}
+    entries = products.withColumn("taste", F.explode(F.array("taste", F.lit(None)))).withColumns(order)
+    return Timeline.of(entries, ["taste"], list(order)).look_back(rank=total(F.lit(1))).rows.drop(*order)
+
+
+def recommend(views: DataFrame, places: int = PLACES, tastes: int = TASTES) -> DataFrame:
     """For each ``user_id`` in the views, the ``places`` best products that others viewed and they did not."""
-    interests = materialize(_interests(views))
-    favourites = top_per_group(interests, ["user_id"], [F.desc("views"), F.desc("ts"), "sku_id"], FAVOURITES)
-    seen_counts = interests.groupBy("user_id").agg(F.count("*").alias("seen"))
-    anchors = favourites.select("user_id", F.col("sku_id").alias("anchor"))
-    anchors = attach(anchors, seen_counts, "user_id").unionByName(seen_counts, allowMissingColumns=True)
-
-    # At most ``seen`` entries of a list are ruled out, so its first ``seen + places`` hold all that can win.
-    last_page = F.floor((F.col("seen") + places - 1) / _PAGE_LENGTH)
-    wanted = anchors.select(
-        "user_id", "anchor", F.explode(F.sequence(F.lit(0).cast("bigint"), last_page)).alias("page")
+    interests = materialize(views.select("user_id", "sku_id").distinct())
+    products = materialize(product_tastes(interests, tastes))
+    in_lists = interests.join(products, "sku_id").withColumn("taste", F.explode(F.array("taste", F.lit(None))))
+    seen = materialize(in_lists.groupBy("user_id", "taste").agg(F.count("*").alias("seen")))
+    sized = attach(seen, products.groupBy("taste").agg(F.sum("viewers").alias("taste_viewers")), "taste")
+    per_viewer = or_zero(F.col("seen") / F.col("taste_viewers")) + PRIOR_VIEWS / max(interests.count(), 1)
+
+    # Only ``seen`` entries of a list are ruled out, so its first ``seen + places`` hold all that can win.
+    wanted = sized.withColumn("rank", F.explode(F.sequence(F.lit(0), F.col("seen") + (places - 1))))
+    entry = F.struct("taste", "rank").alias("entry")
+    candidates = wanted.select("user_id", entry, per_viewer.alias("per_viewer")).join(
+        _ranked_lists(products).select(entry, "sku_id", "viewers"), "entry"
     )
-    pages = ranked_lists(interests).withColumn("page", F.floor(F.col("rank") / _PAGE_LENGTH))
-    list_page = F.struct("anchor", "page").alias("list_page")
-    candidates = wanted.select("user_id", list_page).join(pages.select(list_page, "sku_id", "score"), "list_page")
-    scored = candidates.groupBy("user_id", "sku_id").agg(F.max("score").alias("score"))
-    unseen = scored.join(interests, ["user_id", "sku_id"], "left_anti")
-    best = top_per_group(unseen, ["user_id"], [F.desc("score"), F.xxhash64("sku_id")], places)
-    return best.select("user_id", "place", "sku_id", "score")
+    weighed = candidates.groupBy("user_id", "sku_id").agg(F.max(F.col("viewers") * F.col("per_viewer")).alias("weight"))
+    unseen = weighed.join(interests, ["user_id", "sku_id"], "left_anti")
+    best = top_per_group(unseen, ["user_id"], [F.desc("weight"), F.xxhash64("sku_id")], places)
+    score = F.col("weight") / (F.col("seen") + PRIOR_VIEWS)
+    return best.join(seen.where("taste is null"), "user_id").select("user_id", "place", "sku_id", score.alias("score"))
 
 
 def sku_recommendations(
@@ -90,6 +84,6 @@ def sku_recommendations(
     """Write and return ten suggestions per signed-in user, learned from the product views before ``holdout``."""
     table_path = table_path or (scratch_folder(spark, "warehouse") / "sku_recommendations").path
     views = Inputs(spark, data_dir).product_page_views().where(F.col("ts") < int(holdout.timestamp() * 1000))
-    views = views.select(F.col("uid").alias("user_id"), F.col("item").alias("sku_id"), "ts", "msg_id").dropna()
+    views = views.select(F.col("uid").alias("user_id"), F.col("item").alias("sku_id")).dropna()
     recommend(views).write.parquet(table_path)
     return spark.read.parquet(table_path)

@@ -10,7 +10,7 @@ from tallyhouse import Inputs
 from tallyhouse.plans.customers.identity import device_user_identity
 from tallyhouse.plans.learning import DEFAULT_HOLDOUT, cancellation, segments
 from tallyhouse.plans.learning.browse_rank import sku_browse_rank
-from tallyhouse.plans.learning.recommendations import sku_recommendations
+from tallyhouse.plans.learning.recommendations import recommend, sku_recommendations
 from tests.support.brute_force import area_under_roc, exact_page_rank, groups_of
 from tests.support.compare import assert_rows, stated_rows
 from tests.support.shop import DAY
@@ -123,6 +123,14 @@ def test_recommendations_hit_more_often_than_the_most_popular_products(spark, la
     assert hits >= popular_hits
 
 
+def test_every_product_that_a_user_viewed_shapes_their_suggestions(spark):
+    fans = [(f"{kind} fan {number}", f"{kind} {item}") for kind in ("tea", "ski") for number in range(30) for item in "ab"]
+    alike = [(user, f"common {item}") for user in ("one", "two") for item in range(20)] * 2
+    views = spark.createDataFrame([*fans, *alike, ("one", "tea a"), ("two", "ski a")], ["user_id", "sku_id"])
+    best = recommend(views, places=1).where("user_id in ('one', 'two')").select("user_id", "sku_id")
+    assert_rows(best, [("one", "tea b"), ("two", "ski b")])
+
+
 def test_buyer_segments_are_tight_and_can_be_assigned_again(spark, sample_dir, tmp_path):
     buyers = segments.buyer_segments(spark, sample_dir, str(tmp_path / "model"))
     rows = buyers.collect()
