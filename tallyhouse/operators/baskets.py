@@ -4,9 +4,28 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.folders import materialize
-from tallyhouse.operators.joins import attach
+from tallyhouse.operators.joins import attach, spread
 from tallyhouse.operators.ranking import top_per_group
 
+_BLOCK_ITEMS = 128
+
+
+def basket_pairs(contents: DataFrame) -> DataFrame:
+    """``item`` < ``other`` for every two items of a ``basket`` of the given ``size``.
+
+    Baskets are cut into blocks of items and shuffled by pairs of blocks, so that no task expands a large one alone.
+    """
+    blocks = F.ceil(F.col("size") / _BLOCK_ITEMS)
+    lists = contents.groupBy("basket", blocks.alias("blocks"), F.pmod(F.xxhash64("item"), blocks).alias("block")).agg(
+        F.collect_list("item").alias("items")
+    )
+    meetings = lists.withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    tiles = meetings.withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})
+    ends = (F.max(F.when(F.col("block") == F.col(end), F.col("items"))).alias(f"{end}_items") for end in ("low", "high"))
+    met = spread(tiles, "basket", "low", "high").groupBy("basket", "low", "high").agg(*ends)
+    pairs = met.withColumn("one", F.explode("low_items")).withColumn("two", F.explode("high_items"))
+    return pairs.where("low < high or one < two").selectExpr("least(one, two) as item", "greatest(one, two) as other")
+
 
 def frequent_pairs(contents: DataFrame, min_count: int) -> DataFrame:
     """``item`` < ``other`` and their ``pair_count`` of at least ``min_count``, from distinct (basket, item) rows.
@@ -22,13 +41,8 @@ def frequent_pairs(contents: DataFrame, min_count: int) -> DataFrame:
 
     largest = top_per_group(contents, ["item"], [F.desc("size"), "basket"], min_count - 1)
     set_aside = materialize(largest.select("item", "basket"))
-    remaining = contents.select("item", "basket").join(set_aside, ["item", "basket"], "left_anti")
-    proposed = (
-        remaining.join(remaining.withColumnRenamed("item", "other"), "basket")
-        .where(F.col("item") < F.col("other"))
-        .groupBy("item", "other")
-        .agg(F.count("*").alias("pair_count"))
-    )
+    remaining = contents.join(set_aside, ["item", "basket"], "left_anti")
+    proposed = basket_pairs(remaining).groupBy("item", "other").agg(F.count("*").alias("pair_count"))
 
     def set_aside_and_shared(owner: str, partner: str) -> DataFrame:
         probes = proposed.join(set_aside.toDF(owner, "basket"), owner)

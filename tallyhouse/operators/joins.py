@@ -32,6 +32,11 @@ def attach(rows: DataFrame, per_key: DataFrame, on: str | Sequence[str] | Column
     return rows.join(per_key.hint("rebalance"), on if isinstance(on, str | Column) else list(on), how)
 
 
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Deal out few rows that will each grow into many. Adaptive execution sees only their bytes and would not."""
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
 def having_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows that agree with some row of ``keys`` in all of its columns; null matches null."""
     wanted = keys.distinct().toDF(*(f"_wanted_{name}" for name in keys.columns))

@@ -7,7 +7,7 @@ from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from tallyhouse import Inputs
-from tallyhouse.operators.baskets import frequent_pairs
+from tallyhouse.operators.baskets import basket_pairs, frequent_pairs
 from tallyhouse.operators.enrich import PRODUCT_CHAIN, enrich, missing_report
 from tallyhouse.operators.graphs import connected_components, page_rank
 from tallyhouse.operators.joins import attach, join_in_range
@@ -94,6 +94,14 @@ def test_giant_baskets_are_counted_without_being_expanded(spark):
     assert_rows(frequent_pairs(giants.unionByName(couples), 3).groupBy("pair_count").count(), [(3, 50_000)])
 
 
+def test_the_pairs_of_a_few_large_baskets_are_spread_over_tasks(spark):
+    contents = spark.range(900).selectExpr("id as item", "explode(array(1, 2, 3)) as basket")
+    pairs = basket_pairs(contents.withColumn("size", F.lit(900)))
+    by_task = [count for _, count in pairs.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(by_task) == 3 * 900 * 899 // 2 and max(by_task) < sum(by_task) / 4
+    assert_rows(frequent_pairs(contents.where("item < 300"), 3).groupBy("pair_count").count(), [(3, 300 * 299 // 2)])
+
+
 def test_components_of_a_long_chain_a_star_and_loose_pairs(spark):
     draw = random.Random(0)
     edges = [(node, node + 1) for node in range(300)] + [(1000, 1001 + leaf) for leaf in range(300)]
