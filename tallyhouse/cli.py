@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.folders import folder_name
 from tallyhouse.plans.catalog import DEFAULT_JOBS, JOBS, REPORTS, jobs_named
-from tallyhouse.plans.dashboard.daily import Dashboard
+from tallyhouse.plans.dashboard.daily import SALES_SOURCES, Dashboard
 from tallyhouse.session import build_session
 from tallyhouse.sinks.external import ConsoleSink, JdbcSink, KafkaSink
 from tallyhouse.sources.inputs import Inputs
@@ -28,7 +28,7 @@ def _add_run_arguments(run: argparse.ArgumentParser) -> None:
     run.add_argument("--inputs", required=True, help="folder with the topics and stored tables")
     run.add_argument("--root", required=True, help="warehouse folder for tables, state and checkpoints")
     run.add_argument("--database", default=Inputs.database, help="the source database whose changes count")
-    run.add_argument("--batch-bytes", type=int, help="commit a large backlog in batches of about this size")
+    run.add_argument("--batch-bytes", type=int, help="the size of a batch; by default 16 MiB for each core")
     run.add_argument("--set", action="append", default=[], metavar="JOB.PARAMETER=VALUE", help="a parameter of one job")
 
     settings = run.add_argument_group("settings")
@@ -45,6 +45,8 @@ def _add_run_arguments(run: argparse.ArgumentParser) -> None:
     systems = run.add_argument_group("other systems")
     systems.add_argument("--from-kafka", metavar="SERVERS", help="read the topics from Kafka")
     systems.add_argument("--starting-offsets", default=KafkaTopics.starting_offsets, help="where a new job starts")
+    systems.add_argument("--sender-timestamps", action="store_true", help="the topics do not have append times")
+    systems.add_argument("--max-partitions", type=int, default=KafkaTopics.max_partitions, help="a power of two")
     systems.add_argument("--rule-topic", help="read the routing rules from this change-capture topic")
     systems.add_argument("--dictionary-jdbc", metavar="URL", help="read the code dictionary from a database")
     systems.add_argument("--to-kafka", metavar="SERVERS", help="also publish the fact tables to Kafka")
@@ -77,6 +79,7 @@ def _parser() -> argparse.ArgumentParser:
     dashboard = commands.add_parser("dashboard", help="answer a question from the summary tables, as JSON lines")
     dashboard.add_argument("question", choices=Dashboard.QUESTIONS)
     dashboard.add_argument("--root", required=True, help="warehouse folder")
+    dashboard.add_argument("--sales-from", choices=SALES_SOURCES, help="one source of sales; all by default")
     days = dashboard.add_mutually_exclusive_group()
     days.add_argument("--day", type=int, help="yyyyMMdd; today by default")
     days.add_argument("--all-days", action="store_true")
@@ -84,11 +87,12 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def _warehouse(spark: SparkSession, options: argparse.Namespace) -> Warehouse:
+    order = {"append_times": not options.sender_timestamps, "max_partitions": options.max_partitions}
     inputs = Inputs(
         spark,
         options.inputs,
         options.database,
-        kafka=KafkaTopics(options.from_kafka, options.starting_offsets) if options.from_kafka else None,
+        kafka=KafkaTopics(options.from_kafka, options.starting_offsets, **order) if options.from_kafka else None,
         jdbc=JdbcTables(options.dictionary_jdbc) if options.dictionary_jdbc else None,
         rule_topic=options.rule_topic,
         batch_bytes=options.batch_bytes,
@@ -128,8 +132,9 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> None:
     for job in jobs:
         if job.is_running():
             print(f"{job.name} is already running")
+    # Live jobs, too, first work off their backlog layer by layer, so that none runs far ahead of one that it needs.
+    catch_up(jobs)
     if not options.live:
-        catch_up(jobs)
         _print_rows(output_counts(jobs))
     elif started := launch(jobs):
         try:
@@ -148,7 +153,10 @@ def _status(spark: SparkSession, options: argparse.Namespace) -> None:
         if job.folder.exists():
             batch_id, completed = job.last_batch() or (None, None)
             status = {"job": job.name, "running": job.is_running(), "last_batch": batch_id, "completed": completed}
-            print(json.dumps({**status, "rejected_messages": job.report(REJECTED).read().count()}, default=str))
+            status["rejected_messages"] = job.report(REJECTED).read().count()
+            if dropped := job.dropped_rows():
+                status["dropped_rows"] = dropped
+            print(json.dumps(status, default=str))
 
 
 def _superseded(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -167,7 +175,7 @@ def _report(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _dashboard(spark: SparkSession, options: argparse.Namespace) -> None:
-    dashboard = Dashboard(spark, options.root, options.day, options.all_days)
+    dashboard = Dashboard(spark, options.root, options.day, options.all_days, options.sales_from)
     _print_rows(getattr(dashboard, options.question)())
 
 

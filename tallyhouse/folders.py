@@ -48,9 +48,11 @@ class Folder:
         found = system.globStatus(path)
         return found[0].getModificationTime() / 1000 if found else 0
 
-    def touch(self) -> None:
+    def touch(self, second: float | None = None) -> None:
+        """Create the folder if need be, and set the time of its last change; to now by default."""
         system, path = self._hadoop()
-        system.setTimes(path, int(time.time() * 1000), -1)
+        system.mkdirs(path)
+        system.setTimes(path, int((time.time() if second is None else second) * 1000), -1)
 
     def names(self) -> list[str]:
         """The entries of the folder, without the hidden ones that Spark's readers skip as well."""

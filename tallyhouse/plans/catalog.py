@@ -70,6 +70,7 @@ JOBS: dict[str, type[Job]] = {
         sales_windows.ProvinceSalesWindows,
         ticker.SalesTicker,
         trade_windows.OrderLineWindows,
+        trade_windows.OrderLineProvinceWindows,
         trade_windows.RefundWindows,
     )
 }
@@ -122,12 +123,21 @@ REPORTS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
 def jobs_named(
     warehouse: Warehouse, names: Sequence[str], parameters: Mapping[str, Mapping[str, object]] | None = None
 ) -> list[Job]:
-    """The named jobs and all that they need, upstream first. ``parameters`` holds arguments by job name."""
+    """The named jobs and all that they need, upstream first. ``parameters`` holds arguments by job name.
+
+    If several of them work on page views, they share one parse of the log.
+    """
     parameters = parameters or {}
     if unknown := sorted({*names, *parameters} - JOBS.keys()):
         raise ValueError(f"unknown jobs {unknown}; choose from {sorted(JOBS)}")
     needed = with_needs(JOBS[name](warehouse) for name in names)
-    return [JOBS[job.name](warehouse, **parameters.get(job.name, {})) for job in needed]
+    if sum(isinstance(job, new_visitors.PageViewReader | new_visitors.PageViewFacts) for job in needed) > 1:
+        warehouse = warehouse.with_settings(shared_page_views=True)
+
+    def build(name: str) -> Job:
+        return JOBS[name](warehouse, **parameters.get(name, {}))
+
+    return [build(job.name) for job in with_needs(map(build, names))]
 
 
 def warehouse_launch(spark: SparkSession, data_dir: str, names: Sequence[str] = DEFAULT_JOBS) -> DataFrame:
@@ -135,8 +145,6 @@ def warehouse_launch(spark: SparkSession, data_dir: str, names: Sequence[str] =
 
     The list is launched twice, as a supervisor would do periodically; the second time finds nothing to start.
     """
-    if lateness.IdleSafeWindows.name in names:
-        raise ValueError(f"{lateness.IdleSafeWindows.name} has heartbeats, and so never runs out of input when live")
     jobs = jobs_named(Warehouse.scratch(spark, data_dir, live=True, trigger_seconds=0), names)
     running = launch(jobs)
     try:

@@ -8,19 +8,31 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.times import LAST_CLOCK_SECOND, clock_second, day_of, second_of
 from tallyhouse.functions.values import sum_if
+from tallyhouse.operators.changelog import retract_and_add
+from tallyhouse.plans.intake.routing import ROUTED_SCHEMA, RoutedFacts
 from tallyhouse.plans.logs.new_visitors import PageViewReader
 from tallyhouse.plans.trade.carts import CartAdds
-from tallyhouse.plans.trade.settlements import PaidLines
+from tallyhouse.plans.trade.order_lines import OrderLines
+from tallyhouse.plans.trade.settlements import FACT_VERSION, FACT_VERSION_SCHEMA, PaidLines
+from tallyhouse.sinks.tables import Table
 from tallyhouse.sources.changes import field
 from tallyhouse.sources.logs import is_login
-from tallyhouse.streaming.memory import first_seen_table, revisions
+from tallyhouse.streaming.memory import first_seen_table, revisions, tally_table, with_previous
 from tallyhouse.streaming.window_job import WindowJob, summary_table
+from tallyhouse.warehouse import Warehouse
 
 ABSENCE_DAYS = 7
 
 ACTIVE_DAYS = first_seen_table(
     "active_days", "user_id string, day date, window_start bigint", key=("user_id", "day"), order=("window_start",)
 )
+COUNTED_PAYMENTS = Table(
+    "counted_payments",
+    f"msg_id bigint, order_detail_id string, {FACT_VERSION_SCHEMA}, window_start bigint, user_id string, facts int",
+    key=("msg_id", "order_detail_id"),
+    version=FACT_VERSION,
+)
+USER_PAYMENTS = tally_table("user_payments", "user_id string, window_start bigint", "facts")
 
 
 def _with_day_before(active_days: DataFrame) -> DataFrame:
@@ -65,17 +77,22 @@ class CartUserWindows(_DailyUsers):
     needs = (CartAdds,)
 
     def events(self) -> DataFrame:
-        return CartAdds(self.warehouse).table().stream().select(F.col("ts").alias("second"), "user_id").dropna()
+        return self.stream_from(CartAdds).select(F.col("ts").alias("second"), "user_id").dropna()
 
     def summarise(self, events: DataFrame, batch_id: int) -> DataFrame:
         return self.first_events(events, batch_id).groupBy("window_start").agg(F.sum("sign").alias("cart_add_uu_ct"))
 
 
-class PayingUserWindows(_DailyUsers):
+def _first_payments(payments: DataFrame) -> DataFrame:
+    """Each user's first window with a payment on each day, and their paying day before."""
+    days = payments.where("facts > 0").groupBy("user_id", day_of("window_start").alias("day"))
+    return _with_day_before(days.agg(F.min("window_start").alias("window_start")))
+
+
+class PayingUserWindows(WindowJob):
     """Counts each day's paying users, and those who pay for the first time.
 
-    A payment becomes a fact only once its order line is one, which takes a live job about half a minute. Where
-    buyers pay faster than that, live windows should wait longer, or they drop those payments as late.
+    A payment fact that is revised or deleted is taken back, which may make another one its user's first.
     """
 
     name = "payment_user_window"
@@ -84,11 +101,21 @@ class PayingUserWindows(_DailyUsers):
     )
     needs = (PaidLines,)
 
+    def lateness_seconds(self) -> int:
+        """A quick payment becomes a fact only once its order line is one, so windows wait that much longer."""
+        lines = OrderLines(self.warehouse)
+        handing_on = 2 * self.settings.trigger_seconds
+        return super().lateness_seconds() + lines.lateness_seconds() + lines.holdback_seconds() + handing_on
+
     def events(self) -> DataFrame:
-        return PaidLines(self.warehouse).table().stream().select(F.col("ts").alias("second"), "user_id").dropna()
+        timed = (F.col("ts").alias("second"), "user_id", F.col("present").cast("int").alias("facts"))
+        return self.stream_from(PaidLines).select(*COUNTED_PAYMENTS.key, *FACT_VERSION, *timed)
 
     def summarise(self, events: DataFrame, batch_id: int) -> DataFrame:
-        return self.first_events(events, batch_id, with_last_active=True).groupBy("window_start").agg(
+        versions = with_previous(self.state(COUNTED_PAYMENTS), events, batch_id)
+        moves = retract_and_add(versions, ["facts"], ["user_id", "window_start"], FACT_VERSION).dropna(subset="user_id")
+        firsts = revisions(self.state(USER_PAYMENTS), moves, batch_id, ["user_id"], _first_payments)
+        return firsts.groupBy("window_start").agg(
             F.sum("sign").alias("payment_suc_unique_user_count"),
             sum_if(F.col("last_active").isNull(), "sign").alias("payment_suc_new_user_count"),
         )
@@ -101,14 +128,29 @@ def _creation_second(text: Column) -> Column:
 
 
 class RegistrationWindows(WindowJob):
-    """Counts registrations in the windows of their accounts' creation times."""
+    """Counts registrations in the windows of their accounts' creation times.
+
+    They are picked from the database changes, or read from the table ``routed_table`` of the ``routed_facts`` job.
+    """
 
     name = "user_register_window"
     output = summary_table("dws_user_user_register_window", counts=("register_ct",))
     partials = {"register_ct": F.sum}
 
+    def __init__(self, warehouse: Warehouse, routed_table: str | None = None):
+        super().__init__(warehouse)
+        self.routed_table = routed_table
+        self.needs = (RoutedFacts,) if routed_table else ()
+
+    def lasting_settings(self) -> dict:
+        return super().lasting_settings() | ({"routed_table": self.routed_table} if self.routed_table else {})
+
     def events(self) -> DataFrame:
-        registrations = self.streams.changes("user_info").where(F.col("type").isin("insert", "bootstrap-insert"))
+        if self.routed_table:
+            routed = RoutedFacts(self.warehouse).fan_out().records(self.routed_table, ROUTED_SCHEMA)
+            registrations = self.stream_from(RoutedFacts, routed)
+        else:
+            registrations = self.streams.changes("user_info").where(F.col("type").isin("insert", "bootstrap-insert"))
         created = registrations.select(_creation_second(field("create_time")).alias("second")).dropna()
         return created.withColumn("register_ct", F.lit(1))
 

@@ -6,27 +6,42 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.values import money_sum, or_zero
+from tallyhouse.operators.joins import union_all
 from tallyhouse.plans.sales.windows import ProductSalesWindows, ProvinceSalesWindows
 from tallyhouse.plans.search.keywords import KeywordWindows
+from tallyhouse.plans.trade.windows import OrderLineProvinceWindows, OrderLineWindows
 from tallyhouse.plans.traffic.windows import TrafficWindows
 from tallyhouse.sinks.tables import StoredTable
 from tallyhouse.streaming.window_job import WindowJob
 from tallyhouse.warehouse import tables_folder
 
+# The summaries by product and by province of each source of sales. No order is in both sources.
+SALES_SOURCES = {
+    "shop": (OrderLineWindows, OrderLineProvinceWindows),
+    "storefront": (ProductSalesWindows, ProvinceSalesWindows),
+}
+
 
 class Dashboard:
-    """Answers for one ``day`` (yyyyMMdd; today in UTC by default) or, with ``all_days``, for each day with data."""
+    """Answers for one ``day`` (yyyyMMdd; today in UTC by default) or, with ``all_days``, for each day with data.
+
+    Sales are those of all sources whose summaries the warehouse has, or of the one that ``sales_from`` names.
+    """
 
     QUESTIONS = ("gmv", "gmv_by_spu", "gmv_by_trademark", "traffic_by_hour", "orders_by_province", "keyword_cloud")
 
-    def __init__(self, spark: SparkSession, root: str, day: int | None = None, all_days: bool = False):
+    def __init__(
+        self, spark: SparkSession, root: str, day: int | None = None, all_days: bool = False, sales_from: str | None = None
+    ):
         self.spark = spark
         self.root = root
         self.day = None if all_days else day or int(datetime.now(UTC).strftime("%Y%m%d"))
+        sources = [SALES_SOURCES[sales_from]] if sales_from else SALES_SOURCES.values()
+        self._by_product, self._by_province = zip(*sources)
 
     def gmv(self) -> DataFrame:
         """Gross sales; null for a requested day without any."""
-        windows = self._windows(ProductSalesWindows)
+        windows = self._windows(*self._by_product)
         total = F.sum("order_amount").alias("gmv")
         if self.day is None:
             return windows.groupBy("dt").agg(total)
@@ -54,7 +69,7 @@ class Dashboard:
 
     def orders_by_province(self) -> DataFrame:
         """Order amount and order count per name of a province."""
-        return self._windows(ProvinceSalesWindows).groupBy("dt", "province_name").agg(
+        return self._windows(*self._by_province).groupBy("dt", "province_name").agg(
             money_sum("order_amount").alias("order_amount"), F.sum("order_count").alias("order_count")
         )
 
@@ -63,12 +78,12 @@ class Dashboard:
         return self._windows(KeywordWindows).groupBy("dt", "keyword").agg(F.sum("keyword_count").alias("ct"))
 
     def _sales_by(self, label: str) -> DataFrame:
-        return self._windows(ProductSalesWindows).groupBy("dt", label).agg(money_sum("order_amount").alias("amount"))
+        return self._windows(*self._by_product).groupBy("dt", label).agg(money_sum("order_amount").alias("amount"))
 
-    def _windows(self, job: type[WindowJob]) -> DataFrame:
-        """Corrections are additive, so sums can skip merging them into their windows."""
-        folder = tables_folder(self.spark, self.root, job.name) / job.output.name
-        windows = StoredTable(folder, job.output).appended()
+    def _windows(self, *jobs: type[WindowJob]) -> DataFrame:
+        """The jobs' windows with their corrections, so that what has been taken back leaves no empty group."""
+        folders = {job: tables_folder(self.spark, self.root, job.name) / job.output.name for job in jobs}
+        windows = union_all(StoredTable(folder, job.output).read() for job, folder in folders.items())
         return windows if self.day is None else windows.where(F.col("dt") == self.day)
 
 

@@ -3,7 +3,7 @@ with written as (
     select msg_id, 'start' as kind, 0 as pos, ts from log_records where has_start
     union all select msg_id, 'page', 0, ts from log_records where has_page and not has_start
     union all select msg_id, 'err', 0, ts from log_records where has_err and not has_start
-    union all select msg_id, kind, pos, if(kind = 'action', try_cast(element ->> '$.ts' as bigint), ts)
+    union all select msg_id, kind, pos, if(kind = 'action', try_cast((element -> '$.ts')::varchar as bigint), ts)
     from list_elements
 )
 select

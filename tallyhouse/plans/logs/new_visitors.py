@@ -75,16 +75,22 @@ class PageViewFacts(Job):
 
 
 class PageViewReader(Job):
-    """A job on page views that does not look at ``is_new``, and so can read either the facts or the raw log."""
+    """A job on page views that does not look at ``is_new``, and so can read either the facts or the raw log.
+
+    It stays with the one that it was first started on.
+    """
 
     @property
     def needs(self) -> tuple[type[Job], ...]:
-        return (PageViewFacts,) if self.settings.shared_page_views else ()
+        first = self.first_settings()
+        reads_facts = first.get("shared_page_views") if first else self.settings.shared_page_views
+        return (PageViewFacts,) if reads_facts else ()
+
+    def lasting_settings(self) -> dict:
+        return super().lasting_settings() | ({"shared_page_views": True} if self.needs else {})
 
     def page_views(self, having: tuple[str, ...] = ()) -> DataFrame:
-        if self.settings.shared_page_views:
-            return PageViewFacts(self.warehouse).table().stream()
-        return self.streams.page_views(having)
+        return self.stream_from(PageViewFacts) if self.needs else self.streams.page_views(having)
 
 
 def is_new_repair(spark: SparkSession, data_dir: str) -> DataFrame:

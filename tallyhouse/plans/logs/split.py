@@ -3,13 +3,15 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.values import computed_once
 from tallyhouse.operators.joins import union_all
 from tallyhouse.plans.logs.new_visitors import first_days, repair
-from tallyhouse.sources.logs import OPEN_FIELDS, element_fields
+from tallyhouse.sources.logs import OPEN_FIELDS, START
 from tallyhouse.streaming.job import Job
 
 KINDS = ("start", "page", "display", "action", "err")
 
+_FIELDS = "map<string,variant>"
 _FLAT_KINDS = ("display", "action")
 _NESTED_RECORD = f"struct<{OPEN_FIELDS}>"
 _FLAT_RECORD = "map<string,string>"
@@ -17,8 +19,6 @@ _FLAT_RECORD = "map<string,string>"
 _OVERVIEW_RECORD = """struct<
     ts bigint, mid string, uid string, is_new string, page_id string,
     common struct<mid string, uid string, is_new string>, page struct<page_id string>, err struct<error_code string>>"""
-# The log's integer fields, as they look once they have passed through a map of text.
-_QUOTED_INTEGER = r'"(ts|during_time|loading_time|error_code|pos_id|order)":"(0|-?[1-9][0-9]*)"'
 
 
 def table_of(kind: str) -> str:
@@ -30,33 +30,44 @@ def _line(kind: str, record: Column, pos: Column | int = 0) -> Column:
     return F.struct(F.lit(table_of(kind)).alias("sink_table"), text.alias("value"))
 
 
+def _fields(value: Column) -> Column:
+    """The fields of a JSON object, each with its own type; null for any other value."""
+    return value.try_cast(_FIELDS)
+
+
 def _split_records(records: DataFrame) -> DataFrame:
     """The JSON lines (``value``) that records contribute to each output (``sink_table``).
 
     A launch goes to its own output whole. Any other record is taken apart: list elements become flat records
     with the fields of ``common`` and ``page`` laid over them, and what is left is its error and its page view.
+    All values keep their JSON types, and only ``is_new`` changes, where it has been repaired.
     """
-    page = F.coalesce("page", F.create_map())
-    record_time = F.create_map(F.lit("ts"), F.col("ts").cast("string"))
+    sent = records.withColumn("sent", computed_once(_fields(F.try_parse_json("json"))))
+    mended = F.map_concat(_fields(F.col("sent.common")), F.create_map(F.lit("is_new"), F.col("is_new").cast("variant")))
+    replacement = F.create_map(F.lit("common"), F.to_variant_object(mended))
+    record = F.when(F.col("is_new") != F.col("is_new_sent"), F.map_concat("sent", replacement)).otherwise(F.col("sent"))
+    repaired = sent.select("msg_id", "is_launch", computed_once(record).alias("record"))
+    sections = {name: _fields(F.col("record")[name]) for name in ("common", "page", "err")}
+
+    no_fields = F.create_map().cast(_FIELDS)
+    page, record_time = F.coalesce("page", no_fields), F.create_map(F.lit("ts"), F.col("record.ts"))
+
+    def elements(kind: str, *layers: Column) -> Column:
+        def flat(element: Column, index: Column) -> Column:
+            return _line(kind, F.map_concat(F.coalesce(_fields(element), no_fields), *layers), index + 1)
 
-    def display(element: Column, index: Column) -> Column:
-        return _line("display", F.map_concat(element_fields(element), F.col("common"), record_time, page), index + 1)
+        return F.coalesce(F.transform(F.col("record")[f"{kind}s"].try_cast("array<variant>"), flat), F.array())
 
-    def action(element: Column, index: Column) -> Column:
-        return _line("action", F.map_concat(element_fields(element), F.col("common"), page), index + 1)
+    def rest(kind: str, *left_out: str) -> Column:
+        return F.when(F.col(kind).isNotNull(), _line(kind, F.map_filter("record", lambda key, _: ~key.isin(*left_out))))
 
-    lists = (F.transform(name, element_fields).alias(name) for name in ("displays", "actions"))
-    launch = _line("start", F.struct("common", "start", "page", "err", *lists, "ts"))
     parts = F.concat(
-        F.transform(F.coalesce("displays", F.array()), display),
-        F.transform(F.coalesce("actions", F.array()), action),
-        F.array(
-            F.when(F.col("err").isNotNull(), _line("err", F.struct("common", "page", "err", "ts"))),
-            F.when(F.col("page").isNotNull(), _line("page", F.struct("common", "page", "ts"))),
-        ),
+        elements("display", F.col("common"), record_time, page),
+        elements("action", F.col("common"), page),
+        F.array(rest("err", "displays", "actions"), rest("page", "displays", "actions", "err")),
     )
-    lines = records.select(F.inline(F.when(F.col("start").isNotNull(), F.array(launch)).otherwise(parts))).dropna()
-    return lines.withColumn("value", F.regexp_replace("value", _QUOTED_INTEGER, '"$1":$2'))
+    lines = F.when(F.col("is_launch"), F.array(_line("start", F.col("record")))).otherwise(parts)
+    return repaired.withColumns(sections).select(F.inline(lines)).dropna()
 
 
 class LogSplit(Job):
@@ -65,16 +76,15 @@ class LogSplit(Job):
     name = "log_split"
 
     def source(self) -> DataFrame:
-        return self.streams.checked_logs(OPEN_FIELDS)
+        checked = self.streams.checked_logs(f"ts bigint, common struct<mid string, is_new string>, {START}")
+        return checked.withColumn("json", F.col("msg_value"))
 
     def process(self, rows: DataFrame, batch_id: int) -> None:
         with self.accepted(rows, batch_id) as records:
-            flagged = records.withColumns({name: F.col("common")[name] for name in ("mid", "is_new")})
-            repaired = repair(flagged, first_days(self, records, batch_id))
-            common = F.transform_values(
-                "common", lambda name, sent: F.when(name == "is_new", F.col("is_new")).otherwise(sent)
+            flagged = records.selectExpr(
+                "msg_id", "ts", "common.*", "common.is_new as is_new_sent", "start is not null as is_launch", "json"
             )
-            self.publish_routed(_split_records(repaired.withColumn("common", common)), batch_id)
+            self.publish_routed(_split_records(repair(flagged, first_days(self, records, batch_id))), batch_id)
 
     def records(self, kind: str, record_type: str | None = None) -> DataFrame:
         """One output: ``msg_id``, the place ``pos`` of a list element (else 0), and the ``record``."""

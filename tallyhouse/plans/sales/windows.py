@@ -14,13 +14,8 @@ from tallyhouse.streaming.memory import distinct_table, revisions
 from tallyhouse.streaming.window_job import WindowJob, summary_table
 
 CATEGORY_LABELS = ("category1_id", "category1_name", "category2_id", "category2_name", "category3_id", "category3_name")
+PRODUCT_LABELS = ("sku_id", "sku_name", "spu_id", "spu_name", "trademark_id", "trademark_name", *CATEGORY_LABELS)
 
-PRODUCT_SALES = summary_table(
-    "dws_trade_sku_order_window",
-    ("sku_id",),
-    texts=("sku_id", "sku_name", "spu_id", "spu_name", "trademark_id", "trademark_name", *CATEGORY_LABELS),
-    amounts=tuple(AMOUNTS),
-)
 COUNTED_ORDERS = distinct_table("counted_orders", "window_start bigint, province_id string, order_id string")
 
 
@@ -28,7 +23,7 @@ class ProductSalesWindows(WindowJob, VersionReader):
     """Sums the amounts ordered per product, described by its six dimensions."""
 
     name = "sku_order_window"
-    output = PRODUCT_SALES
+    output = summary_table("dws_trade_sku_order_window", ("sku_id",), PRODUCT_LABELS, amounts=tuple(AMOUNTS))
     lookups = PRODUCT_CHAIN
 
     def events(self) -> DataFrame:

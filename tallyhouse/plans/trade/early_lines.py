@@ -74,11 +74,14 @@ class LinesWithBuyers(Job):
 
     def __init__(self, warehouse: Warehouse, idle_seconds: int = 20):
         super().__init__(warehouse)
-        self.idle_seconds = idle_seconds
+        self.expiry_seconds = idle_seconds
 
     def holds_rows(self) -> bool:
         return True
 
+    def lasting_settings(self) -> dict:
+        return super().lasting_settings() | {"join_salts": self.settings.join_salts}
+
     def source(self) -> DataFrame:
         def inserts(table: str, message: str, *names: str) -> DataFrame:
             changes = self.streams.changes(table).where(inserted(table))
@@ -87,7 +90,7 @@ class LinesWithBuyers(Job):
         lines = inserts("order_detail", "line_msg_id", "id", "sku_id")
         orders = inserts("order_info", "order_msg_id", "user_id", "province_id")
         clock = F.current_timestamp() if self.settings.live else F.col("msg_time")
-        return join_until_idle(lines, orders, "order_id", self.idle_seconds, clock, salts=self.settings.join_salts)
+        return join_until_idle(lines, orders, "order_id", self.expiry_seconds, clock, salts=self.settings.join_salts)
 
 
 def left_join_upsert_log(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,5 +99,5 @@ def left_join_upsert_log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def join_state_expiry(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The pairs of line and order that meet before the first of them has been idle for 20 seconds."""
-    return LinesWithBuyers.run_once(spark, data_dir).result()
+    """The pairs of line and order that meet before the first has been idle for 20 seconds of processing time."""
+    return LinesWithBuyers(Warehouse.scratch(spark, data_dir, live=True)).catch_up().result()

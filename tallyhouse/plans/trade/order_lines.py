@@ -10,7 +10,7 @@ from tallyhouse.operators.joins import union_all
 from tallyhouse.sinks.tables import Table
 from tallyhouse.sources.changes import field, fields, inserted
 from tallyhouse.streaming.event_time import in_time_order
-from tallyhouse.streaming.join_job import JoinJob, Sides, restricted, side, thinned, with_sides
+from tallyhouse.streaming.join_job import JoinJob, LookUp, Sides, restricted, side, thinned, with_sides
 
 # The messages that a fact was built from. A later line, or the same line with a later partner, is a newer version.
 LINE_VERSION = ("line_msg_id", "order_msg_id", "activity_msg_id", "coupon_msg_id")
@@ -62,17 +62,21 @@ class OrderLines(JoinJob):
         )
         return [sides]
 
-    def related(self, earlier: Sides, fresh: Sides) -> Sides:
+    def holdback_seconds(self) -> int:
+        """A line waits for each kind of partner in turn, and then for its second to end."""
+        return len(_PARTNERS) * (self.within_seconds + 1) + 1
+
+    def filed_under(self, name: str) -> tuple[str, ...]:
+        return ("id", "order_id") if name == "line" else ("refers_to",)
+
+    def related(self, look_up: LookUp, fresh: Sides) -> Sides:
+        referred_to = look_up(union_all(fresh[name].select(f"{name}.refers_to") for name in _PARTNERS))["line"]
         touched_lines = union_all(
-            restricted(earlier["line"], line_field, fresh[name].select(f"{name}.refers_to"))
+            restricted(referred_to, line_field, fresh[name].select(f"{name}.refers_to"))
             for name, line_field in _PARTNERS.items()
         )
         lines = touched_lines.unionByName(fresh["line"])
-        partners = {
-            name: restricted(earlier[name], f"{name}.refers_to", lines.select(line_field))
-            for name, line_field in _PARTNERS.items()
-        }
-        return {"line": touched_lines, **partners}
+        return look_up(lines.select(F.explode(F.array("line.id", "line.order_id")))) | {"line": touched_lines}
 
     def pair(self, line: DataFrame, **partners: DataFrame) -> DataFrame:
         joined = thinned(line, ["line.id"], ["line.msg_id"])

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.times import clock_date
 from tallyhouse.functions.values import money, quantity
 from tallyhouse.operators.enrich import name_code
+from tallyhouse.operators.joins import attach, spread, union_all
 from tallyhouse.sinks.tables import Table
 from tallyhouse.sources.changes import (
     ORDER_REFUND_OPEN,
@@ -22,6 +23,7 @@ from tallyhouse.sources.inputs import Inputs
 from tallyhouse.streaming.join_job import JoinJob, side, thinned, with_sides
 
 _PAYOUT_MESSAGES = ("msg_id", "claim_msg_id", "order_msg_id")
+_PAIRS_PER_TASK = 100_000
 
 
 class RefundClaims(JoinJob):
@@ -76,11 +78,25 @@ def _payout_sides(streams: Inputs, is_payout: Column, is_claim: Column) -> DataF
     )
 
 
-def _pair_payouts(payout: DataFrame, claim: DataFrame, closing: DataFrame, how: str) -> DataFrame:
-    same_item = (F.col("payout.order_id") == F.col("claim.order_id")) & (
-        F.col("payout.sku_id") == F.col("claim.sku_id")
-    )
-    return payout.join(claim, same_item, how).join(closing, F.col("payout.order_id") == F.col("closing.order_id"), how)
+def _pair_all_versions(payout: DataFrame, claim: DataFrame, closing: DataFrame) -> DataFrame:
+    """Every payout with every claim and closing that it belongs to.
+
+    An order with many messages gives their product in rows, so its payouts are salted over as many tasks as that takes.
+    """
+    sides = {"payout": payout, "claim": claim, "closing": closing}
+    sides = {name: rows.select(name, f"{name}.order_id") for name, rows in sides.items()}
+    pairs = F.count("payout").cast("double") * F.count("claim") * F.count("closing")
+    salts = F.least(F.ceil(pairs / _PAIRS_PER_TASK), F.count("payout")).alias("salts")
+    orders = union_all(sides.values()).groupBy("order_id").agg(salts).where("salts > 0")
+
+    def salted(name: str, salt: Column) -> DataFrame:
+        rows = attach(sides[name], orders, "order_id", "inner").select(name, "order_id", salt.alias("salt"))
+        return spread(rows, "order_id", "salt")
+
+    payout = salted("payout", F.pmod(F.xxhash64("payout.msg_id"), "salts"))
+    claim, closing = (salted(name, F.explode(F.sequence(F.lit(0), F.col("salts") - 1))) for name in ("claim", "closing"))
+    claimed = payout.join(claim, ["order_id", "salt"]).where("payout.sku_id = claim.sku_id")
+    return claimed.join(closing, ["order_id", "salt"]).drop("order_id", "salt")
 
 
 def _payout_facts(pairs: DataFrame) -> DataFrame:
@@ -113,7 +129,7 @@ class RefundPayouts(JoinJob):
         return [_payout_sides(self.streams, F.col("table") == "refund_payment", F.col("table") == "order_refund_info")]
 
     def pair(self, payout: DataFrame, claim: DataFrame, closing: DataFrame) -> DataFrame:
-        return _pair_payouts(payout, claim, closing, "inner")
+        return _pair_all_versions(payout, claim, closing)
 
     def finish(self, pairs: DataFrame, batch_id: int) -> DataFrame:
         return name_code(_payout_facts(pairs), self.inputs.dictionary(), "payment_type_code", "payment_type_name")
@@ -138,12 +154,11 @@ class SettledRefunds(JoinJob):
         return [_payout_sides(self.streams, is_payout, reached("order_refund_info", "refund_status", REFUND_SETTLED))]
 
     def pair(self, payout: DataFrame, claim: DataFrame, closing: DataFrame) -> DataFrame:
-        return _pair_payouts(
-            thinned(payout, ["payout.id"], ["payout.msg_id"]),
-            thinned(claim, ["claim.order_id", "claim.sku_id"], ["claim.msg_id"]),
-            thinned(closing, ["closing.order_id"], ["closing.msg_id"]),
-            "left",
-        )
+        payout = thinned(payout, ["payout.id"], ["payout.msg_id"])
+        claim = thinned(claim, ["claim.order_id", "claim.sku_id"], ["claim.msg_id"])
+        closing = thinned(closing, ["closing.order_id"], ["closing.msg_id"])
+        claimed = payout.join(claim, F.expr("payout.order_id = claim.order_id and payout.sku_id = claim.sku_id"), "left")
+        return claimed.join(closing, F.expr("payout.order_id = closing.order_id"), "left")
 
     def finish(self, pairs: DataFrame, batch_id: int) -> DataFrame:
         facts = name_code(

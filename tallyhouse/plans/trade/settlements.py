@@ -21,10 +21,14 @@ from tallyhouse.sources.changes import (
     order_reached,
 )
 from tallyhouse.sources.inputs import Inputs
-from tallyhouse.streaming.join_job import JoinJob, side, thinned, with_sides
+from tallyhouse.streaming.join_job import JoinJob, LookUp, Sides, restricted, side, thinned, with_sides
 from tallyhouse.warehouse import Warehouse
 
-_LINE_VERSION_SCHEMA = ", ".join(f"{name} bigint" for name in LINE_VERSION)
+# A fact is as new as its line. Its deletion has the same line and a later ``revision``, the batch that wrote it.
+FACT_VERSION = (*LINE_VERSION, "revision")
+FACT_VERSION_SCHEMA = ", ".join(f"{name} bigint" for name in FACT_VERSION)
+
+_LINE_ORDER = [f"line.{name}" for name in LINE_VERSION]
 
 
 def is_payment_callback() -> Column:
@@ -33,27 +37,48 @@ def is_payment_callback() -> Column:
 
 
 class _LineEvents(JoinJob):
-    """One fact per message about an order and line of that order. A revised line replaces its fact."""
+    """One fact per message about an order and line of that order.
+
+    A revised line replaces its facts, and deletes those that no longer hold.
+    """
 
     needs = (OrderLines,)
-    bookkeeping = LINE_VERSION
+    bookkeeping = FACT_VERSION
 
     @abstractmethod
     def events(self) -> DataFrame:
         """The side ``event``, with the ``order_id`` it is about."""
 
     def inputs_by_stream(self) -> list[DataFrame]:
-        lines = OrderLines(self.warehouse).table().stream()
-        return [self.events(), lines.select(F.struct("*").alias("line"))]
+        return [self.events(), self.stream_from(OrderLines).select(F.struct("*").alias("line"))]
+
+    def filed_under(self, name: str) -> tuple[str, ...]:
+        return ("order_id", "id") if name == "line" else ("order_id",)
+
+    def related(self, look_up: LookUp, fresh: Sides) -> Sides:
+        """All versions of the lines that are touched, as one may have changed its order, and those orders' events."""
+        orders = fresh["event"].select("event.order_id")
+        touched = restricted(look_up(orders)["line"], "line.order_id", orders).unionByName(fresh["line"])
+        lines = restricted(look_up(touched.select("line.id"))["line"], "line.id", touched.select("line.id"))
+        return {"line": lines, "event": look_up(lines.unionByName(fresh["line"]).select("line.order_id"))["event"]}
 
     def pair(self, event: DataFrame, line: DataFrame) -> DataFrame:
-        current = thinned(line, ["line.id"], [f"line.{name}" for name in LINE_VERSION]).where("line.present")
+        # A stream has already paired the version before, so there a deleted line goes on to delete its facts.
+        current = line if line.isStreaming else thinned(line, ["line.id"], _LINE_ORDER).where("line.present")
         return self.join_close(current, event, ("line.order_id", "event.order_id"))
 
+    def changed_pairs(self, earlier: Sides, fresh: Sides) -> DataFrame:
+        """The new pairs, and as deletions all pairs of the line versions that a fresh one replaces."""
+        versions = fresh["line"].unionByName(earlier["line"]).withColumn("known", ~F.col("line.is_fresh"))
+        replacing = thinned(versions, ["line.id"], [*_LINE_ORDER, "known"]).where("not known").select("line.id")
+        outdated = self.pair(earlier["event"], restricted(earlier["line"], "line.id", replacing))
+        deletions = outdated.withColumn("line", F.col("line").withField("present", F.lit(False)))
+        return super().changed_pairs(earlier, fresh).unionByName(deletions)
+
     def finish(self, pairs: DataFrame, batch_id: int) -> DataFrame:
         from_event = pairs.select("event.*").columns
         from_line = [name for name in pairs.select("line.*").columns if name not in from_event]
-        facts = pairs.select("event.*", *(f"line.{name}" for name in from_line))
+        facts = pairs.select("event.*", *(f"line.{name}" for name in from_line), F.lit(batch_id).alias("revision"))
         return facts.withColumnRenamed("source_type", "source_type_code")
 
 
@@ -68,10 +93,10 @@ class CancelledLines(_LineEvents):
         province_id string, activity_id string, activity_rule_id string, coupon_id string, date_id string,
         cancel_time string, source_id string, source_type_code string, source_type_name string, sku_num int,
         split_original_amount decimal(38,2), split_activity_amount decimal(16,2), split_coupon_amount decimal(16,2),
-        split_total_amount decimal(16,2), ts bigint, {_LINE_VERSION_SCHEMA}""",
+        split_total_amount decimal(16,2), ts bigint, present boolean, {FACT_VERSION_SCHEMA}""",
         format="json",
         key=("msg_id", "id"),
-        version=LINE_VERSION,
+        version=FACT_VERSION,
     )
 
     def events(self) -> DataFrame:
@@ -100,10 +125,10 @@ class PaidLines(_LineEvents):
         payment_type_name string, callback_time string, source_id string, source_type_code string,
         source_type_name string, sku_num int, split_original_amount decimal(38,2),
         split_activity_amount decimal(16,2), split_coupon_amount decimal(16,2), split_payment_amount decimal(16,2),
-        ts bigint, {_LINE_VERSION_SCHEMA}""",
+        ts bigint, present boolean, {FACT_VERSION_SCHEMA}""",
         format="json",
         key=("msg_id", "order_detail_id"),
-        version=LINE_VERSION,
+        version=FACT_VERSION,
     )
 
     def __init__(self, warehouse: Warehouse, success_on: Literal["insert", "callback"] = "insert"):

@@ -12,21 +12,23 @@ from tallyhouse.operators.enrich import (
     MISSING_REPORT_SCHEMA,
     PRODUCT,
     PRODUCT_CHAIN,
+    PROVINCE,
     TRADEMARK,
     enrich,
 )
 from tallyhouse.plans.dimensions.sync import DimensionSync
-from tallyhouse.plans.sales.windows import CATEGORY_LABELS, PRODUCT_SALES
+from tallyhouse.plans.sales.windows import CATEGORY_LABELS, PRODUCT_LABELS
 from tallyhouse.plans.trade.order_lines import LINE_VERSION, OrderLines
 from tallyhouse.plans.trade.refunds import RefundClaims
 from tallyhouse.sinks.tables import Table
 from tallyhouse.sources.line_changelog import AMOUNTS
 from tallyhouse.streaming.launcher import catch_up
-from tallyhouse.streaming.memory import distinct_table, revisions, with_previous
+from tallyhouse.streaming.memory import distinct_table, revisions, tally_table, with_previous
 from tallyhouse.streaming.window_job import WindowJob, summary_table
 from tallyhouse.warehouse import Warehouse
 
 _REFUND_GROUP = ("trademark_id", "category3_id", "user_id")
+_LINE_LINKS = ("sku_id", "order_id", "province_id")
 
 MISSING_PRODUCTS = Table("missing_products", MISSING_REPORT_SCHEMA)
 REFUNDED_ORDERS = distinct_table(
@@ -35,11 +37,13 @@ REFUNDED_ORDERS = distinct_table(
 COUNTED_FACTS = Table(
     "counted_facts",
     """id string, line_msg_id bigint, order_msg_id bigint, activity_msg_id bigint, coupon_msg_id bigint,
-    counts boolean, window_start bigint, sku_id string, original_amount decimal(38,2), activity_amount decimal(16,2),
-    coupon_amount decimal(16,2), order_amount decimal(16,2)""",
+    counts boolean, window_start bigint, sku_id string, order_id string, province_id string,
+    original_amount decimal(38,2), activity_amount decimal(16,2), coupon_amount decimal(16,2),
+    order_amount decimal(16,2)""",
     key=("id",),
     version=LINE_VERSION,
 )
+ORDER_SIZES = tally_table("order_sizes", "window_start bigint, province_id string, order_id string", "line_count")
 
 
 class RefundWindows(WindowJob):
@@ -56,7 +60,7 @@ class RefundWindows(WindowJob):
     lookups = (TRADEMARK, CATEGORY3, CATEGORY2, CATEGORY1)
 
     def events(self) -> DataFrame:
-        claims = RefundClaims(self.warehouse).table().stream()
+        claims = self.stream_from(RefundClaims)
         return claims.select(F.col("ts").alias("second"), "sku_id", "user_id", "order_id")
 
     def summarise(self, events: DataFrame, batch_id: int) -> DataFrame:
@@ -66,38 +70,77 @@ class RefundWindows(WindowJob):
         return new_orders.groupBy("window_start", *_REFUND_GROUP).agg(F.count("*").alias("refund_count"))
 
 
-class OrderLineWindows(WindowJob):
-    """Sums the order-line facts per product, described by the dimensions that ``dim_sync`` maintains.
+class _OrderLineSummary(WindowJob):
+    """A summary of the order-line facts, described by the dimensions that ``dim_sync`` maintains.
 
     A revised or deleted fact first takes back what its earlier version added, so each line counts once.
     """
 
-    name = "order_line_window"
-    output = PRODUCT_SALES
     needs = (DimensionSync, OrderLines)
-    lookups = PRODUCT_CHAIN
+    bookkeeping = (*WindowJob.bookkeeping, "line_count")
 
     def __init__(self, warehouse: Warehouse):
         super().__init__(warehouse.with_settings(synced_dimensions=True))
 
     def events(self) -> DataFrame:
-        return OrderLines(self.warehouse).table().stream().select(
+        return self.stream_from(OrderLines).select(
             F.col("ts").alias("second"),
             "id",
             *LINE_VERSION,
             F.col("present").alias("counts"),
-            "sku_id",
+            *_LINE_LINKS,
             *(or_zero(source).alias(name) for name, source in AMOUNTS.items()),
         )
 
-    def summarise(self, events: DataFrame, batch_id: int) -> DataFrame:
+    def moves(self, events: DataFrame, batch_id: int) -> DataFrame:
+        """Lines that enter a window with ``sign`` 1, and with -1 and negated amounts those that leave one."""
         versions = with_previous(self.state(COUNTED_FACTS), events, batch_id)
-        moves = retract_and_add(versions, AMOUNTS, ["counts", "window_start", "sku_id"], LINE_VERSION).where("counts")
-        return moves.groupBy("window_start", "sku_id").agg(*(money_sum(name).alias(name) for name in AMOUNTS))
+        return retract_and_add(versions, AMOUNTS, ["counts", "window_start", *_LINE_LINKS], LINE_VERSION).where("counts")
+
+
+class OrderLineWindows(_OrderLineSummary):
+    """Sums the shop's own order lines per product, described by its six dimensions."""
+
+    name = "order_line_window"
+    output = summary_table(
+        "dws_trade_order_line_sku_window", ("sku_id",), PRODUCT_LABELS, ("line_count",), tuple(AMOUNTS), "line_count"
+    )
+    lookups = PRODUCT_CHAIN
+
+    def summarise(self, events: DataFrame, batch_id: int) -> DataFrame:
+        totals = (F.sum("sign").alias("line_count"), *(money_sum(name).alias(name) for name in AMOUNTS))
+        return self.moves(events, batch_id).groupBy("window_start", "sku_id").agg(*totals)
+
+
+class OrderLineProvinceWindows(_OrderLineSummary):
+    """Counts the shop's own orders and sums their lines per province. Orders are distinct within a window."""
 
+    name = "order_line_province_window"
+    output = summary_table(
+        "dws_trade_order_line_province_window",
+        ("province_id",),
+        texts=("province_id", "province_name"),
+        counts=("order_count", "line_count"),
+        amounts=("order_amount",),
+        members="line_count",
+    )
+    lookups = (PROVINCE,)
 
-def _through_all_layers(spark: SparkSession, data_dir: str) -> OrderLineWindows:
-    summary = OrderLineWindows(Warehouse.scratch(spark, data_dir))
+    def summarise(self, events: DataFrame, batch_id: int) -> DataFrame:
+        def with_lines(orders: DataFrame) -> DataFrame:
+            return orders.where("line_count > 0").drop("line_count")
+
+        moves = self.moves(events, batch_id).withColumnRenamed("sign", "line_count")
+        orders = revisions(self.state(ORDER_SIZES), moves.dropna(subset="order_id"), batch_id, describe=with_lines)
+        return moves.unionByName(orders, allowMissingColumns=True).groupBy("window_start", "province_id").agg(
+            or_zero(F.sum("sign")).alias("order_count"),
+            F.sum("line_count").alias("line_count"),
+            money_sum("order_amount").alias("order_amount"),
+        )
+
+
+def _through_all_layers(job: type[WindowJob], spark: SparkSession, data_dir: str) -> WindowJob:
+    summary = job(Warehouse.scratch(spark, data_dir))
     catch_up([summary])
     return summary
 
@@ -109,11 +152,16 @@ def trademark_category_user_refund_window(spark: SparkSession, data_dir: str) ->
 
 def order_line_window(spark: SparkSession, data_dir: str) -> DataFrame:
     """The order-line facts summed per product and five-second window, described by the synced dimensions."""
-    return _through_all_layers(spark, data_dir).result()
+    return _through_all_layers(OrderLineWindows, spark, data_dir).result()
+
+
+def order_line_province_window(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The shop's own orders and their amount per province and five-second window."""
+    return _through_all_layers(OrderLineProvinceWindows, spark, data_dir).result()
 
 
 def trade_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily sales per trademark, from raw database changes through dimensions, facts and window summaries."""
-    windows = _through_all_layers(spark, data_dir).table().appended()
+    windows = _through_all_layers(OrderLineWindows, spark, data_dir).table().appended()
     totals = (money_sum(name).alias(name) for name in ("original_amount", "order_amount"))
     return windows.groupBy("dt", "trademark_name").agg(*totals)

@@ -9,7 +9,7 @@ from tallyhouse.operators.versions import latest
 from tallyhouse.plans.logs.new_visitors import PageViewReader
 from tallyhouse.sinks.tables import Table
 from tallyhouse.sources.logs import is_entry
-from tallyhouse.streaming.event_time import watermarked, when_closed
+from tallyhouse.streaming.event_time import when_closed
 
 BOUNCE_SECONDS = 10
 
@@ -50,10 +50,7 @@ class Bounces(PageViewReader):
         views = SEEN_VIEWS.conform(self.page_views().withColumns({"is_entry": is_entry(), "span": span}))
         if not self.settings.live:
             return views
-        timed = watermarked(views, second_of("ts"), self.settings.disorder_seconds, self.settings.idle_seconds)
-        # Event time differs from ``ts`` for a view that is stamped in the future.
-        timed = timed.withColumn("span", floor_div(F.unix_seconds("event_time"), BOUNCE_SECONDS))
-        return when_closed(timed, {}, 2 * BOUNCE_SECONDS, BOUNCE_SECONDS)
+        return when_closed(self.watermarked(views, second_of("ts")), {}, 2 * BOUNCE_SECONDS, BOUNCE_SECONDS)
 
     def process(self, rows: DataFrame, batch_id: int) -> None:
         if self.settings.live:

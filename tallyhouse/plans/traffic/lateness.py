@@ -1,7 +1,5 @@
 """What waiting for stragglers costs, and closing windows while an input is silent."""
 
-from dataclasses import replace
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,9 +10,9 @@ from tallyhouse.operators.timeline import Timeline, greatest
 from tallyhouse.session import cached
 from tallyhouse.sinks.tables import Table
 from tallyhouse.sources.inputs import LOG_TOPIC
-from tallyhouse.streaming.event_time import IDLE_SECONDS, watermarked, when_closed
+from tallyhouse.streaming.event_time import IDLE_SECONDS, when_closed
 from tallyhouse.streaming.job import Job
-from tallyhouse.streaming.window_job import window_bounds
+from tallyhouse.streaming.window_job import WindowJob, summary_table, window_bounds
 from tallyhouse.warehouse import Warehouse
 
 LATE_VIEWS = Table("dws_traffic_late_view_window", "stt string, edt string, late_ct bigint")
@@ -78,34 +76,36 @@ class LateViewWindows(Job):
         )
 
 
-class IdleSafeWindows(Job):
+class IdleSafeWindows(WindowJob):
     """Counts app and web page views per window, and keeps closing windows while either input is silent.
 
-    Each input has its own watermark and the slower one decides, so an input that lags loses nothing.
-    Heartbeats limit how long a silent input can hold the windows of both open.
+    In a live job each input has its own watermark and the slower one decides, so an input that lags loses
+    nothing. Heartbeats limit how long a silent input can hold the windows of both open.
     """
 
     name = "idle_source_window_close"
-    output = Table("dws_traffic_platform_view_window", "stt string, edt string, app_pv_ct bigint, web_pv_ct bigint")
+    output = summary_table("dws_traffic_platform_view_window", counts=("app_pv_ct", "web_pv_ct"))
+    partials = {"app_pv_ct": F.sum, "web_pv_ct": F.sum}
 
-    def holds_rows(self) -> bool:
-        return True
+    def __init__(self, warehouse: Warehouse):
+        super().__init__(warehouse.with_settings(idle_seconds=warehouse.settings.idle_seconds or IDLE_SECONDS))
 
-    def source(self) -> DataFrame:
-        settings = replace(self.settings, idle_seconds=self.settings.idle_seconds or IDLE_SECONDS)
+    def events(self) -> DataFrame:
         from_web = F.lower("ch").eqNullSafe("web")
-        views = self.streams.page_views().select(
+        return self.streams.page_views().select(
             second_of("ts").alias("second"),
             (~from_web).cast("int").alias("app_pv_ct"),
             from_web.cast("int").alias("web_pv_ct"),
         )
-        counts = {"app_pv_ct": F.sum, "web_pv_ct": F.sum}
-        inputs = (
-            watermarked(views.where(F.col(name) == 1), "second", settings.disorder_seconds, settings.idle_seconds)
-            for name in counts
-        )
-        closed = when_closed(union_all(inputs).drop("second"), counts, settings.window_seconds)
-        return closed.withColumns(window_bounds(settings.window_seconds))
+
+    def source(self) -> DataFrame:
+        if not self.settings.live:
+            return super().source()
+        inputs = [self.watermarked(self.events().where(F.col(name) == 1), "second", name) for name in self.partials]
+        return when_closed(union_all(inputs).drop("second"), self.partials, self.settings.window_seconds)
+
+    def summarise(self, events: DataFrame, batch_id: int) -> DataFrame:
+        return events.groupBy("window_start").agg(*(F.sum(name).alias(name) for name in self.partials))
 
 
 def late_drop_window(
@@ -118,4 +118,4 @@ def late_drop_window(
 
 def idle_source_window_close(spark: SparkSession, data_dir: str) -> DataFrame:
     """App and web page views per five-second window, including the windows after an input's last view."""
-    return IdleSafeWindows.run_once(spark, data_dir).result()
+    return IdleSafeWindows(Warehouse.scratch(spark, data_dir, live=True)).catch_up().result()

@@ -9,19 +9,14 @@ from tallyhouse.operators.ranking import top_per_group
 from tallyhouse.plans.logs.new_visitors import PageViewReader
 from tallyhouse.sinks.tables import Table
 from tallyhouse.sources.logs import is_product_view
-from tallyhouse.streaming.event_time import in_windows
+from tallyhouse.streaming.memory import tally_table
 from tallyhouse.streaming.window_job import window_bounds
 
 WINDOW_SECONDS = 3600
 PANE_SECONDS = 600
 PLACES = 10
 
-PANE_VIEWS = Table(
-    "pane_views",
-    "pane bigint, sku_id string, view_ct bigint",
-    key=("pane", "sku_id"),
-    merge=lambda rows: rows.groupBy("pane", "sku_id").agg(F.sum("view_ct").alias("view_ct")),
-)
+PANE_VIEWS = tally_table("pane_views", "pane bigint, sku_id string", "view_ct")
 
 
 def _each_pane_from(first: Column) -> Column:
@@ -49,7 +44,7 @@ class TrendingProducts(PageViewReader):
     def source(self) -> DataFrame:
         views = self.page_views(having=("good_detail",)).where(is_product_view())
         events = views.select(second_of("ts").alias("second"), F.col("item").alias("sku_id"), F.lit(1).alias("view_ct"))
-        panes = in_windows(events, {"view_ct": F.sum}, PANE_SECONDS, self.settings)
+        panes = self.in_windows(events, {"view_ct": F.sum}, PANE_SECONDS)
         return panes.withColumnRenamed("window_start", "pane")
 
     def process(self, rows: DataFrame, batch_id: int) -> None:

@@ -43,7 +43,7 @@ class TrafficWindows(WindowJob):
     partials = {"position": F.min, "sv_ct": F.sum, "pv_ct": F.sum, "dur_sum": safe_sum}
 
     def events(self) -> DataFrame:
-        return PageViewFacts(self.warehouse).table().stream().select(
+        return self.stream_from(PageViewFacts).select(
             second_of("ts").alias("second"),
             "mid",
             *AUDIENCE,

@@ -1,15 +1,16 @@
 """Copies of a job's output for systems outside the warehouse folder.
 
-A batch is sent after it has been committed to its table, and sent again if it is replayed. Delivery is
-therefore at least once, with identical rows; receivers can drop repeats by the table's key.
+A batch is sent after it has been committed to its table, and sent again, with identical rows, if it is retried or
+replayed. A database ends up with each batch exactly once. Kafka gets it at least once.
 """
 
 from abc import ABC, abstractmethod
 from collections.abc import Mapping
+from contextlib import closing
 from dataclasses import dataclass, field
 from fnmatch import fnmatchcase
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.text import snake_case_columns
@@ -26,7 +27,11 @@ class ExternalSink(ABC):
 
     @abstractmethod
     def send(self, table: Table, rows: DataFrame) -> None:
-        """Deliver one batch of one table."""
+        """Deliver rows of one table."""
+
+    def send_batch(self, table: Table, rows: DataFrame, batch_id: int) -> None:
+        """Deliver one batch, of which an earlier attempt may have delivered any part."""
+        self.send(table, rows)
 
 
 def kafka_records(table: Table, rows: DataFrame) -> DataFrame:
@@ -56,7 +61,11 @@ class KafkaSink(ExternalSink):
 
 @dataclass(frozen=True)
 class JdbcSink(ExternalSink):
-    """Appends each table to the database table of its name, leaving out the columns in ``skip``."""
+    """Appends each table to the database table of its name, leaving out the columns in ``skip``.
+
+    Rows carry their ``batch_id``, and whatever the database has under that id is deleted first, so a retry replaces
+    its earlier attempt. A window's rows from several batches are its corrections and add up to its total.
+    """
 
     url: str = field(repr=False)
     tables: str = "dws_*"
@@ -73,6 +82,28 @@ class JdbcSink(ExternalSink):
     def send(self, table: Table, rows: DataFrame) -> None:
         self.shape(rows).write.format("jdbc").options(**self.writer_options(table)).mode("append").save()
 
+    def send_batch(self, table: Table, rows: DataFrame, batch_id: int) -> None:
+        stamped = rows.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+        # Sending no rows creates the table if it is not there yet.
+        self.send(table, stamped.limit(0))
+        self.execute(rows.sparkSession, self.withdrawal(table, batch_id))
+        self.send(table, stamped)
+
+    def withdrawal(self, table: Table, batch_id: int) -> str:
+        """The statement that deletes a batch. Table names can come from routing rules, so only plain ones pass."""
+        if not (table.name.isascii() and table.name.isidentifier()):
+            raise ValueError(f"{table.name!r} is not a plain table name")
+        return f"DELETE FROM {table.name} WHERE batch_id = {batch_id:d}"
+
+    def execute(self, spark: SparkSession, statement: str) -> None:
+        """Run one statement in the database."""
+        properties = spark._jvm.java.util.Properties()
+        for name, value in self.options.items():
+            properties.setProperty(name, value)
+        with closing(spark._jvm.java.sql.DriverManager.getConnection(self.url, properties)) as connection:
+            with closing(connection.createStatement()) as command:
+                command.executeUpdate(statement)
+
 
 @dataclass(frozen=True)
 class ConsoleSink(ExternalSink):

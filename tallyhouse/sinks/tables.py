@@ -23,7 +23,10 @@ from tallyhouse.sinks.retry import with_retries
 
 COMPACTION_FAN_IN = 16
 # Plain JSON would take many times the space of the input. The fastest gzip removes most of that for little work.
-TEXT_OPTIONS = {"compression": "gzip", "zlib.compress.level": "BEST_SPEED"}
+# A gzipped file cannot be split among readers, so none is let grow large.
+TEXT_OPTIONS = {"compression": "gzip", "zlib.compress.level": "BEST_SPEED", "maxRecordsPerFile": "1000000"}
+# A lookup names the hash buckets of its keys to the scan, so this also bounds what it collects.
+LOOKUP_BUCKETS = 1 << 14
 
 _PART_NAME = re.compile(r"part=(?:batch|merged)_(-?\d+)(?:_(\d+))?")
 
@@ -34,6 +37,9 @@ class Table:
 
     Of the rows with one ``key`` the highest ``version`` wins, unless ``merge`` combines them in another way.
     A winning row whose column ``present`` is false deletes its key.
+
+    ``clustered`` files are sorted by a hash of the first key column. A lookup then skips most of their pages by
+    Parquet's own statistics, even where keys are scattered.
     """
 
     name: str
@@ -43,6 +49,7 @@ class Table:
     key: tuple[str, ...] = ()
     version: tuple[str, ...] = ()
     merge: Callable[[DataFrame], DataFrame] | None = None
+    clustered: bool = False
 
     def merged(self, rows: DataFrame) -> DataFrame:
         """One row per key. Merging merged rows again must give what merging all rows at once gives."""
@@ -68,6 +75,16 @@ def _in_range_of(keys: DataFrame) -> Column:
     return leading.isNull() | leading.between(*(F.lit(end).cast(keys.dtypes[0][1]) for end in (lowest, highest)))
 
 
+def _bucket(key: str) -> Column:
+    return F.pmod(F.hash(key), F.lit(LOOKUP_BUCKETS))
+
+
+def _in_buckets_of(keys: DataFrame) -> Column:
+    """A filter on the stored hash buckets. Rows that were written without one always pass."""
+    buckets = keys.agg(F.array_join(F.collect_set(_bucket(keys.columns[0])), ", ")).first()[0]
+    return F.expr(f"_bucket is null or _bucket in ({buckets or -1})")
+
+
 class _Part(NamedTuple):
     first: int
     last: int
@@ -136,25 +153,38 @@ class StoredTable:
     def read(self, before: int | None = None, keys: DataFrame | None = None) -> DataFrame:
         """The current rows; with ``keys``, only those that match it in its columns, a subset of the table's key."""
         parts = self._parts(before)
-        rows = self._load([part.name for part in parts])
-        if parts and keys is not None:
-            rows = having_keys(rows.where(_in_range_of(keys)), keys)
+        names = [part.name for part in parts]
+        if not parts or keys is None:
+            rows = self._load(names)
+        elif self.table.clustered and keys.columns[0] == self.table.key[0]:
+            rows = having_keys(self._load(names, _in_buckets_of(keys)), keys)
+        else:
+            rows = having_keys(self._load(names).where(_in_range_of(keys)), keys)
         return _without_deleted(self.table.merged(rows).select(*rows.columns) if len(parts) > 1 else rows)
 
-    def stream(self) -> DataFrame:
+    def stream(self, batch_bytes: int | None = None) -> DataFrame:
         """Every added row as a stream, for the jobs downstream."""
-        reader = self.folder.spark.readStream.format(self.table.format).schema(self.table.schema)
+        limit = {"maxBytesPerTrigger": batch_bytes} if batch_bytes else {}
+        reader = self.folder.spark.readStream.format(self.table.format).schema(self.table.schema).options(**limit)
         return reader.load((self.folder / "part=batch_*").path)
 
     def _parts(self, before: int | None = None) -> list[_Part]:
         return _current_parts(self.folder.names(), before)
 
-    def _load(self, names: list[str]) -> DataFrame:
+    def _load(self, names: list[str], in_buckets: Column | None = None) -> DataFrame:
         spark = self.folder.spark
         if not names:
             return no_rows(spark, self.table.schema)
-        reader = spark.read.format(self.table.format).schema(self.table.schema).option("basePath", self.folder.path)
-        return reader.load([(self.folder / name).path for name in names]).drop("part")
+        schema = self.table.schema if in_buckets is None else f"{self.table.schema}, _bucket int"
+        reader = spark.read.format(self.table.format).schema(schema).option("basePath", self.folder.path)
+        rows = reader.load([(self.folder / name).path for name in names]).drop("part")
+        return rows if in_buckets is None else rows.where(in_buckets).drop("_bucket")
+
+    def _laid_out(self, rows: DataFrame) -> DataFrame:
+        rows = self.table.conform(rows)
+        if not self.table.clustered:
+            return rows
+        return rows.withColumn("_bucket", _bucket(self.table.key[0])).sortWithinPartitions("_bucket")
 
     def _commit(self, rows: DataFrame, name: str) -> None:
         def attempt() -> None:
@@ -162,7 +192,7 @@ class StoredTable:
                 return
             with OwnFolder(self.folder, "_staging") as staging:
                 options = {} if self.table.format == "parquet" else TEXT_OPTIONS
-                writer = self.table.conform(rows).write.format(self.table.format).options(**options)
+                writer = self._laid_out(rows).write.format(self.table.format).options(**options)
                 writer.partitionBy(*self.table.partition_by).save(staging.path)
                 part = staging.commit_as(self.folder / name)
             if self._own_folders is not None:

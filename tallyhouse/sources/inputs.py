@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.sources import changes, line_changelog, logs
 from tallyhouse.sources.kafka import KafkaTopics
-from tallyhouse.sources.messages import mentioning, read_messages
+from tallyhouse.sources.messages import mentioning, observe_arrivals, read_messages
 from tallyhouse.sources.rules import RULE_HISTORY_SCHEMA, decode_rule_history
 from tallyhouse.sources.store import JdbcTables
 
@@ -16,6 +16,10 @@ CHANGE_TOPIC = "ods_db"
 LINE_TOPIC = "order_detail_changelog"
 RULE_TABLE = "table_process"
 
+# Compressed messages take ten to twenty times their size once parsed, and a batch may be cached.
+BATCH_BYTES_PER_CORE = 16 << 20
+_COMPRESSED_MESSAGE_BYTES = 64
+
 # The columns of the stored tables, key first; all are text.
 STORED_DIMENSIONS = {
     "dim_sku_info": ("id", "sku_name", "spu_id", "tm_id", "category3_id", "price"),
@@ -35,7 +39,8 @@ class Inputs:
 
     Stored tables are opened anew on every call, so a running job sees their current content in each
     micro-batch. ``rule_topic`` names a topic of configuration changes to use in place of the rule table.
-    ``batch_bytes`` cuts a very large backlog of files into micro-batches that are committed one by one.
+    A backlog is cut into micro-batches of about ``batch_bytes`` of compressed messages, which are committed one by
+    one; by default that is ``BATCH_BYTES_PER_CORE`` for each core. A single file is never cut.
     """
 
     spark: SparkSession
@@ -46,18 +51,25 @@ class Inputs:
     rule_topic: str | None = None
     batch_bytes: int | None = None
     streaming: bool = False
+    observed: bool = False
+
+    def as_streams(self, observed: bool = False) -> "Inputs":
+        """The same inputs with their topics read as streams, which if ``observed`` report their newest arrival."""
+        return replace(self, streaming=True, observed=observed)
 
-    def as_streams(self) -> "Inputs":
-        """The same inputs with their topics read as streams."""
-        return replace(self, streaming=True)
+    def batch_limit(self) -> int:
+        return self.batch_bytes or BATCH_BYTES_PER_CORE * self.spark.sparkContext.defaultParallelism
 
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}.parquet"
 
     def messages(self, topic: str) -> DataFrame:
         if self.kafka:
-            return self.kafka.read(self.spark, topic, self.streaming)
-        return read_messages(self.spark, self.path(topic), self.streaming, self.batch_bytes)
+            batch_records = max(self.batch_limit() // _COMPRESSED_MESSAGE_BYTES, 1)
+            messages = self.kafka.read(self.spark, topic, self.streaming, batch_records)
+        else:
+            messages = read_messages(self.spark, self.path(topic), self.streaming, self.batch_limit())
+        return observe_arrivals(messages) if self.observed else messages
 
     def stored(self, name: str) -> DataFrame:
         """A dimension as it was stored before the captured changes, or the code dictionary."""

@@ -6,16 +6,30 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-_PARTITION_SLOTS = 1 << 16
+# Message ids count milliseconds from the start of 2030, up to 34 years either way, in steps of this size.
+_ID_EPOCH_MILLIS = 1_893_456_000_000
+_ID_RANGE_MILLIS = 34 * 365 * 86_400_000
+_IDS_PER_MILLI = 1 << 23
 
+MAX_PARTITIONS = 256
 
-def as_messages(records: DataFrame) -> DataFrame:
+
+def as_messages(records: DataFrame, by_time: bool = True, max_partitions: int = MAX_PARTITIONS) -> DataFrame:
     """Kafka records in the common message shape.
 
-    ``msg_id`` is unique and follows the order within a partition, which is the only order Kafka keeps.
+    ``msg_id`` is unique and keeps the exact order within a partition. With ``by_time`` it also orders records of
+    different partitions by their timestamps, which must not fall within a partition, as append times do not. It
+    is a sum of time and offset, so it errs by a millisecond for every ``2 ** 23 / max_partitions`` records that
+    one partition is ahead of another.
     """
+    if _IDS_PER_MILLI % max_partitions:
+        raise ValueError("max_partitions must be a power of two")
+    too_many = F.raise_error(F.lit(f"the topic has more than max_partitions = {max_partitions} partitions"))
+    partition = F.when(F.col("partition") < max_partitions, F.col("partition")).otherwise(too_many)
+    millis = F.unix_millis("timestamp") - _ID_EPOCH_MILLIS
+    millis = F.greatest(F.least(millis, F.lit(_ID_RANGE_MILLIS)), F.lit(-_ID_RANGE_MILLIS))
     return records.select(
-        (F.col("offset") * _PARTITION_SLOTS + F.col("partition")).alias("msg_id"),
+        (millis * (_IDS_PER_MILLI if by_time else 0) + F.col("offset") * max_partitions + partition).alias("msg_id"),
         F.col("timestamp").alias("msg_time"),
         F.col("key").cast("string").alias("msg_key"),
         F.col("value").cast("string").alias("msg_value"),
@@ -24,21 +38,29 @@ def as_messages(records: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class KafkaTopics:
-    """Committed records of a Kafka cluster. A job without a checkpoint starts at ``starting_offsets``."""
+    """Committed records of a Kafka cluster. A job without a checkpoint starts at ``starting_offsets``.
+
+    Topics should stamp records as they are appended (``message.timestamp.type=LogAppendTime``). Where senders set
+    the timestamps, turn ``append_times`` off; messages are then ordered within their partition only.
+    """
 
     servers: str
     starting_offsets: str = "earliest"
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
+    append_times: bool = True
+    max_partitions: int = MAX_PARTITIONS
 
-    def reader_options(self, topic: str, streaming: bool) -> dict[str, str]:
+    def reader_options(self, topic: str, streaming: bool, batch_records: int | None = None) -> dict[str, str]:
         return {
             "kafka.bootstrap.servers": self.servers,
             "kafka.isolation.level": "read_committed",
             "subscribe": topic,
             "startingOffsets": self.starting_offsets if streaming else "earliest",
+            **({"maxOffsetsPerTrigger": str(batch_records)} if streaming and batch_records else {}),
             **self.options,
         }
 
-    def read(self, spark: SparkSession, topic: str, streaming: bool) -> DataFrame:
+    def read(self, spark: SparkSession, topic: str, streaming: bool, batch_records: int | None = None) -> DataFrame:
         reader = spark.readStream if streaming else spark.read
-        return as_messages(reader.format("kafka").options(**self.reader_options(topic, streaming)).load())
+        records = reader.format("kafka").options(**self.reader_options(topic, streaming, batch_records)).load()
+        return as_messages(records, self.append_times, self.max_partitions)

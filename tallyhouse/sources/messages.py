@@ -4,13 +4,19 @@ Every topic has the same four columns: ``msg_id`` (the position in the stream),
 message arrived), ``msg_key`` and ``msg_value``.
 """
 
+import uuid
+from functools import cache
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, MapType, StringType, StructType
 
 from tallyhouse.folders import Folder
 from tallyhouse.functions.values import computed_once
 
 MESSAGE_SCHEMA = "msg_id bigint, msg_time timestamp, msg_key string, msg_value string"
+# Begins the names of the metrics that are observed on topics.
+ARRIVALS = "arrivals "
 
 _BYTES_WORTH_A_TASK = 1 << 17
 _SMALLEST_SPLIT_BYTES = 1 << 22
@@ -19,6 +25,8 @@ _STRICT_JSON = {
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "complaint",
 }
+# How the parser spells an object, a list or a boolean that it finds in place of a text.
+_OTHER_KIND = r"(?m)^(?:[{\[]|true$|false$)"
 
 
 def read_messages(spark: SparkSession, path: str, streaming: bool = False, batch_bytes: int | None = None) -> DataFrame:
@@ -37,6 +45,11 @@ def read_messages(spark: SparkSession, path: str, streaming: bool = False, batch
     return messages.repartition(tasks, "msg_id") if tasks > 1 + size // _SMALLEST_SPLIT_BYTES else messages
 
 
+def observe_arrivals(messages: DataFrame) -> DataFrame:
+    """Have each micro-batch report the second at which its ``newest`` message arrived."""
+    return messages.observe(ARRIVALS + uuid.uuid4().hex, F.max(F.unix_seconds("msg_time")).alias("newest"))
+
+
 def mentioning(messages: DataFrame, *words: str) -> DataFrame:
     """Skip the messages whose JSON cannot hold any of the ASCII ``words`` as a name or string value.
 
@@ -48,11 +61,42 @@ def mentioning(messages: DataFrame, *words: str) -> DataFrame:
     return messages.where(possible)
 
 
+def _texts_in(value: str, kind: DataType) -> list[str]:
+    """SQL for all texts, and lists of texts, that the fields of ``value`` hold."""
+    if isinstance(kind, StructType):
+        return [text for item in kind for text in _texts_in(f"{value}.`{item.name}`", item.dataType)]
+    return {StringType: [value], MapType: [f"map_values({value})"]}.get(type(kind), [])
+
+
+def _only_real_texts(value: str, kind: DataType, variant: str) -> str:
+    """SQL for ``value`` with null for each text that is an object, list or boolean in the same place of ``variant``."""
+    members = f"try_cast({variant} as map<string,variant>)"
+    if isinstance(kind, StringType):
+        return f"if(to_json({variant}) rlike r'{_OTHER_KIND}', null, {value})"
+    if isinstance(kind, MapType):
+        checked = _only_real_texts("text", kind.valueType, f"{members}[key]")
+        return f"transform_values({value}, (key, text) -> {checked})"
+    if isinstance(kind, StructType):
+        inner = ((item.name, f"{value}.`{item.name}`", item.dataType, f"{members}['{item.name}']") for item in kind)
+        checked = ", ".join(f"'{name}', {_only_real_texts(*field)}" for name, *field in inner)
+        return f"if({value} is null, null, named_struct({checked}))"
+    return value
+
+
+@cache
+def _checked_body(fields: str) -> str:
+    """SQL for ``body`` without texts of the wrong kind. Only a body that looks like having one is parsed again."""
+    kind = StructType.fromDDL(fields)
+    suspicious = f"concat_ws(chr(10), {', '.join(_texts_in('body', kind) or ['null'])}) rlike r'{_OTHER_KIND}'"
+    checked = f"transform(array(try_parse_json(msg_value)), json -> {_only_real_texts('body', kind, 'json')})[0]"
+    return f"transform(array(body), body -> if({suspicious}, {checked}, body))[0]"
+
+
 def decode_json(messages: DataFrame, fields: str) -> DataFrame:
     """Add ``body``: the declared ``fields`` of a value that is exactly one JSON object, else null.
 
-    A field of the wrong kind is null and leaves the others intact, except that a string field takes any
-    value as its text.
+    A field of the wrong kind is null and leaves the others intact. A text, be it a field or a value in a map, can
+    be a string or a number.
     """
     # Spark's parser ignores whatever follows the first value. So the text is framed as the first of two
     # list items, and counts as complete only if the parser finds the second one right behind it.
@@ -66,4 +110,5 @@ def decode_json(messages: DataFrame, fields: str) -> DataFrame:
         well_formed = F.isnull(frame["complaint"]) | F.isnotnull(F.try_parse_json(framed))
         return F.when(complete & well_formed, F.get(frame["items"], 0))
 
-    return messages.withColumn("body", computed_once(F.transform(F.array(parsed), body)[0]))
+    decoded = messages.withColumn("body", F.transform(F.array(parsed), body)[0])
+    return decoded.withColumn("body", computed_once(F.expr(_checked_body(f"{fields}, _length int"))))

@@ -48,5 +48,14 @@ class JdbcTables:
     def reader_options(self, table: str) -> dict[str, str]:
         return {"url": self.url, "dbtable": table, **self.options}
 
+    def query_options(self, query: str) -> dict[str, str]:
+        """As a subquery, since Spark's own ``query`` option cannot be combined with partitioned reading."""
+        return self.reader_options(f"({query}) answer")
+
+    def query(self, spark: SparkSession, query: str, camel_case: bool = False) -> DataFrame:
+        """The rows of SQL that the database itself runs. It is sent as it is, so never build it from user input."""
+        rows = spark.read.format("jdbc").options(**self.query_options(query)).load()
+        return camel_case_columns(rows) if camel_case else rows
+
     def read(self, spark: SparkSession, table: str) -> DataFrame:
         return spark.read.format("jdbc").options(**self.reader_options(table)).load()

@@ -5,12 +5,14 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.times import floor_to, instant
+from tallyhouse.functions.times import instant
 from tallyhouse.functions.values import ColumnOrName
-from tallyhouse.warehouse import Settings
+from tallyhouse.streaming.heartbeats import Heartbeats
 
 # How long an input may be silent before it stops holding windows open, where heartbeats are used.
 IDLE_SECONDS = 20
+# Begins the names of the metrics that are observed on watermarked inputs.
+EVENTS = "events of "
 
 Partials = Mapping[str, Callable[[str], Column]]
 
@@ -24,28 +26,25 @@ def after_watermark(condition: Column) -> Column:
 
 
 def watermarked(
-    events: DataFrame, second: ColumnOrName, delay_seconds: int, idle_seconds: int | None = None
+    events: DataFrame, second: ColumnOrName, delay_seconds: int, input_name: str, heartbeats: Heartbeats | None = None
 ) -> DataFrame:
-    """Add ``event_time`` with a watermark that trails the newest event by ``delay_seconds``.
+    """Add ``event_time`` with a watermark that trails the newest event or heartbeat by ``delay_seconds``.
 
-    An event stamped in the future counts as happening now, or one wrong clock would close all windows until then.
-
-    With ``idle_seconds``, heartbeats keep the watermark moving while the stream is silent. They run that far
-    behind the wall clock, so this suits streams whose events happen now, not a replay in several batches.
+    An event that is further ahead of the wall clock than that would close windows that are still to come. It is
+    set aside before the watermark, and counted in the metrics that the stream observes under the input's name.
     """
-    now = F.unix_seconds(F.current_timestamp())
-    timed = events.withColumn("event_time", instant(F.least(second, now)))
-    if idle_seconds is None:
-        return timed.withWatermark("event_time", f"{delay_seconds} seconds")
-    ticks = events.sparkSession.readStream.format("rate-micro-batch").options(rowsPerBatch=1, numPartitions=1).load()
-    heartbeats = ticks.select(
-        F.timestamp_add("SECOND", F.lit(-idle_seconds), F.current_timestamp()).alias("event_time"),
-        F.lit(True).alias("_heartbeat"),
-    )
-    beating = timed.unionByName(heartbeats, allowMissingColumns=True).withWatermark(
-        "event_time", f"{delay_seconds} seconds"
+    timed = events.withColumns({"event_time": instant(second), "_heartbeat": F.lit(None).cast("bigint")})
+    if heartbeats:
+        timed = timed.unionByName(heartbeats.stream(events.sparkSession, input_name), allowMissingColumns=True)
+    ahead = F.unix_seconds("event_time") - F.unix_seconds(F.current_timestamp())
+    observed = timed.withColumn("_from_future", ahead > delay_seconds).observe(
+        EVENTS + input_name,
+        F.count_if(F.col("_heartbeat").isNull()).alias("events"),
+        F.count_if("_from_future").alias("from_future"),
+        F.count("_heartbeat").alias("heartbeats"),
     )
-    return beating.where(after_watermark(F.col("_heartbeat").isNull())).drop("_heartbeat")
+    marked = observed.where("not _from_future").withWatermark("event_time", f"{delay_seconds} seconds")
+    return marked.where(after_watermark(F.col("_heartbeat").isNull())).drop("_heartbeat", "_from_future")
 
 
 def when_closed(
@@ -65,15 +64,3 @@ def when_closed(
 def in_time_order(timed: DataFrame) -> DataFrame:
     """Hold distinct watermarked rows back, so that no micro-batch releases an earlier second than the one before."""
     return when_closed(timed, {}, 1).drop("window_start")
-
-
-def in_windows(events: DataFrame, partials: Partials, length_seconds: int, settings: Settings) -> DataFrame:
-    """Replace the events' epoch ``second`` by the ``window_start`` of their tumbling window.
-
-    Every micro-batch of the result holds whole windows: a live stream waits for its watermark, and a backlog
-    has nothing to wait for and skips the state store.
-    """
-    if not settings.live:
-        return events.withColumn("window_start", floor_to("second", length_seconds)).drop("second")
-    timed = watermarked(events, "second", settings.disorder_seconds, settings.idle_seconds)
-    return when_closed(timed.drop("second"), partials, length_seconds)

@@ -1,19 +1,24 @@
 """The life cycle that all streaming jobs share."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
+from collections import Counter
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager, nullcontext
 from copy import copy
+from dataclasses import replace
 from datetime import UTC, datetime
-from functools import partial
+from functools import cached_property, partial
 from threading import Lock
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StringType, StructType
 
 from tallyhouse.folders import Folder, OwnFolder
+from tallyhouse.functions.times import floor_to
+from tallyhouse.functions.values import ColumnOrName
 from tallyhouse.session import cached, configured
 from tallyhouse.sinks.fan_out import FanOut
 from tallyhouse.sinks.handover import Handover
@@ -21,7 +26,10 @@ from tallyhouse.sinks.retry import with_retries
 from tallyhouse.sinks.tables import StoredTable, Table, superseded_parts
 from tallyhouse.sources.inputs import Inputs
 from tallyhouse.sources.messages import MESSAGE_SCHEMA
+from tallyhouse.streaming.event_time import Partials, watermarked, when_closed
+from tallyhouse.streaming.heartbeats import Heartbeats
 from tallyhouse.streaming.lease import held_elsewhere, hold_while_active
+from tallyhouse.streaming.watch import Watch
 from tallyhouse.warehouse import Warehouse, tables_folder
 
 REJECTED = Table("rejected_messages", f"{MESSAGE_SCHEMA}, verdict string")
@@ -44,6 +52,7 @@ _BATCH_CONF = {
     "spark.sql.maxConcurrentOutputFileWriters": "8",
     # Records are merged by laying maps of fields over each other.
     "spark.sql.mapKeyDedupPolicy": "LAST_WIN",
+    "spark.sql.variant.allowDuplicateKeys": "true",
 }
 # A query copies the session's settings as it starts, so only one start at a time may change them.
 _STARTING = Lock()
@@ -68,6 +77,7 @@ class Job(ABC):
         output: Its main table.
         bookkeeping: The columns of that table that are left out of the job's result.
         needs: The jobs whose tables it reads.
+        feeds: Those of them that it reads as streams; known once it has started.
         rereads_rows: Whether :meth:`process` goes over its rows several times, so that they are worth caching.
         output_mode: The output mode of its stream.
     """
@@ -82,6 +92,9 @@ class Job(ABC):
     def __init__(self, warehouse: Warehouse):
         self.warehouse = warehouse
         self.settings = warehouse.settings
+        self.feeds: list[Job] = []
+        self._input_names: list[str] = []
+        self._watch: Watch | None = None
         self._own_folders: dict[str, OwnFolder] = {}
 
     # What a job defines
@@ -94,6 +107,14 @@ class Job(ABC):
         """Whether :meth:`source` keeps rows in Spark's state store."""
         return False
 
+    def lateness_seconds(self) -> int:
+        """How far its watermarks trail the newest event."""
+        return self.settings.disorder_seconds
+
+    def holdback_seconds(self) -> int:
+        """How far behind the watermark a row can be that a live job has yet to write."""
+        return 0
+
     def process(self, rows: DataFrame, batch_id: int) -> None:
         """Handle one micro-batch."""
         self.publish_merged(rows, batch_id)
@@ -121,22 +142,33 @@ class Job(ABC):
         """Consume the input that is there now, after letting the needed jobs do the same."""
         for needed in self.needs:
             needed(self.warehouse).catch_up()
-        self.start(until_caught_up=True).awaitTermination()
+        self.await_caught_up(self.start(until_caught_up=True))
         return self
 
+    def await_caught_up(self, query: StreamingQuery) -> None:
+        """Wait for a run that ends with its input. Only then is that input silent, and a heartbeat follows."""
+        query.awaitTermination()
+        if self._watch and self._watch.wind_up():
+            self.start(until_caught_up=True).awaitTermination()
+            self._watch.join()
+
     def start(self, until_caught_up: bool = False) -> StreamingQuery:
         """Start the job, or resume it from its checkpoint."""
         checkpoint = self.folder / "checkpoint"
         self._check_resumable(checkpoint)
+        self.feeds, self._input_names = [], []
+        continuous = self.settings.live and not until_caught_up
         writer = self.source().writeStream.queryName(self._query_name).outputMode(self.output_mode)
         writer = writer.option("checkpointLocation", checkpoint.path).foreachBatch(self._run_batch)
-        if self.settings.live and not until_caught_up:
+        if continuous:
             writer = writer.trigger(processingTime=f"{self.settings.trigger_seconds} seconds")
         else:
             writer = writer.trigger(availableNow=True)
         with _STARTING, configured(self.spark, _stream_conf(self.spark) if self.holds_rows() else {}):
             query = writer.start()
         hold_while_active(self.folder / "leases", query)
+        if self.holds_rows() or self.idle_seconds is not None:
+            self._watch = Watch(self, query, self._input_names, continuous)
         return query
 
     def is_running(self) -> bool:
@@ -152,6 +184,66 @@ class Job(ABC):
             return None
         return batch_id, datetime.fromtimestamp((commits / str(batch_id)).modified_second(), UTC)
 
+    def first_settings(self) -> dict:
+        """The :meth:`lasting_settings` with which the job was first started; empty before that."""
+        recorded = self.folder / "checkpoint" / "settings.json"
+        return recorded.read_json() if recorded.exists() else {}
+
+    # Event time
+
+    @property
+    def idle_seconds(self) -> int | None:
+        """After how much silence an input gets heartbeats; None if it never does."""
+        return self.settings.idle_seconds if self.settings.live else None
+
+    @cached_property
+    def heartbeats(self) -> Heartbeats:
+        return Heartbeats(self.folder / "heartbeats")
+
+    def watermarked(self, events: DataFrame, second: ColumnOrName, input_name: str = "input") -> DataFrame:
+        """One input of a live job, with ``event_time`` and a watermark of its own."""
+        self._input_names.append(input_name)
+        heartbeats = None if self.idle_seconds is None else self.heartbeats
+        return watermarked(events, second, self.lateness_seconds(), input_name, heartbeats)
+
+    def in_windows(self, events: DataFrame, partials: Partials, length_seconds: int) -> DataFrame:
+        """Replace the events' epoch ``second`` by the ``window_start`` of their tumbling window.
+
+        Every micro-batch of the result holds whole windows: a live stream waits for its watermark, and a backlog
+        has nothing to wait for and skips the state store.
+        """
+        if not self.settings.live:
+            return events.withColumn("window_start", floor_to("second", length_seconds)).drop("second")
+        return when_closed(self.watermarked(events, "second").drop("second"), partials, length_seconds)
+
+    def declare_complete_until(self, second: float) -> None:
+        """Tell the jobs downstream that all rows timed before this epoch second have been written."""
+        marker = self.folder / "complete_until"
+        if marker.exists():
+            marker.touch(max(second, marker.modified_second()))
+        else:
+            # Made aside, as a new folder would claim the present moment until its time is set.
+            draft = OwnFolder(self.folder, "_complete_until")
+            draft.touch(max(second, 0))
+            draft.move_to(marker)
+
+    def complete_until(self) -> float:
+        return (self.folder / "complete_until").modified_second()
+
+    def record_dropped(self, batch_id: int, counts: Mapping[str, int]) -> None:
+        """Note how many rows a batch dropped, by reason."""
+        note = self.folder / "dropped_rows" / f"{batch_id}.json"
+        if not note.exists():
+            note.write_json({"batch_id": batch_id, "rows": dict(counts)})
+
+    def dropped_rows(self) -> Counter:
+        """The rows that watermarks have dropped so far, by reason. Late events that were merged count as one."""
+        notes = self.folder / "dropped_rows"
+        if not notes.exists():
+            return Counter()
+        noted = self.spark.read.schema("rows map<string,bigint>").json(notes.path, pathGlobFilter="*.json")
+        return Counter(dict(noted.select(F.explode("rows")).groupBy("key").sum("value").collect()))
+
     # Inputs and storage
 
     @property
@@ -164,7 +256,16 @@ class Job(ABC):
 
     @property
     def streams(self) -> Inputs:
-        return self.warehouse.inputs.as_streams()
+        return self.warehouse.inputs.as_streams(observed=self.idle_seconds is not None)
+
+    def stream_from(self, needed: type["Job"], table: StoredTable | None = None) -> DataFrame:
+        """The rows that a needed job adds to a table, by default its main one.
+
+        A backlog takes them in bounded batches. A live job takes whole batches of the other job, which are bounded
+        there, because a part of one would move the watermark past the rest.
+        """
+        self.feeds.append(needed(self.warehouse))
+        return (table or self.feeds[-1].table()).stream(None if self.settings.live else self.inputs.batch_limit())
 
     @property
     def folder(self) -> Folder:
@@ -188,8 +289,9 @@ class Job(ABC):
         return StoredTable(self.folder / "reports" / table.name, table)
 
     def state(self, table: Table) -> StoredTable:
-        """A private table for what the job remembers without expiry."""
-        return StoredTable(self.folder / "state" / table.name, table, self._own_folders)
+        """A private table for what the job remembers without expiry. Ids, unlike times, need clustering."""
+        by_id = bool(table.key) and isinstance(StructType.fromDDL(table.schema)[table.key[0]].dataType, StringType)
+        return StoredTable(self.folder / "state" / table.name, replace(table, clustered=by_id), self._own_folders)
 
     def handover(self, table: Table, published: bool = False) -> Handover:
         """Rows that the job replaces in every batch."""
@@ -257,4 +359,4 @@ class Job(ABC):
     def _copy_out(self, stored: StoredTable, batch_id: int) -> None:
         for sink in self.warehouse.copy_to:
             if sink.accepts(stored.table):
-                with_retries(partial(sink.send, stored.table, stored.batch(batch_id)))
+                with_retries(partial(sink.send_batch, stored.table, stored.batch(batch_id), batch_id))

@@ -2,6 +2,7 @@
 
 from abc import abstractmethod
 from collections.abc import Callable, Sequence
+from contextlib import ExitStack
 from functools import reduce
 from operator import or_
 from typing import NamedTuple
@@ -13,11 +14,14 @@ from tallyhouse.functions.times import instant
 from tallyhouse.functions.values import computed_once
 from tallyhouse.operators.joins import having_keys, join_in_range, union_all
 from tallyhouse.operators.versions import latest
+from tallyhouse.session import cached
 from tallyhouse.sinks.tables import Table
-from tallyhouse.streaming.event_time import after_watermark, watermarked
+from tallyhouse.streaming.event_time import after_watermark
 from tallyhouse.streaming.job import Job
 
 Sides = dict[str, DataFrame]
+# Gives the earlier rows of all sides that are filed under one of the values in a one-column frame.
+LookUp = Callable[[DataFrame], Sides]
 
 
 class Side(NamedTuple):
@@ -62,7 +66,7 @@ class JoinJob(Job):
 
     A live join with a time limit is a stream-stream join, whose watermark forgets rows too old to find a
     partner. A backlog may bring partners of any age, as may a join without a limit. There the inputs are kept
-    in a table, and each batch is joined with the earlier rows that share its keys.
+    in a table, filed by their join keys, and each batch reads only the earlier rows that share its keys.
 
     Each side is a frame with a struct column of its name and the timestamp ``<name>_time``.
 
@@ -84,10 +88,18 @@ class JoinJob(Job):
     def finish(self, pairs: DataFrame, batch_id: int) -> DataFrame:
         """Turn the new pairs into rows of the main table."""
 
-    def related(self, earlier: Sides, fresh: Sides) -> Sides:
+    def filed_under(self, name: str) -> tuple[str, ...]:
+        """The fields by whose values the kept rows of a side can be looked up."""
+        return ("order_id",)
+
+    def related(self, look_up: LookUp, fresh: Sides) -> Sides:
         """The earlier rows that matter for pairing the fresh ones: by default those of the same orders."""
-        orders = union_all(rows.select(f"{name}.order_id") for name, rows in fresh.items())
-        return {name: restricted(rows, f"{name}.order_id", orders) for name, rows in earlier.items()}
+        return look_up(union_all(rows.select(f"{name}.order_id") for name, rows in fresh.items()))
+
+    def changed_pairs(self, earlier: Sides, fresh: Sides) -> DataFrame:
+        """What the fresh rows change, given the related earlier ones: by default the pairs that have a fresh row."""
+        pairs = self.pair(**{name: fresh[name].unionByName(earlier[name]) for name in fresh})
+        return pairs.where(" or ".join(f"`{name}`.is_fresh" for name in fresh))
 
     def join_close(self, left: DataFrame, right: DataFrame, keys: tuple[str, str], how: str = "inner") -> DataFrame:
         """Join on two ``side.field`` keys within the job's time limits."""
@@ -106,6 +118,10 @@ class JoinJob(Job):
     def holds_rows(self) -> bool:
         return self.settings.live and self.within_seconds is not None
 
+    def lasting_settings(self) -> dict:
+        layout = {"join_salts": self.settings.join_salts} if self.holds_rows() else {"kept_rows": "by join key"}
+        return super().lasting_settings() | layout
+
     def source(self) -> DataFrame:
         if not self.holds_rows():
             return union_all(self.inputs_by_stream())
@@ -113,31 +129,38 @@ class JoinJob(Job):
         for stream in self.inputs_by_stream():
             # The sides of one stream share its watermark, so a rarely changing table holds nothing back.
             # For that, the filters that Spark infers from the join must stay behind the watermark too.
-            timed = watermarked(stream, _second(stream), self.lateness_seconds(), self.settings.idle_seconds)
+            timed = self.watermarked(stream, _second(stream), " and ".join(stream.columns))
             for name in stream.columns:
                 rows = timed.where(after_watermark(F.col(name).isNotNull()))
                 sides[name] = rows.select(computed_once(name).alias(name), F.col("event_time").alias(f"{name}_time"))
         return self.pair(**sides)
 
     def process(self, rows: DataFrame, batch_id: int) -> None:
-        pairs = rows if self.holds_rows() else self._pair_with_kept_rows(rows, batch_id)
-        self.publish_merged(self.finish(pairs, batch_id), batch_id)
+        with ExitStack() as caches:
+            pairs = rows if self.holds_rows() else self._pair_with_kept_rows(rows, batch_id, caches)
+            self.publish_merged(self.finish(pairs, batch_id), batch_id)
 
-    def _pair_with_kept_rows(self, tagged: DataFrame, batch_id: int) -> DataFrame:
+    def _pair_with_kept_rows(self, tagged: DataFrame, batch_id: int, caches: ExitStack) -> DataFrame:
         def split(rows: DataFrame, is_fresh: bool) -> Sides:
             return {
                 name: rows.where(F.col(name).isNotNull()).select(
                     F.col(name).withField("is_fresh", F.lit(is_fresh)).alias(name),
                     instant(f"{name}.ts").alias(f"{name}_time"),
                 )
-                for name in rows.columns
+                for name in tagged.columns
             }
 
-        kept = self.state(Table("join_inputs", tagged.schema.toNullable().toDDL()))
-        kept.write(tagged, batch_id)
-        fresh = split(kept.batch(batch_id), True)
+        def look_up(values: DataFrame) -> Sides:
+            found = kept.read(before=batch_id, keys=values.toDF("join_key").dropna())
+            return split(caches.enter_context(cached(found)), False)
+
+        def keys_of(name: str) -> Column:
+            return F.when(F.col(name).isNotNull(), F.array(*(F.col(name)[key] for key in self.filed_under(name))))
+
+        filed = tagged.select(F.posexplode(F.coalesce(*map(keys_of, tagged.columns))).alias("copy", "join_key"), "*")
+        kept = self.state(Table("join_inputs", filed.schema.toNullable().toDDL(), key=("join_key",)))
+        kept.write(filed, batch_id)
+        fresh = split(kept.batch(batch_id).where("copy = 0"), True)
         if not kept.has_batches(before=batch_id):
             return self.pair(**fresh)
-        earlier = self.related(split(kept.appended(before=batch_id), False), fresh)
-        pairs = self.pair(**{name: fresh[name].unionByName(earlier[name]) for name in fresh})
-        return pairs.where(" or ".join(f"`{name}`.is_fresh" for name in fresh))
+        return self.changed_pairs(self.related(look_up, fresh), fresh)

@@ -39,12 +39,13 @@ def launch(jobs: Iterable[Job], until_caught_up: bool = False) -> dict[str, Stre
 def catch_up(jobs: Iterable[Job]) -> None:
     """Let the jobs and all that they need consume the input that is there now, side by side where possible."""
     for stage in in_stages(jobs):
-        queries = launch(stage, until_caught_up=True).values()
+        queries = launch(stage, until_caught_up=True)
         try:
-            for query in queries:
-                query.awaitTermination()
+            for job in stage:
+                if job.name in queries:
+                    job.await_caught_up(queries[job.name])
         finally:
-            stop(queries)
+            stop(queries.values())
 
 
 def stop(queries: Iterable[StreamingQuery]) -> None:

@@ -21,10 +21,23 @@ def first_seen_table(name: str, schema: str, key: tuple[str, ...], order: Sequen
     return Table(name, schema, key=key, merge=partial(earliest, keys=key, order=order))
 
 
+def _names(flat_schema: str) -> tuple[str, ...]:
+    return tuple(column.split()[0] for column in flat_schema.split(","))
+
+
 def distinct_table(name: str, schema: str) -> Table:
     """A table of flat columns that keeps each different row once."""
-    key = tuple(column.split()[0] for column in schema.split(","))
-    return Table(name, schema, key=key, merge=lambda rows: rows.distinct())
+    return Table(name, schema, key=_names(schema), merge=lambda rows: rows.distinct())
+
+
+def tally_table(name: str, key_schema: str, count: str) -> Table:
+    """A table that adds up the signed column ``count`` for each key of flat columns."""
+    key = _names(key_schema)
+
+    def add_up(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*key).agg(F.sum(count).alias(count))
+
+    return Table(name, f"{key_schema}, {count} bigint", key=key, merge=add_up)
 
 
 def revisions(

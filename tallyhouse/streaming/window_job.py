@@ -10,7 +10,7 @@ from tallyhouse.functions.times import clock_text, day_number, day_of
 from tallyhouse.operators.enrich import MISSING_REPORT_SCHEMA, Lookup, enrich, missing_report
 from tallyhouse.session import cached
 from tallyhouse.sinks.tables import Table
-from tallyhouse.streaming.event_time import Partials, in_windows
+from tallyhouse.streaming.event_time import Partials
 from tallyhouse.streaming.job import Job
 
 MISSING_DIMENSIONS = Table("missing_dimension_rows", MISSING_REPORT_SCHEMA)
@@ -31,12 +31,13 @@ def summary_table(
     texts: Sequence[str] = (),
     counts: Sequence[str] = (),
     amounts: Sequence[str] = (),
+    members: str | None = None,
 ) -> Table:
     """A table of windows, stored by day (``dt``) and stamped with their computing time (``ts``, milliseconds).
 
     ``keys`` identify a row within its window; ``texts`` lists all text columns if there are more than the keys.
     Should a later backlog bring late rows, their window gets a second row with the difference, and reading
-    adds the two up.
+    adds the two up. Where rows can be taken back, ``members`` names the count of those that a window still has.
     """
     identity = ("dt", "stt", "edt", *keys)
     labels = [text for text in texts if text not in keys]
@@ -47,6 +48,8 @@ def summary_table(
             *(F.try_sum(measure).alias(measure) for measure in (*counts, *amounts)),
             F.max("ts").alias("ts"),
         )
+        if members:
+            return totals.where(F.col(members) != 0)
         # A window whose only counted event has moved to an earlier window is no longer there.
         return totals if amounts else totals.where(" or ".join(f"{count} != 0" for count in counts))
 
@@ -79,7 +82,7 @@ class WindowJob(Job):
         """The table's rows for whole windows of events, both with ``window_start``."""
 
     def source(self) -> DataFrame:
-        return in_windows(self.events(), self.partials, self.settings.window_seconds, self.settings)
+        return self.in_windows(self.events(), self.partials, self.settings.window_seconds)
 
     def holds_rows(self) -> bool:
         return self.settings.live

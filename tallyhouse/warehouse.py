@@ -29,13 +29,13 @@ class Settings:
         trigger_seconds: The pause between the micro-batches of a live job.
         window_seconds: The length of summary windows; it must divide a day.
         disorder_seconds: How long a live window waits for rows that arrive out of order.
-        idle_seconds: If set, a silent live input holds its watermark at most this far behind the wall clock.
+        idle_seconds: If set, a live input that has been silent this long no longer holds windows open.
         join_salts: Over how many tasks a live join spreads the rows of one key, at the price of keeping their
             partners that many times. Backlogs need none, as adaptive execution splits their hot keys.
         fail_on_missing_dimension: Stop a summary job when a dimension row is missing, after reporting it.
         synced_dimensions: Look up the tables that the ``dim_sync`` job maintains instead of the stored ones.
         shared_page_views: Let all page summaries read the output of the ``page_view_facts`` job, so that the
-            raw log is parsed once. A summary that runs alone is faster without.
+            raw log is parsed once. Summaries that are launched together do so anyway; one alone is faster without.
     """
 
     live: bool = False
@@ -43,7 +43,7 @@ class Settings:
     window_seconds: int = 5
     disorder_seconds: int = 3
     idle_seconds: int | None = None
-    join_salts: int = 1
+    join_salts: int = 4
     fail_on_missing_dimension: bool = False
     synced_dimensions: bool = False
     shared_page_views: bool = False

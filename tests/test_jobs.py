@@ -7,6 +7,7 @@ from datetime import UTC, datetime
 from pathlib import Path
 
 from tallyhouse import Inputs, Warehouse
+from tallyhouse.plans.customers.windows import RegistrationWindows
 from tallyhouse.plans.dashboard.daily import Dashboard
 from tallyhouse.plans.intake.redelivery import RECENT_VALUES, RedeliveryDedupe
 from tallyhouse.plans.intake.routing import RoutingOnArrival
@@ -15,9 +16,11 @@ from tallyhouse.plans.sales.changelog import LineDeltas
 from tallyhouse.plans.sales.ticker import SalesTicker
 from tallyhouse.plans.sales.windows import ProductSalesWindows
 from tallyhouse.plans.trade.carts import CartAdds
-from tallyhouse.plans.trade.windows import OrderLineWindows
+from tallyhouse.plans.trade.windows import OrderLineProvinceWindows, OrderLineWindows
 from tallyhouse.plans.traffic.recovery import DailyTraffic
 from tallyhouse.plans.traffic.windows import TrafficWindows
+from tallyhouse.sources.inputs import STORED_DIMENSIONS
+from tallyhouse.streaming.launcher import catch_up
 from tests.support.compare import assert_rows
 from tests.support.shop import DAY, T0, clock
 
@@ -57,6 +60,42 @@ def test_split_records_have_the_shape_of_their_output(spark, shop):
     }
 
 
+def test_splitting_keeps_unknown_fields_and_the_types_of_all_values(spark, shop):
+    extras = {"open_ad_ms": 1200, "muted": True, "ratio": 1.5, "screen": {"size": [1, None]}, "order": "7"}
+    shop.log(0, start=extras, experiment=extras)
+    shop.log(0, page=extras, actions=[{"ts": "123"}], build=9)
+    job = shop.run(spark, LogSplit)
+    records = {name: [line["record"] for line in json_lines(shop, job, name)] for name in job.outputs()}
+    frame = {"common": {"mid": "m1"}, "ts": T0 * 1000}
+    assert records["dwd_traffic_start"] == [{**frame, "start": extras, "experiment": extras}]
+    assert records["dwd_traffic_page"] == [{**frame, "page": extras, "build": 9}]
+    assert records["dwd_traffic_action"] == [{"ts": "123", "mid": "m1", **extras}]
+    assert job.result().where("kind = 'action'").first().ts is None
+
+
+def test_registrations_can_be_counted_from_the_routed_facts(spark, shop):
+    shop.rule("r", "user_info", "insert", "dwd_user_register", "dwd", "id,create_time")
+    shop.change(0, "user_info", id=1, create_time=clock(6))
+    shop.deliver()
+    windows = RegistrationWindows(shop.warehouse(spark), routed_table="dwd_user_register").catch_up().result()
+    assert_rows(windows, [(clock(5), clock(10), 1)])
+
+
+def test_the_dashboard_answers_all_sales_questions_from_the_shops_own_orders(spark, shop):
+    for table, columns in STORED_DIMENSIONS.items():
+        shop.rule("r", table.removeprefix("dim_"), "ALL", table, "dim", ",".join(columns))
+    shop.order(0, 1, "10.00")
+    shop.order(1, 2, "2.00")
+    shop.deliver()
+    catch_up(job(shop.warehouse(spark)) for job in (OrderLineWindows, OrderLineProvinceWindows))
+    dashboard = Dashboard(spark, str(shop.root), 20240301)
+    assert_rows(dashboard.gmv(), [(20240301, 12)])
+    assert_rows(dashboard.gmv_by_spu(), [(20240301, "kitchen", 12)])
+    assert_rows(dashboard.gmv_by_trademark(), [(20240301, "Acme", 12)])
+    assert_rows(dashboard.orders_by_province(), [(20240301, "North", 12, 2)])
+    assert Dashboard(spark, str(shop.root), 20240301, sales_from="storefront").gmv_by_spu().isEmpty()
+
+
 def test_a_new_rule_takes_effect_without_a_restart(spark, shop):
     job = RoutingOnArrival(shop.warehouse(spark, live=True, trigger_seconds=0))
     query = job.start()

@@ -9,7 +9,7 @@ from tallyhouse import Settings, Warehouse
 from tallyhouse.cli import main
 from tallyhouse.plans.catalog import JOBS, REPORTS, jobs_named
 from tallyhouse.sinks import tables
-from tallyhouse.streaming.launcher import launch, stop
+from tallyhouse.streaming.launcher import catch_up, launch, stop
 from tallyhouse.streaming.lease import EXPIRY_SECONDS
 from tests.support.compare import assert_rows
 
@@ -21,6 +21,17 @@ def test_jobs_come_with_what_they_need(spark, shop):
         jobs_named(shop.warehouse(spark), ["no_such_job"])
 
 
+def test_page_summaries_launched_together_parse_the_log_once_and_stay_with_that(spark, shop):
+    def launched(*names: str) -> list[str]:
+        return [job.name for job in jobs_named(shop.warehouse(spark), names)]
+
+    together = ["user_login_window", "home_detail_uv_window"]
+    assert launched("user_login_window") == ["user_login_window"]
+    assert launched(*together) == ["page_view_facts", *together]
+    catch_up(jobs_named(shop.warehouse(spark), together))
+    assert launched("user_login_window") == ["page_view_facts", "user_login_window"]
+
+
 def test_only_jobs_that_are_not_running_are_started_and_a_cancelled_one_resumes(spark, shop):
     carts, _ = jobs = jobs_named(
         shop.warehouse(spark, live=True, trigger_seconds=0), ["trade_cart_add", "order_lifecycle"]

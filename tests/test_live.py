@@ -5,8 +5,9 @@ from dataclasses import replace
 
 import pytest
 
+from tallyhouse import Inputs
 from tallyhouse.plans.catalog import JOBS
-from tallyhouse.plans.customers.windows import LoginWindows
+from tallyhouse.plans.customers.windows import LoginWindows, PayingUserWindows
 from tallyhouse.plans.trade.early_lines import LinesWithBuyers
 from tallyhouse.plans.trade.order_lines import OrderLines
 from tallyhouse.plans.trade.orders import UnpaidOrderAlerts
@@ -15,7 +16,7 @@ from tallyhouse.plans.traffic.bounces import Bounces
 from tallyhouse.plans.traffic.lateness import IdleSafeWindows, LateViewWindows
 from tallyhouse.plans.traffic.windows import HomeDetailWindows
 from tallyhouse.session import configured
-from tallyhouse.streaming.launcher import catch_up
+from tallyhouse.streaming.launcher import catch_up, launch, stop, with_needs
 from tests.support.awkward import awkward_shop
 from tests.support.compare import assert_rows, bag, stated_rows
 from tests.support.shop import DAY, T0, clock
@@ -98,9 +99,10 @@ def test_a_window_waits_three_seconds_and_is_written_once(spark, shop):
     shop.view(9, "first")
     shop.view(60, "closes the next")
     assert_rows(run().select("stt", "home_uv_ct"), [(clock(0), 2), (clock(5), 2)])
+    assert HomeDetailWindows(shop.warehouse(spark)).dropped_rows() == {"late": 1}
 
 
-def test_a_clock_set_in_the_future_does_not_close_the_coming_windows(spark, shop):
+def test_a_view_from_the_future_is_set_aside_and_does_not_close_the_coming_windows(spark, shop):
     def run():
         return shop.run(spark, HomeDetailWindows, live=True, window_seconds=1, disorder_seconds=0)
 
@@ -110,7 +112,8 @@ def test_a_clock_set_in_the_future_does_not_close_the_coming_windows(spark, shop
         time.sleep(1)
         shop.view(time.time() - T0, mid)
         job = run()
-    assert sum(window.home_uv_ct for window in job.result().collect()) == 2
+    assert sum(window.home_uv_ct for window in job.result().collect()) == 1
+    assert job.dropped_rows() == {"stamped_in_the_future": 1}
 
 
 def test_window_length_and_waiting_time_are_settings(spark, shop):
@@ -139,7 +142,8 @@ def test_a_live_join_pairs_across_restarts_and_then_forgets(spark, shop):
     shop.change(5, "order_detail_activity", order_detail_id=1, activity_id=7)
     shop.change(600, "order_info", id=99)
     shop.deliver()
-    assert held_rows(lines) <= 2
+    # Only the newest order is left, once for each salt.
+    assert held_rows(lines) == lines.settings.join_salts
     assert bag(lines.result().select("activity_id")) == {("7",): 1, (None,): 19}
 
     shop.change(1820, "payment_info", order_id=1, payment_type="1101")
@@ -201,10 +205,10 @@ def test_a_silent_input_holds_windows_open_only_for_the_idle_time(spark, shop):
     shop.view(start, common={"ch": "web"})
     for offset in (1, 100, 200):
         shop.view(start + offset, common={"ch": "store"})
-    assert shop.run(spark, IdleSafeWindows, idle_seconds=3600).result().isEmpty()
+    assert shop.run(spark, IdleSafeWindows, live=True, idle_seconds=3600).result().isEmpty()
 
     shop.view(start + 2, common={"ch": "web"})
-    closed = shop.run(spark, IdleSafeWindows).result().drop("edt")
+    closed = shop.run(spark, IdleSafeWindows, live=True).result().drop("edt")
     assert_rows(closed, [(clock(start), 1, 2), (clock(start + 100), 1, 0), (clock(start + 200), 1, 0)])
 
 
@@ -215,6 +219,57 @@ def test_heartbeats_close_the_last_window_and_join_of_any_job(spark, shop):
     assert shop.run(spark, OrderLines, live=True, idle_seconds=20).result().count() == 1
 
 
+def written_while_running(job, row_count: int):
+    """Run the job and those it needs continuously, with no further input, until it has written that many rows."""
+    running, deadline = launch(with_needs([job])), time.time() + 180
+    try:
+        while job.result().count() < row_count and time.time() < deadline:
+            assert all(query.isActive for query in running.values())
+            time.sleep(1)
+    finally:
+        stop(running.values())
+    return job.result()
+
+
+def test_a_running_job_closes_its_window_after_real_silence(spark, shop):
+    shop.view(time.time() - T0)
+    shop.deliver()
+    job = IdleSafeWindows(shop.warehouse(spark, live=True, idle_seconds=2, trigger_seconds=1))
+    assert_rows(written_while_running(job, 1).select("app_pv_ct", "web_pv_ct"), [(1, 0)])
+
+
+def test_heartbeats_overtake_neither_a_backlog_nor_a_job_upstream(spark, shop):
+    for day in range(3):
+        shop.order(day * DAY, day)
+        shop.change(day * DAY + 10, "payment_info", order_id=day, payment_type="1101")
+        shop.view(day * DAY)
+        shop.deliver()
+        time.sleep(0.01)
+    warehouse = shop.warehouse(spark, live=True, idle_seconds=1, trigger_seconds=0, join_salts=1)
+    warehouse = replace(warehouse, inputs=Inputs(spark, shop.folder, batch_bytes=1))
+    assert IdleSafeWindows(warehouse).catch_up().result().count() == 3
+    windows = written_while_running(PayingUserWindows(warehouse), 3)
+    assert_rows(windows.select("stt"), [(clock(day * DAY + 10),) for day in range(3)])
+
+
+def test_a_quick_payment_is_not_made_late_by_waiting_for_its_line(spark, shop):
+    shop.order(0, 1, user_id=1)
+    shop.order(100, 2, user_id=2)
+    shop.change(102, "payment_info", order_id=2, payment_type="1101")
+    shop.change(110, "payment_info", order_id=1, payment_type="1101")
+    shop.run(spark, PayingUserWindows, live=True)
+    for at in (600, 1200):
+        send_one_of_everything(shop, at)
+    assert_rows(shop.run(spark, PayingUserWindows, live=True).result().select("stt"), [(clock(100),), (clock(110),)])
+
+
+def test_a_replayed_backlog_forgets_rows_by_their_arrival_times(spark, shop):
+    for order_id, wait in ((1, 20), (2, 21)):
+        shop.change(0, "order_info", id=order_id)
+        shop.change(wait, "order_detail", id=order_id, order_id=order_id)
+    assert_rows(shop.run(spark, LinesWithBuyers).result().select("order_id"), [("1",)])
+
+
 def test_rows_left_idle_in_processing_time_are_forgotten(spark, shop):
     def paired(idle_seconds: int, root: str) -> list[str]:
         warehouse = shop.warehouse(spark, live=True)

@@ -1,19 +1,23 @@
 """Jobs that are stopped, crash and resume end up with the result of one uninterrupted run."""
 
+import time
+
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from tallyhouse import Inputs, Warehouse
 from tallyhouse.plans.catalog import JOBS
 from tallyhouse.plans.traffic.reach import rolling_visitors
 from tallyhouse.streaming.job import REJECTED, Job
 from tallyhouse.streaming.launcher import catch_up, in_stages, launch
 from tests.support.awkward import awkward_shop
 from tests.support.compare import STATEMENTS, assert_as_stated, assert_rows, bag, stated_rows
+from tests.support.shop import clock
 
-# These two go by the wall clock or by arrival, and have tests of their own.
-NAMES = [name for name in JOBS if name not in ("idle_source_window_close", "join_state_expiry")]
-# Results that are estimates, have another shape than their query's, or hold facts that are never taken back.
+# That one goes by the wall clock or by arrival, and has tests of its own.
+NAMES = [name for name in JOBS if name != "join_state_expiry"]
+# Results that are estimates, have another shape than their query's, or have the dimensions of their computing time.
 CHECKED_SEPARATELY = {
     "log_validation",
     "cdc_validation",
@@ -23,9 +27,6 @@ CHECKED_SEPARATELY = {
     "approx_rolling_visitors",
     "frequent_search_phrases",
     "order_line_window",
-    "trade_cancel_detail",
-    "trade_pay_detail",
-    "payment_user_window",
 }
 
 
@@ -93,11 +94,18 @@ def test_invalid_messages_are_reported_once(warehouse, name, verdicts):
     assert_rows(reported, stated_rows(warehouse.inputs.folder, verdicts, "msg_id, verdict", "where verdict <> 'ok'"))
 
 
-@pytest.mark.parametrize("name", ["trade_cancel_detail", "trade_pay_detail"])
-def test_facts_on_lines_are_complete_and_never_doubled(warehouse, name):
-    facts = JOBS[name](warehouse).result().collect()
-    assert not bag(stated_rows(warehouse.inputs.folder, name)) - bag(facts)
-    assert len({fact[:2] for fact in facts}) == len(facts)
+def test_a_payment_is_taken_back_with_its_line_however_the_backlog_is_cut(spark, shop):
+    for at in (0, 60):
+        shop.order(at, at)
+        shop.change(at + 10, "payment_info", order_id=at, payment_type="1101")
+    shop.deliver()
+    time.sleep(0.01)
+    shop.change(600, "order_detail", id=0, order_id=0, source_type="2401")
+    shop.deliver()
+    for batch_bytes in (None, 1):
+        cut = Warehouse(Inputs(spark, shop.folder, batch_bytes=batch_bytes), str(shop.root / str(batch_bytes)))
+        assert_rows(JOBS["payment_user_window"](cut).catch_up().result().drop("edt"), [(clock(70), 1, 1)])
+        assert_rows(JOBS["trade_pay_detail"](cut).result().select("order_id"), [("60",)])
 
 
 def test_no_alert_is_raised_twice(warehouse):
@@ -106,11 +114,9 @@ def test_no_alert_is_raised_twice(warehouse):
 
 
 def test_revised_order_lines_count_once_in_their_summary(warehouse):
-    totals = JOBS["order_line_window"](warehouse).result().groupBy("sku_id").agg(F.sum("order_amount").alias("total"))
-    columns, grouping = "sku_id, sum(split_total_amount) as total", "group by all having total <> 0"
-    assert_rows(
-        totals.where("total != 0"), stated_rows(warehouse.inputs.folder, "trade_order_detail", columns, grouping)
-    )
+    columns = ["stt", "sku_id", "original_amount", "activity_amount", "coupon_amount", "order_amount"]
+    windows = JOBS["order_line_window"](warehouse).result().select(*columns)
+    assert_rows(windows, stated_rows(warehouse.inputs.folder, "order_line_window", ", ".join(columns)))
 
 
 def test_sketches_count_each_view_once(warehouse):

@@ -1,4 +1,5 @@
 import json
+from dataclasses import dataclass, field
 from pathlib import Path
 
 import pytest
@@ -7,6 +8,8 @@ from pyspark.sql import functions as F
 from tallyhouse.folders import Folder, folder_name, scratch_folder, table_name
 from tallyhouse.plans.sales.changelog import CurrentLines
 from tallyhouse.plans.trade.early_lines import LineActivityChangelog
+from tallyhouse.plans.traffic.windows import HomeDetailWindows
+from tallyhouse.session import configured
 from tallyhouse.sinks import tables
 from tallyhouse.sinks.external import ExternalSink, JdbcSink, kafka_records
 from tallyhouse.sinks.fan_out import FanOut
@@ -89,6 +92,24 @@ def test_a_lookup_pushes_the_range_of_its_keys_into_the_scan(spark, folder, caps
     assert "And(GreaterThanOrEqual(id,9),LessThanOrEqual(id,12))" in capsys.readouterr().out
 
 
+def scanned_rows(rows) -> int:
+    """Run a frame and tell how many rows its only file scan passed on."""
+    rows.collect()
+    scan = rows._jdf.queryExecution().executedPlan().collectLeaves().head()
+    return scan.metrics().apply("numOutputRows").value()
+
+
+def test_a_lookup_of_scattered_ids_reads_no_more_after_ten_times_the_history(spark, folder):
+    layout = Table("devices", "id string", key=("id",), clustered=True)
+    keys = spark.createDataFrame([("1",), ("99999",)], "id string")
+    for size in (100_000, 1_000_000):
+        table = StoredTable(folder / str(size), layout)
+        table.write(spark.range(0, size, 1, 1).selectExpr("cast(id as string)"), 0)
+        with configured(spark, {"spark.sql.adaptive.enabled": "false"}):
+            assert scanned_rows(table.read(keys=keys)) <= 60_000
+        assert_rows(table.read(keys=keys), keys)
+
+
 def test_private_state_removes_the_compacted_parts_of_this_run_only(spark, folder, monkeypatch):
     monkeypatch.setattr(tables, "COMPACTION_FAN_IN", 2)
     StoredTable(folder, PLAIN, {}).write(row(spark, id=0), 0)
@@ -160,6 +181,34 @@ def test_a_changelog_is_copied_out_in_order(spark, shop):
     assert values == [{**line, "activity_id": None}, None, {**line, "activity_id": "3"}]
 
 
+@dataclass(frozen=True)
+class FlakyDatabase(JdbcSink):
+    """Stands in for a database. The first delivery of each batch arrives, and then fails with a made-up error."""
+
+    rows: list = field(default_factory=list)
+    failed: set = field(default_factory=set)
+
+    def execute(self, spark, statement):
+        self.rows[:] = [kept for kept in self.rows if not statement.endswith(f"WHERE batch_id = {kept.batch_id}")]
+
+    def send(self, table, rows):
+        self.rows.extend(rows.collect())
+        if first_deliveries := {kept.batch_id for kept in self.rows} - self.failed:
+            self.failed.update(first_deliveries)
+            raise OSError("connection lost")
+
+
+def test_a_database_gets_each_batch_once_although_deliveries_fail_midway(spark, shop):
+    database = FlakyDatabase("jdbc:example://db.invalid")
+    for devices in ("a", "bc"):
+        for mid in devices:
+            shop.view(0, mid)
+        shop.run(spark, HomeDetailWindows, copy_to=(database,))
+    assert [(window.batch_id, window.home_uv_ct) for window in database.rows] == [(0, 1), (1, 2)]
+    with pytest.raises(ValueError, match="plain table name"):
+        database.withdrawal(Table("a; b", "id int"), 0)
+
+
 def test_database_rows_get_snake_case_names_and_lose_skipped_columns(spark):
     # An address made up for the test.
     sink = JdbcSink("jdbc:example://db.invalid")

@@ -36,6 +36,9 @@ def test_a_field_of_the_wrong_kind_is_missing_and_spoils_nothing(spark):
         '{"n":"1","inner":[{"id":1}],"s":"kept"}': (None, None, "kept"),
         '{"n":1.0,"inner":"","s":"kept"}': (None, None, "kept"),
         '{"n":99999999999999999999,"S":"other case"}': (None, None, None),
+        '{"n":1,"inner":{"id":{"a":1}},"s":false}': (1, None, None),
+        '{"n":1,"inner":{"id":[7]},"s":"{true}"}': (1, None, "{true}"),
+        '{"inner":{"id":"false"},"s":true}': (None, "false", None),
         "{}": (None, None, None),
     }
     assert decoded(spark, cases) == list(cases.values())
@@ -56,14 +59,26 @@ def test_kafka_records_become_messages_in_partition_order(spark):
     assert version.msg_id < tombstone.msg_id and other.msg_id not in (version.msg_id, tombstone.msg_id)
 
 
+def test_a_later_record_of_a_quiet_partition_follows_an_earlier_one_of_a_busy_partition(spark):
+    in_order = [(0, 5_000_000, 0), (1, 3, 1), (0, 5_000_001, 2), (0, 5_000_002, 2)]
+    records = spark.createDataFrame(
+        [(None, None, partition, offset, moment(at)) for partition, offset, at in in_order],
+        "key binary, value binary, partition int, offset bigint, timestamp timestamp",
+    )
+    ids = [message.msg_id for message in as_messages(records).collect()]
+    assert ids == sorted(set(ids))
+
+
 def test_external_sources_ask_for_committed_and_whole_data():
     # Addresses and credentials made up for the test.
     kafka = KafkaTopics("broker.invalid:9092", "latest")
     assert kafka.reader_options("ods_db", streaming=True)["kafka.isolation.level"] == "read_committed"
     assert kafka.reader_options("ods_db", streaming=True)["startingOffsets"] == "latest"
     assert kafka.reader_options("ods_db", streaming=False)["startingOffsets"] == "earliest"
+    assert kafka.reader_options("ods_db", streaming=True, batch_records=9)["maxOffsetsPerTrigger"] == "9"
     jdbc = JdbcTables("jdbc:example://db.invalid", options={"password": "made-up"})
     assert jdbc.reader_options("base_dic")["dbtable"] == "base_dic"
+    assert jdbc.query_options("select 1")["dbtable"] == "(select 1) answer"
     assert "made-up" not in repr(jdbc)
 
 
