@@ -4,6 +4,7 @@ A 64-bit word has a selector in its top four bits, which says into how many equa
 Every block of ids starts on a new word, so blocks are coded side by side and any of them can be decoded alone.
 """
 
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -18,7 +19,15 @@ BLOCK_IDS = 1024
 # Slots hold id + 1, and 0 is an escape: an id from here on would widen its whole word, so it goes to a second stream.
 FIRST_ESCAPED_ID = (1 << 15) - 1
 
-_DENSEST_FOR_REST = np.searchsorted(-SLOTS, -np.arange(SLOTS[0] + 1)).astype(np.uint8)
+# By a number of values, the selector with the most slots that they fill, and those slots.
+_SELECTOR_WITHIN = np.searchsorted(-SLOTS, -np.arange(SLOTS[0] + 1)).astype(np.uint8)
+_MOST_SLOTS_WITHIN = np.append(SLOTS, 0)[_SELECTOR_WITHIN]
+
+
+def _by_selector(selectors: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    for selector in range(len(SLOTS)):
+        if len(chosen := np.flatnonzero(selectors == selector)):
+            yield selector, chosen
 
 
 def _densest_selectors(values: np.ndarray) -> np.ndarray:
@@ -31,39 +40,43 @@ def _densest_selectors(values: np.ndarray) -> np.ndarray:
         fits = largest < 1 << int(BITS[selector])
         if not fits.any():
             break
-        selectors[: len(fits)] -= fits
+        selectors[: len(fits)] -= fits.view(np.uint8)
     return selectors
 
 
+def _word_starts(densest: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """Where greedy words start. All blocks take a step at once, and a word never reaches past its block."""
+    at, ends, steps = bounds[:-1], bounds[1:], []
+    while (rest := ends - at).any():
+        steps.append(at)
+        at = at + np.minimum(SLOTS.take(densest.take(at, mode="clip")), _MOST_SLOTS_WITHIN.take(rest, mode="clip"))
+    by_block = np.stack([*steps, at]).T
+    return by_block[by_block < ends[:, None]]
+
+
 def pack(values: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Greedily packed words for the blocks of values between ``bounds``, and each block's offset among them."""
-    densest = _densest_selectors(values)
-    opens_word = np.zeros(len(values), bool)
-    at, ends = bounds[:-1], bounds[1:]
-    while (unfinished := at < ends).any():
-        at, ends = at[unfinished], ends[unfinished]
-        densest[at] = selectors = np.maximum(densest[at], _DENSEST_FOR_REST[np.minimum(ends - at, SLOTS[0])])
-        opens_word[at] = True
-        at = at + SLOTS[selectors]
-    starts = np.flatnonzero(opens_word)
-    selectors = densest[starts]
-    words = selectors.astype(np.uint64) << 60
-    for selector in np.flatnonzero(np.bincount(selectors)):
-        chosen, slots = np.flatnonzero(selectors == selector), np.arange(SLOTS[selector])[:, None]
-        shifted = values[starts[chosen] + slots].astype(np.uint64) << (slots * BITS[selector]).astype(np.uint64)
-        words[chosen] |= np.bitwise_or.reduce(shifted)
+    starts = _word_starts(_densest_selectors(values), bounds)
+    selectors = _SELECTOR_WITHIN.take(np.diff(starts, append=len(values)))
+    words = np.empty(len(starts), np.uint64)
+    for selector, chosen in _by_selector(selectors):
+        own, firsts = np.full(len(chosen), selector << 60, np.uint64), starts.take(chosen)
+        for slot in range(SLOTS[selector]):
+            own |= values[slot:].take(firsts).astype(np.uint64) << slot * int(BITS[selector])
+        words[chosen] = own
     return words, np.searchsorted(starts, bounds)
 
 
 def unpack(words: np.ndarray) -> np.ndarray:
     """The 32-bit values in the words; all words with the same selector are decoded at once."""
     selectors = (words >> 60).astype(np.uint8)
-    offsets = offsets_of(SLOTS[selectors])
+    offsets = offsets_of(SLOTS.take(selectors))
     values = np.empty(offsets[-1], np.uint32)
-    for selector in np.flatnonzero(np.bincount(selectors)):
-        chosen, slots = np.flatnonzero(selectors == selector), np.arange(SLOTS[selector])[:, None]
-        shifts, mask = (slots * BITS[selector]).astype(np.uint64), (1 << int(BITS[selector])) - 1
-        values[offsets[chosen] + slots] = (words[chosen] >> shifts) & mask
+    for selector, chosen in _by_selector(selectors):
+        own, firsts, bits = words.take(chosen), offsets.take(chosen), int(BITS[selector])
+        for slot in range(SLOTS[selector]):
+            values[slot:][firsts] = own.astype(np.uint32) & (1 << min(bits, 32)) - 1
+            own >>= bits
     return values
 
 
