@@ -47,7 +47,7 @@ _MAX_DEPTH = 512
 
 @dataclass(eq=False, slots=True)
 class Element:
-    """A block element. ``step`` is its part of a tag path: the tag and the words that name it."""
+    """A block element. ``step`` is its part of a tag path: the tag, and the class or id that tells its role."""
 
     tag: str
     step: str
@@ -69,7 +69,7 @@ def _element(tag: str, markup: str) -> Element:
     words = [word.lower() for word in _NAME_WORD.findall(" ".join(names))]
     return Element(
         tag,
-        step=tag if tag == "p" else ".".join([tag, *words]),
+        step=tag if tag == "p" else f"{tag}.{attributes.get('class') or '-'.join(words)}",
         furniture=tag in _FURNITURE_TAGS or not _FURNITURE_WORDS.isdisjoint(words),
         header=tag == "header" or "header" in words,
         hidden="hidden" in attributes or bool(_UNSEEN_STYLE.search(attributes.get("style", ""))),

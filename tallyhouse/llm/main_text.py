@@ -7,7 +7,8 @@ punctuation per block, and paths of menus and labels little. Pages are independe
 import math
 import re
 from collections import defaultdict
-from dataclasses import dataclass
+from dataclasses import dataclass, field
+from itertools import dropwhile
 from os.path import commonprefix
 
 import pyarrow as pa
@@ -16,11 +17,15 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm.html_blocks import HEADINGS, TextBlock, text_blocks
 
+THRESHOLD = 0.35
+
 _PUNCTUATION = re.compile("[.,;:!?…。，、；：！？،؟।]")
 # What remains of a path's ratios for each level that separates it from the article's container.
 _DECAY = 0.4
-# How much likelier a path leads the article if the markup puts it into one, or beside the page's title.
-_ARTICLE_ODDS = 4.0
+# How much likelier a path leads the article if the markup puts it into one, or if it has the first prose after the
+# page's title. Prose is a block of at least that many characters.
+_ARTICLE_ODDS = 8.0
+_PROSE_LENGTH = 80
 
 TagPath = tuple[str, ...]
 
@@ -33,9 +38,11 @@ class _Totals:
     characters: int = 0
     length: float = 0.0
     punctuation: float = 0.0
+    parents: set = field(default_factory=set)
 
     def add(self, block: TextBlock) -> None:
         self.blocks += 1
+        self.parents.add(block.ancestors[-2:-1])
         self.characters += len(block.text)
         self.length += len(block.text) * (1 - block.linked_share)
         self.punctuation += len(_PUNCTUATION.findall(block.text)) * (1 - block.linked_share)
@@ -90,49 +97,69 @@ def _container(path: TagPath) -> TagPath:
     return path[: max(depth, 0)]
 
 
-def path_scores(totals: dict[TagPath, _Totals]) -> dict[TagPath, float]:
-    """Score each path from 0 to 1 against the leading path, the one with the most and densest prose.
-
-    Both ratios are smoothed along the tree: averaged with those of the leading path, and damped with the distance
-    from its container. Short headings and list items inside the article thereby rise, and wordy boxes outside it
-    sink. The two are then fused by their geometric mean.
-    """
-    beside_title = {path[:-1] for path in totals if _tags(path)[-1:] == ["h1"]}
+def _leading_path(totals: dict[TagPath, _Totals], after_title: TagPath | None) -> TagPath:
+    """The path with the most and densest prose. Text in one box counts for more than text spread over many."""
 
     def prose(path: TagPath) -> float:
         own = totals[path]
-        marked = _container(path) in beside_title or not {"article", "main"}.isdisjoint(_tags(path))
-        return math.sqrt(own.blocks * own.text_ratio * own.punctuation_ratio) * (_ARTICLE_ODDS if marked else 1)
+        in_article = not {"article", "main"}.isdisjoint(_tags(path))
+        together = own.blocks / math.sqrt(len(own.parents))
+        return together * own.text_ratio * own.punctuation_ratio * _ARTICLE_ODDS ** (in_article + (path == after_title))
 
-    leading = max(totals, key=prose)
-    lead, container = totals[leading], _container(leading)
-    if not lead.length:
-        return dict.fromkeys(totals, 0.0)
+    return max(totals, key=prose)
 
-    def score(path: TagPath) -> float:
-        own, tags = totals[path], _tags(path)
+
+def _levels_away(path: TagPath, leading: TagPath) -> int:
+    """How far a path lies outside the leading path's container, or inside it in boxes within boxes."""
+    container, shared, tags = _container(leading), len(commonprefix([leading, path])), _tags(path)
+    if tags[-1:] == ["h1"]:
         # A title usually stands one level above the text that it belongs to.
-        levels = max(len(container) - len(commonprefix([container, path])) - (tags[-1:] == ["h1"]), 0)
-        closeness = _DECAY**levels * (1 if tags[-1:] == ["h1"] and container else math.sqrt(own.length / own.characters))
+        return max(len(container) - shared - 1, 0)
+    return max(len(container) - shared, tags[shared:].count("div") - 1, 0)
+
+
+def path_scores(totals: dict[TagPath, _Totals], leading: TagPath) -> dict[TagPath, float]:
+    """Score each path from 0 to 1 against the leading one.
+
+    Both ratios are smoothed along the tree: averaged with those of the leading path, and damped with the distance
+    from it. Short headings and list items inside the article thereby rise, and wordy boxes outside it sink. The
+    two are then fused by their geometric mean.
+    """
+    lead = totals[leading]
+
+    def score(path: TagPath) -> float:
+        own, levels = totals[path], _levels_away(path, leading)
+        is_title = _tags(path)[-1:] == ["h1"] and bool(_container(leading))
+        unlinked = 1 if is_title else own.length / own.characters
+        volume = min(own.length / len(own.parents) / lead.length, 1) if levels else 1
+        closeness = _DECAY**levels * math.sqrt(unlinked * volume)
         text = closeness * (1 + min(own.text_ratio / lead.text_ratio, 1)) / 2
         punctuation = closeness * (1 + min(own.punctuation_ratio / lead.punctuation_ratio, 1)) / 2
-        return math.sqrt(text * punctuation) * min(own.length / lead.length, 1) ** (0.5 if levels else 0)
+        return math.sqrt(text * punctuation)
+
+    return {path: score(path) if lead.length else 0.0 for path in totals}
+
 
-    return {path: score(path) for path in totals}
+def _first_prose_after_title(paths: list[TagPath], blocks: list[TextBlock]) -> TagPath | None:
+    from_title = dropwhile(lambda pair: _tags(pair[0])[-1:] != ["h1"], zip(paths, blocks))
+    plain = (pair for pair in from_title if HEADINGS.isdisjoint(_tags(pair[0])[-1:]))
+    return next((path for path, block in plain if len(block.text) * (1 - block.linked_share) >= _PROSE_LENGTH), None)
 
 
-def main_text(source: str | None, threshold: float = 0.35) -> str:
+def main_text(source: str | None, threshold: float = THRESHOLD) -> str:
     """The blocks of one page whose tag path scores at least ``threshold``, joined by line feeds."""
     blocks = _without_furniture(text_blocks(source or ""))
+    if not blocks:
+        return ""
     paths = [tuple(element.step for element in block.ancestors) for block in blocks]
     totals = defaultdict(_Totals)
     for path, block in zip(paths, blocks):
         totals[path].add(block)
-    scores = path_scores(totals) if totals else {}
+    scores = path_scores(totals, _leading_path(totals, _first_prose_after_title(paths, blocks)))
     return "\n".join(block.text for path, block in zip(paths, blocks) if scores[path] >= threshold)
 
 
-def extract_main_text(pages: DataFrame, threshold: float = 0.35) -> DataFrame:
+def extract_main_text(pages: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """Add the article in each page's whole ``html`` as ``text``: its blocks in page order, one on each line.
 
     Menus, headers, footers, sidebars, notices, adverts, forms, scripts, styles and reader comments are left out.

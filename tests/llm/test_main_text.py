@@ -1,7 +1,6 @@
 """All pages here are made up for the test."""
 
 import pytest
-from pyspark.sql import functions as F
 
 from tallyhouse.llm.main_text import extract_main_text, main_text
 from tests.llm.support import documents
@@ -25,6 +24,11 @@ LAYOUTS = {
     "nameless boxes": f"""<div><ul>{LINKS}</ul></div><div class="x">We use cookies, sorry.</div>
         <div class="y"><h1><a href="/flood">Flood</a></h1>{BODY}<ul>{LINKS}</ul></div>
         <div class="z"><div><p>{CHATTER}</p></div><div><p>Me too.</p></div></div><div>Imprint, terms.</div>""",
+    "numbered boxes": f"""<div class="c1"><p>We use cookies, sorry.</p></div><div class="c2"><h1>Flood</h1>
+        <div class="c3">{BODY}</div></div><div class="c4">{f"<div><p>{CHATTER}</p></div>" * 12}</div>""",
+    "replies beside the text": f"<div><h1>Flood</h1>{BODY}<div>{f'<div><p>{CHATTER}</p></div>' * 3}</div></div>",
+    "sections": f"""<div><ul>{LINKS}</ul></div><div><h1>Flood</h1><section><p>{FIRST}</p></section>
+        <section><h2>Aftermath</h2><p>{SECOND}</p></section></div>""",
     "table layout": f"""<TABLE><TR><TD class=left><UL>{LINKS}</UL><TD class=middle><H1>Flood</H1>
         <P><B>{FIRST}<BR><H2>Aftermath</H3><P>{SECOND}<TR><TD class=low>Imprint, terms.</TABLE></div>""",
     "page inside a form": f"<form><ul>{LINKS}</ul><main><h1>Flood</h1>{BODY}</main><button>Send</button></form>",
@@ -37,7 +41,7 @@ def test_only_the_article_is_kept(layout):
 
 
 def test_lists_quotes_and_tables_inside_the_article_stay():
-    page = f"<div><p>{FIRST}<ul><li>sand<li>bags</ul><blockquote><p>Never again</blockquote><table><tr><td>3<td>m</table>"
+    page = f"<div><p>{FIRST}<ul><li>sand<li>bags</ul><blockquote><p>Never again</blockquote><table><tr><td>3<td>m"
     assert main_text(page) == f"{FIRST}\nsand\nbags\nNever again\n3\nm"
 
 
@@ -53,7 +57,7 @@ def test_endless_broken_markup_is_survived(junk):
 
 def test_every_row_gets_a_text(spark):
     sources = [None, "", f"<ul>{LINKS}</ul>", "no markup", BODY * 3000, BODY * 3000]
-    pages = documents(spark, [(None, html) for html in sources], "page_id long, html string").withColumn("text", F.lit(1))
+    pages = documents(spark, [(None, html, 1) for html in sources], "page_id long, html string, text int")
     long_text = "\n".join([FIRST, "Aftermath", SECOND] * 3000)
     extracted = extract_main_text(pages)
     assert extracted.columns == pages.columns
