@@ -47,7 +47,10 @@ def per_part_with(
 
 
 class Blocks:
-    """Documents spread evenly by id and text, so that copies scatter. All passes of one query share one shuffle."""
+    """Documents spread evenly by id and text, so that copies scatter. All passes of one query share one shuffle.
+
+    ``docs`` is read more than once, and must give the same rows each time.
+    """
 
     def __init__(self, docs: DataFrame):
         docs = id_and_text(docs).withColumn("text_hash", F.xxhash64("text"))

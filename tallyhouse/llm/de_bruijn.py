@@ -147,12 +147,13 @@ def _cut_out(block: Block, spans: pa.Table) -> pa.Table:
     rows = run_of(spaced_offsets, starts)
     kept = np.delete(np.arange(len(words)), ranges(starts - rows, ends - starts))
     kept_offsets, origins = np.searchsorted(kept, words.offsets), spaced_offsets[rows]
+    removed = record_lists(np.searchsorted(starts, spaced_offsets), start=starts - origins, end=ends - origins)
     return pa.table(
         {
             "doc_id": block.rows["doc_id"],
             "n_words": np.diff(words.offsets),
             "n_removed": np.diff(words.offsets - kept_offsets),
-            "removed": record_lists(np.searchsorted(starts, spaced_offsets), start=starts - origins, end=ends - origins),
+            "removed": removed,
             "text": words.joined(kept, kept_offsets),
         }
     )

@@ -42,7 +42,8 @@ def fit_language_model(
     rates = (F.when(F.col("lang") == lang, 2 * docs_per_language / count) for lang, count in counts)
     drawn = labelled.where((draw("training") < F.coalesce(*rates, F.lit(0.0))) & F.col("text").rlike(r"\p{L}"))
     in_turn, size = Window.partitionBy("lang").orderBy(F.xxhash64("text"), "text"), F.octet_length("text")
-    wanted = (F.row_number().over(in_turn) <= docs_per_language) & (F.sum(size).over(in_turn) - size < bytes_per_language)
+    bytes_before = F.sum(size).over(in_turn) - size
+    wanted = (F.row_number().over(in_turn) <= docs_per_language) & (bytes_before < bytes_per_language)
     sample = drawn.select("lang", "text").distinct().withColumn("wanted", wanted).where("wanted")
     return train(dict(sample.groupBy("lang").agg(F.array_join(F.array_sort(F.collect_list("text")), " ")).collect()))
 

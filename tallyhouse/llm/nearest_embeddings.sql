@@ -4,7 +4,8 @@ with vectors as (
     where len(list_filter(embedding, lambda x: x is null or not isfinite(x))) = 0
 ),
 scores as (
-    select query.vec_id as query_id, candidate.vec_id, list_inner_product(query.vector, candidate.vector)::bigint as score
+    select query.vec_id as query_id, candidate.vec_id,
+           list_inner_product(query.vector, candidate.vector)::bigint as score
     from vectors query
     join vectors candidate on candidate.vec_id <> query.vec_id
     where query.vec_id % 50 = 0

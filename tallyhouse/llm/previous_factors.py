@@ -238,5 +238,5 @@ def remove_repeated_bytes(docs: DataFrame, width: int = 100, group_size: int = 2
         parts = max(waiting // _SEGMENTS_PER_PART, shuffle_partitions(docs.sparkSession))
         dealt = segments.withColumn("part", F.pmod("group", F.lit(parts)))
         rounds.append(staged(per_part(dealt, lambda _, rows: _sort_groups(rows, width, group_size), _FINDING_SCHEMA)))
-    copies = union_all(rounds).where("shares is null").select(F.shiftright("place", 32).alias("part"), "place", "length")
+    copies = union_all(rounds).where("shares is null").selectExpr("place >> 32 as part", "place", "length")
     return blocks.map_with(copies, _cut_out, _RESULT_SCHEMA)

@@ -114,6 +114,7 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
 
     frames = spark.read.schema(_MANIFEST_SCHEMA).parquet((folder / "manifest").path)
     totals = frames.groupBy("shard").agg(F.sum("tokens").alias("total"))
-    starts = totals.select("shard", (F.sum("total").over(Window.orderBy("shard")) - F.col("total")).alias("shard_start"))
+    # One row per shard, and so no more than there are shuffle partitions.
+    starts = totals.withColumn("shard_start", F.sum("total").over(Window.orderBy("shard")) - F.col("total"))
     dealt = frames.join(starts, "shard").repartition(shuffle_partitions(spark), "shard", "position")
     return dealt.mapInArrow(read_frames, "doc_id long, start long, n_tokens long, ids binary")

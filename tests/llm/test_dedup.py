@@ -70,16 +70,17 @@ def test_repeated_passages_match_brute_force(spark, width):
 
 
 def test_paths_are_compacted_up_to_where_walks_branch_or_join(spark):
-    edges = [(0, 10, 2, False), (1, 11, 2, False), (2, 12, 3, False), (3, 13, 3, True), (4, 14, 3, True), (9, 15, 2, True)]
+    walks = {0: 2, 1: 2, 2: 3, 3: 3, 4: 3, 9: 2}
+    edges = [(source, 10 + source, count, source in (3, 4, 9)) for source, count in walks.items()]
     unitigs = compact(spark.createDataFrame(edges, "source long, fingerprint long, walks long, branches boolean"), 5)
-    assert dict(unitigs.collect()) == {10: 6, 12: 6, 14: 5, 15: 5}
+    assert dict(unitigs.collect()) == {10: 6, 12: 6, 14: 5, 19: 5}
 
 
 @pytest.mark.parametrize("least", [1, 4])
 def test_longest_previous_factors_match_their_definition(least):
     text = bytes(random.Random(least).choices(b"\x00ab", k=300)) + b"ab" * 20
-    longest = [max((len(commonprefix([text[at:], text[to:]])) for to in range(at)), default=0) for at in range(len(text))]
     starts = np.arange(len(text))
+    longest = [max((len(commonprefix([text[at:], text[to:]])) for to in range(at)), default=0) for at in starts]
     found = longest_previous_factors(np.frombuffer(text, np.uint8), starts, len(text) - starts, least)
     assert found.tolist() == [length if length >= least else 0 for length in longest]
 

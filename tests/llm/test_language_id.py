@@ -38,7 +38,7 @@ def test_marginals_equal_the_sum_over_all_labellings(length):
         expected[range(length), labels] += text[range(length), labels].prod() * np.prod(steps)
     forward, backward = forward_backward(np.vstack([boundary, *[text, boundary] * 9]).astype(np.float32), transitions)
     found = (forward * backward)[1:].reshape(9, length + 1, 3)[:, :-1]
-    assert np.allclose(found / found.sum(axis=2, keepdims=True), expected / expected.sum(axis=1, keepdims=True), atol=1e-5)
+    assert np.allclose(found / found.sum(axis=2, keepdims=True), expected / expected[0].sum(), atol=1e-5)
 
 
 def test_switches_are_found_and_ambiguous_words_follow_their_neighbours(spark, model):

@@ -12,7 +12,7 @@ SCHEMA = "doc_id long, text string, lang string, source string, topic int"
 
 def test_each_stage_acts_on_what_the_one_before_kept(spark):
     texts = {doc_id: speech(("ka", "zr")[doc_id % 2], 200, doc_id) for doc_id in range(60)}
-    rows = [(doc_id, text, ("ka", "zr")[doc_id % 2], "web" if doc_id % 3 else None, 7) for doc_id, text in texts.items()]
+    rows = [(doc_id, texts[doc_id], ("ka", "zr")[doc_id % 2], "web" if doc_id % 3 else None, 7) for doc_id in texts]
     unwanted = {100: None, 101: "12 34 ?!", 102: texts[0].replace(" ", "\n"), 103: edited(texts[1], 0, 2)}
     rows += [(doc_id, text, None, "web", 7) for doc_id, text in unwanted.items()] + [rows[5]]
     docs, left = documents(spark, rows, SCHEMA), {}
