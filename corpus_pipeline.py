@@ -4,15 +4,18 @@ Each stage takes the documents that the one before kept, and all but the last re
 extra ones included. Null and repeated ids are allowed, and an empty table stays empty.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse import build_session
 from tallyhouse.llm import queries
 from tallyhouse.llm.exact_dedup import drop_exact_duplicates
 from tallyhouse.llm.jaccard_join import drop_near_duplicates
 from tallyhouse.llm.language_id import fit_language_model, held_out, keep_identified
 from tallyhouse.llm.mixing import sample_to_targets, with_topic, word_count
-from tallyhouse.llm.packing import pack_pieces, token_pieces
+from tallyhouse.llm.packing import assemble_sequences, pack_pieces, token_pieces
 from tallyhouse.llm.rows import spare_name, staged
 
 # Low enough for a text in two languages to stay.
@@ -67,3 +70,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = staged(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--inputs", required=True, help="folder with documents.parquet")
+    parser.add_argument("--output", required=True, help="a folder that does not exist yet; gets a row per sequence")
+    options = parser.parse_args()
+    assemble_sequences(run(build_session("corpus pipeline"), options.inputs)).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
