@@ -130,7 +130,7 @@ def table_name(folder: str) -> str:
     return "" if folder == "%" else unquote(folder)
 
 
-def scratch_folder(spark: SparkSession, purpose: str) -> Folder:
+def scratch_folder(spark: SparkSession, purpose: str) -> OwnFolder:
     """A new folder in the shared space named by ``spark.checkpoint.dir``, kept until the application ends."""
     context = spark.sparkContext
     shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
@@ -142,12 +142,31 @@ def scratch_folder(spark: SparkSession, purpose: str) -> Folder:
     return OwnFolder(Folder(spark, shared), purpose).keep_until_exit()
 
 
+def _written(rows: DataFrame, folder: Folder) -> DataFrame:
+    path = (folder / "rows").path
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Write rows to shared scratch space and read them back.
 
     This cuts the lineage in a way that survives the loss of executors, makes repeated scans cheap, and
     gives the optimizer the true size of the rows.
     """
-    path = (scratch_folder(rows.sparkSession, "stage") / "rows").path
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return _written(rows, scratch_folder(rows.sparkSession, "stage"))
+
+
+class LatestPass:
+    """Like :func:`materialize` for an iteration, which needs only the rows of its last pass."""
+
+    def __init__(self):
+        self._folder: OwnFolder | None = None
+
+    def replace(self, rows: DataFrame) -> DataFrame:
+        """Write the rows, and then remove those that were written before."""
+        outdated, self._folder = self._folder, scratch_folder(rows.sparkSession, "pass")
+        written = _written(rows, self._folder)
+        if outdated:
+            outdated.remove()
+        return written

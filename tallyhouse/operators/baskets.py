@@ -21,7 +21,7 @@ def basket_pairs(contents: DataFrame) -> DataFrame:
     )
     meetings = lists.withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     tiles = meetings.withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})
-    ends = (F.max(F.when(F.col("block") == F.col(end), F.col("items"))).alias(f"{end}_items") for end in ("low", "high"))
+    ends = (F.expr(f"max(items) filter (where block = {end}) as {end}_items") for end in ("low", "high"))
     met = spread(tiles, "basket", "low", "high").groupBy("basket", "low", "high").agg(*ends)
     pairs = met.withColumn("one", F.explode("low_items")).withColumn("two", F.explode("high_items"))
     return pairs.where("low < high or one < two").selectExpr("least(one, two) as item", "greatest(one, two) as other")

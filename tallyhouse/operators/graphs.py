@@ -5,7 +5,7 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.folders import materialize
+from tallyhouse.folders import LatestPass, materialize
 from tallyhouse.functions.values import or_zero
 from tallyhouse.operators.joins import union_all
 
@@ -20,10 +20,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
     The first passes go by id, which finishes stars and other shallow graphs at once. Later ones go by a new hash
     each (randomised contraction; Bögeholz et al., 2020), so even a chain takes a logarithmic number of passes.
     """
-    merges = []
+    merges, remaining = [], LatestPass()
     for seed in count():
-        edges = edges.where(F.col("a") != F.col("b"))
-        edges = materialize(edges.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
+        edges = edges.where("a != b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+        edges = remaining.replace(edges.distinct())
         if edges.isEmpty():
             break
         hashes = {end: F.lit(0) if seed < _PASSES_BY_ID else F.xxhash64(F.lit(seed), end) for end in "ab"}
@@ -75,8 +75,9 @@ def page_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, toleran
     """
     links = materialize(_links(nodes, edges, damping))
     masses, jump = nodes.select("node", F.lit(1.0).alias("mass")), 1.0 - damping
+    walked = LatestPass()
     while True:
-        masses = materialize(_walk(masses, links, jump))
+        masses = walked.replace(_walk(masses, links, jump))
         progress = masses.agg(
             F.sum("mass").alias("total"),
             F.max(F.abs(F.col("mass") - F.col("last_mass"))).alias("change"),

@@ -38,7 +38,7 @@ def _with_all_starts(runs: DataFrame) -> DataFrame:
 
 
 def _substrings(runs: DataFrame, lengths: Iterable[int]) -> DataFrame:
-    """Add one row for each ``word`` of one of the lengths that begins at one of the zero-based ``starts`` of ``run``."""
+    """One row for each ``word`` of one of the lengths that begins at one of the run's zero-based ``starts``."""
     starts = runs.withColumn("characters", F.split("run", "")).withColumn("start", F.explode("starts"))
     spans = starts.withColumn("length", F.explode(F.lit(list(lengths)).cast("array<int>")))
     fitting = spans.where(F.col("start") + F.col("length") <= F.size("characters"))
@@ -110,8 +110,8 @@ def _varieties(runs: DataFrame, lengths: range) -> DataFrame:
         .groupBy("word", "side", "neighbour")
         .agg(F.when(F.col("neighbour").isNull(), F.sum("uses")).otherwise(1).alias("variety"))
     )
-    sides = {"left": F.col("side") == 0, "right": F.col("side") == 1}
-    return contexts.groupBy("word").agg(*(F.sum(F.when(on, F.col("variety"))).alias(name) for name, on in sides.items()))
+    left, right = (F.sum(F.when(F.col("side") == side, F.col("variety"))) for side in (0, 1))
+    return contexts.groupBy("word").agg(left.alias("left"), right.alias("right"))
 
 
 def _starting_with(runs: DataFrame, stems: DataFrame, length: int) -> DataFrame:

@@ -31,7 +31,12 @@ class Dashboard:
     QUESTIONS = ("gmv", "gmv_by_spu", "gmv_by_trademark", "traffic_by_hour", "orders_by_province", "keyword_cloud")
 
     def __init__(
-        self, spark: SparkSession, root: str, day: int | None = None, all_days: bool = False, sales_from: str | None = None
+        self,
+        spark: SparkSession,
+        root: str,
+        day: int | None = None,
+        all_days: bool = False,
+        sales_from: str | None = None,
     ):
         self.spark = spark
         self.root = root

@@ -36,7 +36,8 @@ _PRODUCTS_PER_TASTE = 8
 def product_tastes(interests: DataFrame, tastes: int = TASTES) -> DataFrame:
     """The ``viewers`` and the ``taste`` of each ``sku_id``, from distinct pairs of user and product."""
     viewers = interests.groupBy("sku_id").agg(F.count("*").alias("viewers"))
-    if interests.isEmpty():
+    groups = min(tastes, viewers.count() // _PRODUCTS_PER_TASTE)
+    if groups < 2:
         return viewers.withColumn("taste", F.lit(0))
     # Factorisation needs 32-bit ids. Two products with one hash merely share a taste.
     viewed = interests.selectExpr("hash(user_id) as user", "hash(sku_id) as item", "1 as rating")
@@ -44,8 +45,10 @@ def product_tastes(interests: DataFrame, tastes: int = TASTES) -> DataFrame:
     factorisation.setNumBlocks(interests.sparkSession.sparkContext.defaultParallelism)
     factors = factorisation.fit(viewed).itemFactors.select("id", array_to_vector(F.col("features")).alias("factors"))
     directions = Normalizer(inputCol="factors", outputCol="features").transform(factors)
-    groups = max(min(tastes, factors.count() // _PRODUCTS_PER_TASTE), 2)
-    grouped = KMeans(k=groups, maxIter=5, seed=0, predictionCol="taste").fit(directions).transform(directions)
+    if directions.select("features").distinct().count() <= groups:
+        grouped = directions.withColumn("taste", F.hash("features"))
+    else:
+        grouped = KMeans(k=groups, maxIter=5, seed=0, predictionCol="taste").fit(directions).transform(directions)
     return viewers.join(grouped, F.hash("sku_id") == F.col("id")).select(*viewers.columns, "taste")
 
 

@@ -94,7 +94,8 @@ def _pair_all_versions(payout: DataFrame, claim: DataFrame, closing: DataFrame)
         return spread(rows, "order_id", "salt")
 
     payout = salted("payout", F.pmod(F.xxhash64("payout.msg_id"), "salts"))
-    claim, closing = (salted(name, F.explode(F.sequence(F.lit(0), F.col("salts") - 1))) for name in ("claim", "closing"))
+    every_salt = F.explode(F.sequence(F.lit(0), F.col("salts") - 1))
+    claim, closing = salted("claim", every_salt), salted("closing", every_salt)
     claimed = payout.join(claim, ["order_id", "salt"]).where("payout.sku_id = claim.sku_id")
     return claimed.join(closing, ["order_id", "salt"]).drop("order_id", "salt")
 
@@ -157,8 +158,8 @@ class SettledRefunds(JoinJob):
         payout = thinned(payout, ["payout.id"], ["payout.msg_id"])
         claim = thinned(claim, ["claim.order_id", "claim.sku_id"], ["claim.msg_id"])
         closing = thinned(closing, ["closing.order_id"], ["closing.msg_id"])
-        claimed = payout.join(claim, F.expr("payout.order_id = claim.order_id and payout.sku_id = claim.sku_id"), "left")
-        return claimed.join(closing, F.expr("payout.order_id = closing.order_id"), "left")
+        same_item = F.expr("payout.order_id = claim.order_id and payout.sku_id = claim.sku_id")
+        return payout.join(claim, same_item, "left").join(closing, F.expr("payout.order_id = closing.order_id"), "left")
 
     def finish(self, pairs: DataFrame, batch_id: int) -> DataFrame:
         facts = name_code(

@@ -95,7 +95,8 @@ class _OrderLineSummary(WindowJob):
     def moves(self, events: DataFrame, batch_id: int) -> DataFrame:
         """Lines that enter a window with ``sign`` 1, and with -1 and negated amounts those that leave one."""
         versions = with_previous(self.state(COUNTED_FACTS), events, batch_id)
-        return retract_and_add(versions, AMOUNTS, ["counts", "window_start", *_LINE_LINKS], LINE_VERSION).where("counts")
+        attributes = ["counts", "window_start", *_LINE_LINKS]
+        return retract_and_add(versions, AMOUNTS, attributes, LINE_VERSION).where("counts")
 
 
 class OrderLineWindows(_OrderLineSummary):

@@ -124,7 +124,7 @@ def test_recommendations_hit_more_often_than_the_most_popular_products(spark, la
 
 
 def test_every_product_that_a_user_viewed_shapes_their_suggestions(spark):
-    fans = [(f"{kind} fan {number}", f"{kind} {item}") for kind in ("tea", "ski") for number in range(30) for item in "ab"]
+    fans = [(f"{kind} fan {fan}", f"{kind} {item}") for kind in ("tea", "ski") for fan in range(30) for item in "ab"]
     alike = [(user, f"common {item}") for user in ("one", "two") for item in range(20)] * 2
     views = spark.createDataFrame([*fans, *alike, ("one", "tea a"), ("two", "ski a")], ["user_id", "sku_id"])
     best = recommend(views, places=1).where("user_id in ('one', 'two')").select("user_id", "sku_id")
