@@ -6,7 +6,9 @@ slot. The packing is thus that of the whole corpus, however it is partitioned.
 """
 
 from collections import Counter
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -51,42 +53,68 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, end_id: int, capacity: in
     return id_and_text(docs).mapInArrow(cut, "doc_id long, piece int, start long, length long, ids binary")
 
 
-def fullest_combination(available: Mapping[int, int], room: int) -> Counter:
-    """The available lengths with the largest sum up to ``room``, as counts.
-
-    Bit s of ``reachable`` says that some lengths add up to s. Long ones are offered first and the search ends at
-    a perfect fit, which saves the short ones for the bins that need them.
-    """
-    reachable, within_room, offers = 1, (2 << room) - 1, []
-    for length in sorted(available, reverse=True):
+def _subset_sums(available: Mapping[int, int], room: int, lengths: Iterable[int]) -> Iterator[tuple[int, int]]:
+    """Offer pieces one by one. With each length comes a bitset of all sums up to ``room`` that are then possible."""
+    sums, within_room = 1, (2 << room) - 1
+    yield 0, sums
+    for length in lengths:
         for _ in range(min(available[length], room // length)):
-            offers.append((length, reachable))
-            reachable |= (reachable << length) & within_room
-        if reachable >> room:
-            break
-    chosen, rest = Counter(), reachable.bit_length() - 1
-    for length, reachable_before in reversed(offers):
-        if not reachable_before >> rest & 1:
+            sums |= (sums << length) & within_room
+            yield length, sums
+
+
+def _traced_back(offers: list[tuple[int, int]], prefer_late_offers: bool) -> Counter:
+    chosen, rest = Counter(), offers[-1][1].bit_length() - 1
+    for (length, _), (_, sums_before) in pairwise(reversed(offers)):
+        possible, needed = length <= rest and sums_before >> (rest - length) & 1, not sums_before >> rest & 1
+        if needed or (possible and prefer_late_offers):
             chosen[length] += 1
             rest -= length
     return chosen
 
 
-def minimum_slack_patterns(histogram: Mapping[int, int], capacity: int) -> Iterator[tuple[Counter, int]]:
-    """Combinations of lengths, each with the number of bins to fill that way, that use up the histogram.
+def fullest_sparing_short(available: Mapping[int, int], room: int, slack: int = 0) -> Counter:
+    """The fullest combination, or one within ``slack`` of ``room``, whose shortest piece is as long as can be."""
+    offers = []
+    for length, sums in _subset_sums(available, room, sorted(available, reverse=True)):
+        offers.append((length, sums))
+        if sums.bit_length() > room - slack:
+            break
+    return _traced_back(offers, prefer_late_offers=False)
+
 
-    A bin takes the longest piece left and the fullest combination beside it. That stays the best choice for as
-    long as its lengths last, so it is removed that many times at once.
+def fullest_using_long(available: Mapping[int, int], room: int) -> Counter:
+    """The fullest combination whose longest pieces are as long as can be."""
+    return _traced_back(list(_subset_sums(available, room, sorted(available))), prefer_late_offers=True)
+
+
+def _patterns(histogram: Mapping[int, int], capacity: int, fullest: Callable) -> Iterator[tuple[Counter, int]]:
+    """A bin takes the longest piece left and the fullest combination beside it.
+
+    That stays the best choice for as long as its lengths last, so it is removed that many times at once.
     """
     available = Counter(histogram)
     while available:
-        longest = Counter([max(available)])
-        pattern = longest + fullest_combination(available - longest, capacity - max(available))
+        longest = max(available)
+        available[longest] -= 1
+        pattern = fullest(available, capacity - longest) + Counter([longest])
+        available[longest] += 1
         bins = min(available[length] // count for length, count in pattern.items())
         available -= Counter({length: count * bins for length, count in pattern.items()})
         yield pattern, bins
 
 
+def minimum_slack_patterns(histogram: Mapping[int, int], capacity: int) -> list[tuple[Counter, int]]:
+    """Combinations of lengths, each with the number of bins to fill that way, that use up the histogram.
+
+    Which of equally full combinations is taken decides what is left for the last bins, and so does accepting a
+    little slack (Fleszar and Hindi, 2002). No rule is always best, so the best plan of four is returned.
+    """
+    rules = [partial(fullest_sparing_short, slack=slack) for slack in (0, capacity // 512, capacity // 128)]
+    plans = (list(_patterns(histogram, capacity, rule)) for rule in (fullest_using_long, *rules))
+    return min(plans, key=lambda plan: sum(bins for _, bins in plan))
+
+
 def _slots(histogram: Mapping[int, int], capacity: int) -> Iterator[tuple[int, ...]]:
     """Rows of ``_SLOT_SCHEMA``: which ranks of a length go to which sequences, and where in them."""
     placed, sequence = Counter(), 0

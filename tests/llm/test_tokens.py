@@ -12,7 +12,8 @@ from tokenizers import Tokenizer
 from tallyhouse.llm import simple8b
 from tallyhouse.llm.packing import (
     assemble_sequences,
-    fullest_combination,
+    fullest_sparing_short,
+    fullest_using_long,
     minimum_slack_patterns,
     pack_pieces,
     token_pieces,
@@ -89,12 +90,13 @@ def test_stray_files_are_ignored_and_damage_is_noticed(spark, tmp_path):
         read_token_files(spark, str(tmp_path)).collect()
 
 
-def test_the_fullest_combination_is_the_best_of_all_subsets():
+@pytest.mark.parametrize("fullest", [fullest_sparing_short, fullest_using_long])
+def test_the_fullest_combination_is_the_best_of_all_subsets(fullest):
     chance = random.Random(0)
     for _ in range(200):
         lengths, room = chance.choices(range(1, 30), k=8), chance.randrange(60)
         sums = (sum(some) for count in range(9) for some in combinations(lengths, count))
-        chosen = fullest_combination(Counter(lengths), room)
+        chosen = fullest(Counter(lengths), room)
         assert chosen <= Counter(lengths) and sum(chosen.elements()) == max(total for total in sums if total <= room)
 
 
