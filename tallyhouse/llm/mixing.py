@@ -126,20 +126,21 @@ def _calibrated(
 
 
 def mix_to_targets(
-    docs: DataFrame, targets: Mapping[str, Target], tokens: Column, token_share: float, seed: int = 0
+    docs: DataFrame, targets: Mapping[str, Target], tokens: Column, token_share: float, lots: Column | None = None
 ) -> DataFrame:
     """Decide which documents to draw so that their ``tokens`` follow the targets of several columns at once.
 
     ``targets`` gives, for each column, relative weights by value (values not named get none) or a :class:`Tempered`.
     About ``token_share`` of all tokens is drawn, no document twice. A value with too few tokens is taken whole.
     All rows are returned, with their calibrated ``probability`` and whether they are ``sampled``; columns of these
-    two names are replaced, and all others kept.
+    two names are replaced, and all others kept. ``lots`` are their uniform numbers, by default ``draw(0)``.
 
     Null is a value like any other, and a null or negative token count is 0. Values without any tokens are not
     drawn. Rows equal in id and text share their draw. An empty table gives no rows.
     """
     calibrated, chance = _calibrated(docs, targets, tokens, token_share)
-    return calibrated.withColumns({"probability": chance, "sampled": draw(seed) < chance}).drop(chance)
+    sampled = (draw(0) if lots is None else lots) < chance
+    return calibrated.withColumns({"probability": chance, "sampled": sampled}).drop(chance)
 
 
 def sample_to_targets(

@@ -15,7 +15,7 @@ from tallyhouse.llm.mixing import Tempered, mix_to_targets, with_topic, word_cou
 from tallyhouse.llm.packing import pack_pieces, token_pieces
 from tallyhouse.llm.pivot_search import PivotTable, quantized
 from tallyhouse.llm.previous_factors import remove_repeated_bytes
-from tallyhouse.llm.rows import id_and_text, row_key
+from tallyhouse.llm.rows import draw, id_and_text, row_key, staged
 from tallyhouse.llm.token_files import read_token_files, write_token_files
 
 END_ID = 2
@@ -66,10 +66,11 @@ def packed_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
 def source_mixture(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's calibrated probability in a mixture of sources, languages and topics, and its draw."""
     docs = with_topic(read_table(spark, sf_dir, "documents"))
-    docs = docs.withColumn("n_tokens", F.coalesce(word_count(F.col("text")), F.lit(0)).cast("long"))
     targets = {"source": SOURCE_TARGET, "lang": LANGUAGE_TARGET, "topic": TOPIC_TARGET}
-    mixed = mix_to_targets(docs, targets, F.col("n_tokens"), MIXED_TOKEN_SHARE)
-    return mixed.select("doc_id", *targets, "n_tokens", "probability", "sampled")
+    tokens = F.coalesce(word_count(F.col("text")), F.lit(0)).cast("long").alias("n_tokens")
+    # The result has no text, so the texts are scanned just once.
+    outlines = staged(docs.select("doc_id", *targets, tokens, draw(0).alias("lot")))
+    return mix_to_targets(outlines, targets, F.col("n_tokens"), MIXED_TOKEN_SHARE, F.col("lot")).drop("lot")
 
 
 def token_file_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
