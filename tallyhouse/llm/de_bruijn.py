@@ -123,12 +123,14 @@ def _read_spans(block: Block, unitigs: pa.Table, width: int) -> pa.Table:
     words = Words(block.rows["text"])
     matches = find(_fingerprints(words, width), unitigs["fingerprint"].to_numpy())
     starts = np.flatnonzero(matches >= 0)
-    lengths = unitigs["length"].to_numpy()[matches[starts]]
+    lengths, rows = unitigs["length"].to_numpy()[matches[starts]], run_of(words.offsets, starts)
+    # The end of one document and the start of the next can happen to spell a passage.
+    inside = starts + lengths <= words.offsets[rows + 1]
+    starts, lengths, ids = starts[inside], lengths[inside], block.ids[rows[inside]]
     digests = []
     for some in portions(lengths, _WORDS_AT_ONCE):
         passages = words.joined(ranges(starts[some], lengths[some]), offsets_of(lengths[some]))
         digests += [hashlib.sha256(passage).digest() for passage in passages.cast(pa.binary()).to_pylist()]
-    ids = block.ids[run_of(words.offsets, starts)]
     spans = pa.table({"digest": pa.array(digests, pa.binary()), "length": lengths, "id": ids, "start": starts})
     grouped = spans.group_by(["digest", "length"], use_threads=False).aggregate([("id", "min"), ("start", "list")])
     named = grouped.rename_columns({"id_min": "first_id", "start_list": "positions"})

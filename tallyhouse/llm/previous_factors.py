@@ -225,7 +225,7 @@ def remove_repeated_bytes(docs: DataFrame, width: int = 100, group_size: int = 2
     (maximal half-open byte ranges) and ``kept`` (the other bytes; a cut may fall inside a character).
 
     A minimizer with more than ``group_size`` segments is sorted in shares, whose survivors meet in a further
-    round. This bounds the work of a task and has no effect on the result.
+    pass. This bounds the work of a task and has no effect on the result.
 
     A null text is empty. A null id counts as the largest. Rows that share an id are separate documents in a
     repeatable order, so of repeated rows one stays. Other columns are ignored, and an empty table gives no rows.
@@ -233,10 +233,10 @@ def remove_repeated_bytes(docs: DataFrame, width: int = 100, group_size: int = 2
     if width < 1 or group_size < 2:
         raise ValueError("width must be positive and group_size at least 2")
     blocks = Blocks(docs)
-    rounds = [staged(_first_findings(blocks, width, group_size))]
-    while waiting := (segments := rounds[-1].where("shares is not null")).count():
+    passes = [staged(_first_findings(blocks, width, group_size))]
+    while waiting := (segments := passes[-1].where("shares is not null")).count():
         parts = max(waiting // _SEGMENTS_PER_PART, shuffle_partitions(docs.sparkSession))
         dealt = segments.withColumn("part", F.pmod("group", F.lit(parts)))
-        rounds.append(staged(per_part(dealt, lambda _, rows: _sort_groups(rows, width, group_size), _FINDING_SCHEMA)))
-    copies = union_all(rounds).where("shares is null").selectExpr("place >> 32 as part", "place", "length")
+        passes.append(staged(per_part(dealt, lambda _, rows: _sort_groups(rows, width, group_size), _FINDING_SCHEMA)))
+    copies = union_all(passes).where("shares is null").selectExpr("place >> 32 as part", "place", "length")
     return blocks.map_with(copies, _cut_out, _RESULT_SCHEMA)

@@ -13,6 +13,7 @@ from tallyhouse.llm.exact_dedup import drop_exact_duplicates, exact_duplicate_gr
 from tallyhouse.llm.jaccard_join import drop_near_duplicates, near_duplicate_groups
 from tallyhouse.llm.part_enum import PartEnum, ShingleSets
 from tallyhouse.llm.previous_factors import longest_previous_factors, remove_repeated_bytes
+from tallyhouse.session import configured
 from tests.llm.support import ODD_ROWS, bag, documents, edited, id_order, prose
 
 
@@ -69,6 +70,14 @@ def test_repeated_passages_match_brute_force(spark, width):
     assert Counter((*row[:3], tuple(map(tuple, row.removed)), row.text) for row in found) == expected
 
 
+@pytest.mark.parametrize("remove", [remove_repeated_passages, remove_repeated_bytes])
+def test_matches_never_cross_from_one_document_into_the_next(spark, remove):
+    words = random.Random(0).choices("abcdefgh", k=60)
+    rows = list(enumerate(" ".join(part) for part in (words[:30], words[30:], words, words, words[:30], words[30:55])))
+    with configured(spark, {"spark.sql.shuffle.partitions": "1"}):
+        assert bag(remove(documents(spark, rows)).where("n_removed > 0"), "doc_id") == {(3,): 1}
+
+
 def test_paths_are_compacted_up_to_where_walks_branch_or_join(spark):
     walks = {0: 2, 1: 2, 2: 3, 3: 3, 4: 3, 9: 2}
     edges = [(source, 10 + source, count, source in (3, 4, 9)) for source, count in walks.items()]
