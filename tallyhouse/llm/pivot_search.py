@@ -18,8 +18,8 @@ from tallyhouse.llm.arrays import binary_runs, ranges
 from tallyhouse.llm.blocks import per_part, per_part_with
 from tallyhouse.llm.rows import staged
 
-# Caps are floating-point numbers; this relative margin keeps rounding from eliminating a true neighbour.
-_ROUNDING_MARGIN = 1e-9
+# Caps are single-precision numbers; this relative margin keeps rounding from eliminating a true neighbour.
+_ROUNDING_MARGIN = 1e-5
 _FIRST_STRIDE = 64
 
 _TABLE_SCHEMA = "block long, vec_id long, vector array<long>, pivot_number long, pivot_distances binary"
@@ -48,7 +48,7 @@ def _matrices(*columns: pa.ChunkedArray) -> list[np.ndarray]:
     return matrices
 
 
-def _distances(points: np.ndarray, point: np.ndarray) -> np.ndarray:
+def _distances(points: np.ndarray, point: np.ndarray | int) -> np.ndarray:
     differences = (points - point).astype(np.float64)
     return np.sqrt(np.einsum("ij,ij->i", differences, differences))
 
@@ -63,48 +63,59 @@ def _tabulate(block: int, rows: pa.Table, pivots: int) -> pa.Table:
         pivot_numbers[pivot] = len(columns)
         columns.append(_distances(points, points[pivot]))
         nearest = np.minimum(nearest, columns[-1])
+    table = np.stack(columns, axis=1, dtype=np.float32)
     return pa.table(
         {
             "block": np.full(len(points), block),
             "vec_id": rows["vec_id"],
             "vector": rows["vector"],
             "pivot_number": pivot_numbers,
-            "pivot_distances": binary_runs(np.stack(columns, 1).ravel(), np.arange(len(points) + 1) * len(columns)),
+            "pivot_distances": binary_runs(table.ravel(), np.arange(len(points) + 1) * len(columns)),
         }
     )
 
 
+def _exact_type(largest_square: float) -> type:
+    """The fastest number type that holds every partial sum of an inner product of such vectors exactly."""
+    return np.float32 if largest_square < 2**23 else np.float64 if largest_square < 2**52 else np.int64
+
+
 def _best(query: np.ndarray, points: np.ndarray, caps: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, int]:
     """The k best rows, their scores, and how many rows had to be scored. Rows with a cap of -inf are barred."""
     order = np.argsort(-caps)[: np.count_nonzero(caps > -np.inf)]
-    best, scores, done, stride = order[:0], np.zeros(0, np.int64), 0, _FIRST_STRIDE
+    best, scores, done, stride = order[:0], np.zeros(0, points.dtype), 0, _FIRST_STRIDE
     while done < len(order) and (len(best) < k or caps[order[done]] >= scores[-1]):
         rows = order[done : done + stride]
-        done, stride, found = done + len(rows), 2 * stride, np.einsum("ij,j->i", points.take(rows, 0), query)
+        done, stride, found = done + len(rows), 3 * stride, points.take(rows, 0) @ query
         if len(best) == k:
-            rows, found = rows[found >= scores[-1]], found[found >= scores[-1]]
+            contenders = np.flatnonzero(found >= scores[-1])
+            rows, found = rows[contenders], found[contenders]
         best, scores = np.concatenate([best, rows]), np.concatenate([scores, found])
         ranking = np.lexsort((best, -scores))[:k]
         best, scores = best[ranking], scores[ranking]
-    return best, scores, done
+    return best, scores.astype(np.int64), done
 
 
 def _search_block(rows: pa.Table, asked: pa.Table, k: int) -> pa.Table:
-    hits = [np.zeros((5, 0), np.int64)]
+    hits = []
     if len(rows):
         rows = rows.sort_by("vec_id")
         ids, (points, queries) = rows["vec_id"].to_numpy(), _matrices(rows["vector"], asked["vector"])
-        table = np.frombuffer(b"".join(rows["pivot_distances"].to_numpy())).reshape(len(rows), -1).T.copy()
-        pivots = points[np.argsort(rows["pivot_number"].to_numpy())[-len(table) :]]
-        squares, gaps = np.square(points.astype(np.float64)).sum(axis=1), np.empty_like(table)
-        for query_id, query_hash, query in zip(asked["vec_id"].to_numpy(), asked["hash"].to_numpy(), queries):
-            np.subtract(table, _distances(pivots, query)[:, None], out=gaps)
-            least_distance, square = np.abs(gaps, out=gaps).max(axis=0), float(query @ query)
-            caps = (square + squares - least_distance**2) / 2 + _ROUNDING_MARGIN * (square + squares.max())
+        table = np.frombuffer(b"".join(rows["pivot_distances"].to_numpy()), np.float32).reshape(len(rows), -1).T.copy()
+        pivots, gaps = points[np.argsort(rows["pivot_number"].to_numpy())[-len(table) :]], np.empty_like(table)
+        squares, query_squares = (np.square(_distances(vectors, 0)) for vectors in (points, queries))
+        number_type = _exact_type(query_squares.max(initial=squares.max()))
+        points, halves = points.astype(number_type), (squares / 2 + _ROUNDING_MARGIN * squares.max()).astype(np.float32)
+        names = zip(asked["vec_id"].to_pylist(), asked["hash"].to_pylist())
+        for (query_id, query_hash), query, square in zip(names, queries, query_squares.tolist()):
+            np.subtract(table, _distances(pivots, query).astype(np.float32)[:, None], out=gaps)
+            least_distance = np.abs(gaps, out=gaps).max(axis=0)
+            caps = halves - least_distance**2 / 2 + (0.5 + _ROUNDING_MARGIN) * square
             caps[ids == query_id] = -np.inf
-            best, scores, scored = _best(query, points, caps, k)
-            hits.append(np.stack(np.broadcast_arrays(query_id, query_hash, ids[best], scores, scored)))
-    return pa.table(list(np.concatenate(hits, axis=1)), ["query_id", "query_hash", "vec_id", "score", "scored"])
+            best, scores, scored = _best(query.astype(number_type), points, caps, k)
+            hits += [(query_id, query_hash, *hit, scored) for hit in zip(ids[best].tolist(), scores.tolist())]
+    columns = np.array(hits, np.int64).reshape(-1, 5).T
+    return pa.table(list(columns), ["query_id", "query_hash", "vec_id", "score", "scored"])
 
 
 def _dealt(rows: DataFrame, rows_per_part: int) -> tuple[DataFrame, int]:
