@@ -1,5 +1,6 @@
 """Keeping the dimension tables up to date from database changes."""
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -11,7 +12,7 @@ from tallyhouse.session import cached, no_rows, side_by_side
 from tallyhouse.sinks.dimension_store import Dimension, Shape
 from tallyhouse.sources.inputs import STORED_DIMENSIONS
 from tallyhouse.streaming.job import Job
-from tallyhouse.warehouse import DIMENSION_JOB
+from tallyhouse.warehouse import DIMENSION_JOB, Warehouse
 
 _CELL_SCHEMA = "sink_table string, pk string, column_name string, column_value string"
 
@@ -25,17 +26,23 @@ class DimensionSync(Job):
 
     name = DIMENSION_JOB
 
+    def __init__(self, warehouse: Warehouse):
+        super().__init__(warehouse)
+        self._rules_at_start: list[pa.Table] = []
+
     def start(self, until_caught_up: bool = False) -> StreamingQuery:
-        self._align_tables(dimension_rules(self.inputs.rule_history()))
+        rules = self._current_rules()
+        self._align_tables(rules)
+        # A backlog's first batch follows at once, and need not fold the history again.
+        self._rules_at_start = [] if self.settings.live else [rules]
         return super().start(until_caught_up)
 
     def source(self) -> DataFrame:
         return self.streams.checked_changes()
 
     def process(self, rows: DataFrame, batch_id: int) -> None:
-        # One row per table, read once, so that an edit during the batch cannot set tables and routing apart.
-        rules = self.spark.createDataFrame(dimension_rules(self.inputs.rule_history()).toArrow())
-        dimensions = self._align_tables(rules)
+        current = self._rules_at_start.pop() if self._rules_at_start else self._current_rules()
+        dimensions, rules = self._align_tables(current), self.spark.createDataFrame(current)
         with self.accepted(worth_routing(rows, rules), batch_id) as changes:
             records = route(changes, rules).select("sink_table", "pk", "msg_id", "data").dropna(subset="pk")
             with cached(latest(records, ["sink_table", "pk"], ["msg_id"])) as newest:
@@ -53,13 +60,17 @@ class DimensionSync(Job):
     def outputs(self) -> dict[str, DataFrame]:
         return {dimension.name: dimension.read() for dimension in self.warehouse.dimension_store().dimensions()}
 
+    def _current_rules(self) -> pa.Table:
+        """One row per table, read once, so that an edit during a batch cannot set tables and routing apart."""
+        return dimension_rules(self.inputs.rule_history()).toArrow()
+
     def _upsert(self, dimensions: dict[str, Dimension], records: DataFrame, batch_id: int) -> None:
         def upsert(table: Row) -> None:
             dimensions[table.sink_table].upsert(records.where(F.col("sink_table") == table.sink_table), batch_id)
 
         side_by_side(self.spark, upsert, records.select("sink_table").distinct().collect())
 
-    def _align_tables(self, rules: DataFrame) -> dict[str, Dimension]:
+    def _align_tables(self, rules: pa.Table) -> dict[str, Dimension]:
         """Create, reshape and drop tables until the store matches the rules, of which there is one per table."""
         store = self.warehouse.dimension_store()
         present = {dimension.name: dimension for dimension in store.dimensions()}
@@ -70,7 +81,8 @@ class DimensionSync(Job):
                 return present[name]
             return store.define(name, shape, self.inputs.stored(name) if name in STORED_DIMENSIONS else None)
 
-        aligned = {dimension.name: dimension for dimension in side_by_side(self.spark, align, rules.collect())}
+        wanted = [Row(**rule) for rule in rules.to_pylist()]
+        aligned = {dimension.name: dimension for dimension in side_by_side(self.spark, align, wanted)}
         for name in present.keys() - aligned.keys():
             store.drop(name)
         return aligned

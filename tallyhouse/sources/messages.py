@@ -25,8 +25,8 @@ _STRICT_JSON = {
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "complaint",
 }
-# How the parser spells an object, a list or a boolean that it finds in place of a text.
-_OTHER_KIND = r"(?m)^(?:[{\[]|true$|false$)"
+# How the parser begins to spell an object, a list or a boolean that it finds in place of a text.
+_OTHER_KINDS = ("{", "[", "true", "false")
 
 
 def read_messages(spark: SparkSession, path: str, streaming: bool = False, batch_bytes: int | None = None) -> DataFrame:
@@ -72,7 +72,7 @@ def _only_real_texts(value: str, kind: DataType, variant: str) -> str:
     """SQL for ``value`` with null for each text that is an object, list or boolean in the same place of ``variant``."""
     members = f"try_cast({variant} as map<string,variant>)"
     if isinstance(kind, StringType):
-        return f"if(to_json({variant}) rlike r'{_OTHER_KIND}', null, {value})"
+        return f"if(schema_of_variant({variant}) rlike '^(OBJECT|ARRAY|BOOLEAN)', null, {value})"
     if isinstance(kind, MapType):
         checked = _only_real_texts("text", kind.valueType, f"{members}[key]")
         return f"transform_values({value}, (key, text) -> {checked})"
@@ -87,7 +87,9 @@ def _only_real_texts(value: str, kind: DataType, variant: str) -> str:
 def _checked_body(fields: str) -> str:
     """SQL for ``body`` without texts of the wrong kind. Only a body that looks like having one is parsed again."""
     kind = StructType.fromDDL(fields)
-    suspicious = f"concat_ws(chr(10), {', '.join(_texts_in('body', kind) or ['null'])}) rlike r'{_OTHER_KIND}'"
+    texts = f"concat_ws(chr(1), '', {', '.join(_texts_in('body', kind) or ['null'])})"
+    spellings = " or ".join(f"contains(texts, chr(1) || '{start}')" for start in _OTHER_KINDS)
+    suspicious = f"exists(array({texts}), texts -> {spellings})"
     checked = f"transform(array(try_parse_json(msg_value)), json -> {_only_real_texts('body', kind, 'json')})[0]"
     return f"transform(array(body), body -> if({suspicious}, {checked}, body))[0]"
 
