@@ -71,8 +71,14 @@ def spare_name(rows: DataFrame, name: str) -> str:
 def keep_rows(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
     """The documents, with all their columns, whose ``row_key`` is ``kept`` in ``verdicts``; one row for each key."""
     key, place = spare_name(docs, "row_key"), spare_name(docs, "place")
-    keys = verdicts.where("kept").select(F.col("row_key").alias(key))
-    details = F.to_json(F.struct(*(f"`{name}`" for name in docs.columns if name != "text")))
-    chosen = docs.withColumn(key, row_key()).join(keys, key, "left_semi")
-    ranked = chosen.withColumn(place, F.row_number().over(Window.partitionBy(key).orderBy(details)))
-    return ranked.where(F.col(place) == 1).drop(key, place)
+    by_key = verdicts.groupBy(F.col("row_key").alias(key))
+    keys = staged(by_key.agg(F.bool_or("kept").alias("kept"), F.count("*").alias("rows")).where("kept"))
+    keyed = docs.withColumn(key, row_key())
+    chosen = keyed.join(keys.where("rows = 1"), key, "left_semi")
+    # Choosing among rows with one key takes another shuffle of their texts, which all others are spared.
+    if not (repeated := keys.where("rows > 1")).isEmpty():
+        details = F.to_json(F.struct(*(f"`{name}`" for name in docs.columns if name != "text")))
+        numbered = F.row_number().over(Window.partitionBy(key).orderBy(details))
+        firsts = keyed.join(repeated, key, "left_semi").withColumn(place, numbered).where(F.col(place) == 1)
+        chosen = chosen.unionByName(firsts.drop(place))
+    return chosen.drop(key)
