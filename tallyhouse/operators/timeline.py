@@ -68,7 +68,7 @@ def _sample_cuts(rows: DataFrame, position: Column, slice_rows: int | None) -> l
     if row_count <= slice_rows:
         return []
     step = min(_SAMPLES_PER_SLICE, slice_rows)
-    sample = sorted(row[0] for row in rows.select(position).sample(step / slice_rows, seed=0).collect())
+    sample = sorted(row[0] for row in rows.select(position).sample(fraction=step / slice_rows, seed=0).collect())
     return [cut for _, of_key in groupby(sample, key=lambda point: point[0]) for cut in list(of_key)[step::step]]
 
 

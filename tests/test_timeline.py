@@ -52,5 +52,11 @@ def test_copies_of_one_message_are_spread_over_tasks(spark):
     assert sum(sizes) == 399_999 and max(sizes) < 0.4 * sum(sizes)
 
 
+def test_hot_keys_are_cut_at_the_same_places_in_every_run(spark):
+    copies = spark.range(50_000)
+    first, second = (Timeline.of(copies, [], ["id"])._rows.groupBy("_slice").count() for _ in range(2))
+    assert_rows(first, second)
+
+
 def test_no_rows_give_no_rows(events):
     assert Timeline.of(events.limit(0), ["key"], ["number"]).look_back(last=nearest("value")).rows.isEmpty()
