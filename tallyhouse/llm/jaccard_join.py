@@ -1,12 +1,14 @@
-"""An exact Jaccard self-join on word shingles that returns groups of near duplicates.
+"""An exact Jaccard self-join on word shingles, which returns groups of near duplicates or the links themselves.
 
 Candidates come from PartEnum signatures. They are never listed as pairs: the first document with a signature
 *leads* it, and all documents with a signature of the same leader form a *circle*. Any two similar documents meet in
 a circle, and near copies, which share most signatures, are in only a few. Each circle is verified on the shingles
-and yields a spanning forest of its links.
+and yields its links, or for groups just a spanning forest of them.
 """
 
 import hashlib
+from collections.abc import Iterator
+from dataclasses import dataclass
 from itertools import pairwise
 
 import numpy as np
@@ -26,6 +28,8 @@ _MEMBER_WEIGHT = 256
 
 _SET_SCHEMA = """
     node long, doc_id long, text_hash long, n_shingles long, signatures array<long>, digest binary, text string"""
+_LINK_SCHEMA = "class_a long, class_b long, n_shared long, jaccard double"
+_BOTH_WAYS = (("class_a", "class_b"), ("class_b", "class_a"))
 
 
 def _signed_sets(docs: DataFrame, scheme: PartEnum) -> DataFrame:
@@ -64,12 +68,12 @@ def _signed_sets(docs: DataFrame, scheme: PartEnum) -> DataFrame:
     return blocks.map_with(repeated_keys(blocks, all_signatures), sign, _SET_SCHEMA)
 
 
-def _first_linked(sets: list[np.ndarray], scheme: PartEnum) -> np.ndarray:
-    """For each set, the first one that it reaches through similar sets. Overlaps come from an inverted index."""
+def _similar_before(sets: list[np.ndarray], scheme: PartEnum) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Each set's number, the similar sets before it and its overlaps with them, from an inverted index."""
     sizes = np.array([len(shingles) for shingles in sets])
-    shingles, offsets, roots = np.concatenate(sets), offsets_of(sizes), np.arange(len(sets))
+    shingles, offsets = np.concatenate(sets), offsets_of(sizes)
     order = np.argsort(shingles, kind="stable")
-    holders, postings = np.repeat(roots, sizes)[order], run_offsets(shingles[order])
+    holders, postings = np.repeat(np.arange(len(sets)), sizes)[order], run_offsets(shingles[order])
     first_holder, earlier_holders = np.empty_like(order), np.empty_like(order)
     first_holder[order] = np.repeat(postings[:-1], np.diff(postings))
     earlier_holders[order] = ranges(0, np.diff(postings))
@@ -77,22 +81,33 @@ def _first_linked(sets: list[np.ndarray], scheme: PartEnum) -> np.ndarray:
         own = slice(offsets[member], offsets[member + 1])
         overlaps = np.bincount(holders[ranges(first_holder[own], earlier_holders[own])], minlength=member)
         size_sums = sizes[:member] + sizes[member]
-        reached = roots[:member][size_sums - 2 * overlaps <= scheme.allowed_differences(size_sums)]
-        if len(reached):
-            renamed = np.arange(len(sets))
-            renamed[reached] = renamed[member] = reached.min()
-            roots = renamed[roots]
+        if len(partners := np.flatnonzero(size_sums - 2 * overlaps <= scheme.allowed_differences(size_sums))):
+            yield member, partners, overlaps[partners]
+
+
+def _first_linked(sets: list[np.ndarray], scheme: PartEnum) -> np.ndarray:
+    """For each set, the first one that it reaches through similar sets."""
+    roots = np.arange(len(sets))
+    for member, partners, _ in _similar_before(sets, scheme):
+        renamed, reached = np.arange(len(sets)), roots[partners]
+        renamed[reached] = renamed[member] = reached.min()
+        roots = renamed[roots]
     return roots
 
 
+def _tiles(rows: pa.Table, scheme: PartEnum) -> tuple[pa.Table, list[tuple[int, list[np.ndarray]]]]:
+    """The rows in the order of ``tile`` and ``node``, and each tile's first row and shingle sets."""
+    rows = rows.sort_by([("tile", "ascending"), ("node", "ascending")])
+    sets = ShingleSets.of(rows["text"], scheme.shingle_words).each()
+    return rows, [(start, sets[start:end]) for start, end in pairwise(run_offsets(rows["tile"].to_numpy()).tolist())]
+
+
 def _verified(tiled: DataFrame, sets: DataFrame, scheme: PartEnum) -> DataFrame:
     """The ``root`` of each member: the least node that it reaches through links within its ``tile``."""
 
     def verify(_: int, rows: pa.Table) -> pa.Table:
-        rows = rows.sort_by([("tile", "ascending"), ("node", "ascending")])
-        members = ShingleSets.of(rows["text"], scheme.shingle_words).each()
-        tiles = pairwise(run_offsets(rows["tile"].to_numpy()).tolist())
-        roots = np.concatenate([start + _first_linked(members[start:end], scheme) for start, end in tiles])
+        rows, tiles = _tiles(rows, scheme)
+        roots = np.concatenate([start + _first_linked(members, scheme) for start, members in tiles])
         return rows.select(["leader", "node"]).append_column("root", rows["node"].take(roots))
 
     loaded = tiled.select("part", "tile", "leader", "node").join(sets.select("node", "text"), "node")
@@ -112,6 +127,11 @@ def _chunk_of_node(chunks: str) -> Column:
     return F.pmod(F.xxhash64("node"), F.col(chunks))
 
 
+def _tile_of_chunks() -> Column:
+    """Where a ``chunk`` of a circle meets its ``partner``."""
+    return F.xxhash64("leader", F.least("chunk", "partner"), F.greatest("chunk", "partner"))
+
+
 def _links_across_chunks(members: DataFrame, sets: DataFrame, scheme: PartEnum, chunk_shingles: int) -> DataFrame:
     """The links that circles lost by being cut into chunks.
 
@@ -138,8 +158,7 @@ def _links_across_chunks(members: DataFrame, sets: DataFrame, scheme: PartEnum,
     meetings = kinds.join(staged(sizes.where(loose_chunks > 0)), "leader").select(
         "leader", "node", chunk.alias("chunk"), F.explode(F.sequence(F.lit(0), last_partner)).alias("partner")
     )
-    tile = F.xxhash64("leader", F.least("chunk", "partner"), F.greatest("chunk", "partner"))
-    across = _verified(meetings.withColumns({"tile": tile, "part": tile}), sets, scheme)
+    across = _verified(meetings.withColumns({"tile": _tile_of_chunks(), "part": _tile_of_chunks()}), sets, scheme)
     return across.select("node", "root").union(equal.select("node", "root"))
 
 
@@ -162,6 +181,11 @@ def _links(sets: DataFrame, scheme: PartEnum, chunk_shingles: int) -> DataFrame:
     return links.toDF("a", "b")
 
 
+def _first_document() -> Column:
+    """Aggregates to the ``doc_id`` and ``node`` of the document that stands for all."""
+    return F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "text_hash", "node")).alias("first")
+
+
 def near_duplicate_groups(
     docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8, chunk_shingles: int = 200_000
 ) -> DataFrame:
@@ -180,8 +204,7 @@ def near_duplicate_groups(
     components = connected_components(_links(sets, scheme, chunk_shingles))
     labelled = sets.drop("signatures", "digest", "text").join(components, "node", "left")
     labelled = staged(labelled.withColumn("component", F.coalesce("component", "node")))
-    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "text_hash", "node"))
-    groups = labelled.groupBy("component").agg(first.alias("first"), F.count("*").alias("group_size"))
+    groups = labelled.groupBy("component").agg(_first_document(), F.count("*").alias("group_size"))
     return labelled.join(staged(groups), "component").select(
         "doc_id",
         "n_shingles",
@@ -195,3 +218,71 @@ def near_duplicate_groups(
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8) -> DataFrame:
     """The kept document of each of the :func:`near_duplicate_groups`, with all its columns; repeated rows once."""
     return keep_rows(docs, near_duplicate_groups(docs, shingle_words, threshold))
+
+
+def _all_links(sets: DataFrame, scheme: PartEnum, chunk_shingles: int) -> DataFrame:
+    """Each pair of similar nodes once, as ``class_a`` and ``class_b``. A task meets two chunks of a circle."""
+
+    def verify(_: int, rows: pa.Table) -> pa.Table:
+        rows, tiles = _tiles(rows, scheme)
+        found = [
+            np.stack([start + partners, np.full(len(partners), start + member), overlaps])
+            for start, members in tiles
+            for member, partners, overlaps in _similar_before(members, scheme)
+        ]
+        a, b, overlaps = np.concatenate([np.zeros((3, 0), np.int64), *found], axis=1)
+        nodes, sizes = rows["node"].to_numpy(), rows["n_shingles"].to_numpy()
+        jaccard = overlaps / (sizes[a] + sizes[b] - overlaps)
+        return pa.table({"class_a": nodes[a], "class_b": nodes[b], "n_shared": overlaps, "jaccard": jaccard})
+
+    members = staged(_circles(sets))
+    circles = staged(members.groupBy("leader").agg((F.sum("weight") / chunk_shingles).alias("load")))
+    parts = max(int(circles.agg(F.sum(F.col("load") * F.ceil("load"))).first()[0] or 0), 1)
+    sized = members.join(circles.select("leader", F.ceil("load").alias("chunks")), "leader")
+    meetings = sized.withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)))
+    tiled = meetings.withColumn("chunk", _chunk_of_node("chunks")).select("node", _tile_of_chunks().alias("tile"))
+    loaded = tiled.join(sets.select("node", "n_shingles", "text"), "node")
+    return per_part(loaded.withColumn("part", F.pmod("tile", F.lit(parts))), verify, _LINK_SCHEMA).distinct()
+
+
+@dataclass(frozen=True)
+class JaccardJoin:
+    """Every link of a corpus. Documents with equal shingle sets form a class, and are not expanded into pairs.
+
+    Attributes:
+        members: For each input row its ``doc_id``, ``n_shingles``, ``class_id`` (a number that holds within this
+            result), ``representative_id`` (the smallest id in the class) and ``class_size``.
+        links: Each pair of similar classes once: ``class_a``, ``class_b``, ``n_shared`` shingles and ``jaccard``.
+    """
+
+    members: DataFrame
+    links: DataFrame
+
+    def link_counts(self) -> DataFrame:
+        """The members with ``n_links``, the number of other documents that each is similar to, copies included."""
+        ends = F.array(*(F.struct(F.col(a).alias("class_id"), F.col(b).alias("other")) for a, b in _BOTH_WAYS))
+        sizes = staged(self.members.select(F.col("class_id").alias("other"), "class_size").distinct())
+        reached = self.links.select(F.inline(ends)).join(sizes, "other")
+        totals = staged(reached.groupBy("class_id").agg(F.sum("class_size").alias("n_links")))
+        counted = self.members.join(totals, "class_id", "left")
+        return counted.withColumn("n_links", F.coalesce("n_links", F.lit(0)) + F.col("class_size") - 1)
+
+
+def jaccard_join(
+    docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8, chunk_shingles: int = 200_000
+) -> JaccardJoin:
+    """The links behind :func:`near_duplicate_groups`, with the same shingles, parameters and handling of odd rows.
+
+    Use it to inspect matches or to choose a threshold. Many different texts that all resemble each other have
+    quadratically many links, which grouping alone does not pay for. A text without shingles is a class of its own.
+    """
+    scheme = PartEnum(shingle_words, threshold)
+    sets = staged(_signed_sets(docs, scheme))
+    candidates, loners = sets.where("digest is not null"), sets.where("digest is null")
+    classes = staged(candidates.groupBy("digest").agg(_first_document(), F.count("*").alias("class_size")))
+    classed = candidates.join(classes, "digest").selectExpr(
+        "doc_id", "n_shingles", "first.node as class_id", "first.doc_id as representative_id", "class_size"
+    )
+    members = classed.union(loners.select("doc_id", "n_shingles", "node", "doc_id", F.lit(1)))
+    representatives = staged(candidates.join(classes.select("first.node"), "node", "left_semi"))
+    return JaccardJoin(staged(members), staged(_all_links(representatives, scheme, chunk_shingles)))

@@ -10,7 +10,7 @@ import pytest
 
 from tallyhouse.llm.de_bruijn import compact, remove_repeated_passages
 from tallyhouse.llm.exact_dedup import drop_exact_duplicates, exact_duplicate_groups
-from tallyhouse.llm.jaccard_join import drop_near_duplicates, near_duplicate_groups
+from tallyhouse.llm.jaccard_join import drop_near_duplicates, jaccard_join, near_duplicate_groups
 from tallyhouse.llm.part_enum import PartEnum, ShingleSets
 from tallyhouse.llm.previous_factors import longest_previous_factors, remove_repeated_bytes
 from tallyhouse.session import configured
@@ -151,6 +151,32 @@ def test_near_duplicate_groups_match_brute_force_however_circles_are_cut(spark,
     assert bag(found, "doc_id", "n_shingles", "component_id", "group_size", "kept") == expected
 
 
+@pytest.mark.parametrize("width, threshold, chunk_shingles", [(3, 0.9, 200_000), (5, 0.8, 3000)])
+def test_the_join_finds_each_link_between_different_sets_once(spark, width, threshold, chunk_shingles):
+    rows = sorted(overlapping_corpus(), key=lambda row: id_order(row[0]))
+    sets = [frozenset(shingles_of(text, width)) for _, text in rows]
+    first_id = {own: doc_id for (doc_id, _), own in reversed(list(zip(rows, sets)))}
+    joined = jaccard_join(documents(spark, rows), width, threshold, chunk_shingles)
+
+    ids = dict(joined.members.select("class_id", "representative_id").collect())
+    assert Counter((frozenset((ids[a], ids[b])), *scores) for a, b, *scores in joined.links.collect()) == Counter(
+        (frozenset((first_id[a], first_id[b])), len(a & b), len(a & b) / len(a | b))
+        for a, b in combinations(first_id, 2)
+        if similar(a, b, threshold)
+    )
+    assert bag(joined.link_counts(), "doc_id", "n_links") == Counter(
+        (doc_id, sum(similar(own, other, threshold) for other in sets) - bool(own))
+        for (doc_id, _), own in zip(rows, sets)
+    )
+
+
+@pytest.mark.parametrize("rows", [[], [(None, None), (1, "")]])
+def test_texts_without_words_have_no_links(spark, rows):
+    joined = jaccard_join(documents(spark, rows))
+    assert joined.links.isEmpty()
+    assert bag(joined.link_counts(), "doc_id", "n_links") == Counter((doc_id, 0) for doc_id, _ in rows)
+
+
 @pytest.mark.parametrize(
     "operator", [exact_duplicate_groups, near_duplicate_groups, remove_repeated_passages, remove_repeated_bytes]
 )
