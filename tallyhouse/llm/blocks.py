@@ -6,18 +6,19 @@ one entry per block.
 """
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.arrays import binary_runs, find, run_offsets
-from tallyhouse.llm.rows import id_and_text, shuffle_partitions
+from tallyhouse.llm.rows import id_and_text, shuffle_partitions, staged
 from tallyhouse.llm.texts import PORTION_BYTES
+from tallyhouse.operators.joins import spread
 
 _LAST_ID = np.iinfo(np.int64).max
 
@@ -31,6 +32,36 @@ class Block:
         self.ids = self.rows["doc_id"].fill_null(_LAST_ID).to_numpy()
 
 
+def _numbered_copies(rows: DataFrame) -> DataFrame:
+    """Give equal rows a ``copy`` number each, by counting them and multiplying them again in many tasks."""
+    tasks = shuffle_partitions(rows.sparkSession)
+    counted = staged(rows.groupBy(*rows.columns).agg((F.count("*") - 1).alias("last_copy")))
+    shares = counted.withColumn("first_copy", F.explode(F.sequence(F.lit(0), F.least("last_copy", F.lit(tasks - 1)))))
+    copies = F.explode(F.sequence("first_copy", "last_copy", F.lit(tasks)))
+    return spread(shares, "lot", "first_copy").select(*rows.columns, copies.alias("copy"))
+
+
+def dealt(
+    rows: DataFrame, identity: Sequence[str], weight: Column, part_weight: int, least_parts: int = 1
+) -> tuple[DataFrame, int]:
+    """The rows, each with one ``part`` of about ``part_weight``, and the number of parts.
+
+    Parts go by a hash of the ``identity`` columns, so every pass and every retry deals alike. A row that is repeated
+    often enough to fill a part on its own is scattered over all parts.
+    """
+    keyed = rows.withColumn("lot", F.xxhash64(*identity))
+    lots = keyed.groupBy("lot").agg(F.sum(weight).alias("weight"), F.count("*").alias("copies"))
+    is_crowd = (F.col("weight") > part_weight) & (F.col("copies") > 1)
+    total, crowded = lots.agg(F.sum("weight"), F.bool_or(is_crowd)).first()
+    if crowded:
+        crowds = staged(lots.where(is_crowd).select("lot"))
+        copies = _numbered_copies(keyed.join(crowds, "lot", "left_semi"))
+        scattered = copies.withColumn("lot", F.xxhash64("lot", "copy")).drop("copy")
+        keyed = keyed.join(crowds, "lot", "left_anti").unionByName(scattered)
+    parts = max(math.ceil((total or 0) / part_weight), least_parts)
+    return keyed.select(*rows.columns, F.pmod("lot", F.lit(parts)).alias("part")), parts
+
+
 def per_part(rows: DataFrame, work: Callable[[int, pa.Table], pa.Table], schema: str) -> DataFrame:
     """Apply ``work`` to the number and the rows of each ``part``."""
     made = rows.groupBy("part").applyInArrow(lambda key, table: work(key[0].as_py(), table), schema)
@@ -54,9 +85,8 @@ class Blocks:
 
     def __init__(self, docs: DataFrame):
         docs = id_and_text(docs).withColumn("text_hash", F.xxhash64("text"))
-        size = docs.agg(F.sum(F.octet_length("text") + 32)).first()[0] or 0
-        self.count = max(math.ceil(size / PORTION_BYTES), shuffle_partitions(docs.sparkSession))
-        self._rows = docs.withColumn("part", F.pmod(F.xxhash64("doc_id", "text_hash"), F.lit(self.count)))
+        size, tasks = F.octet_length("text") + 32, shuffle_partitions(docs.sparkSession)
+        self._rows, self.count = dealt(docs, ["doc_id", "text_hash"], size, PORTION_BYTES, tasks)
 
     def map(self, work: Callable[[Block], pa.Table], schema: str) -> DataFrame:
         return per_part(self._rows, lambda number, rows: work(Block(number, rows)), schema)

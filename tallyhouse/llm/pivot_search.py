@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.arrays import binary_runs, ranges
-from tallyhouse.llm.blocks import per_part, per_part_with
+from tallyhouse.llm.blocks import dealt, per_part, per_part_with
 from tallyhouse.llm.rows import staged
 
 # Caps are single-precision numbers; this relative margin keeps rounding from eliminating a true neighbour.
@@ -118,9 +118,8 @@ def _search_block(rows: pa.Table, asked: pa.Table, k: int) -> pa.Table:
     return pa.table(list(columns), ["query_id", "query_hash", "vec_id", "score", "scored"])
 
 
-def _dealt(rows: DataFrame, rows_per_part: int) -> tuple[DataFrame, int]:
-    parts = max(math.ceil(rows.count() / rows_per_part), 1)
-    return rows.withColumn("part", F.pmod(F.xxhash64("vec_id", "vector"), F.lit(parts))), parts
+def _in_parts(vectors: DataFrame, rows_per_part: int) -> tuple[DataFrame, int]:
+    return dealt(vectors, ["vec_id", "vector"], F.lit(1), rows_per_part)
 
 
 @dataclass(frozen=True)
@@ -137,12 +136,12 @@ class PivotTable:
 
     @classmethod
     def build(cls, vectors: DataFrame, pivots: int = 32, block_rows: int = 4096) -> "PivotTable":
-        dealt, blocks = _dealt(_searchable(vectors), block_rows)
-        return cls(staged(per_part(dealt, lambda block, rows: _tabulate(block, rows, pivots), _TABLE_SCHEMA)), blocks)
+        parts, blocks = _in_parts(_searchable(vectors), block_rows)
+        return cls(staged(per_part(parts, lambda block, rows: _tabulate(block, rows, pivots), _TABLE_SCHEMA)), blocks)
 
     def block_hits(self, queries: DataFrame, k: int, queries_per_task: int = 4096) -> DataFrame:
         """Each query's k best vectors in every block, with the number that were ``scored`` there."""
-        asked, batches = _dealt(_searchable(queries).distinct(), queries_per_task)
+        asked, batches = _in_parts(_searchable(queries).distinct(), queries_per_task)
 
         def numbers(count: int) -> Column:
             return F.explode(F.sequence(F.lit(0).cast("long"), F.lit(count - 1)))
