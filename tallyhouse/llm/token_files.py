@@ -32,6 +32,7 @@ from tallyhouse.llm.tokens import shared_encoder
 
 MAGIC = b"S8BIDS01"
 _ARRAYS = 7
+_SHARD_BOUND_CHARACTERS = 32
 
 _MANIFEST_SCHEMA = "shard long, file string, position long, size long, crc32 long, tokens_before long, tokens long"
 
@@ -90,7 +91,9 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: i
         yield pa.RecordBatch.from_pylist(frames)
 
     by_id = F.col("doc_id").asc_nulls_last()
-    in_order = id_and_text(docs).repartitionByRange(by_id).sortWithinPartitions(by_id, "text")
+    # Shards may also end between the texts of one id, so that a placeholder id does not fill a single shard.
+    sharded = id_and_text(docs).repartitionByRange(by_id, F.left("text", F.lit(_SHARD_BOUND_CHARACTERS)))
+    in_order = sharded.sortWithinPartitions(by_id, "text")
     in_order.mapInArrow(write_shard, _MANIFEST_SCHEMA).write.parquet((folder / "manifest").path)
 
 

@@ -19,8 +19,10 @@ from tallyhouse.llm.packing import (
     token_pieces,
 )
 from tallyhouse.llm.queries import tokenizer_file
+from tallyhouse.llm.rows import shuffle_partitions
 from tallyhouse.llm.token_files import read_token_files, write_token_files
 from tallyhouse.llm.tokens import Encoder
+from tallyhouse.session import configured
 from tests.llm.support import ODD_ROWS, bag, documents, id_order, prose
 
 END_ID = 2
@@ -79,6 +81,15 @@ def test_token_files_give_back_all_documents_in_order_of_their_ids(spark, tmp_pa
     assert bag(read_token_files(spark, folder), "doc_id", "start", "n_tokens", "ids") == expected
 
 
+def test_documents_with_one_id_are_spread_over_shards_in_order_of_their_texts(spark, tmp_path, ids_of):
+    texts = [prose(seed, 20) for seed in range(400)]
+    with configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        write_token_files(documents(spark, [(None, text) for text in texts]), str(tmp_path), tokenizer_file(), END_ID)
+    assert len(list(tmp_path.glob("*.s8b"))) == shuffle_partitions(spark)
+    written = read_token_files(spark, str(tmp_path)).orderBy("start").collect()
+    assert [row.ids for row in written] == [as_bytes(ids_of(text)) for text in sorted(texts)]
+
+
 def test_stray_files_are_ignored_and_damage_is_noticed(spark, tmp_path):
     write_token_files(documents(spark, ROWS[:20]), str(tmp_path), tokenizer_file(), END_ID)
     shard = min(tmp_path.glob("*.s8b"))
