@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tallyhouse.operators.joins import union_all
 from tallyhouse.operators.routing import dimension_rules, route, worth_routing
 from tallyhouse.operators.versions import latest
-from tallyhouse.session import cached, no_rows, side_by_side
+from tallyhouse.session import no_rows, side_by_side
 from tallyhouse.sinks.dimension_store import Dimension, Shape
 from tallyhouse.sources.inputs import STORED_DIMENSIONS
 from tallyhouse.streaming.job import Job
@@ -45,8 +45,8 @@ class DimensionSync(Job):
         dimensions, rules = self._align_tables(current), self.spark.createDataFrame(current)
         with self.accepted(worth_routing(rows, rules), batch_id) as changes:
             records = route(changes, rules).select("sink_table", "pk", "msg_id", "data").dropna(subset="pk")
-            with cached(latest(records, ["sink_table", "pk"], ["msg_id"])) as newest:
-                self._upsert(dimensions, newest, batch_id)
+            newest = latest(records, ["sink_table", "pk"], ["msg_id"])
+            self.warehouse.dimension_store().upsert(dimensions, newest, batch_id)
 
     def result(self) -> DataFrame:
         cells = (
@@ -64,12 +64,6 @@ class DimensionSync(Job):
         """One row per table, read once, so that an edit during a batch cannot set tables and routing apart."""
         return dimension_rules(self.inputs.rule_history()).toArrow()
 
-    def _upsert(self, dimensions: dict[str, Dimension], records: DataFrame, batch_id: int) -> None:
-        def upsert(table: Row) -> None:
-            dimensions[table.sink_table].upsert(records.where(F.col("sink_table") == table.sink_table), batch_id)
-
-        side_by_side(self.spark, upsert, records.select("sink_table").distinct().collect())
-
     def _align_tables(self, rules: pa.Table) -> dict[str, Dimension]:
         """Create, reshape and drop tables until the store matches the rules, of which there is one per table."""
         store = self.warehouse.dimension_store()

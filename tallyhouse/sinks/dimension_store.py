@@ -1,12 +1,14 @@
 """Dimension tables whose columns and key come from configuration."""
 
 import re
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tallyhouse.folders import Folder, folder_name, table_name
+from tallyhouse.sinks.fan_out import write_routed
 from tallyhouse.sinks.tables import StoredTable, Table
 
 _INITIAL_BATCH = -1
@@ -28,10 +30,16 @@ class Shape:
 
 def _stored_name(column: str) -> str:
     """Ordinary names stay as they are. Others are escaped, as Spark ignores case and gives meaning to dots."""
-    escaped = re.sub(r"[^a-z0-9_]|^_|^p(?=art$)", lambda odd: f"%{ord(odd[0]):x}%", column)
+    escaped = re.sub(r"[^a-z0-9_]|^_|^p(?=art$)|^s(?=ink_table$)", lambda odd: f"%{ord(odd[0]):x}%", column)
     return escaped or "%"
 
 
+def _stored_columns(columns: Iterable[str]) -> list[Column]:
+    """What is stored of a record with ``pk``, ``msg_id`` and ``data``."""
+    values = (F.col("data")[F.lit(column)].alias(_stored_name(column)) for column in columns)
+    return [*values, F.col("pk").alias("_pk"), F.col("msg_id").alias("_msg_id")]
+
+
 class Dimension:
     """One table of the store. Rows pass in and out as ``pk`` and ``data``, a map of column to value."""
 
@@ -40,25 +48,22 @@ class Dimension:
         self.shape = shape
         columns = ", ".join(f"`{_stored_name(column)}` string" for column in shape.columns)
         layout = Table(name, f"{columns}, _pk string, _msg_id bigint", key=("_pk",), version=("_msg_id",))
-        self._table = StoredTable(folder, layout)
+        self.table = StoredTable(folder, layout)
 
     def upsert(self, records: DataFrame, batch_id: int) -> None:
         """Add or wholly replace rows, at most one per ``pk``. Between batches the higher ``msg_id`` wins."""
-        columns = (F.col("data")[F.lit(column)].alias(_stored_name(column)) for column in self.shape.columns)
-        self._table.write(
-            records.select(*columns, F.col("pk").alias("_pk"), F.col("msg_id").alias("_msg_id")), batch_id
-        )
+        self.table.write(records.select(_stored_columns(self.shape.columns)), batch_id)
 
     def records(self) -> DataFrame:
         values = F.array(*(f"`{_stored_name(column)}`" for column in self.shape.columns))
         data = F.map_from_arrays(F.lit(self.shape.columns), values)
-        return self._table.read().select(F.col("_pk").alias("pk"), F.col("_msg_id").alias("msg_id"), data.alias("data"))
+        return self.table.read().select(F.col("_pk").alias("pk"), F.col("_msg_id").alias("msg_id"), data.alias("data"))
 
     def read(self, columns: tuple[str, ...] | None = None) -> DataFrame:
         """The current rows. A requested column that the table does not have is null."""
         stored = {name: F.col(f"`{_stored_name(name)}`") for name in self.shape.columns}
         absent = F.lit(None).cast("string")
-        return self._table.read().select(*(stored.get(name, absent).alias(name) for name in columns or stored))
+        return self.table.read().select(*(stored.get(name, absent).alias(name) for name in columns or stored))
 
 
 class DimensionStore:
@@ -98,6 +103,15 @@ class DimensionStore:
         (folder / _DEFINITION).write_json(vars(shape))
         return dimension
 
+    def upsert(self, dimensions: Mapping[str, Dimension], records: DataFrame, batch_id: int) -> None:
+        """Like :meth:`Dimension.upsert` for the dimension in each record's ``sink_table``, all in one write.
+
+        Each file gets the columns of all dimensions. The foreign ones are null and are never read.
+        """
+        columns = dict.fromkeys(column for dimension in dimensions.values() for column in dimension.shape.columns)
+        rows = records.select("sink_table", *_stored_columns(columns))
+        write_routed(rows, lambda name: dimensions[name].table, self._folder, batch_id, format="parquet")
+
     def drop(self, name: str) -> None:
         """Take a table out of the store. Its files go to ``_dropped``, so that a wrong edit can be undone."""
         home = self._folder / folder_name(name)

@@ -1,4 +1,6 @@
-"""Writing JSON records to the tables that the rows themselves name, in one pass."""
+"""Writing rows to the tables that they themselves name, in one pass."""
+
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,7 +10,30 @@ from tallyhouse.operators.joins import union_all
 from tallyhouse.sinks.retry import with_retries
 from tallyhouse.sinks.tables import TEXT_OPTIONS, StoredTable, Table
 
-_ROUTE = "route=x"
+_ROUTE = "sink_table=x"
+
+
+def write_routed(
+    rows: DataFrame, table_of: Callable[[str], StoredTable], parent: Folder, batch_id: int, **options: str
+) -> list[str]:
+    """Add each row to the table in its ``sink_table`` by a single write, and return the tables that got rows.
+
+    The files are staged under ``parent``. ``options`` are those of the writer, among them the tables' ``format``.
+    """
+    # Spelled in hex, any table name passes unharmed through a partition folder.
+    routed = rows.withColumn("sink_table", F.concat_ws("", F.lit("x"), F.hex("sink_table")))
+    reached = set()
+
+    def attempt() -> None:
+        with OwnFolder(parent, "_staging") as staging:
+            routed.write.partitionBy("sink_table").save(staging.path, **options)
+            for route in staging.names():
+                name = bytes.fromhex(route.removeprefix(_ROUTE)).decode()
+                table_of(name).adopt(staging / route, batch_id)
+                reached.add(name)
+
+    with_retries(attempt)
+    return sorted(reached)
 
 
 class FanOut:
@@ -19,20 +44,8 @@ class FanOut:
 
     def write(self, lines: DataFrame, batch_id: int) -> list[str]:
         """Append each row's ``value`` to the table in its ``sink_table``. Returns the tables that got rows."""
-        # Spelled in hex, any table name passes unharmed through a partition folder.
-        routed = lines.select(F.concat_ws("", F.lit("x"), F.hex("sink_table")).alias("route"), "value")
-        reached = set()
-
-        def attempt() -> None:
-            with OwnFolder(self._folder, "_staging") as staging:
-                routed.write.options(**TEXT_OPTIONS).partitionBy("route").text(staging.path)
-                for route in staging.names():
-                    name = bytes.fromhex(route.removeprefix(_ROUTE)).decode()
-                    self.lines(name).adopt(staging / route, batch_id)
-                    reached.add(name)
-
-        with_retries(attempt)
-        return sorted(reached)
+        rows = lines.select("sink_table", "value")
+        return write_routed(rows, self.lines, self._folder, batch_id, format="text", **TEXT_OPTIONS)
 
     def names(self) -> list[str]:
         return [table_name(name) for name in self._folder.names()]

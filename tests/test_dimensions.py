@@ -35,6 +35,17 @@ def test_a_running_sync_follows_rows_and_rules(spark, shop):
     assert list(DimensionSync(warehouse).outputs()) == ["dim_base_province"]
 
 
+def test_dimensions_that_are_written_together_keep_their_own_columns(spark, shop):
+    shop.rule("r", "coupon_info", "ALL", "dim_coupon_info", "dim", "id,name,sink_table")
+    shop.rule("r", "ware_stock", "ALL", "dim_ware_stock", "dim", "sku_id,Name,part", "sku_id")
+    for name in ("old", "new"):
+        shop.change(0, "coupon_info", id=1, name=name, sink_table="a", part="b")
+        shop.change(0, "ware_stock", sku_id=1, Name=name.upper(), sink_table="c", part="d")
+        tables = shop.run(spark, DimensionSync).outputs()
+    assert_rows(tables["dim_coupon_info"], [("1", "new", "a")])
+    assert_rows(tables["dim_ware_stock"], [("1", "NEW", "d")])
+
+
 def test_reshaping_keeps_values_and_does_not_revive_a_removed_column(spark, shop):
     shop.rule("u", *PROVINCE_RULE, "name,id")
     shop.rule("u", *PROVINCE_RULE, "name,area_code,id")
