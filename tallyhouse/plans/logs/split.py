@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.text import united_json
 from tallyhouse.functions.values import computed_once
 from tallyhouse.operators.joins import union_all
 from tallyhouse.plans.logs.new_visitors import first_days, repair
@@ -25,8 +26,9 @@ def table_of(kind: str) -> str:
     return f"dwd_traffic_{kind}"
 
 
-def _line(kind: str, record: Column, pos: Column | int = 0) -> Column:
-    text = F.to_json(F.struct("msg_id", F.lit(pos).alias("pos"), record.alias("record")))
+def _line(kind: str, record_json: Column, pos: Column | int = 0) -> Column:
+    origin = F.to_json(F.struct("msg_id", F.lit(pos).alias("pos")))
+    text = F.concat(F.rtrim(origin, F.lit("}")), F.lit(',"record":'), record_json, F.lit("}"))
     return F.struct(F.lit(table_of(kind)).alias("sink_table"), text.alias("value"))
 
 
@@ -48,26 +50,34 @@ def _split_records(records: DataFrame) -> DataFrame:
     record = F.when(F.col("is_new") != F.col("is_new_sent"), F.map_concat("sent", replacement)).otherwise(F.col("sent"))
     repaired = sent.select("msg_id", "is_launch", computed_once(record).alias("record"))
     sections = {name: _fields(F.col("record")[name]) for name in ("common", "page", "err")}
+    lists = {f"{kind}s": F.col("record")[f"{kind}s"].try_cast("array<variant>") for kind in _FLAT_KINDS}
 
     no_fields = F.create_map().cast(_FIELDS)
     page, record_time = F.coalesce("page", no_fields), F.create_map(F.lit("ts"), F.col("record.ts"))
+    overlays = {"display": F.map_concat("common", record_time, page), "action": F.map_concat("common", page)}
+    # What is laid over the elements of a list is most of their text, so it is turned into JSON once for all of them.
+    opened = (
+        repaired.withColumns(sections | lists)
+        .withColumns({f"{kind}_overlay": F.when(F.size(f"{kind}s") > 0, overlays[kind]) for kind in _FLAT_KINDS})
+        .withColumns({f"{kind}_overlay_json": F.to_json(f"{kind}_overlay") for kind in _FLAT_KINDS})
+    )
+
+    def elements(kind: str) -> Column:
+        def uncovered(element: Column) -> Column:
+            return F.to_json(F.map_filter(_fields(element), lambda key, _: ~F.map_contains_key(f"{kind}_overlay", key)))
 
-    def elements(kind: str, *layers: Column) -> Column:
-        def flat(element: Column, index: Column) -> Column:
-            return _line(kind, F.map_concat(F.coalesce(_fields(element), no_fields), *layers), index + 1)
+        def flat(own_json: Column, index: Column) -> Column:
+            return _line(kind, united_json(own_json, F.col(f"{kind}_overlay_json")), index + 1)
 
-        return F.coalesce(F.transform(F.col("record")[f"{kind}s"].try_cast("array<variant>"), flat), F.array())
+        return F.coalesce(F.transform(F.transform(f"{kind}s", uncovered), flat), F.array())
 
     def rest(kind: str, *left_out: str) -> Column:
-        return F.when(F.col(kind).isNotNull(), _line(kind, F.map_filter("record", lambda key, _: ~key.isin(*left_out))))
+        remainder = F.map_filter("record", lambda key, _: ~key.isin(*lists, *left_out))
+        return F.when(F.col(kind).isNotNull(), _line(kind, F.to_json(remainder)))
 
-    parts = F.concat(
-        elements("display", F.col("common"), record_time, page),
-        elements("action", F.col("common"), page),
-        F.array(rest("err", "displays", "actions"), rest("page", "displays", "actions", "err")),
-    )
-    lines = F.when(F.col("is_launch"), F.array(_line("start", F.col("record")))).otherwise(parts)
-    return repaired.withColumns(sections).select(F.inline(lines)).dropna()
+    parts = F.concat(*map(elements, _FLAT_KINDS), F.array(rest("err"), rest("page", "err")))
+    lines = F.when(F.col("is_launch"), F.array(_line("start", F.to_json("record")))).otherwise(parts)
+    return opened.select(F.inline(lines)).dropna()
 
 
 class LogSplit(Job):
