@@ -6,11 +6,25 @@ import time
 import uuid
 from contextlib import closing
 from copy import copy
+from functools import lru_cache
 from urllib.parse import quote, unquote
 
+from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
 
 
+@lru_cache(maxsize=16)
+def _java_class(context: SparkContext, name: str):
+    return getattr(context._jvm, name)
+
+
+@lru_cache(maxsize=4096)
+def _located(context: SparkContext, path: str):
+    """A path's file system and the path in it. Finding them takes several calls into the JVM, in every micro-batch."""
+    located = _java_class(context, "org.apache.hadoop.fs.Path")(path)
+    return located.getFileSystem(context._jsc.hadoopConfiguration()), located
+
+
 class Folder:
     """A path on a Hadoop file system."""
 
@@ -22,11 +36,10 @@ class Folder:
         return Folder(self.spark, f"{self.path}/{name}")
 
     def _java(self, class_name: str):
-        return getattr(self.spark._jvm, class_name)
+        return _java_class(self.spark.sparkContext, class_name)
 
     def _hadoop(self):
-        path = self._java("org.apache.hadoop.fs.Path")(self.path)
-        return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
+        return _located(self.spark.sparkContext, self.path)
 
     def uri(self) -> str:
         """The path with its scheme and authority, for readers that do not know Spark's default file system."""
