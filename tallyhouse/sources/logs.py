@@ -28,13 +28,20 @@ PAGE_VIEW_SCHEMA = """
     page_id string, last_page_id string, item string, item_type string, during_time bigint"""
 
 
+def _has_device() -> Column:
+    """Whether a decoded message has a device id: a string or an integer, but no other number."""
+    device = F.col("body.common.mid")
+    kind = F.schema_of_variant(F.try_variant_get(F.try_parse_json("msg_value"), "$.common.mid", "variant"))
+    return F.when(device.rlike(r"\A-?\d+[.eE]"), kind.eqNullSafe("STRING")).otherwise(device.isNotNull())
+
+
 def check_logs(messages: DataFrame, fields: str = BASIC_FIELDS) -> DataFrame:
     """Every message with its decoded ``fields`` and a ``verdict``: ``ok``, or the first thing wrong with it."""
     verdict = (
         F.when(F.col("msg_value").isNull(), "no_value")
         .when(F.col("body").isNull(), "not_json_object")
         .when(F.col("body.ts").isNull(), "no_ts")
-        .when(F.col("body.common.mid").isNull(), "no_device")
+        .when(~_has_device(), "no_device")
         .otherwise("ok")
     )
     return decode_json(messages, fields).select(*messages.columns, "body.*", verdict.alias("verdict")).drop("_length")
@@ -42,8 +49,8 @@ def check_logs(messages: DataFrame, fields: str = BASIC_FIELDS) -> DataFrame:
 
 def log_records(messages: DataFrame, fields: str = BASIC_FIELDS) -> DataFrame:
     """The valid records: JSON objects with an integer ``ts`` and a device id."""
-    records = decode_json(messages, fields).select("msg_id", "msg_time", "body.*").drop("_length")
-    return records.where(F.col("ts").isNotNull() & F.col("common.mid").isNotNull())
+    valid = decode_json(messages, fields).where(F.col("body.ts").isNotNull() & _has_device())
+    return valid.select("msg_id", "msg_time", "body.*").drop("_length")
 
 
 def page_views(records: DataFrame) -> DataFrame:
