@@ -41,6 +41,7 @@ def _add_run_arguments(run: argparse.ArgumentParser) -> None:
     settings.add_argument("--fail-on-missing-dimension", action="store_true")
     settings.add_argument("--synced-dimensions", action="store_true", help="look up the tables that dim_sync keeps")
     settings.add_argument("--shared-page-views", action="store_true", help="parse the log once for all page summaries")
+    settings.add_argument("--split-page-views", action="store_true", help="feed the page summaries from log_split")
 
     systems = run.add_argument_group("other systems")
     systems.add_argument("--from-kafka", metavar="SERVERS", help="read the topics from Kafka")

@@ -4,12 +4,12 @@ from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.plans.customers import identity, journeys
+from tallyhouse.plans.customers import identity, journeys, profiles
 from tallyhouse.plans.customers import windows as customer_windows
 from tallyhouse.plans.dimensions import history, lookups, schema_changes, sync
-from tallyhouse.plans.intake import delays, mirror, redelivery, routing, validation
+from tallyhouse.plans.intake import delays, gaps, mirror, redelivery, routing, validation
 from tallyhouse.plans.learning import browse_rank, cancellation, recommendations, segments
-from tallyhouse.plans.logs import flatten, new_visitors, split
+from tallyhouse.plans.logs import flatten, new_visitors, page_readers, split
 from tallyhouse.plans.sales import changelog, ticker
 from tallyhouse.plans.sales import reports as sales_reports
 from tallyhouse.plans.sales import windows as sales_windows
@@ -66,6 +66,7 @@ JOBS: dict[str, type[Job]] = {
         customer_windows.RegistrationWindows,
         customer_windows.CartUserWindows,
         customer_windows.PayingUserWindows,
+        profiles.CustomerProfiles,
         sales_windows.ProductSalesWindows,
         sales_windows.ProvinceSalesWindows,
         ticker.SalesTicker,
@@ -81,6 +82,7 @@ REPORTS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     for report in (
         routing.config_effective,
         validation.rejected_message_report,
+        gaps.cdc_gap_audit,
         delays.arrival_delay_quantiles,
         delays.join_retention_misses,
         schema_changes.dim_schema_changes,
@@ -131,7 +133,7 @@ def jobs_named(
     if unknown := sorted({*names, *parameters} - JOBS.keys()):
         raise ValueError(f"unknown jobs {unknown}; choose from {sorted(JOBS)}")
     needed = with_needs(JOBS[name](warehouse) for name in names)
-    if sum(isinstance(job, new_visitors.PageViewReader | new_visitors.PageViewFacts) for job in needed) > 1:
+    if sum(isinstance(job, page_readers.PageViewReader | new_visitors.PageViewFacts) for job in needed) > 1:
         warehouse = warehouse.with_settings(shared_page_views=True)
 
     def build(name: str) -> Job:

@@ -10,7 +10,7 @@ from tallyhouse.functions.times import LAST_CLOCK_SECOND, clock_second, day_of,
 from tallyhouse.functions.values import sum_if
 from tallyhouse.operators.changelog import retract_and_add
 from tallyhouse.plans.intake.routing import ROUTED_SCHEMA, RoutedFacts
-from tallyhouse.plans.logs.new_visitors import PageViewReader
+from tallyhouse.plans.logs.page_readers import PageViewReader
 from tallyhouse.plans.trade.carts import CartAdds
 from tallyhouse.plans.trade.order_lines import OrderLines
 from tallyhouse.plans.trade.settlements import FACT_VERSION, FACT_VERSION_SCHEMA, PaidLines

@@ -5,21 +5,27 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.values import money_sum, or_zero
+from tallyhouse.functions.values import money_sum, or_zero, safe_sum
 from tallyhouse.operators.joins import union_all
+from tallyhouse.plans.customers.windows import LoginWindows, RegistrationWindows
 from tallyhouse.plans.sales.windows import ProductSalesWindows, ProvinceSalesWindows
 from tallyhouse.plans.search.keywords import KeywordWindows
 from tallyhouse.plans.trade.windows import OrderLineProvinceWindows, OrderLineWindows
-from tallyhouse.plans.traffic.windows import TrafficWindows
+from tallyhouse.plans.traffic.windows import HomeDetailWindows, TrafficWindows
 from tallyhouse.sinks.tables import StoredTable
+from tallyhouse.streaming.launcher import catch_up
 from tallyhouse.streaming.window_job import WindowJob
-from tallyhouse.warehouse import tables_folder
+from tallyhouse.warehouse import Warehouse, tables_folder
 
 # The summaries by product and by province of each source of sales. No order is in both sources.
 SALES_SOURCES = {
     "shop": (OrderLineWindows, OrderLineProvinceWindows),
     "storefront": (ProductSalesWindows, ProvinceSalesWindows),
 }
+PAGE_SUMMARIES = (TrafficWindows, HomeDetailWindows, LoginWindows, KeywordWindows)
+
+_AUDIENCE_COUNTS = """uv_ct new_uv_ct sv_ct pv_ct dur_sum home_uv_ct good_detail_uv_ct uu_ct back_ct keyword_count
+    register_ct""".split()
 
 
 class Dashboard:
@@ -28,7 +34,16 @@ class Dashboard:
     Sales are those of all sources whose summaries the warehouse has, or of the one that ``sales_from`` names.
     """
 
-    QUESTIONS = ("gmv", "gmv_by_spu", "gmv_by_trademark", "traffic_by_hour", "orders_by_province", "keyword_cloud")
+    QUESTIONS = (
+        "gmv",
+        "gmv_by_spu",
+        "gmv_by_trademark",
+        "orders_by_province",
+        "sales_panels",
+        "traffic_by_hour",
+        "keyword_cloud",
+        "audience",
+    )
 
     def __init__(
         self,
@@ -82,6 +97,23 @@ class Dashboard:
         """Searches per keyword."""
         return self._windows(KeywordWindows).groupBy("dt", "keyword").agg(F.sum("keyword_count").alias("ct"))
 
+    def sales_panels(self) -> DataFrame:
+        """The answers to all four sales questions in one table, by ``panel`` and ``name``."""
+        panels = {
+            "gmv": self.gmv().toDF("dt", "amount"),
+            "spu": self.gmv_by_spu().toDF("dt", "name", "amount"),
+            "trademark": self.gmv_by_trademark().toDF("dt", "name", "amount"),
+            "province": self.orders_by_province().toDF("dt", "name", "amount", "order_count"),
+        }
+        answers = union_all(rows.withColumn("panel", F.lit(panel)) for panel, rows in panels.items())
+        return answers.select("dt", "panel", "name", "amount", "order_count")
+
+    def audience(self) -> DataFrame:
+        """Visitors, sessions, views, logins, searched keywords and registrations, side by side."""
+        windows = self._windows(*PAGE_SUMMARIES, RegistrationWindows)
+        counted = windows.withColumn("new_uv_ct", F.when(F.col("is_new") == "1", F.col("uv_ct")))
+        return counted.groupBy("dt").agg(*(safe_sum(name).alias(name) for name in _AUDIENCE_COUNTS))
+
     def _sales_by(self, label: str) -> DataFrame:
         return self._windows(*self._by_product).groupBy("dt", label).agg(money_sum("order_amount").alias("amount"))
 
@@ -124,3 +156,17 @@ def orders_by_province(spark: SparkSession, data_dir: str) -> DataFrame:
 def keyword_cloud(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's searches per keyword."""
     return _after(KeywordWindows, spark, data_dir).keyword_cloud()
+
+
+def shop_sales_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each day's four sales panels from the shop's database changes, through dimensions, facts and summaries."""
+    warehouse = Warehouse.scratch(spark, data_dir)
+    catch_up(summary(warehouse) for summary in SALES_SOURCES["shop"])
+    return Dashboard(spark, warehouse.root, all_days=True, sales_from="shop").sales_panels()
+
+
+def audience_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each day's audience, from summaries that read only the split log and the routed registrations."""
+    warehouse = Warehouse.scratch(spark, data_dir, split_page_views=True)
+    catch_up([*(summary(warehouse) for summary in PAGE_SUMMARIES), RegistrationWindows(warehouse, "dwd_user_register")])
+    return Dashboard(spark, warehouse.root, all_days=True).audience()

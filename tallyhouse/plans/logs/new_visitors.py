@@ -74,25 +74,6 @@ class PageViewFacts(Job):
             self.publish(repair(page_views(records), first_days(self, records, batch_id)), batch_id)
 
 
-class PageViewReader(Job):
-    """A job on page views that does not look at ``is_new``, and so can read either the facts or the raw log.
-
-    It stays with the one that it was first started on.
-    """
-
-    @property
-    def needs(self) -> tuple[type[Job], ...]:
-        first = self.first_settings()
-        reads_facts = first.get("shared_page_views") if first else self.settings.shared_page_views
-        return (PageViewFacts,) if reads_facts else ()
-
-    def lasting_settings(self) -> dict:
-        return super().lasting_settings() | ({"shared_page_views": True} if self.needs else {})
-
-    def page_views(self, having: tuple[str, ...] = ()) -> DataFrame:
-        return self.stream_from(PageViewFacts) if self.needs else self.streams.page_views(having)
-
-
 def is_new_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every log record's new-visitor flag as sent and as repaired, with its device's first day."""
     return NewVisitorAudit.run_once(spark, data_dir).result()

@@ -7,7 +7,8 @@ from tallyhouse.functions.text import united_json
 from tallyhouse.functions.values import computed_once
 from tallyhouse.operators.joins import union_all
 from tallyhouse.plans.logs.new_visitors import first_days, repair
-from tallyhouse.sources.logs import OPEN_FIELDS, START
+from tallyhouse.sources.logs import BASIC_FIELDS, OPEN_FIELDS, START
+from tallyhouse.sources.messages import decode_json
 from tallyhouse.streaming.job import Job
 
 KINDS = ("start", "page", "display", "action", "err")
@@ -80,6 +81,12 @@ def _split_records(records: DataFrame) -> DataFrame:
     return opened.select(F.inline(lines)).dropna()
 
 
+def split_page_views(lines: DataFrame) -> DataFrame:
+    """The lines of the page output as page views with flat, typed columns."""
+    decoded = decode_json(lines.toDF("msg_value"), f"msg_id bigint, record struct<{BASIC_FIELDS}>")
+    return decoded.select("body.msg_id", "body.record.ts", "body.record.common.*", "body.record.page.*")
+
+
 class LogSplit(Job):
     """Validates app logs, repairs the new-visitor flag and splits them into five traffic outputs."""
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.text import ascii_lower
-from tallyhouse.plans.logs.new_visitors import PageViewReader
+from tallyhouse.plans.logs.page_readers import PageViewReader
 from tallyhouse.sinks.tables import Table
 from tallyhouse.sources.logs import is_search
 

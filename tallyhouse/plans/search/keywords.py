@@ -7,7 +7,7 @@ from tallyhouse.folders import materialize
 from tallyhouse.functions.times import second_of
 from tallyhouse.operators.enrich import DimensionReader
 from tallyhouse.operators.segmentation import learn_lexicon, with_keywords, with_likeliest_words
-from tallyhouse.plans.logs.new_visitors import PageViewReader
+from tallyhouse.plans.logs.page_readers import PageViewReader
 from tallyhouse.sources.inputs import Inputs
 from tallyhouse.sources.logs import is_search
 from tallyhouse.streaming.window_job import WindowJob, summary_table

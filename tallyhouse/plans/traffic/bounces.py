@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.times import floor_div, second_of
 from tallyhouse.operators.timeline import Timeline, nearest
 from tallyhouse.operators.versions import latest
-from tallyhouse.plans.logs.new_visitors import PageViewReader
+from tallyhouse.plans.logs.page_readers import PageViewReader
 from tallyhouse.sinks.tables import Table
 from tallyhouse.sources.logs import is_entry
 from tallyhouse.streaming.event_time import when_closed

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.times import day_of_millis
-from tallyhouse.plans.logs.new_visitors import PageViewReader
+from tallyhouse.plans.logs.page_readers import PageViewReader
 from tallyhouse.sinks.tables import Table
 
 # 2**15 registers: at most 32 kB per sketch, with a standard error of 0.6 percent.

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.times import second_of
 from tallyhouse.operators.joins import having_keys
 from tallyhouse.operators.ranking import top_per_group
-from tallyhouse.plans.logs.new_visitors import PageViewReader
+from tallyhouse.plans.logs.page_readers import PageViewReader
 from tallyhouse.sinks.tables import Table
 from tallyhouse.sources.logs import is_product_view
 from tallyhouse.streaming.memory import tally_table

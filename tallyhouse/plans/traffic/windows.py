@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.times import day_of, second_of
 from tallyhouse.functions.values import safe_sum, sum_if
-from tallyhouse.plans.logs.new_visitors import PageViewFacts, PageViewReader
+from tallyhouse.plans.logs.page_readers import PageViewReader
 from tallyhouse.sources.logs import is_entry
 from tallyhouse.streaming.event_time import IDLE_SECONDS
 from tallyhouse.streaming.memory import first_seen_table, revisions
@@ -34,16 +34,16 @@ FIRST_PAGE_VISITS = first_seen_table(
 )
 
 
-class TrafficWindows(WindowJob):
+class TrafficWindows(WindowJob, PageViewReader):
     """Counts visitors, sessions, views and viewing time per app version, channel, area and visitor kind."""
 
     name = "traffic_window"
     output = summary_table("dws_traffic_vc_ch_ar_is_new_page_view_window", AUDIENCE, counts=TRAFFIC_COUNTS)
-    needs = (PageViewFacts,)
+    uses_new_flag = True
     partials = {"position": F.min, "sv_ct": F.sum, "pv_ct": F.sum, "dur_sum": safe_sum}
 
     def events(self) -> DataFrame:
-        return self.stream_from(PageViewFacts).select(
+        return self.page_views().select(
             second_of("ts").alias("second"),
             "mid",
             *AUDIENCE,

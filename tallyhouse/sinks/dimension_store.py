@@ -54,10 +54,12 @@ class Dimension:
         """Add or wholly replace rows, at most one per ``pk``. Between batches the higher ``msg_id`` wins."""
         self.table.write(records.select(_stored_columns(self.shape.columns)), batch_id)
 
-    def records(self) -> DataFrame:
+    def records(self, keys: DataFrame | None = None) -> DataFrame:
+        """The current records; with ``keys``, only those whose ``pk`` is in its one column."""
+        rows = self.table.read(keys=None if keys is None else keys.toDF("_pk"))
         values = F.array(*(f"`{_stored_name(column)}`" for column in self.shape.columns))
         data = F.map_from_arrays(F.lit(self.shape.columns), values)
-        return self.table.read().select(F.col("_pk").alias("pk"), F.col("_msg_id").alias("msg_id"), data.alias("data"))
+        return rows.select(F.col("_pk").alias("pk"), F.col("_msg_id").alias("msg_id"), data.alias("data"))
 
     def read(self, columns: tuple[str, ...] | None = None) -> DataFrame:
         """The current rows. A requested column that the table does not have is null."""
@@ -112,6 +114,11 @@ class DimensionStore:
         rows = records.select("sink_table", *_stored_columns(columns))
         write_routed(rows, lambda name: dimensions[name].table, self._folder, batch_id, format="parquet")
 
+    def changed_keys(self, name: str, batch_bytes: int | None = None) -> DataFrame:
+        """The key of every row that is written to a dimension, as a stream that outlasts reshaping and dropping."""
+        all_shapes = StoredTable(self._folder / folder_name(name) / "*", Table(name, "_pk string"))
+        return all_shapes.stream(batch_bytes, ignoreMissingFiles="true")
+
     def drop(self, name: str) -> None:
         """Take a table out of the store. Its files go to ``_dropped``, so that a wrong edit can be undone."""
         home = self._folder / folder_name(name)

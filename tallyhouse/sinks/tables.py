@@ -162,11 +162,11 @@ class StoredTable:
             rows = having_keys(self._load(names).where(_in_range_of(keys)), keys)
         return _without_deleted(self.table.merged(rows).select(*rows.columns) if len(parts) > 1 else rows)
 
-    def stream(self, batch_bytes: int | None = None) -> DataFrame:
-        """Every added row as a stream, for the jobs downstream."""
+    def stream(self, batch_bytes: int | None = None, **options: str) -> DataFrame:
+        """Every added row as a stream, for the jobs downstream. ``options`` are those of the reader."""
         limit = {"maxBytesPerTrigger": batch_bytes} if batch_bytes else {}
         reader = self.folder.spark.readStream.format(self.table.format).schema(self.table.schema).options(**limit)
-        return reader.load((self.folder / "part=batch_*").path)
+        return reader.load((self.folder / "part=batch_*").path, **options)
 
     def _parts(self, before: int | None = None) -> list[_Part]:
         return _current_parts(self.folder.names(), before)

@@ -29,9 +29,10 @@ def _decoded(messages: DataFrame) -> DataFrame:
 
 
 def table_changes(messages: DataFrame, database: str, *tables: str) -> DataFrame:
-    """The changes of any type to the named tables."""
-    changes = _decoded(mentioning(messages, *tables)).drop("msg_key", "msg_value", "body")
-    return changes.where((F.col("database") == database) & F.col("table").isin(*tables))
+    """The changes of any type to the named tables, or to all if none is named."""
+    changes = _decoded(mentioning(messages, *tables) if tables else messages).drop("msg_key", "msg_value", "body")
+    wanted = F.col("table").isin(*tables) if tables else F.col("table").isNotNull()
+    return changes.where((F.col("database") == database) & wanted)
 
 
 def check_changes(messages: DataFrame, database: str) -> DataFrame:
@@ -76,6 +77,11 @@ def fields(*names: str) -> list[Column]:
     return [field(name).alias(name) for name in names]
 
 
+def row_id() -> Column:
+    """The key of the changed row within its table. Stock is kept per product and has no id of its own."""
+    return F.when(F.col("table") == "ware_stock", field("sku_id")).otherwise(field("id"))
+
+
 def order_id() -> Column:
     """The order that the changed row is, or belongs to."""
     return F.when(F.col("table") == "order_info", field("id")).otherwise(field("order_id")).alias("order_id")

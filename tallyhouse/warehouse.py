@@ -36,6 +36,8 @@ class Settings:
         synced_dimensions: Look up the tables that the ``dim_sync`` job maintains instead of the stored ones.
         shared_page_views: Let all page summaries read the output of the ``page_view_facts`` job, so that the
             raw log is parsed once. Summaries that are launched together do so anyway; one alone is faster without.
+        split_page_views: Let them read the page records of the ``log_split`` job instead. Where that runs anyway,
+            nothing else then reads the raw log.
     """
 
     live: bool = False
@@ -47,6 +49,7 @@ class Settings:
     fail_on_missing_dimension: bool = False
     synced_dimensions: bool = False
     shared_page_views: bool = False
+    split_page_views: bool = False
 
     def __post_init__(self) -> None:
         if self.window_seconds <= 0 or SECONDS_PER_DAY % self.window_seconds:
