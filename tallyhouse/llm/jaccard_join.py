@@ -68,21 +68,34 @@ def _signed_sets(docs: DataFrame, scheme: PartEnum) -> DataFrame:
     return blocks.map_with(repeated_keys(blocks, all_signatures), sign, _SET_SCHEMA)
 
 
+def _deviations(sets: list[np.ndarray], sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """An inverted index and the lengths of its lists. Each names the sets that deviate from the majority in a shingle.
+
+    Near copies agree in most shingles, so listing who lacks those, not who has them, keeps all lists short.
+    """
+    shingles = np.concatenate(sets)
+    order = np.argsort(shingles, kind="stable")
+    holders, counts = np.repeat(np.arange(len(sets)), sizes)[order], np.diff(run_offsets(shingles[order]))
+    usual = 2 * counts > len(sets)
+    holds_usual = np.repeat(usual, counts)
+    lacking = np.ones((np.count_nonzero(usual), len(sets)), bool)
+    lacking[np.repeat(np.arange(len(lacking)), counts[usual]), holders[holds_usual]] = False
+    deviants = np.concatenate([holders[~holds_usual], np.nonzero(lacking)[1]])
+    return deviants, np.concatenate([counts[~usual], len(sets) - counts[usual]])
+
+
 def _similar_before(sets: list[np.ndarray], scheme: PartEnum) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """Each set's number, the similar sets before it and its overlaps with them, from an inverted index."""
+    """Each set's number, the similar sets before it and its overlaps with them."""
     sizes = np.array([len(shingles) for shingles in sets])
-    shingles, offsets = np.concatenate(sets), offsets_of(sizes)
-    order = np.argsort(shingles, kind="stable")
-    holders, postings = np.repeat(np.arange(len(sets)), sizes)[order], run_offsets(shingles[order])
-    first_holder, earlier_holders = np.empty_like(order), np.empty_like(order)
-    first_holder[order] = np.repeat(postings[:-1], np.diff(postings))
-    earlier_holders[order] = ranges(0, np.diff(postings))
+    deviants, lengths = _deviations(sets, sizes)
+    by_set, deviations = np.argsort(deviants), np.bincount(deviants, minlength=len(sets))
+    listed_before, offsets = ranges(0, lengths), offsets_of(deviations)
     for member in range(1, len(sets)):
-        own = slice(offsets[member], offsets[member + 1])
-        overlaps = np.bincount(holders[ranges(first_holder[own], earlier_holders[own])], minlength=member)
-        size_sums = sizes[:member] + sizes[member]
-        if len(partners := np.flatnonzero(size_sums - 2 * overlaps <= scheme.allowed_differences(size_sums))):
-            yield member, partners, overlaps[partners]
+        own = by_set[offsets[member] : offsets[member + 1]]
+        alike = np.bincount(deviants[ranges(own - listed_before[own], listed_before[own])], minlength=member)
+        differences, size_sums = deviations[:member] + deviations[member] - 2 * alike, sizes[:member] + sizes[member]
+        if len(partners := np.flatnonzero(differences <= scheme.allowed_differences(size_sums))):
+            yield member, partners, (size_sums - differences)[partners] // 2
 
 
 def _first_linked(sets: list[np.ndarray], scheme: PartEnum) -> np.ndarray:
