@@ -35,9 +35,3 @@ def camel_case_columns(rows: DataFrame) -> DataFrame:
 def snake_case_columns(rows: DataFrame) -> DataFrame:
     """Rename ``category3Id`` to ``category3_id``, and so for all columns."""
     return rows.toDF(*(re.sub(r"(?<=[a-z0-9])(?=[A-Z])", "_", name).lower() for name in rows.columns))
-
-
-def united_json(*objects: Column) -> Column:
-    """One JSON object from several that ``to_json`` wrote and that share no name. Null counts as empty."""
-    members = (F.when(text != "{}", F.substr(text, F.lit(2), F.length(text) - 2)) for text in objects)
-    return F.concat(F.lit("{"), F.concat_ws(",", *members), F.lit("}"))

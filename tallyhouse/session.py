@@ -21,8 +21,6 @@ RECOMMENDED_CONF = {
     # Jobs build the same plans for every micro-batch: keep their generated code, and skip recording call sites.
     "spark.sql.codegen.cache.maxEntries": "5000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    # Each stream has a session of its own. If that got its own class loader too, no generated code would be shared.
-    "spark.sql.artifact.isolation.enabled": "false",
     "spark.ui.enabled": "false",
 }
 
