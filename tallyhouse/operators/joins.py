@@ -32,6 +32,15 @@ def attach(rows: DataFrame, per_key: DataFrame, on: str | Sequence[str] | Column
     return rows.join(per_key.hint("rebalance"), on if isinstance(on, str | Column) else list(on), how)
 
 
+def shuffled(rows: DataFrame) -> DataFrame:
+    """Have the next join with these rows shuffle both of its sides, however small they look.
+
+    Spark judges a side by its compressed bytes and ignores what ``explode`` makes of it, so it would build
+    millions of narrow rows into a broadcast.
+    """
+    return rows.hint("merge")
+
+
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Deal out few rows that will each grow into many. Adaptive execution sees only their bytes and would not."""
     return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.folders import materialize, scratch_folder
 from tallyhouse.functions.values import or_zero
-from tallyhouse.operators.joins import attach
+from tallyhouse.operators.joins import attach, shuffled
 from tallyhouse.operators.ranking import top_per_group
 from tallyhouse.operators.timeline import Timeline, total
 from tallyhouse.plans.learning import DEFAULT_HOLDOUT
@@ -49,7 +49,7 @@ def product_tastes(interests: DataFrame, tastes: int = TASTES) -> DataFrame:
         grouped = directions.withColumn("taste", F.hash("features"))
     else:
         grouped = KMeans(k=groups, maxIter=5, seed=0, predictionCol="taste").fit(directions).transform(directions)
-    return viewers.join(grouped, F.hash("sku_id") == F.col("id")).select(*viewers.columns, "taste")
+    return viewers.join(shuffled(grouped), F.hash("sku_id") == F.col("id")).select(*viewers.columns, "taste")
 
 
 def _ranked_lists(products: DataFrame) -> DataFrame:
@@ -63,7 +63,8 @@ def recommend(views: DataFrame, places: int = PLACES, tastes: int = TASTES) -> D
     """For each ``user_id`` in the views, the ``places`` best products that others viewed and they did not."""
     interests = materialize(views.select("user_id", "sku_id").distinct())
     products = materialize(product_tastes(interests, tastes))
-    in_lists = interests.join(products, "sku_id").withColumn("taste", F.explode(F.array("taste", F.lit(None))))
+    with_tastes = interests.join(shuffled(products), "sku_id")
+    in_lists = with_tastes.withColumn("taste", F.explode(F.array("taste", F.lit(None))))
     seen = materialize(in_lists.groupBy("user_id", "taste").agg(F.count("*").alias("seen")))
     sized = attach(seen, products.groupBy("taste").agg(F.sum("viewers").alias("taste_viewers")), "taste")
     per_viewer = or_zero(F.col("seen") / F.col("taste_viewers")) + PRIOR_VIEWS / max(interests.count(), 1)
@@ -72,13 +73,14 @@ def recommend(views: DataFrame, places: int = PLACES, tastes: int = TASTES) -> D
     wanted = sized.withColumn("rank", F.explode(F.sequence(F.lit(0), F.col("seen") + (places - 1))))
     entry = F.struct("taste", "rank").alias("entry")
     candidates = wanted.select("user_id", entry, per_viewer.alias("per_viewer")).join(
-        _ranked_lists(products).select(entry, "sku_id", "viewers"), "entry"
+        shuffled(_ranked_lists(products).select(entry, "sku_id", "viewers")), "entry"
     )
     weighed = candidates.groupBy("user_id", "sku_id").agg(F.max(F.col("viewers") * F.col("per_viewer")).alias("weight"))
-    unseen = weighed.join(interests, ["user_id", "sku_id"], "left_anti")
+    unseen = weighed.join(shuffled(interests), ["user_id", "sku_id"], "left_anti")
     best = top_per_group(unseen, ["user_id"], [F.desc("weight"), F.xxhash64("sku_id")], places)
     score = F.col("weight") / (F.col("seen") + PRIOR_VIEWS)
-    return best.join(seen.where("taste is null"), "user_id").select("user_id", "place", "sku_id", score.alias("score"))
+    with_views = best.join(shuffled(seen.where("taste is null")), "user_id")
+    return with_views.select("user_id", "place", "sku_id", score.alias("score"))
 
 
 def sku_recommendations(

@@ -1,5 +1,6 @@
 """Models and graph results, checked against brute force or on held-out days."""
 
+import re
 from collections import Counter, defaultdict
 from itertools import pairwise
 
@@ -7,8 +8,9 @@ import numpy as np
 import pytest
 
 from tallyhouse import Inputs
+from tallyhouse.folders import materialize
 from tallyhouse.plans.customers.identity import device_user_identity
-from tallyhouse.plans.learning import DEFAULT_HOLDOUT, cancellation, segments
+from tallyhouse.plans.learning import DEFAULT_HOLDOUT, cancellation, recommendations, segments
 from tallyhouse.plans.learning.browse_rank import sku_browse_rank
 from tallyhouse.plans.learning.recommendations import recommend, sku_recommendations
 from tests.support.brute_force import area_under_roc, exact_page_rank, groups_of
@@ -131,6 +133,19 @@ def test_every_product_that_a_user_viewed_shapes_their_suggestions(spark):
     assert_rows(best, [("one", "tea b"), ("two", "ski b")])
 
 
+def test_recommending_broadcasts_nothing_that_grows_with_users_or_products(spark, monkeypatch, capsys):
+    def explained(rows):
+        rows.collect()
+        rows.explain()
+        return materialize(rows)
+
+    monkeypatch.setattr(recommendations, "materialize", explained)
+    views = spark.range(200).selectExpr("string(id % 41) as user_id", "string(id % 23) as sku_id")
+    assert explained(recommend(views)).count() == 41 * 10
+    broadcast_keys = re.findall(r"BroadcastHashJoin \[(.*?)\]", capsys.readouterr().out)
+    assert {name for keys in broadcast_keys for name in re.findall(r"(\w+)#", keys)} == {"taste"}
+
+
 def test_buyer_segments_are_tight_and_can_be_assigned_again(spark, sample_dir, tmp_path):
     buyers = segments.buyer_segments(spark, sample_dir, str(tmp_path / "model"))
     rows = buyers.collect()
