@@ -1,7 +1,7 @@
 """Joins that stay balanced when one key is hot.
 
-Nothing here forces a broadcast. Spark broadcasts a side when it passes its size check; otherwise it
-shuffles, and adaptive execution splits the partitions of hot keys.
+Nothing here forces a broadcast, except of a filter of bounded size. Spark broadcasts a side when it passes its
+size check; otherwise it shuffles, and adaptive execution splits the partitions of hot keys.
 """
 
 from collections.abc import Iterable, Sequence
@@ -16,6 +16,10 @@ from tallyhouse.functions.times import floor_div
 
 # A time bucket is this many ranges wide, so about one right row in four reaches into a second bucket.
 _BUCKET_RANGES = 4
+# A key sets four bits of one 64-bit word. With four keys to a word, about one other key in 200 finds its bits set.
+_SIEVE_BITS_PER_KEY = 4
+_SIEVE_KEYS_PER_WORD = 4
+_SIEVE_MAX_WORDS = 1 << 19
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -53,6 +57,24 @@ def having_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
     return attach(rows, wanted, agree, "left_semi")
 
 
+def sieved(rows: DataFrame, keys: DataFrame, key_count: int) -> DataFrame:
+    """All rows that :func:`having_keys` would give and a few others, found without shuffling ``rows``.
+
+    The keys, about ``key_count`` at most, are folded into a Bloom filter. Its size is bounded, so beyond two million
+    different keys it lets more of the other rows pass.
+    """
+    words = min(key_count // _SIEVE_KEYS_PER_WORD + 1, _SIEVE_MAX_WORDS)
+    # Equal values of different types have different hashes.
+    digest = F.xxhash64(*(F.col(name).try_cast(rows.schema[name].dataType) for name in keys.columns))
+    word = F.shiftrightunsigned(digest, 6 * _SIEVE_BITS_PER_KEY) % words
+    places = (F.shiftright(digest, 6 * number).bitwiseAND(63).cast("int") for number in range(_SIEVE_BITS_PER_KEY))
+    single_bits = (F.call_function("shiftleft", F.lit(1).cast("bigint"), place) for place in places)
+    bits = reduce(lambda some, more: some.bitwiseOR(more), single_bits)
+    sieve = keys.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    passes = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
+    return rows.join(F.broadcast(sieve), passes, "left_semi")
+
+
 def join_in_range(
     left: DataFrame,
     right: DataFrame,

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyhouse.folders import Folder, OwnFolder
-from tallyhouse.operators.joins import having_keys
+from tallyhouse.operators.joins import having_keys, shuffled, sieved
 from tallyhouse.operators.versions import latest
 from tallyhouse.session import no_rows
 from tallyhouse.sinks.retry import with_retries
@@ -68,21 +68,28 @@ def _without_deleted(rows: DataFrame) -> DataFrame:
     return rows.where("present").drop("present") if "present" in rows.columns else rows
 
 
-def _in_range_of(keys: DataFrame) -> Column:
-    """A filter on the first key column. If that grows with time, the scan skips old files by their statistics."""
+def _key_count(keys: DataFrame) -> Column:
+    return F.approx_count_distinct(F.xxhash64(*keys.columns), rsd=0.15)
+
+
+def _in_range_of(keys: DataFrame) -> tuple[Column, int]:
+    """A filter on the first key column, and the number of keys.
+
+    If that column grows with time, the scan skips old files by their statistics.
+    """
     leading = F.col(keys.columns[0])
-    lowest, highest = keys.agg(F.min(leading).cast("string"), F.max(leading).cast("string")).first()
-    return leading.isNull() | leading.between(*(F.lit(end).cast(keys.dtypes[0][1]) for end in (lowest, highest)))
+    *ends, count = keys.agg(F.min(leading).cast("string"), F.max(leading).cast("string"), _key_count(keys)).first()
+    return leading.isNull() | leading.between(*(F.lit(end).cast(keys.dtypes[0][1]) for end in ends)), count
 
 
 def _bucket(key: str) -> Column:
     return F.pmod(F.hash(key), F.lit(LOOKUP_BUCKETS))
 
 
-def _in_buckets_of(keys: DataFrame) -> Column:
-    """A filter on the stored hash buckets. Rows that were written without one always pass."""
-    buckets = keys.agg(F.array_join(F.collect_set(_bucket(keys.columns[0])), ", ")).first()[0]
-    return F.expr(f"_bucket is null or _bucket in ({buckets or -1})")
+def _in_buckets_of(keys: DataFrame) -> tuple[Column, int]:
+    """A filter on the stored hash buckets, and the number of keys. Rows that were written without one always pass."""
+    buckets, count = keys.agg(F.array_join(F.collect_set(_bucket(keys.columns[0])), ", "), _key_count(keys)).first()
+    return F.expr(f"_bucket is null or _bucket in ({buckets or -1})"), count
 
 
 class _Part(NamedTuple):
@@ -154,12 +161,7 @@ class StoredTable:
         """The current rows; with ``keys``, only those that match it in its columns, a subset of the table's key."""
         parts = self._parts(before)
         names = [part.name for part in parts]
-        if not parts or keys is None:
-            rows = self._load(names)
-        elif self.table.clustered and keys.columns[0] == self.table.key[0]:
-            rows = having_keys(self._load(names, _in_buckets_of(keys)), keys)
-        else:
-            rows = having_keys(self._load(names).where(_in_range_of(keys)), keys)
+        rows = self._load(names) if not parts or keys is None else self._look_up(names, keys)
         return _without_deleted(self.table.merged(rows).select(*rows.columns) if len(parts) > 1 else rows)
 
     def stream(self, batch_bytes: int | None = None, **options: str) -> DataFrame:
@@ -180,6 +182,18 @@ class StoredTable:
         rows = reader.load([(self.folder / name).path for name in names]).drop("part")
         return rows if in_buckets is None else rows.where(in_buckets).drop("_bucket")
 
+    def _look_up(self, names: list[str], keys: DataFrame) -> DataFrame:
+        """The rows that match ``keys``.
+
+        Many keys touch every bucket and are too many to broadcast. The rows are then sieved as they are read,
+        or else each batch would shuffle all that the batches before it have stored.
+        """
+        by_bucket = self.table.clustered and keys.columns[0] == self.table.key[0]
+        wanted, key_count = _in_buckets_of(keys) if by_bucket else _in_range_of(keys)
+        are_few = key_count <= LOOKUP_BUCKETS
+        rows = self._load(names, wanted if are_few else None) if by_bucket else self._load(names).where(wanted)
+        return having_keys(rows if are_few else shuffled(sieved(rows, keys, key_count)), keys)
+
     def _laid_out(self, rows: DataFrame) -> DataFrame:
         rows = self.table.conform(rows)
         if not self.table.clustered:
