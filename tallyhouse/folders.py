@@ -65,7 +65,12 @@ class Folder:
         """Create the folder if need be, and set the time of its last change; to now by default."""
         system, path = self._hadoop()
         system.mkdirs(path)
-        system.setTimes(path, int((time.time() if second is None else second) * 1000), -1)
+        self.set_modified(time.time() if second is None else second)
+
+    def set_modified(self, second: float) -> None:
+        """Set the time of the last change of a file or folder."""
+        system, path = self._hadoop()
+        system.setTimes(path, int(second * 1000), -1)
 
     def names(self) -> list[str]:
         """The entries of the folder, without the hidden ones that Spark's readers skip as well."""

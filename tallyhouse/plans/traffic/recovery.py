@@ -11,6 +11,7 @@ from tallyhouse.functions.values import or_zero
 from tallyhouse.operators.joins import having_keys
 from tallyhouse.plans.traffic.windows import TrafficWindows
 from tallyhouse.sinks.tables import StoredTable, Table
+from tallyhouse.sinks.topics import append_messages
 from tallyhouse.sources.inputs import LOG_TOPIC, Inputs
 from tallyhouse.warehouse import Warehouse
 
@@ -74,13 +75,13 @@ def summary_day_backfill(spark: SparkSession, data_dir: str, cut: datetime = DEF
 def traffic_restart_recovery(spark: SparkSession, data_dir: str, cut: datetime = DEFAULT_CUT) -> DataFrame:
     """A recovery drill: daily traffic per visitor kind when the log jobs stop at ``cut`` and resume afterwards.
 
-    The log is replayed unchanged into an inbox in two deliveries. After each, new job objects start from nothing
-    but the checkpoints and the state on disk. The result must equal that of an uninterrupted run.
+    The log is replayed unchanged and in order into an inbox in two deliveries. After each, new job objects start
+    from nothing but the checkpoints and the state on disk. The result must equal that of an uninterrupted run.
     """
     messages = Inputs(spark, data_dir).messages(LOG_TOPIC)
     warehouse = Warehouse.scratch(spark, scratch_folder(spark, "inbox").path)
     for delivery in (F.col("msg_time") < cut, F.col("msg_time") >= cut):
-        messages.where(delivery).write.mode("append").parquet(warehouse.inputs.path(LOG_TOPIC))
+        append_messages(messages.where(delivery), warehouse.inputs.path(LOG_TOPIC))
         TrafficWindows(warehouse).catch_up()
     totals = {"uv": "uv_ct", "sv": "sv_ct", "pv": "pv_ct", "dur_sum": "dur_sum"}
     windows = TrafficWindows(warehouse).table().appended()

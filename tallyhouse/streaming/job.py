@@ -54,10 +54,17 @@ _BATCH_CONF = {
     "spark.sql.mapKeyDedupPolicy": "LAST_WIN",
     "spark.sql.variant.allowDuplicateKeys": "true",
 }
+_SCAN_TASKS_PER_CORE = 3
 # A query copies the session's settings as it starts, so only one start at a time may change them.
 _STARTING = Lock()
 
 
+def _scan_conf(spark: SparkSession) -> dict[str, str]:
+    """Spark packs a batch's files into slightly more tasks than cores, so most cores would sit out a second wave."""
+    key = "spark.sql.files.minPartitionNum"
+    return {key: spark.conf.get(key, None) or str(_SCAN_TASKS_PER_CORE * spark.sparkContext.defaultParallelism)}
+
+
 def _stream_conf(spark: SparkSession) -> dict[str, str]:
     conf = {key: value for key, value in _STATE_DEFAULTS.items() if spark.conf.get(key, None) is None}
     if spark.sparkContext.master.startswith("local") and spark.conf.get("spark.sql.shuffle.partitions", None) is None:
@@ -164,8 +171,10 @@ class Job(ABC):
             writer = writer.trigger(processingTime=f"{self.settings.trigger_seconds} seconds")
         else:
             writer = writer.trigger(availableNow=True)
-        with _STARTING, configured(self.spark, _stream_conf(self.spark) if self.holds_rows() else {}):
-            query = writer.start()
+        with _STARTING:
+            conf = _scan_conf(self.spark) | (_stream_conf(self.spark) if self.holds_rows() else {})
+            with configured(self.spark, conf):
+                query = writer.start()
         hold_while_active(self.folder / "leases", query)
         if self.holds_rows() or self.idle_seconds is not None:
             self._watch = Watch(self, query, self._input_names, continuous)

@@ -16,9 +16,21 @@ from tallyhouse.operators.versions import earliest
 from tallyhouse.sinks.tables import StoredTable, Table
 
 
+def _first_seen(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """The earliest row of each key, without sorting a whole batch by keys that mostly begin alike.
+
+    Spark keeps numbers and dates in a hash table. Other rows it must sort, which is quick behind a hash of the key.
+    """
+    others = {name: kind for name, kind in rows.dtypes if name not in keys}
+    if [others.get(name) for name in order] == ["bigint"] and set(others.values()) <= {"bigint", "date"}:
+        position = F.coalesce(order[0], F.lit(-(2**63)))
+        return rows.groupBy(*keys).agg(*(F.min_by(name, position).alias(name) for name in others)).select(*rows.columns)
+    return earliest(rows.withColumn("_hash", F.hash(*keys)), ["_hash", *keys], order).drop("_hash")
+
+
 def first_seen_table(name: str, schema: str, key: tuple[str, ...], order: Sequence[str]) -> Table:
     """A table that keeps the earliest row of each key."""
-    return Table(name, schema, key=key, merge=partial(earliest, keys=key, order=order))
+    return Table(name, schema, key=key, merge=partial(_first_seen, keys=key, order=order))
 
 
 def _names(flat_schema: str) -> tuple[str, ...]:

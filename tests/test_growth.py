@@ -1,14 +1,19 @@
 """The work of a batch follows the size of that batch, and a backlog of many batches gives the result of one."""
 
+import random
+
 from pyspark.sql import functions as F
 
+from tallyhouse import Inputs
 from tallyhouse.folders import Folder
 from tallyhouse.operators import joins
 from tallyhouse.operators.timeline import Timeline
 from tallyhouse.plans.traffic.bounces import Bounces
+from tallyhouse.plans.traffic.recovery import traffic_restart_recovery
 from tallyhouse.sinks import tables
 from tallyhouse.sinks.tables import StoredTable, Table
 from tests.support.compare import STATEMENTS, assert_as_stated, assert_rows
+from tests.support.shop import DAY
 
 
 def test_late_views_revise_only_the_bounces_that_they_follow(spark, shop, monkeypatch):
@@ -53,3 +58,15 @@ def test_a_full_sieve_loses_no_row_whatever_the_type_of_the_keys(spark):
     for key_count in (0, 143):
         assert keys.exceptAll(joins.sieved(rows, keys, key_count)).isEmpty()
     assert joins.sieved(rows, keys.limit(0), 0).isEmpty()
+
+
+def test_a_recovery_drill_of_several_batches_replays_the_log_in_order(spark, shop, monkeypatch):
+    for day in (-2, -1):
+        # The first file is made the slower one to copy, by filler that is made up for the test.
+        filler = random.Random(0).randbytes(4_000_000 if day == -2 else 0).hex()
+        shop.view(day * DAY, common={"is_new": "1"}, filler=filler)
+        shop.deliver()
+    monkeypatch.setattr(Inputs, "batch_limit", lambda _: 1)
+    assert_rows(
+        traffic_restart_recovery(spark, shop.folder), [(20240228, "1", 1, 1, 1, 0), (20240229, "0", 1, 1, 1, 0)]
+    )
