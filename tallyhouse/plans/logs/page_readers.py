@@ -9,6 +9,16 @@ from tallyhouse.streaming.job import Job
 _SOURCE_SETTINGS = ("shared_page_views", "split_page_views")
 
 
+class _PageViewSource:
+    """The job that a reader needs: on its class by the default settings, on an instance by its own."""
+
+    def __get__(self, reader: "PageViewReader | None", reader_type: type["PageViewReader"]) -> tuple[type[Job], ...]:
+        chosen = {} if reader is None else reader._source_settings()
+        if "split_page_views" in chosen:
+            return (LogSplit,)
+        return (PageViewFacts,) if chosen or reader_type.uses_new_flag else ()
+
+
 class PageViewReader(Job):
     """A job on page views. It reads the split log, the typed facts or the raw log, as the settings say.
 
@@ -19,13 +29,7 @@ class PageViewReader(Job):
     """
 
     uses_new_flag = False
-
-    @property
-    def needs(self) -> tuple[type[Job], ...]:
-        chosen = self._source_settings()
-        if "split_page_views" in chosen:
-            return (LogSplit,)
-        return (PageViewFacts,) if chosen or self.uses_new_flag else ()
+    needs = _PageViewSource()
 
     def lasting_settings(self) -> dict:
         return super().lasting_settings() | self._source_settings()
