@@ -35,11 +35,11 @@ class PageViewReader(Job):
         return super().lasting_settings() | self._source_settings()
 
     def page_views(self, having: tuple[str, ...] = ()) -> DataFrame:
-        """The stream of page views. Raw messages that mention none of the words in ``having`` may be skipped."""
+        """The stream of page views. JSON texts that mention none of the words in ``having`` may be skipped."""
         needs = self.needs
         if LogSplit in needs:
             lines = LogSplit(self.warehouse).fan_out().lines(table_of("page"))
-            return split_page_views(self.stream_from(LogSplit, lines))
+            return split_page_views(self.stream_from(LogSplit, lines), having)
         return self.stream_from(PageViewFacts) if needs else self.streams.page_views(having)
 
     def _source_settings(self) -> dict[str, bool]:

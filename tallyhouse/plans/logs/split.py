@@ -7,7 +7,7 @@ from tallyhouse.functions.values import computed_once
 from tallyhouse.operators.joins import union_all
 from tallyhouse.plans.logs.new_visitors import first_days, repair
 from tallyhouse.sources.logs import BASIC_FIELDS, OPEN_FIELDS, START
-from tallyhouse.sources.messages import decode_json
+from tallyhouse.sources.messages import decode_written_json, may_mention, mentioning
 from tallyhouse.streaming.job import Job
 
 KINDS = ("start", "page", "display", "action", "err")
@@ -16,6 +16,8 @@ _FIELDS = "map<string,variant>"
 _FLAT_KINDS = ("display", "action")
 _NESTED_RECORD = f"struct<{OPEN_FIELDS}>"
 _FLAT_RECORD = "map<string,string>"
+# A fraction, a list, or an object within a section: values that can be spelled in several ways.
+_NOT_PLAIN = r":[ \t]*+(?:-?\d++[.eE]|\[|\{[^{}]*+\{)"
 # The fields of the overview, wherever either kind of record has them.
 _OVERVIEW_RECORD = """struct<
     ts bigint, mid string, uid string, is_new string, page_id string,
@@ -36,6 +38,19 @@ def _fields(value: Column) -> Column:
     return value.try_cast(_FIELDS)
 
 
+def _whole_line() -> Column:
+    """The line of a plain record that goes to one output whole and unchanged, made from its text; else null."""
+    text = F.col("json")
+    is_bare_view = F.col("has_page") & ~may_mention("json", "displays", "actions", "err")
+    is_whole = F.col("is_new").eqNullSafe(F.col("is_new_sent")) & (F.col("is_launch") | is_bare_view)
+    # Only by imitating the decoder's end mark can a text with more than one object have been accepted.
+    fits_a_line = ~(text.contains("\n") | text.contains("\r") | may_mention("json", "_length"))
+    table = F.when(F.col("is_launch"), table_of("start")).otherwise(table_of("page"))
+    line = F.concat(F.lit('{"msg_id":'), F.col("msg_id").cast("string"), F.lit(',"pos":0,"record":'), text, F.lit("}"))
+    as_sent = F.struct(table.alias("sink_table"), line.alias("value"))
+    return F.when(is_whole & F.col("msg_id").isNotNull() & fits_a_line & ~text.rlike(_NOT_PLAIN), as_sent)
+
+
 def _split_records(records: DataFrame) -> DataFrame:
     """The JSON lines (``value``) that records contribute to each output (``sink_table``).
 
@@ -43,11 +58,12 @@ def _split_records(records: DataFrame) -> DataFrame:
     with the fields of ``common`` and ``page`` laid over them, and what is left is its error and its page view.
     All values keep their JSON types, and only ``is_new`` changes, where it has been repaired.
     """
-    sent = records.withColumn("sent", computed_once(_fields(F.try_parse_json("json"))))
+    parsed = F.when(F.col("whole_line").isNull(), _fields(F.try_parse_json("json")))
+    sent = records.withColumn("whole_line", computed_once(_whole_line())).withColumn("sent", computed_once(parsed))
     mended = F.map_concat(_fields(F.col("sent.common")), F.create_map(F.lit("is_new"), F.col("is_new").cast("variant")))
     replacement = F.create_map(F.lit("common"), F.to_variant_object(mended))
     record = F.when(F.col("is_new") != F.col("is_new_sent"), F.map_concat("sent", replacement)).otherwise(F.col("sent"))
-    repaired = sent.select("msg_id", "is_launch", computed_once(record).alias("record"))
+    repaired = sent.select("msg_id", "is_launch", "whole_line", computed_once(record).alias("record"))
     sections = {name: _fields(F.col("record")[name]) for name in ("common", "page", "err")}
 
     no_fields = F.create_map().cast(_FIELDS)
@@ -67,13 +83,19 @@ def _split_records(records: DataFrame) -> DataFrame:
         elements("action", F.col("common"), page),
         F.array(rest("err", "displays", "actions"), rest("page", "displays", "actions", "err")),
     )
-    lines = F.when(F.col("is_launch"), F.array(_line("start", F.col("record")))).otherwise(parts)
+    rewritten = F.when(F.col("is_launch"), F.array(_line("start", F.col("record")))).otherwise(parts)
+    lines = F.when(F.col("whole_line").isNull(), rewritten).otherwise(F.array("whole_line"))
     return repaired.withColumns(sections).select(F.inline(lines)).dropna()
 
 
-def split_page_views(lines: DataFrame) -> DataFrame:
-    """The lines of the page output as page views with flat, typed columns."""
-    decoded = decode_json(lines.toDF("msg_value"), f"msg_id bigint, record struct<{BASIC_FIELDS}>")
+def split_page_views(lines: DataFrame, having: tuple[str, ...] = ()) -> DataFrame:
+    """The lines of the page output as page views with flat, typed columns.
+
+    Those that mention none of the words in ``having`` may be skipped unparsed.
+    """
+    messages = lines.toDF("msg_value")
+    wanted = mentioning(messages, *having) if having else messages
+    decoded = decode_written_json(wanted, f"msg_id bigint, record struct<{BASIC_FIELDS}>")
     return decoded.select("body.msg_id", "body.record.ts", "body.record.common.*", "body.record.page.*")
 
 
@@ -83,14 +105,14 @@ class LogSplit(Job):
     name = "log_split"
 
     def source(self) -> DataFrame:
-        checked = self.streams.checked_logs(f"ts bigint, common struct<mid string, is_new string>, {START}")
+        sections = f"common struct<mid string, is_new string>, {START}, page struct<during_time bigint>"
+        checked = self.streams.checked_logs(f"ts bigint, {sections}")
         return checked.withColumn("json", F.col("msg_value"))
 
     def process(self, rows: DataFrame, batch_id: int) -> None:
         with self.accepted(rows, batch_id) as records:
-            flagged = records.selectExpr(
-                "msg_id", "ts", "common.*", "common.is_new as is_new_sent", "start is not null as is_launch", "json"
-            )
+            kinds = ("start is not null as is_launch", "page is not null as has_page")
+            flagged = records.selectExpr("msg_id", "ts", "common.*", "common.is_new as is_new_sent", *kinds, "json")
             self.publish_routed(_split_records(repair(flagged, first_days(self, records, batch_id))), batch_id)
 
     def records(self, kind: str, record_type: str | None = None) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.times import day_of, second_of
 from tallyhouse.functions.values import safe_sum, sum_if
 from tallyhouse.plans.logs.page_readers import PageViewReader
+from tallyhouse.plans.logs.split import LogSplit
 from tallyhouse.sources.logs import is_entry
 from tallyhouse.streaming.event_time import IDLE_SECONDS
 from tallyhouse.streaming.memory import first_seen_table, revisions
@@ -42,6 +43,11 @@ class TrafficWindows(WindowJob, PageViewReader):
     uses_new_flag = True
     partials = {"position": F.min, "sv_ct": F.sum, "pv_ct": F.sum, "dur_sum": safe_sum}
 
+    @property
+    def rereads_rows(self) -> bool:
+        """The views are read twice. Typed facts are as quick to read again as a cache, but JSON lines are not."""
+        return LogSplit in self.needs
+
     def events(self) -> DataFrame:
         return self.page_views().select(
             second_of("ts").alias("second"),

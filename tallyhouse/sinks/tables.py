@@ -28,6 +28,7 @@ TEXT_OPTIONS = {"compression": "gzip", "zlib.compress.level": "BEST_SPEED", "max
 # A lookup names the hash buckets of its keys to the scan, so this also bounds what it collects.
 LOOKUP_BUCKETS = 1 << 14
 
+_ROWS_PER_KEY_WORTH_SIEVING = 4
 _PART_NAME = re.compile(r"part=(?:batch|merged)_(-?\d+)(?:_(\d+))?")
 
 
@@ -185,14 +186,18 @@ class StoredTable:
     def _look_up(self, names: list[str], keys: DataFrame) -> DataFrame:
         """The rows that match ``keys``.
 
-        Many keys touch every bucket and are too many to broadcast. The rows are then sieved as they are read,
+        Many keys touch every bucket and are too many to broadcast. A much larger table is then sieved as it is read,
         or else each batch would shuffle all that the batches before it have stored.
         """
         by_bucket = self.table.clustered and keys.columns[0] == self.table.key[0]
         wanted, key_count = _in_buckets_of(keys) if by_bucket else _in_range_of(keys)
         are_few = key_count <= LOOKUP_BUCKETS
         rows = self._load(names, wanted if are_few else None) if by_bucket else self._load(names).where(wanted)
-        return having_keys(rows if are_few else shuffled(sieved(rows, keys, key_count)), keys)
+        if are_few:
+            return having_keys(rows, keys)
+        if self._load(names).count() > _ROWS_PER_KEY_WORTH_SIEVING * key_count:
+            rows = sieved(rows, keys, key_count)
+        return having_keys(shuffled(rows), keys)
 
     def _laid_out(self, rows: DataFrame) -> DataFrame:
         rows = self.table.conform(rows)

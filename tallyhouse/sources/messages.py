@@ -50,15 +50,20 @@ def observe_arrivals(messages: DataFrame) -> DataFrame:
     return messages.observe(ARRIVALS + uuid.uuid4().hex, F.max(F.unix_seconds("msg_time")).alias("newest"))
 
 
-def mentioning(messages: DataFrame, *words: str) -> DataFrame:
-    """Skip the messages whose JSON cannot hold any of the ASCII ``words`` as a name or string value.
+def may_mention(text: str, *words: str) -> Column:
+    """Whether the JSON in a column can hold any of the ASCII ``words`` as a name or string value.
 
-    A substring search is far cheaper than parsing. Messages with escapes that could spell a word are kept.
+    A substring search is far cheaper than parsing. Escapes that could spell a word count as a mention.
     """
-    possible = F.col("msg_value").contains("\\u00")
+    possible = F.col(text).contains("\\u00")
     for word in words:
-        possible = F.col("msg_value").contains(f'{word}"') | possible
-    return messages.where(possible)
+        possible = F.col(text).contains(f'{word}"') | possible
+    return possible
+
+
+def mentioning(messages: DataFrame, *words: str) -> DataFrame:
+    """Skip the messages whose JSON cannot hold any of the ASCII ``words`` as a name or string value."""
+    return messages.where(may_mention("msg_value", *words))
 
 
 def _texts_in(value: str, kind: DataType) -> list[str]:
@@ -114,3 +119,9 @@ def decode_json(messages: DataFrame, fields: str) -> DataFrame:
 
     decoded = messages.withColumn("body", F.transform(F.array(parsed), body)[0])
     return decoded.withColumn("body", computed_once(F.expr(_checked_body(f"{fields}, _length int"))))
+
+
+def decode_written_json(messages: DataFrame, fields: str) -> DataFrame:
+    """Like :func:`decode_json`, but cheaper, for values that a job wrote and that are known to be JSON objects."""
+    decoded = messages.withColumn("body", F.from_json("msg_value", fields))
+    return decoded.withColumn("body", computed_once(F.expr(_checked_body(fields))))

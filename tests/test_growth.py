@@ -1,5 +1,6 @@
 """The work of a batch follows the size of that batch, and a backlog of many batches gives the result of one."""
 
+import json
 import random
 
 from pyspark.sql import functions as F
@@ -8,8 +9,10 @@ from tallyhouse import Inputs
 from tallyhouse.folders import Folder
 from tallyhouse.operators import joins
 from tallyhouse.operators.timeline import Timeline
+from tallyhouse.plans.logs.split import LogSplit, split_page_views, table_of
 from tallyhouse.plans.traffic.bounces import Bounces
 from tallyhouse.plans.traffic.recovery import traffic_restart_recovery
+from tallyhouse.plans.traffic.windows import TrafficWindows
 from tallyhouse.sinks import tables
 from tallyhouse.sinks.tables import StoredTable, Table
 from tests.support.compare import STATEMENTS, assert_as_stated, assert_rows
@@ -70,3 +73,30 @@ def test_a_recovery_drill_of_several_batches_replays_the_log_in_order(spark, sho
     assert_rows(
         traffic_restart_recovery(spark, shop.folder), [(20240228, "1", 1, 1, 1, 0), (20240229, "0", 1, 1, 1, 0)]
     )
+
+
+def test_plain_records_are_passed_on_as_sent_and_all_others_as_one_line_each(spark, shop):
+    plain = {"ts": 1, "page": {"page_id": "home"}, "common": {"mid": "m1"}}
+    shop.send("ods_log", plain)
+    shop.send("ods_log", json.dumps(plain, indent=1))
+    shop.send("ods_log", json.dumps({**plain, "err": {"error_code": 3}}).replace("err", "\\u0065rr"))
+    shop.send("ods_log", {**plain, "displays": None})
+    shop.send("ods_log", {**plain, "page": "no object"})
+    lines = sorted(row.value for row in shop.run(spark, LogSplit).fan_out().lines(table_of("page")).read().collect())
+    assert [json.loads(line)["record"] for line in lines] == [plain] * 4
+    assert json.dumps(plain) in lines[0]
+
+
+def test_summaries_parse_split_page_records_once_and_only_those_they_may_need(spark, shop, monkeypatch):
+    def summarise(job, events, batch_id):
+        were_cached.append(events.is_cached)
+        return original(job, events, batch_id)
+
+    were_cached, original = [], TrafficWindows.summarise
+    monkeypatch.setattr(TrafficWindows, "summarise", summarise)
+    shop.view(0)
+    search = shop.search(1, "kettle", uid={"not": "a text"})
+    warehouse = shop.run(spark, TrafficWindows, split_page_views=True).warehouse
+    assert were_cached == [True]
+    lines = LogSplit(warehouse).fan_out().lines(table_of("page")).read()
+    assert_rows(split_page_views(lines, having=("keyword",)).select("msg_id", "uid"), [(search, None)])
